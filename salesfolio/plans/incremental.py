@@ -1,0 +1,151 @@
+"""Keeping stored sales current as loads arrive, without rebuilding them."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from salesfolio.functions.amounts import exact_total
+from salesfolio.functions.text import literal
+from salesfolio.operators.grouping import summarise
+from salesfolio.report.kpis import SALES_BY_PERIOD
+from salesfolio.report.periods import with_total
+from salesfolio.report.sales import BASE_KEY, account_sales, account_totals, summarise_base
+from salesfolio.sources.merging import merge_batch
+from salesfolio.sources.schemas import SCHEMAS
+from salesfolio.sources.scratch import output_folder, stage
+from salesfolio.sources.tables import Table
+from salesfolio.sources.warehouse import Warehouse
+
+
+def is_newly_loaded(warehouse: Warehouse) -> str:
+    """The condition that a fact row arrived on or after the last business day."""
+    return f"loaded_at >= TIMESTAMP_NTZ '{warehouse.calendar.last_business_day}'"
+
+
+class StoredSalesBase:
+    """The sales base as a table by fiscal month. A load rewrites only the months that it has invoices for."""
+
+    def __init__(self, warehouse: Warehouse, output: str):
+        self._warehouse = warehouse
+        self.table = Table(warehouse.spark, f"{output}/current_sales_base", partition_by="fiscal_month")
+
+    def _base_of(self, lines: DataFrame) -> DataFrame:
+        warehouse = self._warehouse.replacing(fact_sales=lines)
+        base = summarise_base(warehouse, source_rows="count(*)", last_loaded="max(loaded_at)")
+        return base.selectExpr("*", "yyyy || mm AS fiscal_month")
+
+    @staticmethod
+    def _add_up(rows: DataFrame) -> DataFrame:
+        return summarise(
+            rows,
+            [*BASE_KEY, "fiscal_month"],
+            qty="sum(qty)",
+            sls="CAST(sum(sls) AS DECIMAL(22, 4))",
+            source_rows="sum(source_rows)",
+            last_loaded="max(last_loaded)",
+        )
+
+    def start(self, lines: DataFrame) -> None:
+        """Replace the table with the base of the invoice ``lines``."""
+        self.table.replace(self._base_of(lines).hint("rebalance", "fiscal_month"))
+
+    def merge(self, lines: DataFrame, load_date: date) -> None:
+        """Add one day's invoice ``lines``, unless that day has been merged before."""
+        merge_batch(self.table, self._base_of(lines), self._add_up, tag=f"load of {load_date}")
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("fiscal_month")
+
+
+def sales_base_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store the sales base as of the eve of the last business day, merge each later load, and return it.
+
+    The last load is offered a second time, as a scheduler does that missed its acknowledgement.
+    """
+    warehouse = Warehouse(spark, source)
+    lines, is_new = warehouse.table("fact_sales"), is_newly_loaded(warehouse)
+    base = StoredSalesBase(warehouse, output_folder(spark, output))
+    base.start(lines.where(f"NOT {is_new}"))
+    new_lines = stage(lines.where(is_new).selectExpr("*", "to_date(loaded_at) AS load_date"), "loads")
+    load_dates = sorted(row.load_date for row in new_lines.select("load_date").distinct().collect())
+    for load_date in load_dates + load_dates[-1:]:
+        base.merge(new_lines.where(f"load_date = DATE '{load_date}'"), load_date)
+    return base.read()
+
+
+class CurrentInvoiceLines:
+    """One row per invoice line: its latest version, the number of ``versions`` and their ``sent_total``.
+
+    Lines are partitioned by blocks of consecutive ids, so a load of recent lines rewrites few partitions. The
+    block numbers wrap around, which bounds the number of partitions even where ids are not consecutive.
+    """
+
+    IDS_PER_BLOCK = 2**26
+    PARTITIONS = 4096
+    _PRECEDENCE = ("loaded_at", "extended_price", "qty_shipped")
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.table = Table(spark, f"{output}/current_invoice_lines", partition_by="id_block")
+
+    def _keep_latest(self, rows: DataFrame) -> DataFrame:
+        others = [name for name in SCHEMAS["fact_sales"] if name not in ("invoice_line_id", *self._PRECEDENCE)]
+        lines = summarise(
+            rows,
+            ["invoice_line_id", "id_block"],
+            winner=f"max(struct({', '.join([*self._PRECEDENCE, *others])}))",
+            versions="sum(versions)",
+            sent_total=exact_total("sent_total"),
+        )
+        return lines.selectExpr("invoice_line_id", "winner.*", "versions", "sent_total", "id_block")
+
+    def upsert(self, lines: DataFrame, batch_name: str) -> None:
+        """Take in a batch of invoice lines, unless one of that name came before. The order does not matter."""
+        batch = lines.selectExpr(
+            "*",
+            "1L AS versions",
+            "extended_price AS sent_total",
+            f"pmod(invoice_line_id DIV {self.IDS_PER_BLOCK}, {self.PARTITIONS}) AS id_block",
+        )
+        merge_batch(self.table, batch, self._keep_latest, batch_name)
+
+
+def invoice_line_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Upsert the invoice lines year by year, and return each line with the amount its resends overstate."""
+    lines = Warehouse(spark, source).table("fact_sales")
+    current = CurrentInvoiceLines(spark, output_folder(spark, output))
+    years = sorted(row[0] for row in lines.selectExpr("year(loaded_at)").distinct().collect())
+    for year in years:
+        in_year = f"loaded_at >= TIMESTAMP_NTZ '{year:04d}' AND loaded_at < TIMESTAMP_NTZ '{year + 1:04d}'"
+        current.upsert(lines.where(in_year), f"loads of {year}")
+    if not years:
+        current.upsert(lines, "empty load")
+    overstated = "CAST(sent_total - coalesce(extended_price, 0) AS DECIMAL(22, 4)) AS overstated"
+    return current.table.read().selectExpr(
+        "invoice_line_id", "loaded_at", "extended_price", "qty_shipped", "versions", overstated
+    )
+
+
+def spend_as_of(warehouse: Warehouse, months: list[str]) -> DataFrame:
+    """The spend figures as they stood at the end of each of the fiscal ``months`` (yyyymm), from one scan."""
+    monthly = account_totals(account_sales(warehouse, "cat"), "mm", "cat")
+    month_ends = f"CAST(array({', '.join(map(literal, months))}) AS ARRAY<STRING>)"
+    counted = (
+        monthly.selectExpr("*", "fy = 'CY' AS is_current", f"explode({month_ends}) AS as_of")
+        .where("mm <= right(as_of, 2)")
+        .selectExpr("*", "explode(if(mm = right(as_of, 2), array('fy', 'fm'), array('fy'))) AS tf")
+    )
+    return summarise(with_total(counted), ["as_of", "cust", "tf", "cat"], **SALES_BY_PERIOD)
+
+
+def month_end_backfill(
+    spark: SparkSession, source: str, output: str | None = None, month: str | None = None
+) -> DataFrame:
+    """Store a spend snapshot for every finished month of the year, or redo one ``month``; return all stored."""
+    warehouse = Warehouse(spark, source)
+    months = warehouse.calendar.finished_months
+    if month is not None:
+        if month not in months:
+            raise ValueError(f"{month} is not a finished month of the current fiscal year")
+        months = [month]
+    snapshots = Table(spark, f"{output_folder(spark, output)}/spend_snapshots", partition_by="as_of")
+    return snapshots.replace_partitions(spend_as_of(warehouse, months), months).read()
