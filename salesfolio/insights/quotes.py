@@ -16,10 +16,10 @@ OLDEST_BAND = "91+"
 
 _IN_TIME = f"datediff(invoice_date, quoted) BETWEEN 0 AND {DAYS_TO_WIN}"
 
-# Aggregates over the rows (quoted, invoice_date, amount) of one quote.
+# Aggregates over the rows (quoted, invoice_date, billed) of one quote.
 OUTCOME = {
     "first_invoiced": f"min(invoice_date) FILTER (WHERE {_IN_TIME})",
-    "invoiced": exact_total("amount", _IN_TIME),
+    "invoiced": exact_total("billed", _IN_TIME),
 }
 
 
@@ -39,7 +39,7 @@ def with_outcome(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
 
     Invoices are summed per order and day first, so even the largest order brings few rows to the join.
     """
-    days = summarise(dated_invoice_lines(warehouse), ["order_no", "dt"], amount="sum(extended_price)")
+    days = summarise(dated_invoice_lines(warehouse), ["order_no", "dt"], billed="sum(extended_price)")
     matched = quotes.join(days.withColumnRenamed("dt", "invoice_date"), "order_no", "left")
     outcomes = summarise(matched, quotes.columns, **OUTCOME)
     return outcomes.selectExpr(*quotes.columns, "first_invoiced IS NOT NULL AS won", *OUTCOME)

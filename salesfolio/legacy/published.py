@@ -11,6 +11,9 @@ It differs from the current report in these ways:
 * An account on file under several ids has its trend multiplied by their number, and its row repeated.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +33,7 @@ from salesfolio.report.periods import TOTAL, with_total
 from salesfolio.report.toplists import LIST_LENGTH, Subject, TopList
 from salesfolio.report.trend import TrendGrid
 from salesfolio.sources.schemas import SECTION_COLUMNS
-from salesfolio.sources.scratch import output_folder
+from salesfolio.sources.scratch import output_folder, stage, staging_scope
 from salesfolio.sources.tables import Table
 from salesfolio.sources.warehouse import Warehouse
 
@@ -74,18 +77,25 @@ def _with_unsummed_overall(sums: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _list(warehouse: Warehouse, sales: DataFrame, top: TopList) -> DataFrame:
+def _rank(sales: DataFrame, top: TopList) -> DataFrame:
     add_overall = toplists.with_overall if top.subject is toplists.VENDOR else _with_unsummed_overall
     sums = add_overall(toplists.category_sums(sales, top), top.subject.key)
-    leaders = show_old_prior(rank_with_old_prior(sums, top))
-    return toplists.label_list(warehouse, leaders, top.subject, _every_label(warehouse, top.subject))
+    return show_old_prior(rank_with_old_prior(sums, top))
 
 
-def _trend(warehouse: Warehouse, sales: DataFrame, aliases: DataFrame) -> DataFrame:
-    grid = TrendGrid(warehouse)
+def _label(warehouse: Warehouse, leaders: DataFrame, subject: Subject, scope: Sequence[str] = ()) -> DataFrame:
+    rows = toplists.label_list(warehouse, leaders, subject, _every_label(warehouse, subject), scope)
+    if subject is toplists.SUBCATEGORY:
+        return rows.withColumn("cy", F.expr("py"))
+    if subject is toplists.ITEM:
+        return rows.withColumn("slscy", F.expr("if(section = 'returns', slspy, slscy)"))
+    return rows
+
+
+def _trend_sums(grid: TrendGrid, sales: DataFrame, aliases: DataFrame) -> DataFrame:
     sums = grid.sums(sales).fillna({"cat": TOTAL}).join(aliases, "cust")
-    multiplied = {period: cents(f"sum({period}) * CAST(max(aliases) AS INT)") for period in ("cy", "py")}
-    return grid.as_arrays(summarise(sums, ["cust", "tf", "cat", "dt"], **multiplied))
+    multiplied = {period: cents(f"sum({period}) * max(aliases)") for period in ("cy", "py")}
+    return summarise(sums, ["cust", "tf", "cat", "dt"], **multiplied)
 
 
 def _copies() -> str:
@@ -101,26 +111,23 @@ def build_old_report(warehouse: Warehouse, length: int = LIST_LENGTH) -> DataFra
     sales = assembly.shared_sales(warehouse)
     categories = warehouse.table("dim_lookup").select("cat", "cat_desc")
     customers = reported_customers(warehouse).selectExpr("ship_to_id AS cust", "customer_id", "legacy_customer")
+    customers = stage(customers, "customers")
     aliases = summarise(customers.distinct(), ["cust"], aliases="count(*)")
-    subcategories = _list(warehouse, sales, toplists.SUBCATEGORIES)
-    returns = _list(warehouse, sales, toplists.RETURNS.cut_at(length))
     sections = {
         assembly.HEADER: headers(warehouse),
         assembly.SPEND: compare_spend(sales.fillna({"cat": TOTAL})),
         assembly.ORDERS: _orders(warehouse, sales),
         assembly.CHART: _chart(sales, categories),
         assembly.CHOICES: category_choices(sales, categories.distinct()),
-        assembly.SUBCATEGORIES: subcategories.withColumn("cy", F.expr("py")),
-        assembly.VENDORS: _list(warehouse, sales, toplists.VENDORS.cut_at(length)),
-        assembly.ITEMS_BY_SALES: _list(warehouse, sales, toplists.ITEMS_BY_SALES.cut_at(length)),
-        assembly.ITEMS_BY_QTY: _list(warehouse, sales, toplists.ITEMS_BY_QTY.cut_at(length)),
-        _RETURNS_WITHOUT_ITEM: returns.withColumn("slscy", F.expr("slspy")),
+        **assembly.list_sections(partial(_rank, sales), partial(_label, warehouse), length, _RETURNS_WITHOUT_ITEM),
     }
     documents = {assembly.QUOTES: quote_lines(warehouse), assembly.PROJECTS: twice_read_projects(warehouse)}
     accounts = customers.join(aliases.selectExpr("cust", f"{_copies()} AS copies"), "cust")
-    return assembly.assemble(accounts, sections, _trend(warehouse, sales, aliases), documents)
+    grid = TrendGrid(warehouse)
+    return assembly.assemble(accounts, sections, documents, grid, _trend_sums(grid, sales, aliases))
 
 
+@staging_scope()
 def account_report_as_written(
     spark: SparkSession, source: str, output: str | None = None, length: int = LIST_LENGTH
 ) -> DataFrame:

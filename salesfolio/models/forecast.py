@@ -35,7 +35,8 @@ def _examples(monthly: DataFrame, targets: list[int], lengths: list[int]) -> Dat
         for name, months in zip(_ESTIMATES, LOOKBACK_MONTHS, strict=True)
     }
     actual = exact_total("sls", "month = target")
-    return summarise(rows, ["target", "ship_to_id"], since="min(month)", actual=actual, **estimates).where("since < target")
+    accounts = summarise(rows, ["target", "ship_to_id"], since="min(month)", actual=actual, **estimates)
+    return accounts.where("since < target")
 
 
 def spend_forecast(spark: SparkSession, source: str) -> DataFrame:

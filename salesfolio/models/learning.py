@@ -60,8 +60,8 @@ def cluster(points: DataFrame, key: str, vector: str, clusters: int, starts: int
     K-means draws its first centres partition by partition. The points are laid out by ``key`` and by their
     number alone, so the same points give the same clusters on any cluster and from any file layout.
     """
-    count = points.count()
-    if count == 0:
+    count, differ = points.selectExpr("count(*)", f"min(xxhash64({vector})) < max(xxhash64({vector}))").first()
+    if not differ:
         return points.selectExpr("*", "0 AS cluster")
     partitions = max(_MIN_PARTITIONS, count // _ROWS_PER_PARTITION)
     laid_out = _with_vector(points.repartition(partitions, key).sortWithinPartitions(key), vector)

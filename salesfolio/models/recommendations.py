@@ -75,5 +75,6 @@ def item_recommendations(spark: SparkSession, source: str, length: int = RECOMME
     cutoff, today = warehouse.calendar.days_ago(HELD_OUT_DAYS), warehouse.calendar.days_ago(0)
     purchases = purchase_history(warehouse).where("item_id IS NOT NULL AND qty_shipped > 0")
     later = purchases.where(f"dt > {cutoff} AND dt <= {today}").selectExpr("ship_to_id", "item_id", "true AS hit")
-    checked = recommend(purchases.where(f"dt <= {cutoff}"), length).join(later.distinct(), ["ship_to_id", "item_id"], "left")
+    offers = recommend(purchases.where(f"dt <= {cutoff}"), length)
+    checked = offers.join(later.distinct(), ["ship_to_id", "item_id"], "left")
     return checked.selectExpr("ship_to_id", "r", "item_id", "score", "hit IS NOT NULL AS bought_later")

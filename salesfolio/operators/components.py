@@ -21,7 +21,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with its ``leader``. The hash depends on the pass only, so a repeated task chooses alike."""
     lower_end = ", ".join(f"struct(xxhash64({end}, {seed}) AS lot, {end} AS node)" for end in "ab")
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({lower_end}) AS offer")
-    return stage(summarise(offers, ["node"], leader="min(offer).node"), "leaders")
+    return summarise(offers, ["node"], leader="min(offer).node")
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

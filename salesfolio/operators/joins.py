@@ -37,6 +37,8 @@ def join_lookup(
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(key).distinct()
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = hot_keys(rows if skewed_like is None else skewed_like, key, share=0.5 / tasks)
     return salted_join(rows, lookup, key, how, hot, tasks)

@@ -1,7 +1,7 @@
 """The daily run from the warehouse to the published table."""
 
 import hashlib
-from functools import cached_property
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +21,7 @@ from salesfolio.report.toplists import LIST_LENGTH
 from salesfolio.report.trend import TrendGrid
 from salesfolio.sources.files import Files
 from salesfolio.sources.schemas import SCHEMAS, SECTION_COLUMNS
-from salesfolio.sources.scratch import output_folder
+from salesfolio.sources.scratch import output_folder, staging_scope
 from salesfolio.sources.tables import Table
 from salesfolio.sources.warehouse import Warehouse
 
@@ -46,27 +46,22 @@ class DailyRun:
         stamps = [files.stamp(self._warehouse.location(name)) for name in SCHEMAS]
         return hashlib.sha256(repr((self._warehouse.path, stamps)).encode()).hexdigest()[:16]
 
-    @cached_property
-    def _sales(self) -> DataFrame:
-        return shared_sales(self._warehouse)
-
-    @cached_property
-    def _grid(self) -> TrendGrid:
-        return TrendGrid(self._warehouse)
-
     def table(self, name: str) -> Table:
         return Table(self._warehouse.spark, f"{self._output}/{name}")
 
+    @staging_scope()
     def run(self, publish: bool = True) -> list[str]:
         """Write the tables that this run has not written yet, and return their names.
 
         With ``publish=False`` the run stops once the report dataset is stored, and the web shop keeps reading
         the earlier published table until the run is started again.
         """
+        sales = cache(lambda: shared_sales(self._warehouse))
+        grid = cache(lambda: TrendGrid(self._warehouse))
         steps = {
-            MONTH_TABLE: lambda: self._grid.month_starts(),
-            TREND_TABLE: lambda: self._grid.as_rows(self._grid.sums(self._sales)),
-            REPORT_TABLE: lambda: build_report(self._warehouse, self._length, self._sales),
+            MONTH_TABLE: lambda: grid().month_starts(),
+            TREND_TABLE: lambda: grid().as_rows(grid().sums(sales())),
+            REPORT_TABLE: lambda: build_report(self._warehouse, self._length, sales()),
         }
         if publish:
             steps[PUBLISHED_TABLE] = lambda: published_rows(self.table(REPORT_TABLE).read(), self._delivered)

@@ -9,13 +9,15 @@ from salesfolio.functions.text import literal
 from salesfolio.operators.grouping import summarise
 from salesfolio.report.kpis import SALES_BY_PERIOD
 from salesfolio.report.periods import with_total
-from salesfolio.report.sales import BASE_KEY, account_sales, account_totals, summarise_base
+from salesfolio.report.sales import BASE_KEY, account_sales, summarise_base
 from salesfolio.sources.merging import merge_batch
 from salesfolio.sources.schemas import SCHEMAS
 from salesfolio.sources.scratch import output_folder, stage
 from salesfolio.sources.tables import Table
 from salesfolio.sources.warehouse import Warehouse
 
+INITIAL_ID_BLOCKS = 32
+
 
 def is_newly_loaded(warehouse: Warehouse) -> str:
     """The condition that a fact row arrived on or after the last business day."""
@@ -77,15 +79,16 @@ class CurrentInvoiceLines:
     """One row per invoice line: its latest version, the number of ``versions`` and their ``sent_total``.
 
     Lines are partitioned by blocks of consecutive ids, so a load of recent lines rewrites few partitions. The
-    block numbers wrap around, which bounds the number of partitions even where ids are not consecutive.
+    block numbers wrap around, which bounds the number of partitions even where ids are not consecutive. A table
+    keeps the ``ids_per_block`` that it was created with.
     """
 
-    IDS_PER_BLOCK = 2**26
-    PARTITIONS = 4096
+    MAX_BLOCKS = 4096
     _PRECEDENCE = ("loaded_at", "extended_price", "qty_shipped")
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, ids_per_block: int):
         self.table = Table(spark, f"{output}/current_invoice_lines", partition_by="id_block")
+        self._ids_per_block = self.table.properties.setdefault("ids_per_block", ids_per_block)
 
     def _keep_latest(self, rows: DataFrame) -> DataFrame:
         others = [name for name in SCHEMAS["fact_sales"] if name not in ("invoice_line_id", *self._PRECEDENCE)]
@@ -104,7 +107,7 @@ class CurrentInvoiceLines:
             "*",
             "1L AS versions",
             "extended_price AS sent_total",
-            f"pmod(invoice_line_id DIV {self.IDS_PER_BLOCK}, {self.PARTITIONS}) AS id_block",
+            f"pmod(invoice_line_id DIV {self._ids_per_block:d}, {self.MAX_BLOCKS}) AS id_block",
         )
         merge_batch(self.table, batch, self._keep_latest, batch_name)
 
@@ -112,8 +115,11 @@ class CurrentInvoiceLines:
 def invoice_line_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Upsert the invoice lines year by year, and return each line with the amount its resends overstate."""
     lines = Warehouse(spark, source).table("fact_sales")
-    current = CurrentInvoiceLines(spark, output_folder(spark, output))
-    years = sorted(row[0] for row in lines.selectExpr("year(loaded_at)").distinct().collect())
+    years, lowest, highest = lines.selectExpr(
+        "sort_array(collect_set(year(loaded_at)))", "min(invoice_line_id)", "max(invoice_line_id)"
+    ).first()
+    id_range = highest - lowest if years else 0
+    current = CurrentInvoiceLines(spark, output_folder(spark, output), id_range // INITIAL_ID_BLOCKS + 1)
     for year in years:
         in_year = f"loaded_at >= TIMESTAMP_NTZ '{year:04d}' AND loaded_at < TIMESTAMP_NTZ '{year + 1:04d}'"
         current.upsert(lines.where(in_year), f"loads of {year}")
@@ -127,7 +133,8 @@ def invoice_line_upsert(spark: SparkSession, source: str, output: str | None = N
 
 def spend_as_of(warehouse: Warehouse, months: list[str]) -> DataFrame:
     """The spend figures as they stood at the end of each of the fiscal ``months`` (yyyymm), from one scan."""
-    monthly = account_totals(account_sales(warehouse, "cat"), "mm", "cat")
+    sums = summarise(account_sales(warehouse, "cat"), ["cust", "fy", "mm", "cat"], sls="sum(sls)")
+    monthly = sums.repartition("cust")
     month_ends = f"CAST(array({', '.join(map(literal, months))}) AS ARRAY<STRING>)"
     counted = (
         monthly.selectExpr("*", "fy = 'CY' AS is_current", f"explode({month_ends}) AS as_of")
@@ -148,4 +155,4 @@ def month_end_backfill(
             raise ValueError(f"{month} is not a finished month of the current fiscal year")
         months = [month]
     snapshots = Table(spark, f"{output_folder(spark, output)}/spend_snapshots", partition_by="as_of")
-    return snapshots.replace_partitions(spend_as_of(warehouse, months), months).read()
+    return snapshots.replace_partitions(spend_as_of(warehouse, months).hint("rebalance", "as_of"), months).read()

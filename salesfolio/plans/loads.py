@@ -6,7 +6,7 @@ from salesfolio.functions.amounts import exact_total
 from salesfolio.functions.text import fold_ascii
 from salesfolio.operators.grouping import summarise
 from salesfolio.report.sales import summarise_base, window_lines
-from salesfolio.sources.scratch import output_folder, stage
+from salesfolio.sources.scratch import output_folder, stage, staging_scope
 from salesfolio.sources.tables import Table
 from salesfolio.sources.warehouse import Warehouse
 
@@ -48,6 +48,7 @@ def classify_list_entries(warehouse: Warehouse) -> DataFrame:
     )
 
 
+@staging_scope()
 def report_list_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Split the hand-typed list of wanted accounts into accepted and rejected entries, and return both.
 
@@ -61,6 +62,7 @@ def report_list_load(spark: SparkSession, source: str, output: str | None = None
     return accepted.read().unionByName(rejected.read())
 
 
+@staging_scope()
 def sales_base_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the sales base by fiscal month, quarantine rows that break a column limit, and sum up both tables."""
     output = output_folder(spark, output)

@@ -86,7 +86,7 @@ def unmatched_values(warehouse: Warehouse) -> DataFrame:
     keys = stack_rows(map(keys_of, CHECKED_KEYS))
     counts = summarise(keys, ["source_table", "source_column", "number", "text"], row_count="count(*)")
     targets = ", ".join(f"'{key}', '{table}.{column}'" for key, (table, column) in FOREIGN_KEYS.items())
-    text_keys = ", ".join(f"'{key}'" for key, (table, column) in FOREIGN_KEYS.items() if SCHEMAS[table][column] == "string")
+    text_keys = [key for key, (table, column) in FOREIGN_KEYS.items() if SCHEMAS[table][column] == "string"]
     known = _dimension_values(warehouse, dict.fromkeys(FOREIGN_KEYS.values())).distinct()
     return (
         counts.selectExpr("*", f"map({targets})[source_column] AS target")
@@ -94,7 +94,7 @@ def unmatched_values(warehouse: Warehouse) -> DataFrame:
         .selectExpr(
             "source_table",
             "source_column",
-            f"if(source_column IN ({text_keys}), text, CAST(number AS STRING)) AS value",
+            f"if({is_one_of('source_column', text_keys)}, text, CAST(number AS STRING)) AS value",
             "row_count",
         )
     )

@@ -1,11 +1,13 @@
 """The account report: one row per account with fourteen nested sections."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from salesfolio.operators.grouping import stack_rows
 from salesfolio.operators.joins import join_lookup
-from salesfolio.operators.nesting import Section, nest
+from salesfolio.operators.nesting import Section, SectionRows, nest
 from salesfolio.report import toplists
 from salesfolio.report.accounts import account_identities, headers
 from salesfolio.report.documents import LINE_DETAILS, project_lines, quote_lines
@@ -19,7 +21,7 @@ from salesfolio.report.kpis import (
 from salesfolio.report.labels import category_names
 from salesfolio.report.periods import TIMEFRAME_CAPTIONS, TOTAL
 from salesfolio.report.sales import ALL_ATTRIBUTES, account_sales
-from salesfolio.report.toplists import LIST_LENGTH, label_list, rank_list
+from salesfolio.report.toplists import LIST_LENGTH, TopList, label_list, rank_list
 from salesfolio.report.trend import TrendGrid
 from salesfolio.sources.schemas import SECTION_COLUMNS
 from salesfolio.sources.scratch import stage
@@ -28,9 +30,6 @@ from salesfolio.sources.warehouse import Warehouse
 # The code of the order system whose data the warehouse holds.
 ORIGIN = "P21"
 
-# An account number starts with the id of its paying customer, under which quotes and projects are kept.
-PAYING_CUSTOMER = "left(cust, 5)"
-
 _KPI_FIELDS = ("tf", "cat", "cy", "py")
 _FIGURES = ("slscy", "slspy", "slsvar", "qtycy", "qtypy")
 _ITEM_FIELDS = ("tf", "cat", "vendor", "item", "itemdesc", *_FIGURES)
@@ -56,37 +55,60 @@ YTD_SPEND = f"get(filter(spend, kpi -> kpi.tf = 'fy' AND kpi.cat = '{TOTAL}'), 0
 ELEMENTS = f"0L + {' + '.join(f'size({section})' for section in SECTION_COLUMNS)} AS elements"
 
 
+def paying_customer(account: str) -> str:
+    """The id under which an account's quotes and projects are kept: the first five characters of its number."""
+    return f"left({account}, 5)"
+
+
 def shared_sales(warehouse: Warehouse) -> DataFrame:
     """The report's invoice lines, staged so that the lookups run once however many sections read them."""
     columns = ("cust", "date_id", "fy", "fm", "order_no", "item_id", *ALL_ATTRIBUTES, "qty", "sls")
     return stage(account_sales(warehouse, *ALL_ATTRIBUTES).selectExpr(*columns), "sales")
 
 
+def list_sections(
+    rank: Callable[[TopList], DataFrame],
+    label: Callable[..., DataFrame],
+    length: int,
+    returns: Section = RETURNS,
+) -> SectionRows:
+    """The five top lists, made by ``rank`` and ``label``. The item lists share one join with the catalogue."""
+    item_lists = {
+        ITEMS_BY_SALES: toplists.ITEMS_BY_SALES,
+        ITEMS_BY_QTY: toplists.ITEMS_BY_QTY,
+        returns: toplists.RETURNS,
+    }
+    items = stack_rows(
+        rank(top.cut_at(length)).selectExpr("*", f"'{section.name}' AS section") for section, top in item_lists.items()
+    )
+    return {
+        SUBCATEGORIES: label(rank(toplists.SUBCATEGORIES), toplists.SUBCATEGORY),
+        VENDORS: label(rank(toplists.VENDORS.cut_at(length)), toplists.VENDOR),
+        tuple(item_lists): label(items, toplists.ITEM, scope=["section"]),
+    }
+
+
 def assemble(
-    accounts: DataFrame,
-    sections: Mapping[Section, DataFrame],
-    trend: DataFrame,
-    documents: Mapping[Section, DataFrame],
+    accounts: DataFrame, sections: SectionRows, documents: SectionRows, grid: TrendGrid, trend_sums: DataFrame
 ) -> DataFrame:
     """Put the sections beside each row of ``accounts`` that has sales. Further account columns are kept.
 
     ``documents`` belong to paying customers. They are nested once per customer and then handed to each of
-    its accounts.
+    its accounts. The trend's gaps are closed last, after all joins.
     """
     by_customer = nest(documents, "cust").withColumnRenamed("cust", "payer")
-    accounts = accounts.selectExpr("*", f"{PAYING_CUSTOMER} AS payer")
-    rows = join_lookup(accounts, by_customer, "payer", "left")
-    rows = rows.join(trend, "cust").join(nest(sections, "cust"), "cust")
+    rows = join_lookup(accounts.selectExpr("*", f"{paying_customer('cust')} AS payer"), by_customer, "payer", "left")
+    rows = nest(sections, "cust").join(grid.filled_slots(trend_sums), "cust").join(rows, "cust")
     captions = (f"struct('{tf}' AS key, '{caption}' AS value)" for tf, caption in TIMEFRAME_CAPTIONS.items())
     computed = {section.name: f"coalesce({section.name}, array())" for section in documents}
-    computed["tf"] = f"array({', '.join(captions)})"
+    computed |= {"trend": grid.as_array(), "tf": f"array({', '.join(captions)})"}
     return rows.selectExpr(
         f"'{ORIGIN}' AS origin",
         "customer_id AS p21_customer_id",
         "cust AS ship_to_id",
         "legacy_customer",
         *(f"{computed.get(name, name)} AS {name}" for name in SECTION_COLUMNS),
-        *(name for name in accounts.columns if name not in ("cust", "customer_id", "legacy_customer", "payer")),
+        *(name for name in accounts.columns if name not in ("cust", "customer_id", "legacy_customer")),
     )
 
 
@@ -96,21 +118,14 @@ def build_report(warehouse: Warehouse, length: int = LIST_LENGTH, sales: DataFra
     ``length`` cuts the vendor, item and return lists. ``sales`` takes ``shared_sales`` that are already staged.
     """
     sales = shared_sales(warehouse) if sales is None else sales
-    lists = {
-        SUBCATEGORIES: toplists.SUBCATEGORIES,
-        VENDORS: toplists.VENDORS.cut_at(length),
-        ITEMS_BY_SALES: toplists.ITEMS_BY_SALES.cut_at(length),
-        ITEMS_BY_QTY: toplists.ITEMS_BY_QTY.cut_at(length),
-        RETURNS: toplists.RETURNS.cut_at(length),
-    }
     sections = {
         HEADER: headers(warehouse),
         SPEND: compare_spend(sales),
         ORDERS: count_orders(warehouse, first_invoices(sales)),
         CHART: compare_categories(warehouse, sales),
         CHOICES: category_choices(sales, category_names(warehouse)),
-        **{section: label_list(warehouse, rank_list(sales, top), top.subject) for section, top in lists.items()},
+        **list_sections(partial(rank_list, sales), partial(label_list, warehouse), length),
     }
     documents = {QUOTES: quote_lines(warehouse), PROJECTS: project_lines(warehouse)}
     grid = TrendGrid(warehouse)
-    return assemble(account_identities(warehouse), sections, grid.as_arrays(grid.sums(sales)), documents)
+    return assemble(account_identities(warehouse), sections, documents, grid, grid.sums(sales))

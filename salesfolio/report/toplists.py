@@ -14,7 +14,7 @@ from salesfolio.operators.joins import broadcast_if_small, join_lookup
 from salesfolio.report.kpis import period_sums
 from salesfolio.report.labels import item_names, subcategory_names, vendor_names
 from salesfolio.report.periods import with_total
-from salesfolio.report.sales import IS_RETURN, account_sales, account_totals
+from salesfolio.report.sales import IS_RETURN, account_sales
 from salesfolio.sources.warehouse import Warehouse
 
 LIST_LENGTH = 50
@@ -65,13 +65,13 @@ RETURNS = TopList("top_returns", ITEM, order="slscy ASC NULLS LAST", returns_onl
 
 
 def category_sums(sales: DataFrame, top: TopList, scope: Sequence[str] = ()) -> DataFrame:
-    """The ``period_sums`` of everything that could enter the list, kept apart by the columns ``scope``."""
-    keys = [*scope, top.subject.key]
-    if top.returns_only:
-        sales = sales.where(IS_RETURN)
-    if not top.subject.grows:
-        sales = account_totals(sales, "cat", *keys)
-    return period_sums(sales, *keys)
+    """The ``period_sums`` of everything that could enter the list, kept apart by the columns ``scope``.
+
+    Where a fixed-size dimension bounds the sums of even the largest account, they are brought into one
+    partition per account, and nothing that follows needs another shuffle.
+    """
+    sums = period_sums(sales.where(IS_RETURN) if top.returns_only else sales, *scope, top.subject.key)
+    return sums if top.subject.grows else sums.repartition("cust")
 
 
 def with_overall(sums: DataFrame, *keys: str) -> DataFrame:

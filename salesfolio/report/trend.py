@@ -88,7 +88,7 @@ class TrendGrid:
         months = self.slots.where("tf = 'fy'")
         return months.selectExpr("dt AS date_id", "substr(CAST(dt AS STRING), -4, 2) AS mm", "cat")
 
-    def place(self, sales: DataFrame) -> DataFrame:
+    def _place(self, sales: DataFrame) -> DataFrame:
         """Repeat each sale for the points (``tf``, ``dt``) that show it. A sale that none shows is kept too."""
         feeds = [
             (date_id, point.tf, point.date_id, is_current)
@@ -101,11 +101,12 @@ class TrendGrid:
 
     def sums(self, sales: DataFrame) -> DataFrame:
         """``cy`` and ``py`` per account, ``tf``, ``cat`` and ``dt``, only where there are sales."""
-        placed = self.place(sales)
+        placed = self._place(sales)
         placed = with_total(placed) if self._by_category else placed.withColumn("cat", F.lit(TOTAL))
         return summarise(placed, ["cust", "tf", "cat", "dt"], **SALES_BY_PERIOD)
 
-    def _filled_slots(self, sums: DataFrame) -> DataFrame:
+    def filled_slots(self, sums: DataFrame) -> DataFrame:
+        """One row per account of ``sums`` with the map ``filled`` from slot numbers to figures."""
         numbered = sums.join(F.broadcast(self.slots), ["tf", "cat", "dt"], "left")
         entries = "collect_list(struct(slot, struct(cy, py))) FILTER (WHERE slot IS NOT NULL)"
         return summarise(numbered, ["cust"], filled=f"map_from_entries({entries})")
@@ -116,7 +117,7 @@ class TrendGrid:
 
     def as_rows(self, sums: DataFrame) -> DataFrame:
         """One row per account of ``sums`` and slot, with zeros where nothing was sold."""
-        slots = self._filled_slots(sums).selectExpr("*", f"posexplode({self._constant()}) AS (number, slot)")
+        slots = self.filled_slots(sums).selectExpr("*", f"posexplode({self._constant()}) AS (number, slot)")
         return slots.selectExpr(
             "cust",
             "slot.tf",
@@ -126,12 +127,11 @@ class TrendGrid:
             "coalesce(filled[number].py, 0) AS py",
         )
 
-    def as_arrays(self, sums: DataFrame) -> DataFrame:
-        """One row per account of ``sums`` with all its slots in the array ``trend``, in chart order."""
+    def as_array(self) -> str:
+        """The expression that turns ``filled`` into the array of all slots, in chart order."""
         figures = "coalesce(filled[number].cy, 0) AS cy, coalesce(filled[number].py, 0) AS py"
         element = f"struct(slot.tf AS tf, slot.cat AS cat, slot.dt AS dt, {figures})"
-        trend = f"transform({self._constant()}, (slot, number) -> {element}) AS trend"
-        return self._filled_slots(sums).selectExpr("cust", trend)
+        return f"transform({self._constant()}, (slot, number) -> {element})"
 
 
 def _single_trend(warehouse: Warehouse, tf: str) -> DataFrame:

@@ -49,15 +49,21 @@ class Files:
         """Give a file or folder a name that is still free."""
         if self.exists(target):
             raise FileExistsError(target)
+        self._system.mkdirs(self._path(target).getParent())
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def make_folder(self, path: str) -> None:
-        self._system.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a folder with a new name that is removed again when the application ends."""
-        folder = f"{parent}/{prefix}-{uuid4().hex}"
-        self.make_folder(folder)
-        self._system.deleteOnExit(self._path(folder))
-        return folder
+class TemporaryFolder(Files):
+    """A new folder with a name of its own below ``parent``. It goes when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/{prefix}-{uuid4().hex}"
+        self._own = self._path(self.path)
+        self._system.mkdirs(self._own)
+        self._system.deleteOnExit(self._own)
+
+    def remove(self) -> None:
+        self._system.delete(self._own, True)
+        self._system.cancelDeleteOnExit(self._own)

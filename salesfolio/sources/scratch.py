@@ -1,13 +1,18 @@
 """Intermediate results on storage that every executor can reach and that outlives any of them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from tempfile import gettempdir
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesfolio.sources.files import Files
+from salesfolio.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staged_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("staged_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may fall back on local disk."""
@@ -19,23 +24,34 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in the shared folder, which lasts until the application ends."""
-    parent = shared_folder(spark)
-    return Files(spark, parent).make_temporary_folder(parent, f"salesfolio-{purpose}")
-
-
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """Where a job stores its tables: in ``output``, or in a scratch folder for a trial run without one."""
-    return scratch_folder(spark, "trial") if output is None else str(output).rstrip("/")
+    """Where a job stores its tables: in ``output``, or else in a folder that lasts until the application ends."""
+    if output is None:
+        return TemporaryFolder(spark, shared_folder(spark), "salesfolio-trial").path
+    return str(output).rstrip("/")
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
-    Unlike a cache the table survives the loss of executors, cuts the lineage and has a known size.
+    Unlike a cache the table survives the loss of executors, cuts the lineage and has a known size. It lasts
+    until the enclosing ``staging_scope`` ends, or else until the application does.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark), f"salesfolio-{purpose}")
+    _staged_in_scope.get([]).append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Frees the tables staged within it when it ends. As a decorator, for jobs that store all they return."""
+    folders: list[TemporaryFolder] = []
+    outer = _staged_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(outer)
+        for folder in folders:
+            folder.remove()

@@ -22,13 +22,15 @@ class _Version:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     tags: list[str] = field(default_factory=list)
+    properties: dict = field(default_factory=dict)
 
 
 class Table:
     """A table at ``path``, optionally split into one folder per value of the column ``partition_by``.
 
     A write may carry a ``tag`` that names the batch or run it came from. The tag is committed together with
-    the rows, so ``holds(tag)`` tells a restarted job exactly which work is already done.
+    the rows, so ``holds(tag)`` tells a restarted job exactly which work is already done. ``properties``
+    holds settings that must stay the same for the table's life, and is stored with every change.
     """
 
     def __init__(
@@ -40,6 +42,7 @@ class Table:
         self.file_format = file_format
         self._files = Files(spark, self.path)
         self._known: _Version | None = None
+        self.properties = dict(self._latest().properties)
 
     @property
     def version(self) -> int:
@@ -59,15 +62,15 @@ class Table:
         written = [name for name in self._files.names_in(self.path) if name.startswith("write=")]
         return [f"{self.path}/{name}" for name in written if name not in used]
 
-    def read(self) -> DataFrame:
-        """The rows of the latest version. They stay readable while later versions are written."""
+    def read(self, folders: list[str] | None = None) -> DataFrame:
+        """The rows of the latest version, or of some of its ``folders``. Later changes do not affect them."""
         version = self._latest()
         if version.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         reader = self.spark.read.format(self.file_format).schema(StructType.fromJson(version.schema))
-        if version.folders:
-            reader = reader.option("basePath", self.path)
-        rows = reader.load([f"{self.path}/{folder}" for folder in version.folders])
+        if folders is None:
+            folders = [f"{self.path}/{folder}" for folder in version.folders]
+        rows = reader.option("basePath", self.path).load(folders)
         return rows.selectExpr(*(f"`{column['name']}`" for column in version.schema["fields"]))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> "Table":
@@ -88,7 +91,7 @@ class Table:
         number = kept.number + 1
         folders = self._write(rows, f"write=v{number}-{uuid4().hex[:12]}")
         tags = kept.tags if tag is None else [*kept.tags, tag]
-        version = _Version(number, rows.schema.jsonValue(), kept.folders + folders, tags)
+        version = _Version(number, rows.schema.jsonValue(), kept.folders + folders, tags, self.properties)
         self._files.create_text(self._version_file(number), json.dumps(asdict(version)))
         self._known = version
         return self

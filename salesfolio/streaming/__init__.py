@@ -1,5 +1,8 @@
 """Structured Streaming jobs that keep figures current as rows arrive.
 
+The ``stream_*`` functions take in what is new in a ``landing`` folder. Without one they replay the warehouse's
+history, which is also how a new output folder is filled.
+
 Invoices can be months late and must still count, so no job sets a watermark. Calendar and dimensions are read
 when a job is created. Start with a new output folder when they change, or stored figures will mix the two.
 """

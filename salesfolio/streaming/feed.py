@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesfolio.functions.amounts import exact_total
-from salesfolio.operators.grouping import summarise
+from salesfolio.operators.grouping import stack_rows, summarise
 from salesfolio.sources.schemas import SCHEMAS
-from salesfolio.sources.scratch import stage
 from salesfolio.sources.tables import Table
 from salesfolio.sources.warehouse import Warehouse
 from salesfolio.streaming.job import StreamJob
@@ -25,6 +24,7 @@ class IngestStream(StreamJob):
 
     Remembering every line in Spark's state would double the table. A copy has the load date of its original,
     so a batch is instead compared with the stored lines of its own load dates, which the scan finds by range.
+    The same comparison makes a repeated batch harmless.
     """
 
     def __init__(self, warehouse: Warehouse, output: str):
@@ -33,28 +33,29 @@ class IngestStream(StreamJob):
         self.quarantine = Table(self.spark, f"{output}/invoice_quarantine")
 
     def transform(self, live: Warehouse) -> DataFrame:
-        lines = live.attach(live.table("fact_sales"), "invoice_date_key", "date_fiscal_yyyymm AS fiscal_month")
-        lines = live.attach(lines, "customer_key", "true AS has_customer")
-        return lines.selectExpr(
-            *SCHEMAS["fact_sales"], "to_date(loaded_at) AS load_date", "fiscal_month", f"{_OUTCOME} AS outcome"
-        )
+        return live.table("fact_sales").selectExpr("*", "to_date(loaded_at) AS load_date")
+
+    def _with_outcome(self, lines: DataFrame) -> DataFrame:
+        known = self.warehouse.attach(lines, "invoice_date_key", "date_fiscal_yyyymm AS fiscal_month")
+        known = self.warehouse.attach(known, "customer_key", "true AS has_customer")
+        return known.selectExpr(*lines.columns, "fiscal_month", f"{_OUTCOME} AS outcome")
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
-        unseen = batch.distinct()
         tables = [table for table in (self.lines, self.quarantine) if table.version]
         first, last = batch.selectExpr("min(load_date)", "max(load_date)").first() if tables else (None, None)
         if first is None:
-            return unseen
+            return batch.distinct()
+        stored = stack_rows(table.read() for table in tables).where(f"load_date BETWEEN '{first}' AND '{last}'")
         equal = F.expr(" AND ".join(f"new.{column} <=> old.{column}" for column in SCHEMAS["fact_sales"]))
-        for table in tables:
-            stored = table.read().where(f"load_date BETWEEN DATE '{first}' AND DATE '{last}'")
-            unseen = unseen.alias("new").join(stored.alias("old"), equal, "left_anti")
-        return unseen
+        return batch.distinct().alias("new").join(stored.alias("old"), equal, "left_anti")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = stage(self._unseen(batch), "lines")
-        self.lines.append(unseen.where("outcome = 'stored'").hint("rebalance", "fiscal_month"))
-        self.quarantine.append(unseen.where("outcome <> 'stored'"))
+        unseen = self._with_outcome(self._unseen(batch)).persist()
+        try:
+            self.lines.append(unseen.where("outcome = 'stored'").hint("rebalance", "fiscal_month"))
+            self.quarantine.append(unseen.where("outcome <> 'stored'").hint("rebalance"))
+        finally:
+            unseen.unpersist()
 
     def result(self) -> DataFrame:
         rows = self.lines.read().unionByName(self.quarantine.read())
@@ -100,11 +101,15 @@ class LoadMonitorStream(StreamJob):
         return self._windows.read()
 
 
-def stream_sales_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Replay the invoice lines through ``IngestStream`` and sum up what it stored and what it set aside."""
-    return IngestStream.replay(spark, source, output)
+def stream_sales_ingest(
+    spark: SparkSession, source: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Take in invoice lines without their exact copies, and sum up what was stored and what was set aside."""
+    return IngestStream.run(spark, source, output, landing)
 
 
-def stream_load_monitor(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Replay the invoice lines through ``LoadMonitorStream`` and return its weekly windows."""
-    return LoadMonitorStream.replay(spark, source, output)
+def stream_load_monitor(
+    spark: SparkSession, source: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Watch the invoice feed in sliding weekly windows for volume, late lines and undated lines."""
+    return LoadMonitorStream.run(spark, source, output, landing)

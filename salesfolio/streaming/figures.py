@@ -7,7 +7,6 @@ from salesfolio.report.kpis import compare_spend, count_orders, first_invoices
 from salesfolio.report.sales import account_sales, purchase_history
 from salesfolio.report.toplists import ITEMS_BY_SALES, rank_list
 from salesfolio.sources.merging import ChangeLog, LatestRows
-from salesfolio.sources.scratch import stage
 from salesfolio.sources.warehouse import Warehouse
 from salesfolio.streaming.job import StreamJob
 
@@ -80,18 +79,17 @@ class OrderCountStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # The hash only narrows the ledger down, null order numbers included. A collision changes no count.
-        arrived = stage(first_invoices(batch).selectExpr("xxhash64(cust, order_no) AS order_hash", "*"), "orders")
-        days = arrived.selectExpr("*", "false AS is_stored")
-        if self._orders.table.version:
-            stored = self._orders.read_for(arrived.select("order_hash"))
-            days = days.unionByName(stored.selectExpr("*", "true AS is_stored"))
-        orders = summarise(days, self._ORDER, old="min(date_id) FILTER (WHERE is_stored)", new="min(date_id)")
+        self._orders.add(first_invoices(batch).selectExpr("xxhash64(cust, order_no) AS order_hash", "*"), batch_id)
+        orders = summarise(
+            self._orders.touched("order_hash"),
+            self._ORDER,
+            old="min(date_id) FILTER (WHERE NOT is_new)",
+            new="min(date_id)",
+        )
         moves = orders.where("old IS DISTINCT FROM new").selectExpr(
             "cust", "cat", "stack(2, old, -1, new, 1) AS (date_id, weight)"
         )
-        # Counts go first: once the ledger has the batch, the moves can no longer be worked out again.
         self._counts.add(count_orders(self.warehouse, moves, weight="weight"), batch_id)
-        self._orders.add(arrived, batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -115,30 +113,36 @@ class TopItemsStream(StreamJob):
         return account_sales(live, "cat").selectExpr(*self._ITEM, "sls", "qty")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = stage(self._add_up(batch), "items")
-        self._sums.add(arrived, batch_id)
-        sums = self._sums.read_for(arrived.select("cust").distinct())
-        self._lists.upsert(rank_list(sums, self._top), batch_id)
+        self._sums.add(self._add_up(batch), batch_id)
+        self._lists.upsert(rank_list(self._sums.touched("cust"), self._top), batch_id)
 
     def result(self) -> DataFrame:
         return self._lists.read().selectExpr("cust", "tf", "cat", "item_id", "slscy", "slspy", "qtycy", "qtypy", "r")
 
 
-def stream_spend_kpi(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Replay the invoice lines through ``SpendStream`` and return the spend figures it ends with."""
-    return SpendStream.replay(spark, source, output)
+def stream_spend_kpi(
+    spark: SparkSession, source: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Keep every account's spend against the prior year current as invoice lines arrive."""
+    return SpendStream.run(spark, source, output, landing)
 
 
-def stream_last_purchase(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Replay the invoice lines through ``LastPurchaseStream`` and return each account's purchase dates."""
-    return LastPurchaseStream.replay(spark, source, output)
+def stream_last_purchase(
+    spark: SparkSession, source: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Keep every account's first and last purchase dates current, and flag those that have gone quiet."""
+    return LastPurchaseStream.run(spark, source, output, landing)
 
 
-def stream_order_kpi(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Replay the invoice lines through ``OrderCountStream`` and return the order counts it ends with."""
-    return OrderCountStream.replay(spark, source, output)
+def stream_order_kpi(
+    spark: SparkSession, source: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Keep order counts current, moving an order when a late line shows an earlier first invoice."""
+    return OrderCountStream.run(spark, source, output, landing)
 
 
-def stream_top_items(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Replay the invoice lines through ``TopItemsStream`` and return the lists it ends with."""
-    return TopItemsStream.replay(spark, source, output)
+def stream_top_items(
+    spark: SparkSession, source: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Keep every account's top items by sales current as invoice lines and returns arrive."""
+    return TopItemsStream.run(spark, source, output, landing)

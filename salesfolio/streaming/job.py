@@ -1,6 +1,7 @@
 """What all streaming jobs share: their checkpoint, their file source, and replaying history through them."""
 
 from abc import ABC, abstractmethod
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from salesfolio.sources.files import Files
 from salesfolio.sources.schemas import ddl
 from salesfolio.sources.scratch import output_folder
+from salesfolio.sources.tables import Table
 from salesfolio.sources.warehouse import Warehouse
 
 # A replay cuts the history into deliveries at these numbers of days before the last business day.
@@ -58,26 +60,37 @@ class StreamJob(ABC):
         streams = {table: read_feed(self.spark, table, f"{landing}/{table}") for table in self.feeds}
         self.writer(**streams).trigger(availableNow=True).start().awaitTermination()
 
-    @classmethod
-    def replay(cls, spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-        """Feed the warehouse's history to a new job in order of arrival, and return the job's result.
+    def replay(self) -> None:
+        """Take in the warehouse's own history, in order of arrival.
 
-        The job stops after every delivery and resumes from its checkpoint for the next.
+        The job stops after every delivery and resumes from its checkpoint for the next, so a replay that is
+        interrupted or repeated goes on where it was.
         """
+        landing = f"{self.output}/landing"
+        files = Files(self.spark, self.output)
+        waiting = {table: self._deliveries(table) for table in self.feeds}
+        for folders in zip_longest(*waiting.values()):
+            for table, folder in zip(waiting, folders, strict=True):
+                if folder and files.exists(folder):
+                    files.rename(folder, f"{landing}/{table}/{folder.rpartition('=')[2]}")
+            self.catch_up(landing)
+
+    def _deliveries(self, table: str) -> list[str]:
+        """The folders of a feed's history, oldest first. A feed without rows has one empty delivery."""
+        rows = self.warehouse.table(table)
+        history = Table(self.spark, f"{self.output}/history/{table}", partition_by="delivery")
+        if not history.version:
+            cuts = (self.warehouse.calendar.days_ago(days) for days in REPLAY_CUTS)
+            delivery = " + ".join(f"if(to_date(loaded_at) < {cut}, 0, 1)" for cut in cuts)
+            history.replace(rows.selectExpr("*", f"{delivery} AS delivery"))
+        return history.folders() or Table(self.spark, history.path).replace(rows).folders()
+
+    @classmethod
+    def run(cls, spark: SparkSession, source: str, output: str | None, landing: str | None) -> DataFrame:
+        """Catch up with ``landing``, or replay the history if there is none, and return the result."""
         job = cls(Warehouse(spark, source), output_folder(spark, output))
-        waiting, landing = f"{job.output}/waiting", f"{job.output}/landing"
-        files = Files(spark, job.output)
-        calendar = job.warehouse.calendar
-        passed = " + ".join(f"if(to_date(loaded_at) < {calendar.days_ago(days)}, 0, 1)" for days in REPLAY_CUTS)
-        for table in job.feeds:
-            rows = job.warehouse.table(table)
-            rows.selectExpr("*", f"{passed} AS delivery").write.parquet(f"{waiting}/{table}", partitionBy="delivery")
-            # An empty first file makes the job store its tables even where there is no history.
-            rows.limit(0).write.parquet(f"{landing}/{table}")
-        for number in range(len(REPLAY_CUTS) + 1):
-            for table in job.feeds:
-                delivery = f"{waiting}/{table}/delivery={number}"
-                if files.exists(delivery):
-                    files.rename(delivery, f"{landing}/{table}/delivery-{number}")
+        if landing is None:
+            job.replay()
+        else:
             job.catch_up(landing)
         return job.result()

@@ -6,7 +6,6 @@ from salesfolio.functions.amounts import exact_total
 from salesfolio.insights.quotes import OUTCOME, dated_invoice_lines, dated_quote_lines
 from salesfolio.operators.grouping import summarise
 from salesfolio.sources.merging import ChangeLog, LatestRows
-from salesfolio.sources.scratch import stage
 from salesfolio.sources.warehouse import Warehouse
 from salesfolio.streaming.job import StreamJob
 
@@ -28,17 +27,18 @@ class WonQuotesStream(StreamJob):
 
     @staticmethod
     def _per_day(events: DataFrame) -> DataFrame:
-        return summarise(events, ["order_no", "dt", "is_quote"], amount=exact_total("amount"))
+        return summarise(events, ["order_no", "dt", "is_quote"], billed=exact_total("billed"))
 
     def transform(self, live: Warehouse) -> DataFrame:
         quotes = dated_quote_lines(live).selectExpr("order_no", "dt", "true AS is_quote")
-        invoices = dated_invoice_lines(live).selectExpr("order_no", "dt", "false AS is_quote", "extended_price AS amount")
+        invoices = dated_invoice_lines(live).selectExpr(
+            "order_no", "dt", "false AS is_quote", "extended_price AS billed"
+        )
         return invoices.unionByName(quotes, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = stage(self._per_day(batch), "days")
-        self._days.add(arrived, batch_id)
-        days = self._days.read_for(arrived.select("order_no")).selectExpr(
+        self._days.add(self._per_day(batch), batch_id)
+        days = self._days.touched("order_no").selectExpr(
             "*",
             "min(if(is_quote, dt, NULL)) OVER (PARTITION BY order_no) AS quoted",
             "if(is_quote, NULL, dt) AS invoice_date",
@@ -49,6 +49,8 @@ class WonQuotesStream(StreamJob):
         return self._won.read().where("first_invoiced IS NOT NULL")
 
 
-def stream_quote_conversion(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Replay quotes and invoice lines through ``WonQuotesStream`` and return the quotes that were won."""
-    return WonQuotesStream.replay(spark, source, output)
+def stream_quote_conversion(
+    spark: SparkSession, source: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Match arriving quotes with arriving invoices, and return the quotes won so far."""
+    return WonQuotesStream.run(spark, source, output, landing)

@@ -44,11 +44,35 @@ def messy_source(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def without_broadcasts(spark):
+def with_settings(spark):
+    """Changes session settings for the length of one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def without_broadcasts(with_settings):
     """Makes every lookup take the path that it takes when it is too large to broadcast."""
-    settings = (BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for setting in settings:
-        spark.conf.set(setting, "-1")
-    yield
-    for setting in settings:
-        spark.conf.unset(setting)
+    with_settings({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def source_with(tmp_path):
+    """Writes a warehouse from the given tables and the standard ones, and returns its path."""
+    return lambda **tables: write_warehouse(tmp_path / "warehouse", **tables)
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    return str(tmp_path / "output")

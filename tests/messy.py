@@ -32,17 +32,17 @@ def _customers(random: Random) -> list[dict]:
         customer(40, "IDLE0000", "É40"),
         customer(41, "NEW00000", "L41"),
     ]
-    details = lambda: {
-        "ship_to_name": random.choice(_LABELS),
-        "date_created": random.choice([None, noon(900).date()]),
-        "freightcode_key": random.choice([None, -1, 51]),
-        "location_key": random.choice([None, 31, 32]),
-    }
-    return [row | details() for row in rows]
+    for row in rows:
+        row["ship_to_name"] = random.choice(_LABELS)
+        row["date_created"] = random.choice([None, noon(900).date()])
+        row["freightcode_key"] = random.choice([None, -1, 51])
+        row["location_key"] = random.choice([None, 31, 32])
+    return rows
 
 
 def _days_ago(random: Random) -> int:
-    return random.choice([random.randint(-3, 20), YEAR + random.randint(-3, 20), random.randint(0, 110), random.randint(0, 800)])
+    """A day that favours the two months to date and the current year."""
+    return random.randint(*random.choice([(-3, 20), (YEAR - 3, YEAR + 20), (0, 110), (0, 800)]))
 
 
 def _sales(random: Random) -> list[dict]:
@@ -98,10 +98,11 @@ def _orders(random: Random) -> list[dict]:
 
 
 def _lookups() -> list[dict]:
-    categories = [("FIX", " Nuts & Bolts "), ("FIX", "Second"), ("TLS", "Aardvark"), ("0", "None"), ("SVC", None), ("OBS", "Old")]
+    codes = ["FIX", "FIX", "TLS", "0", "SVC", "OBS"]
+    names = [" Nuts & Bolts ", "Second", "Aardvark", "None", None, "Old"]
     order_types = ["NS", "RM", "CC", "QP", "DC", "ns", "CC ", None]
     return [
-        *({"lookup_key": 11 + n, "kind": "category", "cat": cat, "cat_desc": text} for n, (cat, text) in enumerate(categories)),
+        *({"lookup_key": 11 + n, "kind": "category", "cat": cat, "cat_desc": names[n]} for n, cat in enumerate(codes)),
         *({"lookup_key": 21 + n, "kind": "carrier", "order_type": code} for n, code in enumerate(order_types)),
         {"lookup_key": 31, "kind": "location", "city": " Northport", "st": "NP"},
         {"lookup_key": 32, "kind": "location", "city": None, "st": "SP"},
