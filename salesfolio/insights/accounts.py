@@ -6,7 +6,7 @@ from salesfolio.functions.amounts import exact_total, total_in_cents
 from salesfolio.operators.components import connected_components
 from salesfolio.operators.grouping import summarise
 from salesfolio.operators.joins import join_lookup
-from salesfolio.report.sales import account_sales, purchase_history
+from salesfolio.report.sales import coarse_sales, purchase_history
 from salesfolio.sources.scratch import stage
 from salesfolio.sources.warehouse import Warehouse
 
@@ -38,7 +38,7 @@ def credit_exposure(spark: SparkSession, source: str) -> DataFrame:
     holders = summarise(
         records.distinct(), ["custcredit_key", "ship_to_id"], credit="max(credit_limit)", pastdue="sum(amount_paid)"
     )
-    this_month = account_sales(warehouse).where("fm = 'CYFM'").withColumnRenamed("cust", "ship_to_id")
+    this_month = coarse_sales(warehouse).where("fm = 'CYFM'").withColumnRenamed("cust", "ship_to_id")
     spend = summarise(this_month, ["ship_to_id"], mtd_spend=total_in_cents("sls"))
     credit_lines = summarise(
         join_lookup(holders, spend, "ship_to_id", "left", skewed_like=records),
@@ -67,7 +67,7 @@ def account_families(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse(spark, source)
     customers = warehouse.table("dim_customer")
     groups = connected_components(_linked_customers(customers)).withColumnRenamed("node", "customer_id")
-    this_year = account_sales(warehouse).where("fy = 'CY'").selectExpr("cust AS ship_to_id", "sls")
+    this_year = coarse_sales(warehouse).where("fy = 'CY'").selectExpr("cust AS ship_to_id", "sls")
     accounts = summarise(customers, ["ship_to_id"], customer_id="min(customer_id)").join(
         summarise(this_year, ["ship_to_id"], sls="sum(sls)"), "ship_to_id", "left"
     )

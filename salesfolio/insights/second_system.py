@@ -9,7 +9,7 @@ from salesfolio.operators.joins import join_lookup
 from salesfolio.report.accounts import account_identities, credit_records
 from salesfolio.report.assembly import ORIGIN
 from salesfolio.report.kpis import compare_spend
-from salesfolio.report.sales import account_sales
+from salesfolio.report.sales import coarse_sales
 from salesfolio.sources.scratch import output_folder
 from salesfolio.sources.tables import Table
 from salesfolio.sources.warehouse import Warehouse
@@ -36,7 +36,7 @@ def harmonized_items_unpack(spark: SparkSession, source: str, output: str | None
 def combined_customer_spend(spark: SparkSession, source: str) -> DataFrame:
     """Each legacy customer's spend added up over both order systems. A row delivered twice counts once."""
     warehouse = Warehouse(spark, source)
-    own = compare_spend(account_sales(warehouse, "cat")).join(account_identities(warehouse), "cust")
+    own = compare_spend(coarse_sales(warehouse, "cat")).join(account_identities(warehouse), "cust")
     delivered = (
         warehouse.table("harmonized_dataset")
         .selectExpr("origin", "ship_to_id", "legacy_customer", "spend")
@@ -60,5 +60,5 @@ def account_credit_both_systems(spark: SparkSession, source: str) -> DataFrame:
         "ship_to_id", "origin", f"inline({parse_array('cust_data', _CREDIT_ELEMENT)})"
     )
     records = delivered.unionByName(credit_records(warehouse).selectExpr("*", f"'{ORIGIN}' AS origin"))
-    reported = account_sales(warehouse).select("cust").distinct()
+    reported = coarse_sales(warehouse).select("cust").distinct()
     return join_lookup(records.withColumnRenamed("ship_to_id", "cust"), reported, "cust", "left_semi").distinct()

@@ -7,7 +7,7 @@ from salesfolio.operators.grouping import summarise, top_within
 from salesfolio.operators.joins import join_lookup
 from salesfolio.report.kpis import SALES_BY_PERIOD
 from salesfolio.report.periods import by_timeframe, with_total
-from salesfolio.report.sales import IS_RETURN, IS_SALE, account_sales, summarise_base
+from salesfolio.report.sales import IS_RETURN, IS_SALE, account_sales, coarse_sales, summarise_base
 from salesfolio.sources.scratch import stage
 from salesfolio.sources.warehouse import Warehouse
 
@@ -20,7 +20,7 @@ CLASS_LIMITS = {"A": 80, "B": 95}
 def customer_spend_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Spend against the prior year per account, per paying customer and for the whole business."""
     accounts = summarise(
-        by_timeframe(account_sales(Warehouse(spark, source))),
+        by_timeframe(coarse_sales(Warehouse(spark, source))),
         ["tf", "customer_id", "cust"],
         cy=sum_of("sls", "is_current"),
         py=sum_of("sls", "NOT is_current"),
@@ -145,7 +145,7 @@ def _ranked_amounts(accounts: DataFrame) -> DataFrame:
 
 def account_abc_classes(spark: SparkSession, source: str) -> DataFrame:
     """All accounts ranked by year-to-date spend and classed A, B or C by their cumulative share of it."""
-    sales = account_sales(Warehouse(spark, source)).where("fy = 'CY'")
+    sales = coarse_sales(Warehouse(spark, source)).where("fy = 'CY'")
     accounts = stage(summarise(sales, ["cust"], spend=total_in_cents("sls")).where("spend > 0"), "spend")
     classes = (f"WHEN 100 * spend_above < {limit} * total THEN '{name}'" for name, limit in CLASS_LIMITS.items())
     return join_lookup(accounts, _ranked_amounts(accounts), "spend").selectExpr(

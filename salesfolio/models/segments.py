@@ -8,7 +8,7 @@ from salesfolio.models.learning import cluster
 from salesfolio.operators.grouping import summarise
 from salesfolio.operators.joins import broadcast_if_small
 from salesfolio.report.labels import category_codes
-from salesfolio.report.sales import account_sales
+from salesfolio.report.sales import coarse_sales
 from salesfolio.sources.scratch import output_folder, stage
 from salesfolio.sources.tables import Table
 from salesfolio.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ def account_segments(spark: SparkSession, source: str, output: str | None = None
     """
     warehouse = Warehouse(spark, source)
     categories = ["CAST(NULL AS STRING)", *map(literal, category_codes(warehouse, "dim_productgroup"))]
-    sales = account_sales(warehouse, "cat").where("fy = 'CY'")
+    sales = coarse_sales(warehouse, "cat").where("fy = 'CY'")
     spend = summarise(sales, ["cust", "cat"], cy=f"CAST({total_in_cents('sls')} AS DOUBLE)").where("cy > 0")
     shares = ", ".join(f"sum(if(cat <=> {cat}, cy, 0)) / sum(cy)" for cat in categories)
     accounts = stage(summarise(spend, ["cust"], shares=f"array({shares})"), "shares")

@@ -9,7 +9,7 @@ from salesfolio.functions.text import literal
 from salesfolio.operators.grouping import summarise
 from salesfolio.report.kpis import SALES_BY_PERIOD
 from salesfolio.report.periods import with_total
-from salesfolio.report.sales import BASE_KEY, account_sales, summarise_base
+from salesfolio.report.sales import BASE_KEY, coarse_sales, summarise_base
 from salesfolio.sources.merging import merge_batch
 from salesfolio.sources.schemas import SCHEMAS
 from salesfolio.sources.scratch import output_folder, stage
@@ -121,8 +121,7 @@ def invoice_line_upsert(spark: SparkSession, source: str, output: str | None = N
     id_range = highest - lowest if years else 0
     current = CurrentInvoiceLines(spark, output_folder(spark, output), id_range // INITIAL_ID_BLOCKS + 1)
     for year in years:
-        in_year = f"loaded_at >= TIMESTAMP_NTZ '{year:04d}' AND loaded_at < TIMESTAMP_NTZ '{year + 1:04d}'"
-        current.upsert(lines.where(in_year), f"loads of {year}")
+        current.upsert(lines.where(f"year(loaded_at) = {year}"), f"loads of {year}")
     if not years:
         current.upsert(lines, "empty load")
     overstated = "CAST(sent_total - coalesce(extended_price, 0) AS DECIMAL(22, 4)) AS overstated"
@@ -133,7 +132,7 @@ def invoice_line_upsert(spark: SparkSession, source: str, output: str | None = N
 
 def spend_as_of(warehouse: Warehouse, months: list[str]) -> DataFrame:
     """The spend figures as they stood at the end of each of the fiscal ``months`` (yyyymm), from one scan."""
-    sums = summarise(account_sales(warehouse, "cat"), ["cust", "fy", "mm", "cat"], sls="sum(sls)")
+    sums = summarise(coarse_sales(warehouse, "mm", "cat"), ["cust", "fy", "mm", "cat"], sls="sum(sls)")
     monthly = sums.repartition("cust")
     month_ends = f"CAST(array({', '.join(map(literal, months))}) AS ARRAY<STRING>)"
     counted = (

@@ -8,7 +8,7 @@ from salesfolio.operators.joins import join_lookup
 from salesfolio.report.accounts import account_identities, reported_customers
 from salesfolio.report.assembly import ORIGIN, paying_customer
 from salesfolio.report.documents import project_lines, quote_lines
-from salesfolio.report.sales import account_sales, listed_customers, window_lines
+from salesfolio.report.sales import coarse_sales, listed_customers, window_lines
 from salesfolio.sources.warehouse import Warehouse
 
 
@@ -56,7 +56,7 @@ def misrouted_documents(spark: SparkSession, source: str) -> DataFrame:
 def ambiguous_published_accounts(spark: SparkSession, source: str) -> DataFrame:
     """Account and legacy numbers under which the web shop would find several rows of the published table."""
     warehouse = Warehouse(spark, source)
-    reported = account_sales(warehouse).select("cust").distinct()
+    reported = coarse_sales(warehouse).select("cust").distinct()
     built = account_identities(warehouse).join(reported, "cust")
     built = built.selectExpr(f"'{ORIGIN}' AS origin", "cust AS ship_to_id", "legacy_customer")
     rows = built.unionByName(warehouse.table("harmonized_dataset").select(built.columns))

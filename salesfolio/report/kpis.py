@@ -7,7 +7,7 @@ from salesfolio.operators.grouping import summarise
 from salesfolio.operators.joins import broadcast_if_small
 from salesfolio.report.labels import category_names
 from salesfolio.report.periods import TOTAL, UNASSIGNED, by_timeframe, with_total
-from salesfolio.report.sales import IS_COUNTED_ORDER, account_sales
+from salesfolio.report.sales import IS_COUNTED_ORDER, account_sales, coarse_sales
 from salesfolio.sources.warehouse import Warehouse
 
 # Sales of the current and of the prior period, 0 for a period without any.
@@ -71,7 +71,7 @@ def category_choices(sales: DataFrame, names: DataFrame) -> DataFrame:
 
 def spend_kpi(spark: SparkSession, source: str) -> DataFrame:
     """Each account's spend, year and month to date, against the prior year, by category and in total."""
-    return compare_spend(account_sales(Warehouse(spark, source), "cat"))
+    return compare_spend(coarse_sales(Warehouse(spark, source), "cat"))
 
 
 def first_invoiced_orders(spark: SparkSession, source: str) -> DataFrame:
@@ -88,10 +88,10 @@ def order_kpi(spark: SparkSession, source: str) -> DataFrame:
 def category_compare(spark: SparkSession, source: str) -> DataFrame:
     """The category chart: what each account currently buys, beside the same category a year earlier."""
     warehouse = Warehouse(spark, source)
-    return compare_categories(warehouse, account_sales(warehouse, "cat"))
+    return compare_categories(warehouse, coarse_sales(warehouse, "cat"))
 
 
 def category_filter(spark: SparkSession, source: str) -> DataFrame:
     """The categories that each account's report page offers as filter choices."""
     warehouse = Warehouse(spark, source)
-    return category_choices(account_sales(warehouse, "cat"), category_names(warehouse))
+    return category_choices(coarse_sales(warehouse, "cat"), category_names(warehouse))

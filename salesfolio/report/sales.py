@@ -1,10 +1,13 @@
 """The sales that the report covers: listed accounts' invoice lines of both fiscal years to date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesfolio.functions.text import is_one_of
 from salesfolio.operators.grouping import summarise
-from salesfolio.operators.joins import join_lookup
+from salesfolio.operators.joins import is_small, join_lookup
 from salesfolio.sources.warehouse import Warehouse
 
 # Order types that count as an order, and those that are a sale. Any other known type is a return.
@@ -43,14 +46,8 @@ def window_lines(warehouse: Warehouse) -> DataFrame:
     return warehouse.join(warehouse.table("fact_sales").where(in_window), days, "invoice_date_key", "inner")
 
 
-def account_sales(warehouse: Warehouse, *attributes: str) -> DataFrame:
-    """The report's invoice lines with their account (``cust``), ``sls``, ``qty`` and the named attributes.
-
-    Lines are not summed here. Every section adds them up at its own grain, which is far coarser than the
-    sales base, and so spares the shuffle that the base would take.
-    """
-    accounts = listed_customers(warehouse).selectExpr("customer_key", "customer_id", "ship_to_id AS cust")
-    lines = warehouse.join(window_lines(warehouse), accounts, "customer_key", "inner")
+def _described_lines(warehouse: Warehouse, attributes: Sequence[str]) -> DataFrame:
+    lines = window_lines(warehouse)
     for key, columns in _ATTRIBUTES.items():
         wanted = [f"{column} AS {name}" for name, column in columns.items() if name in attributes]
         if wanted:
@@ -58,6 +55,33 @@ def account_sales(warehouse: Warehouse, *attributes: str) -> DataFrame:
     return lines.withColumnsRenamed({"extended_price": "sls", "qty_shipped": "qty"})
 
 
+def _listed_accounts(warehouse: Warehouse) -> DataFrame:
+    return listed_customers(warehouse).selectExpr("customer_key", "customer_id", "ship_to_id AS cust")
+
+
+def account_sales(warehouse: Warehouse, *attributes: str) -> DataFrame:
+    """The report's invoice lines with their account (``cust``), ``sls``, ``qty`` and the named attributes.
+
+    Every section adds these up at its own grain, which is far coarser than the sales base, and so spares the
+    shuffle that the base would take.
+    """
+    lines = _described_lines(warehouse, attributes)
+    return warehouse.join(lines, _listed_accounts(warehouse), "customer_key", "inner")
+
+
+def coarse_sales(warehouse: Warehouse, *grain: str) -> DataFrame:
+    """``account_sales`` for figures that need no more detail than the period and ``grain``, such as the category.
+
+    Where the accounts are too many to broadcast, the lines are summed per customer key first. That leaves
+    few rows to shuffle, and no key with many.
+    """
+    lines, accounts = _described_lines(warehouse, grain), _listed_accounts(warehouse)
+    if is_small(accounts):
+        return lines.join(F.broadcast(accounts), "customer_key")
+    sums = summarise(lines, ["customer_key", "fy", "fm", *grain], sls="sum(sls)", qty="sum(qty)")
+    return sums.join(accounts, "customer_key")
+
+
 def purchase_history(warehouse: Warehouse) -> DataFrame:
     """All invoice lines with a known account and date, listed or not: ``ship_to_id``, ``dt``, ``fiscal_month``."""
     day = ("dt", "date_fiscal_yyyymm AS fiscal_month")
