@@ -34,7 +34,7 @@ from salesfolio.report.toplists import LIST_LENGTH, Subject, TopList
 from salesfolio.report.trend import TrendGrid
 from salesfolio.sources.schemas import SECTION_COLUMNS
 from salesfolio.sources.scratch import output_folder, stage, staging_scope
-from salesfolio.sources.tables import Table
+from salesfolio.sources.tables import DocumentTable
 from salesfolio.sources.warehouse import Warehouse
 
 _RETURNS_WITHOUT_ITEM = Section("returns", assembly.VENDORS.fields)
@@ -139,4 +139,4 @@ def account_report_as_written(
     warehouse = Warehouse(spark, source)
     delivered = warehouse.table("harmonized_dataset").selectExpr("*", "1 AS copies")
     rows = sections_as_json(build_old_report(warehouse, length)).unionByName(delivered)
-    return Table(spark, f"{output_folder(spark, output)}/published_report_as_written").replace(rows).read()
+    return DocumentTable(spark, f"{output_folder(spark, output)}/published_report_as_written").replace(rows).read()

@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +33,11 @@ def fit_probability(rows: DataFrame, features: Sequence[str], label: str) -> str
     total, positives = rows.selectExpr("count(*)", f"count_if({label})").first()
     if positives in (0, total):
         return f"{(positives + 1) / (total + 2)!r}D"
-    model = LogisticRegression(regParam=1 / total, maxIter=30, tol=1e-4).fit(_examples(rows, features, label))
+    examples = _examples(rows, features, label).select("features", "label").persist()
+    try:
+        model = GeneralizedLinearRegression(family="binomial", regParam=4 / total, maxIter=10, tol=1e-3).fit(examples)
+    finally:
+        examples.unpersist()
     log_odds = _weighted_sum([model.intercept, *model.coefficients.toArray()], ["1", *features])
     return f"1 / (1 + exp(-greatest(least({log_odds}, {_MAX_LOG_ODDS}), -{_MAX_LOG_ODDS})))"
 

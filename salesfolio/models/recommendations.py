@@ -7,6 +7,7 @@ from salesfolio.models.learning import cluster
 from salesfolio.operators.grouping import summarise, top_within
 from salesfolio.operators.joins import join_lookup
 from salesfolio.operators.numbering import number_rows
+from salesfolio.operators.sizing import spread_by
 from salesfolio.report.sales import purchase_history
 from salesfolio.sources.scratch import stage
 from salesfolio.sources.warehouse import Warehouse
@@ -62,7 +63,7 @@ def recommend(purchases: DataFrame, length: int = RECOMMENDATIONS) -> DataFrame:
         f"cluster * {item_count}L AS best",
         f"cluster * {item_count}L + least(bought + {length:d}, {item_count}) - 1 AS last",
     ).selectExpr("ship_to_id", "last", f"explode(sequence(best, last, {_PLACES_PER_ROW})) AS first")
-    places = stretches.repartition("ship_to_id", "first").selectExpr(
+    places = spread_by(stretches, "ship_to_id", "first").selectExpr(
         "ship_to_id", f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, last))) AS number"
     )
     unbought = join_lookup(places, rankings, "number").join(owned, ["ship_to_id", "item_id"], "left_anti")

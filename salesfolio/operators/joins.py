@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesfolio.functions.text import is_one_of
+from salesfolio.operators.sizing import shuffle_partitions, source_bytes
 
 BROADCAST_LIMIT_SETTING = "spark.salesfolio.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -13,12 +14,10 @@ MAX_HOT_KEYS = 1000
 def is_small(lookup: DataFrame) -> bool:
     """Whether the files behind ``lookup`` are within the broadcast limit. No Spark job is run.
 
-    Their size bounds a lookup that only filters, aggregates or labels their rows. A source of unknown size
-    is never small.
+    Their size bounds a lookup that only filters, aggregates or labels their rows.
     """
     limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    sources = lookup._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size())) <= limit
+    return source_bytes(lookup) <= limit
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), key, how)
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(key).distinct()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows)
     hot = hot_keys(rows if skewed_like is None else skewed_like, key, share=0.5 / tasks)
     return salted_join(rows, lookup, key, how, hot, tasks)
 

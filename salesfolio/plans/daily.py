@@ -22,7 +22,7 @@ from salesfolio.report.trend import TrendGrid
 from salesfolio.sources.files import Files
 from salesfolio.sources.schemas import SCHEMAS, SECTION_COLUMNS
 from salesfolio.sources.scratch import output_folder, staging_scope
-from salesfolio.sources.tables import Table
+from salesfolio.sources.tables import DocumentTable, Table
 from salesfolio.sources.warehouse import Warehouse
 
 
@@ -47,7 +47,8 @@ class DailyRun:
         return hashlib.sha256(repr((self._warehouse.path, stamps)).encode()).hexdigest()[:16]
 
     def table(self, name: str) -> Table:
-        return Table(self._warehouse.spark, f"{self._output}/{name}")
+        kind = DocumentTable if name in (REPORT_TABLE, PUBLISHED_TABLE) else Table
+        return kind(self._warehouse.spark, f"{self._output}/{name}")
 
     @staging_scope()
     def run(self, publish: bool = True) -> list[str]:

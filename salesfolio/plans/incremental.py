@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesfolio.functions.amounts import exact_total
 from salesfolio.functions.text import literal
 from salesfolio.operators.grouping import summarise
+from salesfolio.operators.sizing import spread_by
 from salesfolio.report.kpis import SALES_BY_PERIOD
 from salesfolio.report.periods import with_total
 from salesfolio.report.sales import BASE_KEY, coarse_sales, summarise_base
@@ -133,7 +134,7 @@ def invoice_line_upsert(spark: SparkSession, source: str, output: str | None = N
 def spend_as_of(warehouse: Warehouse, months: list[str]) -> DataFrame:
     """The spend figures as they stood at the end of each of the fiscal ``months`` (yyyymm), from one scan."""
     sums = summarise(coarse_sales(warehouse, "mm", "cat"), ["cust", "fy", "mm", "cat"], sls="sum(sls)")
-    monthly = sums.repartition("cust")
+    monthly = spread_by(sums, "cust")
     month_ends = f"CAST(array({', '.join(map(literal, months))}) AS ARRAY<STRING>)"
     counted = (
         monthly.selectExpr("*", "fy = 'CY' AS is_current", f"explode({month_ends}) AS as_of")

@@ -98,7 +98,7 @@ def assemble(
     """
     by_customer = nest(documents, "cust").withColumnRenamed("cust", "payer")
     rows = join_lookup(accounts.selectExpr("*", f"{paying_customer('cust')} AS payer"), by_customer, "payer", "left")
-    rows = nest(sections, "cust").join(grid.filled_slots(trend_sums), "cust").join(rows, "cust")
+    rows = nest(sections, "cust").join(rows.join(grid.filled_slots(trend_sums), "cust"), "cust")
     captions = (f"struct('{tf}' AS key, '{caption}' AS value)" for tf, caption in TIMEFRAME_CAPTIONS.items())
     computed = {section.name: f"coalesce({section.name}, array())" for section in documents}
     computed |= {"trend": grid.as_array(), "tf": f"array({', '.join(captions)})"}

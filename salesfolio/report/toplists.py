@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesfolio.functions.amounts import cents
 from salesfolio.operators.grouping import summarise, top_within
 from salesfolio.operators.joins import broadcast_if_small, join_lookup
+from salesfolio.operators.sizing import spread_by
 from salesfolio.report.kpis import period_sums
 from salesfolio.report.labels import item_names, subcategory_names, vendor_names
 from salesfolio.report.periods import with_total
@@ -71,7 +72,7 @@ def category_sums(sales: DataFrame, top: TopList, scope: Sequence[str] = ()) ->
     partition per account, and nothing that follows needs another shuffle.
     """
     sums = period_sums(sales.where(IS_RETURN) if top.returns_only else sales, *scope, top.subject.key)
-    return sums if top.subject.grows else sums.repartition("cust")
+    return sums if top.subject.grows else spread_by(sums, "cust")
 
 
 def with_overall(sums: DataFrame, *keys: str) -> DataFrame:

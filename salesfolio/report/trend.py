@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from salesfolio.functions.amounts import cents
 from salesfolio.functions.text import literal
 from salesfolio.operators.grouping import summarise
+from salesfolio.operators.sizing import spread_by
 from salesfolio.report.kpis import SALES_BY_PERIOD
 from salesfolio.report.labels import category_codes
 from salesfolio.report.periods import TOTAL, UNASSIGNED, with_total
@@ -26,6 +27,8 @@ from salesfolio.sources.warehouse import Warehouse
 
 MONDAY_TO_FRIDAY = range(2, 7)
 
+_ELEMENT = "struct<tf: string, cat: string, dt: int, cy: decimal(20, 2), py: decimal(20, 2)>"
+
 
 @dataclass(frozen=True)
 class _Point:
@@ -106,33 +109,28 @@ class TrendGrid:
         return summarise(placed, ["cust", "tf", "cat", "dt"], **SALES_BY_PERIOD)
 
     def filled_slots(self, sums: DataFrame) -> DataFrame:
-        """One row per account of ``sums`` with the map ``filled`` from slot numbers to figures."""
-        numbered = sums.join(F.broadcast(self.slots), ["tf", "cat", "dt"], "left")
-        entries = "collect_list(struct(slot, struct(cy, py))) FILTER (WHERE slot IS NOT NULL)"
+        """One row per account of ``sums`` with the map ``filled`` from slot numbers to trend elements."""
+        numbered = spread_by(sums, "cust").join(F.broadcast(self.slots), ["tf", "cat", "dt"], "left")
+        entries = "collect_list(struct(slot, struct(tf, cat, dt, cy, py))) FILTER (WHERE slot IS NOT NULL)"
         return summarise(numbered, ["cust"], filled=f"map_from_entries({entries})")
 
-    def _constant(self) -> str:
-        text = json.dumps([{"tf": tf, "cat": cat, "dt": dt} for tf, cat, dt in self._slots])
-        return f"from_json({literal(text)}, 'array<struct<tf: string, cat: string, dt: int>>')"
+    def _zeros(self) -> str:
+        zeros = json.dumps([{"tf": tf, "cat": cat, "dt": dt, "cy": 0, "py": 0} for tf, cat, dt in self._slots])
+        return f"from_json({literal(zeros)}, 'array<{_ELEMENT}>')"
+
+    def as_array(self) -> str:
+        """The expression that turns ``filled`` into the elements of all slots, in chart order."""
+        return f"transform({self._zeros()}, (zero, number) -> coalesce(filled[number], zero))"
 
     def as_rows(self, sums: DataFrame) -> DataFrame:
         """One row per account of ``sums`` and slot, with zeros where nothing was sold."""
-        slots = self.filled_slots(sums).selectExpr("*", f"posexplode({self._constant()}) AS (number, slot)")
-        return slots.selectExpr(
-            "cust",
-            "slot.tf",
-            "slot.cat",
-            "slot.dt AS date_id",
-            "coalesce(filled[number].cy, 0) AS cy",
-            "coalesce(filled[number].py, 0) AS py",
+        return (
+            self.filled_slots(sums)
+            .selectExpr("*", f"posexplode({self._zeros()}) AS (number, zero)")
+            .selectExpr("cust", "coalesce(filled[number], zero) AS slot")
+            .selectExpr("cust", "slot.tf", "slot.cat", "slot.dt AS date_id", "slot.cy", "slot.py")
         )
 
-    def as_array(self) -> str:
-        """The expression that turns ``filled`` into the array of all slots, in chart order."""
-        figures = "coalesce(filled[number].cy, 0) AS cy, coalesce(filled[number].py, 0) AS py"
-        element = f"struct(slot.tf AS tf, slot.cat AS cat, slot.dt AS dt, {figures})"
-        return f"transform({self._constant()}, (slot, number) -> {element})"
-
 
 def _single_trend(warehouse: Warehouse, tf: str) -> DataFrame:
     grid = TrendGrid(warehouse, [tf])

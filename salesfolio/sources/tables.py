@@ -33,9 +33,9 @@ class Table:
     holds settings that must stay the same for the table's life, and is stored with every change.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"
-    ):
+    write_options: dict[str, str] = {}
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = partition_by
@@ -98,7 +98,7 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         target = f"{self.path}/{folder}"
-        rows.write.save(target, self.file_format, partitionBy=self.partition_by, ignoreNullFields=True)
+        rows.write.save(target, self.file_format, partitionBy=self.partition_by, **self.write_options)
         if self.partition_by is None:
             return [folder]
         partitions = [name for name in self._files.names_in(target) if name.startswith(self.partition_by)]
@@ -113,3 +113,14 @@ class Table:
             text = self._files.read_text(f"{self.path}/_versions/{names[-1]}") if names else "{}"
             self._known = _Version(**json.loads(text))
         return self._known
+
+
+class DocumentTable(Table):
+    """A table whose rows are whole documents, from kilobytes to many megabytes each."""
+
+    write_options = {
+        # Spark reads up to 4,096 rows of a row group at once, which at these sizes could exhaust an executor.
+        "parquet.block.row.count.limit": "512",
+        "parquet.page.size.row.check.min": "1",
+        "ignoreNullFields": "true",
+    }
