@@ -40,6 +40,8 @@ def join_lookup(
         lookup = lookup.select(key).distinct()
     tasks = shuffle_partitions(rows)
     hot = hot_keys(rows if skewed_like is None else skewed_like, key, share=0.5 / tasks)
+    if not hot and how in ("inner", "left_semi"):
+        return rows.join(lookup, key, how)
     return salted_join(rows, lookup, key, how, hot, tasks)
 
 

@@ -23,8 +23,17 @@ WITH used AS (
         ELSE value IN (SELECT lookup_key::VARCHAR FROM dim_lookup)
     END AS found
     FROM used
+), wanted (source_table, source_column) AS (
+    SELECT 'fact_sales',
+           unnest(['invoice_date_key', 'customer_key', 'item_key', 'product_group_key', 'carrier_key', 'supplier_key'])
+    UNION ALL SELECT 'fact_orders', unnest(['order_date_key', 'customer_key', 'location_key', 'pid_key'])
+    UNION ALL SELECT 'fact_credit', unnest(['ship_to_id', 'terms_key'])
+    UNION ALL SELECT 'dim_customer', unnest(['freightcode_key', 'location_key'])
+    UNION ALL SELECT 'dim_invloc', unnest(['item_key', 'supplier_key'])
 )
-SELECT source_table, source_column, count(*) AS total_rows, count(*) - count(value) AS null_rows,
-       count(value) FILTER (NOT found) AS orphan_rows, count(DISTINCT value) FILTER (NOT found) AS orphan_values
-FROM checked
-GROUP BY ALL
+SELECT source_table, source_column, count(checked.source_column) AS total_rows,
+       total_rows - count(value) AS null_rows,
+       count(value) FILTER (NOT found) AS orphan_rows,
+       count(DISTINCT value) FILTER (NOT found) AS orphan_values
+FROM wanted LEFT JOIN checked USING (source_table, source_column)
+GROUP BY source_table, source_column

@@ -116,8 +116,9 @@ def test_a_cut_off_section_is_quarantined_whole(spark, source_with, output):
 
 def test_validation_stores_unmatched_values_and_reports_on_empty_tables(spark, source_with, output):
     lines = [sale(1, item_key=-1), sale(1, item_key=-1), sale(1, invoice_date_key="")]
-    summary = source_validation(spark, source_with(fact_sales=lines), output)
-    assert summary.count() == 16
+    source = source_with(fact_sales=lines)
+    summary = source_validation(spark, source, output)
+    assert_matches(summary, expected(source, "source_validation"))
     assert values(summary.where("source_column = 'terms_key'")) == [("fact_credit", "terms_key", 0, 0, 0, 0)]
     unmatched = Table(spark, f"{output}/unmatched_keys").read().where("value IS NOT NULL")
     assert values(unmatched) == [("fact_sales", "invoice_date_key", "", 1), ("fact_sales", "item_key", "-1", 2)]
