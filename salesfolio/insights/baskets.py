@@ -110,7 +110,7 @@ def companions(baskets: Baskets, length: int = COMPANIONS) -> DataFrame:
     for side in ("item_id", "other_item_id"):
         counts = items.selectExpr(f"item_id AS {side}", f"baskets AS {side}_baskets")
         ranked = join_lookup(ranked, counts, side, skewed_like=baskets.members.selectExpr(f"item_id AS {side}"))
-    lift = f"together / item_id_baskets * {baskets.count} / other_item_id_baskets AS lift"
+    lift = f"together * {baskets.count}D / (CAST(item_id_baskets AS DOUBLE) * other_item_id_baskets) AS lift"
     return ranked.selectExpr("item_id", "other_item_id", "together", lift, "r")
 
 

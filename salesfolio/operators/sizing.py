@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _SOURCE_BYTES_PER_PARTITION = 16 * 1024 * 1024
 
 
@@ -12,7 +13,13 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(PARTITIONS_SETTING))
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """A partition count that grows with the sources of ``rows``, from the number of cores to the session's."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(cores, source_bytes(rows) // _SOURCE_BYTES_PER_PARTITION), shuffle_partitions(rows))
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -20,6 +27,4 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by the bytes going in, and would leave that step to a few tasks.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = max(cores, source_bytes(rows) // _SOURCE_BYTES_PER_PARTITION)
-    return rows.repartition(min(wanted, shuffle_partitions(rows)), *keys)
+    return rows.repartition(partitions_for(rows), *keys)

@@ -40,7 +40,8 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark), f"salesfolio-{purpose}")
     _staged_in_scope.get([]).append(folder)
-    rows.write.parquet(f"{folder.path}/rows")
+    # Without dictionaries the files are quicker to write, and their size is a truer guide for broadcasts.
+    rows.write.option("parquet.enable.dictionary", False).parquet(f"{folder.path}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 

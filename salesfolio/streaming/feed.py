@@ -12,6 +12,7 @@ from salesfolio.streaming.job import StreamJob
 
 WINDOW_DAYS = 7
 DAYS_UNTIL_LATE = 2
+_LOAD_DAY_PARTITIONS = 4
 
 _OUTCOME = """CASE WHEN fiscal_month IS NULL THEN 'no_date'
                    WHEN has_customer IS NULL THEN 'no_customer'
@@ -74,6 +75,9 @@ class LoadMonitorStream(StreamJob):
         super().__init__(warehouse, output)
         self._windows = Table(self.spark, f"{output}/load_windows")
 
+    def partitions(self) -> int:
+        return _LOAD_DAY_PARTITIONS
+
     def transform(self, live: Warehouse) -> DataFrame:
         lines = live.attach(live.table("fact_sales"), "invoice_date_key", "dt")
         return summarise(

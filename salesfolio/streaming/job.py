@@ -1,11 +1,13 @@
 """What all streaming jobs share: their checkpoint, their file source, and replaying history through them."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
+from salesfolio.operators.sizing import PARTITIONS_SETTING, partitions_for
 from salesfolio.sources.files import Files
 from salesfolio.sources.schemas import ddl
 from salesfolio.sources.scratch import output_folder
@@ -44,21 +46,33 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The figures for all batches stored so far."""
 
-    def writer(self, **streams: DataFrame) -> DataStreamWriter:
-        """The job over one stream per feed, ready for a trigger and ``start``."""
+    def partitions(self) -> int:
+        """The number of shuffle partitions. Each costs a state file per batch, and the first start fixes it."""
+        return partitions_for(self.warehouse.table("fact_sales"))
+
+    def start(self, streams: Mapping[str, DataFrame], **trigger) -> StreamingQuery:
+        """Start or resume the job over one stream per feed. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         if set(streams) != set(self.feeds):
             raise ValueError(f"{type(self).__name__} takes the streams {', '.join(self.feeds)}")
-        return (
+        writer = (
             self.transform(self.warehouse.replacing(**streams))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/checkpoint")
+            .trigger(**trigger)
             .foreachBatch(self.store)
         )
+        # A query copies the session's settings when it starts, so the session can have its own back at once.
+        session_partitions = self.spark.conf.get(PARTITIONS_SETTING)
+        self.spark.conf.set(PARTITIONS_SETTING, self.partitions())
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(PARTITIONS_SETTING, session_partitions)
 
     def catch_up(self, landing: str) -> None:
         """Resume from the checkpoint, take in what is new in ``<landing>/<feed>``, and stop."""
         streams = {table: read_feed(self.spark, table, f"{landing}/{table}") for table in self.feeds}
-        self.writer(**streams).trigger(availableNow=True).start().awaitTermination()
+        self.start(streams, availableNow=True).awaitTermination()
 
     def replay(self) -> None:
         """Take in the warehouse's own history, in order of arrival.

@@ -176,16 +176,16 @@ def test_suggested_categories_beat_the_commonest_one(spark, warehouse):
         (quote_win_model, "true", "order_no", "win_chance", 269),
     ],
 )
-def test_later_invoices_do_not_change_a_prediction(
-    spark, messy_source, source_with, model, back_test, key, score, first_unseen_day
-):
+def test_later_invoices_do_not_change_a_prediction(spark, source_with, model, back_test, key, score, first_unseen_day):
     tables = messy_tables()
+    # An account that stopped buying long ago, so that both outcomes occur in training.
+    tables["fact_sales"].append(sale(5, 300, customer_key=40))
+    before = dict(values(model(spark, source_with(**tables)).where(back_test), key, score))
     tables["fact_sales"] += [
         sale(5000, days_ago, customer_key=number % 42, order_no=f"O{number}")
         for number in range(450, 750)
         for days_ago in (first_unseen_day, 1)
     ]
-    before = dict(values(model(spark, messy_source).where(back_test), key, score))
     after = dict(values(model(spark, source_with(**tables)).where(back_test), key, score))
     assert len(set(before.values())) > 1
     assert after == pytest.approx(before)

@@ -107,5 +107,12 @@ def test_a_crash_between_storing_and_checkpointing_recounts_nothing(spark, messy
     assert sorted(path.name for path in Path(output, "checkpoint", "commits").glob("[0-9]")) == ["0", "1", "2"]
 
 
-def test_a_replay_of_no_rows_gives_an_empty_result(spark, source_with):
-    assert stream_spend_kpi(spark, source_with()).isEmpty()
+def test_a_replayed_job_goes_on_with_new_files_and_leaves_the_session_as_it_was(
+    spark, source_with, output, with_settings
+):
+    with_settings({"spark.sql.shuffle.partitions": "200"})
+    source = source_with()
+    assert stream_spend_kpi(spark, source, output).isEmpty()
+    pq.write_table(arrow_table("fact_sales", [sale(4)]), f"{output}/landing/fact_sales/today.parquet")
+    assert values(stream_spend_kpi(spark, source, output, f"{output}/landing").where(OVERALL), "cy") == [(4,)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
