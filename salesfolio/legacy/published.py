@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesfolio.functions.amounts import cents
+from salesfolio.functions.json_text import to_json
 from salesfolio.functions.text import clean_label
 from salesfolio.legacy.lists import rank_with_old_prior, show_old_prior
 from salesfolio.legacy.projects import twice_read_projects
 from salesfolio.operators.grouping import summarise
 from salesfolio.operators.joins import broadcast_if_small
-from salesfolio.operators.nesting import Section
 from salesfolio.plans.publishing import sections_as_json
 from salesfolio.report import assembly, toplists
 from salesfolio.report.accounts import headers, reported_customers
@@ -37,7 +37,7 @@ from salesfolio.sources.scratch import output_folder, stage, staging_scope
 from salesfolio.sources.tables import DocumentTable
 from salesfolio.sources.warehouse import Warehouse
 
-_RETURNS_WITHOUT_ITEM = Section("returns", assembly.VENDORS.fields)
+_ITEM_FIELDS = (*assembly.ITEM_FIELDS, "repeats")
 
 
 def _orders(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
@@ -53,6 +53,7 @@ def _chart(sales: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def _every_label(warehouse: Warehouse, subject: Subject) -> DataFrame:
+    """All labels that match a key, not just the first. Equal item labels come once, with their ``repeats``."""
     vendor = f"{clean_label('vendor_name')} AS vendor"
     if subject is toplists.SUBCATEGORY:
         description = f"{clean_label('product_group_desc')} AS rcatdesc"
@@ -61,9 +62,8 @@ def _every_label(warehouse: Warehouse, subject: Subject) -> DataFrame:
         return warehouse.table("dim_supplier").selectExpr("legacy_vendor_nbr AS vendor_id", vendor)
     stock = warehouse.attach(warehouse.table("dim_invloc"), "supplier_key", vendor)
     stocked = warehouse.table("dim_item").join(stock, "item_key", "left")
-    return stocked.selectExpr(
-        "item_id", "vendor", f"{clean_label('item_id')} AS item", f"{clean_label('item_desc')} AS itemdesc"
-    )
+    labels = stocked.selectExpr("*", f"{clean_label('item_id')} AS item", f"{clean_label('item_desc')} AS itemdesc")
+    return summarise(labels, ["item_id", "vendor", "item", "itemdesc"], repeats="CAST(count(*) AS INT)")
 
 
 def _with_unsummed_overall(sums: DataFrame, key: str) -> DataFrame:
@@ -84,12 +84,20 @@ def _rank(sales: DataFrame, top: TopList) -> DataFrame:
 
 
 def _label(warehouse: Warehouse, leaders: DataFrame, subject: Subject, scope: Sequence[str] = ()) -> DataFrame:
-    rows = toplists.label_list(warehouse, leaders, subject, _every_label(warehouse, subject), scope)
+    label = partial(toplists.label_list, warehouse, leaders, subject, _every_label(warehouse, subject))
     if subject is toplists.SUBCATEGORY:
-        return rows.withColumn("cy", F.expr("py"))
+        return label(scope).withColumn("cy", F.expr("py"))
     if subject is toplists.ITEM:
-        return rows.withColumn("slscy", F.expr("if(section = 'returns', slspy, slscy)"))
-    return rows
+        return label([*scope, "repeats"]).withColumn("slscy", F.expr("if(section = 'returns', slspy, slscy)"))
+    return label(scope)
+
+
+def _repeated_json(section: str) -> str:
+    """An item section as JSON text. Until here a row that the branches repeat travels once, with its count."""
+    fields = assembly.VENDORS.fields if section == "returns" else assembly.ITEM_FIELDS
+    text = to_json(f"struct({', '.join(f'entry.{field} AS {field}' for field in fields)})")
+    texts = f"flatten(transform({section}, entry -> array_repeat({text}, entry.repeats)))"
+    return f"'[' || array_join({texts}, ',') || ']'"
 
 
 def _trend_sums(grid: TrendGrid, sales: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -107,7 +115,7 @@ def _copies() -> str:
 
 
 def build_old_report(warehouse: Warehouse, length: int = LIST_LENGTH) -> DataFrame:
-    """The old report with nested sections: one row per customer row of a reported account, and its ``copies``."""
+    """The old report with JSON sections: one row per customer row of a reported account, and its ``copies``."""
     sales = assembly.shared_sales(warehouse)
     categories = warehouse.table("dim_lookup").select("cat", "cat_desc")
     customers = reported_customers(warehouse).selectExpr("ship_to_id AS cust", "customer_id", "legacy_customer")
@@ -119,12 +127,13 @@ def build_old_report(warehouse: Warehouse, length: int = LIST_LENGTH) -> DataFra
         assembly.ORDERS: _orders(warehouse, sales),
         assembly.CHART: _chart(sales, categories),
         assembly.CHOICES: category_choices(sales, categories.distinct()),
-        **assembly.list_sections(partial(_rank, sales), partial(_label, warehouse), length, _RETURNS_WITHOUT_ITEM),
+        **assembly.list_sections(partial(_rank, sales), partial(_label, warehouse), length, _ITEM_FIELDS),
     }
     documents = {assembly.QUOTES: quote_lines(warehouse), assembly.PROJECTS: twice_read_projects(warehouse)}
     accounts = customers.join(aliases.selectExpr("cust", f"{_copies()} AS copies"), "cust")
     grid = TrendGrid(warehouse)
-    return assembly.assemble(accounts, sections, documents, grid, _trend_sums(grid, sales, aliases))
+    report = assembly.assemble(accounts, sections, documents, grid, _trend_sums(grid, sales, aliases))
+    return sections_as_json(report.withColumns({name: F.expr(_repeated_json(name)) for name in assembly.ITEM_LISTS}))
 
 
 @staging_scope()
@@ -138,5 +147,5 @@ def account_report_as_written(
     """
     warehouse = Warehouse(spark, source)
     delivered = warehouse.table("harmonized_dataset").selectExpr("*", "1 AS copies")
-    rows = sections_as_json(build_old_report(warehouse, length)).unionByName(delivered)
+    rows = build_old_report(warehouse, length).unionByName(delivered)
     return DocumentTable(spark, f"{output_folder(spark, output)}/published_report_as_written").replace(rows).read()

@@ -32,7 +32,9 @@ ORIGIN = "P21"
 
 _KPI_FIELDS = ("tf", "cat", "cy", "py")
 _FIGURES = ("slscy", "slspy", "slsvar", "qtycy", "qtypy")
-_ITEM_FIELDS = ("tf", "cat", "vendor", "item", "itemdesc", *_FIGURES)
+
+ITEM_FIELDS = ("tf", "cat", "vendor", "item", "itemdesc", *_FIGURES)
+ITEM_LISTS = {"item_sls": toplists.ITEMS_BY_SALES, "item_qty": toplists.ITEMS_BY_QTY, "returns": toplists.RETURNS}
 
 HEADER = Section(
     "cust_data",
@@ -43,16 +45,19 @@ ORDERS = Section("orders", _KPI_FIELDS)
 CHART = Section("cat", ("tf", "cat", "catdesc", "cy", "py"), order=("tf", "catdesc"))
 SUBCATEGORIES = Section("rcat", ("tf", "cat", "rcatdesc", "cy", "py"), ("tf", "cat", "cy IS NOT NULL", "-cy"))
 VENDORS = Section("vendors", ("tf", "cat", "vendor", *_FIGURES))
-ITEMS_BY_SALES = Section("item_sls", _ITEM_FIELDS)
-ITEMS_BY_QTY = Section("item_qty", _ITEM_FIELDS)
-RETURNS = Section("returns", _ITEM_FIELDS)
 QUOTES = Section("quotes", ("tf", "dt", *LINE_DETAILS))
 PROJECTS = Section("projects", ("tf", "dt", *LINE_DETAILS))
 CHOICES = Section("category", ("key", "value"), order=(f"key <> '{TOTAL}'", "value"))
 
-# Two figures that sum up a report row: its headline spend and the number of elements in its sections.
-YTD_SPEND = f"get(filter(spend, kpi -> kpi.tf = 'fy' AND kpi.cat = '{TOTAL}'), 0).cy AS ytd_spend"
-ELEMENTS = f"0L + {' + '.join(f'size({section})' for section in SECTION_COLUMNS)} AS elements"
+
+def key_figures(report: DataFrame) -> tuple[str, str]:
+    """Expressions for a report row's headline ``ytd_spend`` and the number of ``elements`` in its sections.
+
+    Sections are measured by their first field, so a Parquet scan reads none of the others.
+    """
+    sizes = (f"size({name}.{report.schema[name].dataType.elementType.names[0]})" for name in SECTION_COLUMNS)
+    ytd_spend = f"get(filter(spend, kpi -> kpi.tf = 'fy' AND kpi.cat = '{TOTAL}'), 0).cy"
+    return f"{ytd_spend} AS ytd_spend", f"0L + {' + '.join(sizes)} AS elements"
 
 
 def paying_customer(account: str) -> str:
@@ -70,14 +75,10 @@ def list_sections(
     rank: Callable[[TopList], DataFrame],
     label: Callable[..., DataFrame],
     length: int,
-    returns: Section = RETURNS,
+    item_fields: tuple[str, ...] = ITEM_FIELDS,
 ) -> SectionRows:
     """The five top lists, made by ``rank`` and ``label``. The item lists share one join with the catalogue."""
-    item_lists = {
-        ITEMS_BY_SALES: toplists.ITEMS_BY_SALES,
-        ITEMS_BY_QTY: toplists.ITEMS_BY_QTY,
-        returns: toplists.RETURNS,
-    }
+    item_lists = {Section(name, item_fields): top for name, top in ITEM_LISTS.items()}
     items = stack_rows(
         rank(top.cut_at(length)).selectExpr("*", f"'{section.name}' AS section") for section, top in item_lists.items()
     )
