@@ -54,7 +54,7 @@ class StoredSalesBase:
 
     def merge(self, lines: DataFrame, load_date: date) -> None:
         """Add one day's invoice ``lines``, unless that day has been merged before."""
-        merge_batch(self.table, self._base_of(lines), self._add_up, tag=f"load of {load_date}")
+        merge_batch(self.table, self._base_of(lines), BASE_KEY, self._add_up, tag=f"load of {load_date}")
 
     def read(self) -> DataFrame:
         return self.table.read().drop("fiscal_month")
@@ -110,7 +110,7 @@ class CurrentInvoiceLines:
             "extended_price AS sent_total",
             f"pmod(invoice_line_id DIV {self._ids_per_block:d}, {self.MAX_BLOCKS}) AS id_block",
         )
-        merge_batch(self.table, batch, self._keep_latest, batch_name)
+        merge_batch(self.table, batch, ["invoice_line_id"], self._keep_latest, batch_name)
 
 
 def invoice_line_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

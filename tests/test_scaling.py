@@ -32,6 +32,7 @@ def plan_of(capsys, with_settings):
         "account_report_build",
         "spend_kpi",
         "month_end_backfill",
+        "invoice_line_upsert",
         "customer_spend_rollup",
         "account_abc_classes",
         "credit_exposure",
