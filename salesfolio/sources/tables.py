@@ -41,7 +41,7 @@ class Table:
         self.partition_by = partition_by
         self.file_format = file_format
         self._files = Files(spark, self.path)
-        self._known: _Version | None = None
+        self._known = _Version()
         self.properties = dict(self._latest().properties)
 
     @property
@@ -108,10 +108,15 @@ class Table:
         return f"{self.path}/_versions/{number:010d}.json"
 
     def _latest(self) -> _Version:
-        if self._known is None or self._files.exists(self._version_file(self._known.number + 1)):
-            names = [name for name in self._files.names_in(f"{self.path}/_versions") if name.endswith(".json")]
-            text = self._files.read_text(f"{self.path}/_versions/{names[-1]}") if names else "{}"
-            self._known = _Version(**json.loads(text))
+        """Versions are numbered without gaps, so growing and shrinking steps find the last without a listing."""
+        number, step = self._known.number, 1
+        while step:
+            if self._files.exists(self._version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._known.number:
+            self._known = _Version(**json.loads(self._files.read_text(self._version_file(number))))
         return self._known
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from salesfolio.functions.amounts import exact_total
 from salesfolio.operators.grouping import stack_rows, summarise
+from salesfolio.sources.merging import compact
 from salesfolio.sources.schemas import SCHEMAS
 from salesfolio.sources.tables import Table
 from salesfolio.sources.warehouse import Warehouse
@@ -28,8 +29,9 @@ class IngestStream(StreamJob):
     The same comparison makes a repeated batch harmless.
     """
 
-    def __init__(self, warehouse: Warehouse, output: str):
+    def __init__(self, warehouse: Warehouse, output: str, max_folders: int = 100):
         super().__init__(warehouse, output)
+        self._max_folders = max_folders
         self.lines = Table(self.spark, f"{output}/invoice_lines", partition_by="fiscal_month")
         self.quarantine = Table(self.spark, f"{output}/invoice_quarantine")
 
@@ -57,6 +59,8 @@ class IngestStream(StreamJob):
             self.quarantine.append(unseen.where("outcome <> 'stored'").hint("rebalance"))
         finally:
             unseen.unpersist()
+        for table in (self.lines, self.quarantine):
+            compact(table, self._max_folders)
 
     def result(self) -> DataFrame:
         rows = self.lines.read().unionByName(self.quarantine.read())

@@ -10,6 +10,9 @@ from salesfolio.sources.scratch import SHARED_FOLDER_SETTING
 from tests.messy import messy_tables
 from tests.warehouses import write_warehouse
 
+# The tests run thousands of tiny stages, which never repay the optimising compiler.
+QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.buffer.pageSize", "2m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from salesfolio import Warehouse
+from salesfolio.sources.tables import Table
 from salesfolio.streaming.feed import IngestStream, LoadMonitorStream
 from salesfolio.streaming.figures import (
     LastPurchaseStream,
@@ -82,6 +83,13 @@ def test_only_exact_copies_are_dropped_across_batches(deliver):
     assert values(summary) == [("no_amount", "202404", 1, 0), ("stored", "202404", 2, 10)]
 
 
+def test_ingested_batches_are_compacted_without_losing_rows(spark, deliver, output):
+    for _ in range(3):
+        summary = deliver(IngestStream, 2, fact_sales=[sale(5), sale(None)])
+    assert values(summary) == [("no_amount", "202404", 3, 0), ("stored", "202404", 3, 15)]
+    assert [len(Table(spark, f"{output}/invoice_{name}").folders()) for name in ("lines", "quarantine")] == [1, 1]
+
+
 @pytest.mark.parametrize(
     ("job_class", "name"),
     [
