@@ -71,7 +71,7 @@ def _pairs_met_in_blocks(baskets: Baskets, members: DataFrame) -> DataFrame:
     A large basket is cut into blocks by hash, and every two blocks meet under a join key of their own.
     """
     blocks = baskets.large().selectExpr("order_no", f"CAST(ceil(size / {baskets.block_size}) AS INT) AS blocks")
-    members = join_lookup(members, blocks, "order_no", "left").fillna({"blocks": 1})
+    members = join_lookup(members, blocks, "order_no", "left", skewed_like=baskets.members).fillna({"blocks": 1})
     own, every = "pmod(hash(item_id), blocks)", "explode(sequence(0, blocks - 1))"
     first = members.selectExpr("order_no", "item_id AS a", "mask AS mask_a", f"{own} AS i", f"{every} AS j")
     second = members.selectExpr("order_no", "item_id AS b", "mask AS mask_b", f"{every} AS i", f"{own} AS j")

@@ -45,7 +45,8 @@ def _with_track_records(quotes: DataFrame) -> DataFrame:
     by_half = f"array({record('true')}, {record('half = 1')}, {record('half = 0')})"
     described = quotes
     for party in _PARTIES:
-        described = join_lookup(described, summarise(training, [party], records=by_half), party, "left", quotes)
+        records = summarise(training, [party], records=by_half)
+        described = join_lookup(described, records, party, "left", skewed_like=quotes)
         described = described.selectExpr("* EXCEPT (records)", f"coalesce(records[half + 1], 0) AS {party}_record")
     return described
 

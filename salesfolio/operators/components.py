@@ -24,11 +24,13 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return summarise(offers, ["node"], leader="min(offer).node")
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    lookup = leaders.selectExpr(f"node AS {column}", "leader AS followed")
-    followed = join_lookup(rows, lookup, column, "left")
-    return followed.selectExpr(f"* EXCEPT ({column}, followed)", f"coalesce(followed, {column}) AS {column}")
+def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by their leaders, where they have one."""
+    moved = rows
+    for column in columns:
+        moved = join_lookup(moved, leaders.toDF(column, "followed"), column, "left", skewed_like=rows)
+        moved = moved.selectExpr(f"* EXCEPT ({column}, followed)", f"coalesce(followed, {column}) AS {column}")
+    return moved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,8 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not passes or not edges.isEmpty():
         leaders = _choose_leaders(edges, seed=len(passes))
         passes.append(leaders)
-        edges = _tidy(_follow(_follow(edges, "a", leaders), "b", leaders))
+        edges = _tidy(_follow(edges, leaders, "a", "b"))
     components = passes.pop()
     while passes:
-        components = _follow(passes.pop(), "leader", components)
+        components = _follow(passes.pop(), components, "leader")
     return components.withColumnRenamed("leader", "component")

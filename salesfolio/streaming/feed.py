@@ -44,16 +44,18 @@ class IngestStream(StreamJob):
         return known.selectExpr(*lines.columns, "fiscal_month", f"{_OUTCOME} AS outcome")
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
+        """The distinct lines of ``batch`` that neither table holds yet, with their outcome."""
+        lines = self._with_outcome(batch).distinct()
         tables = [table for table in (self.lines, self.quarantine) if table.version]
         first, last = batch.selectExpr("min(load_date)", "max(load_date)").first() if tables else (None, None)
         if first is None:
-            return batch.distinct()
+            return lines
         stored = stack_rows(table.read() for table in tables).where(f"load_date BETWEEN '{first}' AND '{last}'")
         equal = F.expr(" AND ".join(f"new.{column} <=> old.{column}" for column in SCHEMAS["fact_sales"]))
-        return batch.distinct().alias("new").join(stored.alias("old"), equal, "left_anti")
+        return lines.alias("new").join(stored.alias("old"), equal, "left_anti")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = self._with_outcome(self._unseen(batch)).persist()
+        unseen = self._unseen(batch).persist()
         try:
             self.lines.append(unseen.where("outcome = 'stored'").hint("rebalance", "fiscal_month"))
             self.quarantine.append(unseen.where("outcome <> 'stored'").hint("rebalance"))
