@@ -5,7 +5,7 @@ without regard to the category. A row could thus show the figure that belongs to
 vendor or item. Those rows are few, so the figure is picked in a window rather than by joining lists.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,16 +45,18 @@ def _month_before_year(group: Sequence[str], where: str = "true") -> str:
     return f"max_by(struct(slspy, qtypy), {priority}) OVER (PARTITION BY {', '.join(group)})"
 
 
-def rank_with_old_prior(sums: DataFrame, top: TopList) -> DataFrame:
-    """``keep_leaders`` with the old report's figures beside the right ones, as ``old_slspy`` and ``old_qtypy``."""
-    key = top.subject.key
+def rank_with_old_prior(
+    sales: DataFrame, top: TopList, add_overall: Callable[..., DataFrame] = with_overall
+) -> DataFrame:
+    """``rank_list`` with the old report's figures beside the right ones, as ``old_slspy`` and ``old_qtypy``."""
+    key, sums = top.subject.key, category_sums(sales, top)
     if top.subject is SUBCATEGORY:
-        best_category = f"max(if(cat <=> '{TOTAL}', NULL, slspy)) OVER (PARTITION BY cust, tf, {key})"
+        best_category = f"max(slspy) OVER (PARTITION BY cust, tf, {key})"
         sums = sums.selectExpr("*", f"if({key} IS NULL, NULL, {best_category}) AS old_slspy")
-        return keep_leaders(sums, top).selectExpr("*", "qtypy AS old_qtypy")
+        return keep_leaders(add_overall(sums, key, "old_slspy"), top).selectExpr("*", "qtypy AS old_qtypy")
     is_overall = f"cat = '{TOTAL}'"
     return (
-        keep_leaders(sums, top)
+        keep_leaders(add_overall(sums, key), top)
         .selectExpr("*", f"{_month_before_year(['cust', key], is_overall)} AS overall")
         .selectExpr("*", f"{_month_before_year(['cust', key, 'cat'])} AS same_category")
         .selectExpr("* EXCEPT (overall, same_category)", f"if({key} IS NULL, NULL, {_SHOWN_ROW[top.name]}) AS old")
@@ -67,12 +69,9 @@ def show_old_prior(leaders: DataFrame) -> DataFrame:
     return leaders.drop("slspy", "qtypy").withColumnsRenamed({"old_slspy": "slspy", "old_qtypy": "qtypy"})
 
 
-def _both_priors(sales: DataFrame, top: TopList) -> DataFrame:
-    return rank_with_old_prior(with_overall(category_sums(sales, top), top.subject.key), top)
-
-
 def _old_list(warehouse: Warehouse, top: TopList, names: DataFrame | None = None) -> DataFrame:
-    return label_list(warehouse, show_old_prior(_both_priors(top.sales(warehouse), top)), top.subject, names)
+    leaders = show_old_prior(rank_with_old_prior(top.sales(warehouse), top))
+    return label_list(warehouse, leaders, top.subject, names)
 
 
 def top_subcategories_as_written(
@@ -105,7 +104,7 @@ def top_returns_as_written(spark: SparkSession, source: str, length: int = LIST_
 
 def _differences(sales: DataFrame, top: TopList) -> DataFrame:
     counts = summarise(
-        _both_priors(sales, top),
+        rank_with_old_prior(sales, top),
         ["cust", "tf"],
         list_rows="count(*)",
         changed_rows="count_if(NOT (slspy <=> old_slspy AND qtypy <=> old_qtypy))",

@@ -66,9 +66,10 @@ def _every_label(warehouse: Warehouse, subject: Subject) -> DataFrame:
     return summarise(labels, ["item_id", "vendor", "item", "itemdesc"], repeats="CAST(count(*) AS INT)")
 
 
-def _with_unsummed_overall(sums: DataFrame, key: str) -> DataFrame:
+def _with_unsummed_overall(sums: DataFrame, *keys: str) -> DataFrame:
     """Repeat every category row under 'all', where only its prior-year figures are totals."""
-    totals = (f"sum({name}) OVER (PARTITION BY cust, tf, {key}) AS total_{name}" for name in ("slspy", "qtypy"))
+    over_categories = f"OVER (PARTITION BY cust, tf, {', '.join(keys)})"
+    totals = (f"sum({name}) {over_categories} AS total_{name}" for name in ("slspy", "qtypy"))
     prior_sales = cents(f"if(cat = '{TOTAL}', total_slspy, slspy)")
     return with_total(sums.selectExpr("*", *totals)).selectExpr(
         "* EXCEPT (slspy, qtypy, total_slspy, total_qtypy)",
@@ -79,8 +80,7 @@ def _with_unsummed_overall(sums: DataFrame, key: str) -> DataFrame:
 
 def _rank(sales: DataFrame, top: TopList) -> DataFrame:
     add_overall = toplists.with_overall if top.subject is toplists.VENDOR else _with_unsummed_overall
-    sums = add_overall(toplists.category_sums(sales, top), top.subject.key)
-    return show_old_prior(rank_with_old_prior(sums, top))
+    return show_old_prior(rank_with_old_prior(sales, top, add_overall))
 
 
 def _label(warehouse: Warehouse, leaders: DataFrame, subject: Subject, scope: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from salesfolio.operators.joins import broadcast_if_small, join_lookup
 from salesfolio.operators.sizing import spread_by
 from salesfolio.report.kpis import period_sums
 from salesfolio.report.labels import item_names, subcategory_names, vendor_names
-from salesfolio.report.periods import with_total
+from salesfolio.report.periods import TOTAL, with_total
 from salesfolio.report.sales import IS_RETURN, account_sales
 from salesfolio.sources.warehouse import Warehouse
 
@@ -76,9 +76,12 @@ def category_sums(sales: DataFrame, top: TopList, scope: Sequence[str] = ()) ->
 
 
 def with_overall(sums: DataFrame, *keys: str) -> DataFrame:
-    """Add the rows of category 'all'. They add up the rounded category rows, as a reader of the page would."""
+    """Add the rows of category 'all'. They add up the rounded category rows, as a reader of the page would.
+
+    A category row with only prior sales can enter no list, and is dropped as soon as it has fed the total.
+    """
     return summarise(
-        with_total(sums),
+        with_total(sums).where(f"bought OR cat = '{TOTAL}'"),
         ["cust", "tf", "cat", *keys],
         slscy=cents("sum(slscy)"),
         slspy=cents("sum(slspy)"),
