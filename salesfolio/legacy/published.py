@@ -96,7 +96,7 @@ def _repeated_json(section: str) -> str:
     """An item section as JSON text. Until here a row that the branches repeat travels once, with its count."""
     fields = assembly.VENDORS.fields if section == "returns" else assembly.ITEM_FIELDS
     text = to_json(f"struct({', '.join(f'entry.{field} AS {field}' for field in fields)})")
-    texts = f"flatten(transform({section}, entry -> array_repeat({text}, entry.repeats)))"
+    texts = f"flatten(transform({section}, entry -> array_repeat({text}, coalesce(entry.repeats, 1))))"
     return f"'[' || array_join({texts}, ',') || ']'"
 
 

@@ -51,14 +51,17 @@ class StreamJob(ABC):
         return partitions_for(self.warehouse.table("fact_sales"))
 
     def start(self, streams: Mapping[str, DataFrame], **trigger) -> StreamingQuery:
-        """Start or resume the job over one stream per feed. ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        """Start or resume the job over one stream per feed.
+
+        ``trigger`` is as for ``DataStreamWriter.trigger``. Without one the job stops once it has caught up.
+        """
         if set(streams) != set(self.feeds):
             raise ValueError(f"{type(self).__name__} takes the streams {', '.join(self.feeds)}")
         writer = (
             self.transform(self.warehouse.replacing(**streams))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/checkpoint")
-            .trigger(**trigger)
+            .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self.store)
         )
         # A query copies the session's settings when it starts, so the session can have its own back at once.
@@ -72,7 +75,7 @@ class StreamJob(ABC):
     def catch_up(self, landing: str) -> None:
         """Resume from the checkpoint, take in what is new in ``<landing>/<feed>``, and stop."""
         streams = {table: read_feed(self.spark, table, f"{landing}/{table}") for table in self.feeds}
-        self.start(streams, availableNow=True).awaitTermination()
+        self.start(streams).awaitTermination()
 
     def replay(self) -> None:
         """Take in the warehouse's own history, in order of arrival.

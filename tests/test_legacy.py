@@ -1,12 +1,16 @@
-"""Every slip of the old published table, on rows few enough to check by hand."""
+"""Every slip of the old published table, on rows few enough to check by hand and against brute force."""
 
 import json
+from collections import Counter, defaultdict
+from decimal import Decimal
+from itertools import product
+from math import inf
 
 import pytest
 
 from salesfolio.legacy.published import account_report_as_written
 from salesfolio.sources.schemas import SECTION_COLUMNS
-from tests.comparing import records
+from tests.comparing import ask, expected, records
 from tests.warehouses import YEAR, customer, date_id, project, sale, standard_tables, write_warehouse
 
 
@@ -82,3 +86,58 @@ def test_overall_items_repeat_per_category_and_branch_with_the_months_prior_tota
 def test_subcategories_and_returns_show_prior_sales_as_current(shown):
     assert shown("rcat", "cy", "py", tf="fy", cat="TLS") == [(500, 500)]
     assert shown("returns", "slscy", "slsvar", "item", cat="all") == [(-6, 5, None)] * 2
+
+
+def listed(candidates: list[dict], score) -> list[dict]:
+    return [row for row in candidates if sum(score(other) > score(row) for other in candidates) < 50]
+
+
+def old_item_rows(sums: list[dict], score, pick_row) -> list[tuple]:
+    """One account's old item list by brute force, from its rounded sums per period, category and item."""
+    lists = defaultdict(list)
+    for row in sums:
+        if row["is_current"]:
+            lists[row["tf"], row["cat"]].append(row)
+            lists[row["tf"], "all"].append(row | {"cat": "all"})
+    rows = [row for candidates in lists.values() for row in listed(candidates, score)]
+    places = {(row["entry"], row["tf"], row["cat"]) for row in rows if None not in (row["entry"], row["cat"])}
+
+    def prior_sales(row: dict):
+        for cat, tf in product(pick_row(row["cat"]), ("fm", "fy")):
+            if (row["entry"], tf, cat) in places:
+                prior = [s for s in sums if not s["is_current"] and (s["entry"], s["tf"]) == (row["entry"], tf)]
+                return sum(s["sls"] or 0 for s in prior if cat in ("all", s["cat"]))
+        return None
+
+    return [(row["entry"], row["tf"], row["cat"], row["qty"], prior_sales(row)) for row in rows]
+
+
+def null_as_largest(value):
+    return inf if value is None else value
+
+
+@pytest.fixture(scope="module")
+def messy_old_rows(spark, messy_source):
+    rows = records(account_report_as_written(spark, messy_source).where("origin = 'P21'"))
+    return {row["ship_to_id"]: row for row in rows}
+
+
+@pytest.mark.parametrize(
+    ("section", "kind", "score", "pick_row"),
+    [
+        ("item_sls", "item by sales", lambda row: null_as_largest(row["sls"]), lambda cat: ["all", cat]),
+        ("item_qty", "item by qty", lambda row: null_as_largest(row["qty"]), lambda cat: [cat or "all"]),
+        ("returns", "return", lambda row: -null_as_largest(row["sls"]), lambda cat: [cat]),
+    ],
+)
+def test_item_lists_equal_a_brute_force_on_messy_rows(messy_source, messy_old_rows, section, kind, score, pick_row):
+    sql = "SELECT item_id, count(*) FROM dim_item LEFT JOIN dim_invloc USING (item_key) GROUP BY ALL"
+    repeats = dict(row.values() for row in ask(messy_source, sql).to_pylist())
+    sums = [row for row in expected(messy_source, "list_sums").to_pylist() if row["kind"] == kind]
+    assert sums and {row["cust"] for row in sums} <= messy_old_rows.keys()
+    for account, report in messy_old_rows.items():
+        wanted = Counter()
+        for item, *figures in old_item_rows([row for row in sums if row["cust"] == account], score, pick_row):
+            wanted[tuple(figures)] += repeats.get(item, 1)
+        elements = json.loads(report[section], parse_float=Decimal)
+        assert Counter(tuple(map(element.get, ("tf", "cat", "qtycy", "slspy"))) for element in elements) == wanted
