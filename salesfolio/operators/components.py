@@ -5,6 +5,8 @@ node joins the neighbour, or itself, with the lowest hash. The graph shrinks by
 whatever its shape, so a chain of n nodes takes about log n passes and no step gathers a component anywhere.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from salesfolio.operators.grouping import summarise
@@ -33,18 +35,28 @@ def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
     return moved
 
 
+def contract(edges: DataFrame, until: int = 0) -> tuple[list[DataFrame], DataFrame]:
+    """Shrink the graph of undirected ``edges`` (``a``, ``b``) until it has at most ``until`` edges.
+
+    Returns the ``leader`` that each ``node`` joined in every pass, and the edges left between the last leaders.
+    """
+    edges = _tidy(edges)
+    passes = []
+    while edges.count() > until:
+        passes.append(_choose_leaders(edges, seed=len(passes)))
+        edges = _tidy(_follow(edges, passes[-1], "a", "b"))
+    return passes, edges
+
+
+def last_leaders(passes: list[DataFrame]) -> DataFrame:
+    """Each ``node`` of the first pass with the ``leader`` that it reaches through all passes."""
+    return reduce(lambda later, earlier: _follow(earlier, later, "leader"), reversed(passes))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that the undirected ``edges`` (``a``, ``b``) link to another, with its ``component``.
 
     A component is named after one of its nodes.
     """
-    edges = _tidy(edges)
-    passes = []
-    while not passes or not edges.isEmpty():
-        leaders = _choose_leaders(edges, seed=len(passes))
-        passes.append(leaders)
-        edges = _tidy(_follow(edges, leaders, "a", "b"))
-    components = passes.pop()
-    while passes:
-        components = _follow(passes.pop(), components, "leader")
-    return components.withColumnRenamed("leader", "component")
+    passes, nothing = contract(edges)
+    return last_leaders(passes or [nothing.toDF("node", "leader")]).withColumnRenamed("leader", "component")

@@ -1,6 +1,6 @@
 """Lookups that broadcast only after a size check and otherwise spread hot keys over many tasks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesfolio.functions.text import is_one_of
@@ -8,16 +8,25 @@ from salesfolio.operators.sizing import shuffle_partitions, source_bytes
 
 BROADCAST_LIMIT_SETTING = "spark.salesfolio.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+# A hash table takes many times the bytes of the compressed files that it is built from.
+_HEAP_BYTES_PER_BROADCAST_BYTE = 192
 MAX_HOT_KEYS = 1000
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    chosen = spark.conf.get(BROADCAST_LIMIT_SETTING, None)
+    if chosen is not None:
+        return int(chosen)
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return min(DEFAULT_BROADCAST_LIMIT, heap // _HEAP_BYTES_PER_BROADCAST_BYTE)
+
+
 def is_small(lookup: DataFrame) -> bool:
     """Whether the files behind ``lookup`` are within the broadcast limit. No Spark job is run.
 
     Their size bounds a lookup that only filters, aggregates or labels their rows.
     """
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return source_bytes(lookup) <= limit
+    return source_bytes(lookup) <= _broadcast_limit(lookup.sparkSession)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

@@ -6,10 +6,20 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _SOURCE_BYTES_PER_PARTITION = 16 * 1024 * 1024
 
 
+def _sources(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(i) for i in range(leaves.size())]
+
+
 def source_bytes(rows: DataFrame) -> int:
     """The total size of the files that ``rows`` is computed from. A source of unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
+    return sum(source.stats().sizeInBytes() for source in _sources(rows))
+
+
+def reads_from(rows: DataFrame, table: DataFrame) -> bool:
+    """Whether the stored ``table`` is among the sources of ``rows``, not counting subquery expressions."""
+    (stored,) = _sources(table)
+    return any(source.sameResult(stored) for source in _sources(rows))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -1,17 +1,19 @@
 """Intermediate results on storage that every executor can reach and that outlives any of them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from tempfile import gettempdir
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesfolio.operators.sizing import reads_from
 from salesfolio.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_staged_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("staged_in_scope")
+_staged_in_scope: ContextVar[dict[TemporaryFolder, DataFrame]] = ContextVar("staged_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +33,7 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output).rstrip("/")
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
     Unlike a cache the table survives the loss of executors, cuts the lineage and has a known size. It lasts
@@ -39,20 +41,35 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark), f"salesfolio-{purpose}")
-    _staged_in_scope.get([]).append(folder)
     # Without dictionaries the files are quicker to write, and their size is a truer guide for broadcasts.
-    rows.write.option("parquet.enable.dictionary", False).parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    rows.write.option("parquet.enable.dictionary", False).parquet(f"{folder.path}/rows", compression=compression)
+    staged = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _staged_in_scope.get({})[folder] = staged
+    return staged
 
 
 @contextmanager
-def staging_scope() -> Iterator[None]:
+def staging_scope() -> Iterator[dict[TemporaryFolder, DataFrame]]:
     """Frees the tables staged within it when it ends. As a decorator, for jobs that store all they return."""
-    folders: list[TemporaryFolder] = []
-    outer = _staged_in_scope.set(folders)
+    staged: dict[TemporaryFolder, DataFrame] = {}
+    outer = _staged_in_scope.set(staged)
     try:
-        yield
+        yield staged
     finally:
         _staged_in_scope.reset(outer)
-        for folder in folders:
+        for folder in staged:
             folder.remove()
+
+
+def frees_intermediates(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorates a job so that, of the tables it stages, only those remain from which its result still reads."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        with staging_scope() as staged:
+            result = job(*arguments, **options)
+            needed = {folder: staged.pop(folder) for folder in list(staged) if reads_from(result, staged[folder])}
+        _staged_in_scope.get({}).update(needed)
+        return result
+
+    return run
