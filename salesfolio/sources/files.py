@@ -64,6 +64,10 @@ class TemporaryFolder(Files):
         self._system.mkdirs(self._own)
         self._system.deleteOnExit(self._own)
 
+    def keep(self) -> None:
+        """Let the folder outlive the application."""
+        self._system.cancelDeleteOnExit(self._own)
+
     def remove(self) -> None:
         self._system.delete(self._own, True)
-        self._system.cancelDeleteOnExit(self._own)
+        self.keep()
