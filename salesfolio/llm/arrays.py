@@ -91,20 +91,20 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return scramble(first * _GOLDEN + second)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Nearly all words fit into two numbers; only the others are hashed one by one."""
+def hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of ``data``. Most words fit into two numbers; longer spans are hashed singly."""
     numbers = eight_bytes_from(data)
     hashes = combine(sizes.view(np.uint64), numbers[starts] & _LOW_BYTES[np.minimum(sizes, 8)])
     longer = np.flatnonzero(sizes > 8)
     hashes[longer] = combine(hashes[longer], numbers[starts[longer] + sizes[longer] - 8])
     longest = longer[sizes[longer] > 16]
-    spans = zip(starts[longest].tolist(), sizes[longest].tolist())
-    hashes[longest] = np.array([xxh3_64_intdigest(data[start : start + size]) for start, size in spans], np.uint64)
+    raw, spans = data.tobytes(), zip(starts[longest].tolist(), sizes[longest].tolist())
+    hashes[longest] = np.array([xxh3_64_intdigest(raw[start : start + size]) for start, size in spans], np.uint64)
     return hashes
 
 
-def hashed_words(texts: pa.Array, separators: str = whitespace) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of the words between ASCII ``separators``, with A to Z in lower case, and their bounds."""
+def split_words(texts: pa.Array, separators: str = whitespace) -> tuple[np.ndarray, ...]:
+    """The bytes with A to Z in lower case, and the starts, sizes and bounds of the words between ``separators``."""
     data, bounds = utf8(texts)
     fold = bytes.maketrans((ascii_uppercase + separators).encode(), (ascii_lowercase + " " * len(separators)).encode())
     data = np.frombuffer(data.tobytes().translate(fold), np.uint8)
@@ -113,4 +113,10 @@ def hashed_words(texts: pa.Array, separators: str = whitespace) -> tuple[np.ndar
     breaks[1:-1] = in_word[1:] != in_word[:-1]
     breaks[bounds] = True
     starts, lasts = np.flatnonzero(in_word & breaks[:-1]), np.flatnonzero(in_word & breaks[1:])
-    return _hash_spans(data, starts, lasts - starts + 1), np.searchsorted(starts, bounds)
+    return data, starts, lasts - starts + 1, np.searchsorted(starts, bounds)
+
+
+def hashed_words(texts: pa.Array, separators: str = whitespace) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and bounds of those words."""
+    data, starts, sizes, bounds = split_words(texts, separators)
+    return hash_spans(data, starts, sizes), bounds

@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesfolio.llm.arrays import Batches, rows_of
 from salesfolio.llm.decontamination import PositionalIndex, contamination, find_matches
+from salesfolio.llm.embedding_dedup import embedding_groups
 from salesfolio.llm.language import identify_languages, train_language_model
+from salesfolio.llm.line_dedup import deduplicate_lines
+from salesfolio.llm.masked_scoring import score_documents, train_masked_model
+from salesfolio.llm.minhash import Resemblance, near_duplicate_groups
 from salesfolio.llm.packing import cut_pieces, place_pieces
 from salesfolio.llm.secret_scan import ENTROPY, FORMS, find_secrets
+from salesfolio.llm.suffix_dedup import remove_repeats
+from salesfolio.llm.suffix_index import SuffixIndex
 from salesfolio.llm.token_store import TokenStore
 from salesfolio.llm.tokenizing import Vocabulary
 from salesfolio.sources.scratch import frees_intermediates, output_folder
@@ -41,6 +47,18 @@ def stored_tokens(spark: SparkSession, source: str, output: str | None = None) -
     return store.documents().mapInArrow(_checksum_ids, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def repeated_passages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """For every document, how much of it repeats earlier strings of 100 bytes, and a digest of the rest."""
+    index = SuffixIndex(spark, f"{output_folder(spark, output)}/suffix_index", length=100)
+    return remove_repeats(read_table(spark, source, "documents"), index).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 @frees_intermediates
 def benchmark_contamination(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """For every document, how many of its words lie in ten-word windows of the benchmark, and of which items."""
@@ -57,6 +75,16 @@ def benchmark_contamination(spark: SparkSession, source: str, output: str | None
     )
 
 
+def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Every vector's links and group, where vectors of one label are linked from a cosine of 0.93."""
+    return embedding_groups(read_table(spark, source, "embeddings"), threshold=0.93)
+
+
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's group, where documents are linked that share 85% of their three-word shingles."""
+    return near_duplicate_groups(read_table(spark, source, "documents"), Resemblance(shingle_words=3, percent=85))
+
+
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens, with a checksum of its ids."""
     vocabulary = Vocabulary.load(PACKING_TOKENIZER, END_ID)
@@ -64,6 +92,18 @@ def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     return place_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), SEQUENCE_LENGTH)
 
 
+def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Every document without the lines that repeat or nearly repeat an earlier line of the corpus."""
+    return deduplicate_lines(read_table(spark, source, "documents"))
+
+
+@frees_intermediates
+def document_likelihoods(spark: SparkSession, source: str) -> DataFrame:
+    """The pseudo-likelihood of every document under a masked model that is trained on all of them."""
+    documents = read_table(spark, source, "documents")
+    return score_documents(documents, train_masked_model(documents))
+
+
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """The language of every document, by a model from which a quarter of them is held out."""
     documents = read_table(spark, source, "documents")
