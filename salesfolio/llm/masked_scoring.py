@@ -50,6 +50,7 @@ class Lexicon:
     symbols: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
+    class_counts: np.ndarray
 
     @classmethod
     def build(cls, common: pa.Table, rare_endings: pa.Table, network: WindowNetwork) -> "Lexicon":
@@ -68,9 +69,10 @@ class Lexicon:
             return numbers.astype(np.int16)
 
         classes = numbered(network.classes)
-        log_shares = -np.log1p(np.bincount(classes, counts))[classes]
+        class_counts = np.bincount(classes, counts, network.classes)
+        log_shares = -np.log1p(class_counts)[classes]
         log_shares[: len(words)] += np.log(counts[: len(words)])
-        return cls(words, numbered(network.symbols - 1) + 1, classes, log_shares)
+        return cls(words, numbered(network.symbols - 1) + 1, classes, log_shares, class_counts)
 
     def entries(self, tokens: np.ndarray) -> np.ndarray:
         if not len(self.words):
@@ -152,7 +154,7 @@ def train_masked_model(
     rare_endings = summarise(rare.selectExpr(f"word & {_ENDING} AS ending", "n"), ["ending"], n="sum(n)")
     lexicon = Lexicon.build(counts.where(is_common).toArrow(), rare_endings.toArrow(), network)
 
-    weights, steps = network.initial_weights(), epochs * averagings
+    weights, steps = network.initial_weights(lexicon.class_counts), epochs * averagings
     for step in range(steps):
         train = partial(_train_locally, network, weights, lexicon, _LEARNING_RATE * (1 - step / steps))
         share = texts.where(f"pmod(xxhash64(doc_id), {averagings}) = {step % averagings}")

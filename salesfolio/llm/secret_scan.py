@@ -129,7 +129,7 @@ def _located_matches(texts: DataFrame, patterns: Sequence[str]) -> DataFrame:
     matches = texts.selectExpr("doc_id", "xxhash64(text) AS text_hash", f"concat({', '.join(per_pattern)}) AS matches")
     each = matches.selectExpr("doc_id", "text_hash", "posexplode_outer(matches) AS (place, match)")
     end = f"sum(gap + length(found)) OVER (PARTITION BY {_DOCUMENT}, pattern ORDER BY place ROWS UNBOUNDED PRECEDING)"
-    together = each.select("doc_id", "text_hash", "place", "match.*").repartition("doc_id", "text_hash")
+    together = each.select("doc_id", "text_hash", "place", "match.*").repartition("doc_id", "text_hash").distinct()
     return together.selectExpr("doc_id", "text_hash", "pattern", "found", f"{end} - length(found) AS start")
 
 

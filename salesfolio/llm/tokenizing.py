@@ -80,6 +80,8 @@ class Encoder:
         cuts[1:-1] = is_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         cuts[blanks] = self._opens_word[data[blanks + 1]]
+        # A blank that ends a text is not ahead of the next text's first word.
+        cuts[bounds - 1] = False
         cuts[bounds] = True
         return np.flatnonzero(cuts)
 

@@ -19,8 +19,11 @@ class WindowNetwork:
     hidden: int = 32
     classes: int = 64
 
-    def initial_weights(self) -> np.ndarray:
-        return np.random.default_rng(0).normal(0, 0.1, sum(map(prod, self._shapes()))).astype(np.float32)
+    def initial_weights(self, class_counts: np.ndarray) -> np.ndarray:
+        """Small random weights with which the network predicts every class about as often as it occurs."""
+        weights = np.random.default_rng(0).normal(0, 0.1, sum(map(prod, self._shapes()))).astype(np.float32)
+        weights[-self.classes :] = np.log1p(class_counts) - np.log1p(class_counts.sum())
+        return weights
 
     def log_probabilities(self, weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """For each class (rows) and each context of ``2 * radius`` symbols (columns)."""
