@@ -7,7 +7,7 @@ from salesfolio.functions.text import is_one_of, literal
 from salesfolio.models.learning import fit_blend
 from salesfolio.operators.grouping import stack_rows, summarise
 from salesfolio.report.sales import purchase_history
-from salesfolio.sources.scratch import stage
+from salesfolio.sources.scratch import frees_intermediates, stage
 from salesfolio.sources.warehouse import Warehouse
 
 # Each estimate carries the account's daily spend over so many past months forward.
@@ -39,6 +39,7 @@ def _examples(monthly: DataFrame, targets: list[int], lengths: list[int]) -> Dat
     return accounts.where("since < target")
 
 
+@frees_intermediates
 def spend_forecast(spark: SparkSession, source: str) -> DataFrame:
     """Each account's expected spend in the whole current fiscal month, with a back-test on the month before."""
     warehouse = Warehouse(spark, source)

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,18 +44,18 @@ def fit_probability(rows: DataFrame, features: Sequence[str], label: str) -> str
 
 
 def fit_blend(rows: DataFrame, estimates: Sequence[str], actual: str) -> str:
-    """The weighted sum of several ``estimates`` that best predicts ``actual``; their mean if there are few rows.
+    """The weighted sum of several ``estimates`` that best predicts ``actual``, by ridge regression.
 
     Errors grow with the amounts, so each row is weighted by the inverse of its size. Otherwise the largest
-    account alone would decide the weights.
+    account alone would decide the weights. The ridge pulls slightly towards the plain mean, which settles
+    whatever the rows leave open, however few they are.
     """
-    size = f"({' + '.join(f'abs({estimate})' for estimate in estimates)})"
-    rows = rows.where(f"{size} > 0").selectExpr("*", f"1 / ({size} + 1) AS weight")
-    count, varies = rows.selectExpr("count(*)", f"min({actual}) < max({actual})").first()
-    if count < 10 * len(estimates) or not varies:
-        return _weighted_sum([1 / len(estimates)] * len(estimates), estimates)
-    regression = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal")
-    return _weighted_sum(regression.fit(_examples(rows, estimates, actual)).coefficients.toArray(), estimates)
+    size = " + ".join(f"abs({estimate})" for estimate in estimates)
+    products = (f"double({one}) * double({other}) / ({size} + 1)" for one in estimates for other in (*estimates, actual))
+    sums = rows.selectExpr(*(f"coalesce(sum({product}), 0)" for product in products)).first()
+    equations = np.reshape(sums, (len(estimates), -1))
+    weights = np.linalg.lstsq(equations[:, :-1] + np.eye(len(estimates)), equations[:, -1] + 1 / len(estimates))[0]
+    return _weighted_sum(weights, estimates)
 
 
 def cluster(points: DataFrame, key: str, vector: str, clusters: int, starts: int = 1) -> DataFrame:

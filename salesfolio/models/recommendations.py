@@ -9,7 +9,7 @@ from salesfolio.operators.joins import join_lookup
 from salesfolio.operators.numbering import number_rows
 from salesfolio.operators.sizing import spread_by
 from salesfolio.report.sales import purchase_history
-from salesfolio.sources.scratch import stage
+from salesfolio.sources.scratch import frees_intermediates, stage
 from salesfolio.sources.warehouse import Warehouse
 
 RECOMMENDATIONS = 10
@@ -70,6 +70,7 @@ def recommend(purchases: DataFrame, length: int = RECOMMENDATIONS) -> DataFrame:
     return top_within(unbought, ["ship_to_id"], "number", length).select("ship_to_id", "r", "item_id", "score")
 
 
+@frees_intermediates
 def item_recommendations(spark: SparkSession, source: str, length: int = RECOMMENDATIONS) -> DataFrame:
     """Items to offer each account. The last thirteen weeks are held out to tell which were ``bought_later``."""
     warehouse = Warehouse(spark, source)

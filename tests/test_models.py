@@ -11,6 +11,7 @@ from salesfolio.expected import expected_sql
 from salesfolio.models.categories import item_category_model
 from salesfolio.models.forecast import spend_forecast
 from salesfolio.models.lapse import account_lapse_risk
+from salesfolio.models.learning import fit_blend
 from salesfolio.models.quote_wins import quote_win_model
 from salesfolio.models.recommendations import item_recommendations
 from salesfolio.models.segments import account_segments
@@ -110,6 +111,12 @@ def test_forecast_beats_repeating_the_previous_month(spark, warehouse):
         assert known.forecast.sum() == pytest.approx(known.actual.sum(), rel=0.25)
 
 
+def test_six_rows_are_enough_to_fit_a_blend(spark):
+    rows = spark.range(1, 7).selectExpr("1000D * id AS a", "900D * (id % 3) AS b").selectExpr("*", "2 * a - b AS actual")
+    blend = fit_blend(rows, ["a", "b"], "actual")
+    assert rows.selectExpr(f"max(abs(({blend}) / actual - 1))").first()[0] < 0.01
+
+
 def test_recommendations_are_new_to_the_account_and_beat_the_best_sellers(spark, warehouse):
     source, has_patterns = warehouse
     sql = f"""SELECT DISTINCT ship_to_id, item_id, dt <= {TODAY} - 91 AS in_training
