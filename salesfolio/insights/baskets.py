@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesfolio.functions.text import is_one_of, literal
 from salesfolio.operators.grouping import stack_rows, summarise, top_within
 from salesfolio.operators.joins import broadcast_if_small, join_lookup
-from salesfolio.sources.scratch import stage
+from salesfolio.sources.scratch import frees_intermediates, stage
 from salesfolio.sources.warehouse import Warehouse
 
 COMPANIONS = 10
@@ -28,6 +28,8 @@ MIN_SET_SHARE = Fraction(5, 10_000)
 BLOCK_SIZE = 256
 MASK_BITS = 8
 
+_BASKETS_HOLDING = "count(*) + max(bit_count(mask))"
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -65,8 +67,8 @@ class Baskets:
         return join_lookup(members, items.select("item_id", "mask"), "item_id")
 
 
-def _pairs_met_in_blocks(baskets: Baskets, members: DataFrame) -> DataFrame:
-    """The pairs that share an unmasked basket, in both directions, with their full count.
+def held_pairs(baskets: Baskets, members: DataFrame) -> DataFrame:
+    """The pairs ``item_1`` < ``item_2`` of each basket's ``members``, with the ``mask`` that they share.
 
     A large basket is cut into blocks by hash, and every two blocks meet under a join key of their own.
     """
@@ -76,8 +78,22 @@ def _pairs_met_in_blocks(baskets: Baskets, members: DataFrame) -> DataFrame:
     first = members.selectExpr("order_no", "item_id AS a", "mask AS mask_a", f"{own} AS i", f"{every} AS j")
     second = members.selectExpr("order_no", "item_id AS b", "mask AS mask_b", f"{every} AS i", f"{own} AS j")
     met = first.join(second.hint("merge"), ["order_no", "i", "j"]).where("a < b")
-    pairs = summarise(met, ["a", "b"], together="count(*) + max(bit_count(mask_a & mask_b))")
-    return pairs.selectExpr("stack(2, a, b, b, a) AS (item_id, other_item_id)", "together")
+    return met.selectExpr("order_no", "a AS item_1", "b AS item_2", "mask_a & mask_b AS mask")
+
+
+def grown_sets(held: DataFrame) -> DataFrame:
+    """Sets of one more item, from two sets of a basket that differ in their last. Each prefix is a key of its own."""
+    *prefix, last = sorted(name for name in held.columns if name.startswith("item_"))
+    added = f"item_{len(prefix) + 2}"
+    others = held.selectExpr("order_no", *prefix, f"{last} AS {added}", "mask AS other_mask")
+    met = held.join(others.hint("merge"), ["order_no", *prefix]).where(f"{last} < {added}")
+    return met.selectExpr("order_no", *prefix, last, added, "mask & other_mask AS mask")
+
+
+def _pairs_met_in_blocks(baskets: Baskets, members: DataFrame) -> DataFrame:
+    """The pairs that share an unmasked basket, in both directions, with their full count."""
+    pairs = summarise(held_pairs(baskets, members), ["item_1", "item_2"], together=_BASKETS_HOLDING)
+    return pairs.selectExpr("stack(2, item_1, item_2, item_2, item_1) AS (item_id, other_item_id)", "together")
 
 
 def _pairs_met_by_mask(items: DataFrame, bits: int, length: int) -> DataFrame:
@@ -117,31 +133,18 @@ def companions(baskets: Baskets, length: int = COMPANIONS) -> DataFrame:
 def frequent_sets(baskets: Baskets, min_baskets: int, largest_set: int = LARGEST_SET) -> DataFrame:
     """All sets of two to ``largest_set`` items that lie in at least ``min_baskets``, found size by size (Apriori).
 
-    Fewer baskets are masked than a set needs, so every frequent set turns up in an unmasked one. A basket is
-    cut down to its frequent items, whose number the required share bounds whatever the size of the data, and
-    a set in it grows only while it is itself frequent.
+    Fewer baskets are masked than a set needs, so every frequent set turns up in an unmasked one. A set in a basket
+    grows only while it is itself frequent, and no basket is ever gathered in one task.
     """
     masked = baskets.largest(min(MASK_BITS, min_baskets - 1))
-    members = baskets.unmasked(baskets.items(min_baskets, masked), masked)
-    contents = summarise(members, ["order_no"], items="sort_array(collect_list(struct(item_id, mask)))")
-    contents = stage(summarise(contents.where("size(items) > 1"), ["items"], copies="count(*)"), "contents")
-    held = contents.selectExpr("*", "-1 AS place", "-1 AS mask")
-    columns, found = [], []
-    for size in range(1, largest_set + 1):
-        columns.append(f"item_{size}")
-        held = (
-            held.where("place + 1 < size(items)")
-            .selectExpr("* EXCEPT (place)", "explode(sequence(place + 1, size(items) - 1)) AS place")
-            .selectExpr("* EXCEPT (mask)", f"items[place].item_id AS item_{size}", "mask & items[place].mask AS mask")
-        )
-        if size == 1:
-            continue
+    held = held_pairs(baskets, stage(baskets.unmasked(baskets.items(min_baskets, masked), masked), "members"))
+    columns, found = ["item_1"], []
+    for size in range(2, largest_set + 1):
         if found:
-            without_first = found[-1].toDF(*columns[1:], "baskets")
-            held = held.join(broadcast_if_small(without_first), columns[1:], "left_semi")
-        counted = summarise(held, columns, baskets="sum(copies) + max(bit_count(mask))")
+            held = grown_sets(stage(held.join(broadcast_if_small(found[-1]), columns, "left_semi"), "held"))
+        columns.append(f"item_{size}")
+        counted = summarise(held, columns, baskets=_BASKETS_HOLDING)
         found.append(stage(counted.where(f"baskets >= {min_baskets}"), "sets"))
-        held = held.join(broadcast_if_small(found[-1]), columns, "left_semi")
     listed = [
         sets.selectExpr(f"array({', '.join(columns[:size])}) AS item_set", f"{size} AS set_size", "baskets")
         for size, sets in enumerate(found, start=2)
@@ -149,11 +152,13 @@ def frequent_sets(baskets: Baskets, min_baskets: int, largest_set: int = LARGEST
     return stack_rows(listed)
 
 
+@frees_intermediates
 def items_bought_together(spark: SparkSession, source: str, length: int = COMPANIONS) -> DataFrame:
     """Every item's most frequent companions in the same order, with their lift, for cross-selling."""
     return companions(Baskets.of(Warehouse(spark, source).table("fact_sales")), length)
 
 
+@frees_intermediates
 def frequent_item_sets(spark: SparkSession, source: str) -> DataFrame:
     """The sets of two to four items that are often ordered together, as candidates for kits."""
     baskets = Baskets.of(Warehouse(spark, source).table("fact_sales"))
