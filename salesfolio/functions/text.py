@@ -27,3 +27,8 @@ def is_one_of(column: str, values: Iterable[str | int | Decimal]) -> str:
     """An ``IN`` test that file scans can push down; false if there are no values."""
     constants = ", ".join(map(literal, values))
     return f"{column} IN ({constants})" if constants else "false"
+
+
+def identifier(*parts: str) -> str:
+    """The name of a schema or table, quoted for SQL."""
+    return ".".join(f"`{part.replace('`', '``')}`" for part in parts)

@@ -38,6 +38,8 @@ from salesfolio.sources.tables import DocumentTable
 from salesfolio.sources.warehouse import Warehouse
 
 _ITEM_FIELDS = (*assembly.ITEM_FIELDS, "repeats")
+# How often joining the sections repeated a row: each section had one row per alias of the account.
+_COPIES = f"pow(aliases, {len(SECTION_COLUMNS)}) AS copies"
 
 
 def _orders(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
@@ -106,31 +108,24 @@ def _trend_sums(grid: TrendGrid, sales: DataFrame, aliases: DataFrame) -> DataFr
     return summarise(sums, ["cust", "tf", "cat", "dt"], **multiplied)
 
 
-def _copies() -> str:
-    """How often joining the sections repeated a row: each section had one row per alias of the account."""
-    product = "CAST(1 AS DECIMAL(38, 0))"
-    for _ in SECTION_COLUMNS:
-        product = f"try_multiply({product}, aliases)"
-    return product
-
-
 def build_old_report(warehouse: Warehouse, length: int = LIST_LENGTH) -> DataFrame:
     """The old report with JSON sections: one row per customer row of a reported account, and its ``copies``."""
     sales = assembly.shared_sales(warehouse)
+    sums = assembly.item_sums(sales)
     categories = warehouse.table("dim_lookup").select("cat", "cat_desc")
     customers = reported_customers(warehouse).selectExpr("ship_to_id AS cust", "customer_id", "legacy_customer")
     customers = stage(customers, "customers")
     aliases = summarise(customers.distinct(), ["cust"], aliases="count(*)")
     sections = {
         assembly.HEADER: headers(warehouse),
-        assembly.SPEND: compare_spend(sales.fillna({"cat": TOTAL})),
+        assembly.SPEND: compare_spend(sums.fillna({"cat": TOTAL})),
         assembly.ORDERS: _orders(warehouse, sales),
-        assembly.CHART: _chart(sales, categories),
-        assembly.CHOICES: category_choices(sales, categories.distinct()),
-        **assembly.list_sections(partial(_rank, sales), partial(_label, warehouse), length, _ITEM_FIELDS),
+        assembly.CHART: _chart(sums, categories),
+        assembly.CHOICES: category_choices(sums, categories.distinct()),
+        **assembly.list_sections(partial(_rank, sums), partial(_label, warehouse), length, _ITEM_FIELDS),
     }
     documents = {assembly.QUOTES: quote_lines(warehouse), assembly.PROJECTS: twice_read_projects(warehouse)}
-    accounts = customers.join(aliases.selectExpr("cust", f"{_copies()} AS copies"), "cust")
+    accounts = customers.join(aliases.selectExpr("*", _COPIES), "cust")
     grid = TrendGrid(warehouse)
     report = assembly.assemble(accounts, sections, documents, grid, _trend_sums(grid, sales, aliases))
     return sections_as_json(report.withColumns({name: F.expr(_repeated_json(name)) for name in assembly.ITEM_LISTS}))
@@ -143,9 +138,10 @@ def account_report_as_written(
     """Store the old published table, the second system's rows included, and return it.
 
     Two aliases already repeated an account's row 16,384 times. Each row is therefore stored once, and
-    ``copies`` says how often the old table held it (null beyond 38 digits).
+    ``copies`` says how often the old table held it. That is exactly ``aliases`` to the power of 14, which soon
+    outgrows every integer type and is therefore a double.
     """
     warehouse = Warehouse(spark, source)
-    delivered = warehouse.table("harmonized_dataset").selectExpr("*", "1 AS copies")
+    delivered = warehouse.table("harmonized_dataset").selectExpr("*", "1L AS aliases", "1D AS copies")
     rows = build_old_report(warehouse, length).unionByName(delivered)
     return DocumentTable(spark, f"{output_folder(spark, output)}/published_report_as_written").replace(rows).read()

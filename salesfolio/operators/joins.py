@@ -1,5 +1,7 @@
 """Lookups that broadcast only after a size check and otherwise spread hot keys over many tasks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +36,30 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
+class HotKeys:
+    """The values that are frequent enough in ``rows`` to overload a task, from sketches of fixed size.
+
+    Nothing is read until a key is asked for. All keys named as ``together`` are then probed in the same pass.
+    """
+
+    def __init__(self, rows: DataFrame, together: Sequence[str] = ()):
+        self._rows = rows
+        self._together = together
+        self._found: dict[str, list] = {}
+
+    def of(self, key: str) -> list:
+        if key not in self._found:
+            keys = self._together if key in self._together else [key]
+            sketches = (f"approx_top_k({each}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})" for each in keys)
+            total, *commonest = self._rows.selectExpr("count(*)", *sketches).first()
+            half_a_task = total / shuffle_partitions(self._rows) / 2
+            for each, counts in zip(keys, commonest, strict=True):
+                self._found[each] = [value for value, count in counts if value is not None and count >= half_a_task]
+        return self._found[key]
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", skewed_like: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", skewed_like: DataFrame | HotKeys | None = None
 ) -> DataFrame:
     """Join ``rows`` (inner, left, semi or anti) to a lookup that may be too large to broadcast.
 
@@ -47,18 +71,12 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), key, how)
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(key).distinct()
-    tasks = shuffle_partitions(rows)
-    hot = hot_keys(rows if skewed_like is None else skewed_like, key, share=0.5 / tasks)
+    if not isinstance(skewed_like, HotKeys):
+        skewed_like = HotKeys(rows if skewed_like is None else skewed_like)
+    hot = skewed_like.of(key)
     if not hot and how in ("inner", "left_semi"):
         return rows.join(lookup, key, how)
-    return salted_join(rows, lookup, key, how, hot, tasks)
-
-
-def hot_keys(rows: DataFrame, key: str, share: float) -> list:
-    """The values of ``key`` on about ``share`` of the rows or more, from a sketch of fixed size."""
-    sketch = f"approx_top_k({key}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
-    total, commonest = rows.selectExpr("count(*)", sketch).first()
-    return [value for value, count in commonest if value is not None and count >= share * total]
+    return salted_join(rows, lookup, key, how, hot, shuffle_partitions(rows))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: list, salts: int) -> DataFrame:

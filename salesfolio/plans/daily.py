@@ -1,11 +1,10 @@
 """The daily run from the warehouse to the published table."""
 
-import hashlib
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesfolio.functions.json_text import parse_array
+from salesfolio.functions.json_text import element_texts
 from salesfolio.operators.grouping import summarise
 from salesfolio.plans.publishing import (
     MONTH_TABLE,
@@ -14,15 +13,16 @@ from salesfolio.plans.publishing import (
     TREND_TABLE,
     delivered_rows,
     published_rows,
+    report_table,
 )
 from salesfolio.quality.validation import check_schemas
 from salesfolio.report.assembly import build_report, shared_sales
 from salesfolio.report.toplists import LIST_LENGTH
 from salesfolio.report.trend import TrendGrid
-from salesfolio.sources.files import Files
-from salesfolio.sources.schemas import SCHEMAS, SECTION_COLUMNS
+from salesfolio.sources.changes import source_state
+from salesfolio.sources.schemas import SECTION_COLUMNS
 from salesfolio.sources.scratch import output_folder, staging_scope
-from salesfolio.sources.tables import DocumentTable, Table
+from salesfolio.sources.tables import PlainTable
 from salesfolio.sources.warehouse import Warehouse
 
 
@@ -39,16 +39,10 @@ class DailyRun:
         self._length = length
         check_schemas(self._warehouse)
         self._delivered = delivered_rows(self._warehouse)
-        self.name = f"{self._warehouse.calendar.last_business_day} top {length} of {self._source_state()}"
+        self.name = f"{self._warehouse.calendar.last_business_day} top {length} of {source_state(self._warehouse)}"
 
-    def _source_state(self) -> str:
-        files = Files(self._warehouse.spark, self._warehouse.path)
-        stamps = [files.stamp(self._warehouse.location(name)) for name in SCHEMAS]
-        return hashlib.sha256(repr((self._warehouse.path, stamps)).encode()).hexdigest()[:16]
-
-    def table(self, name: str) -> Table:
-        kind = DocumentTable if name in (REPORT_TABLE, PUBLISHED_TABLE) else Table
-        return kind(self._warehouse.spark, f"{self._output}/{name}")
+    def table(self, name: str) -> PlainTable:
+        return report_table(self._warehouse.spark, self._output, name)
 
     @staging_scope()
     def run(self, publish: bool = True) -> list[str]:
@@ -74,7 +68,7 @@ class DailyRun:
 
 def describe_published(published: DataFrame) -> DataFrame:
     """Per origin and section: how many rows there are, how many are unreadable or empty, and their elements."""
-    sizes = ", ".join(f"'{name}', array_size({parse_array(name, 'boolean')})" for name in SECTION_COLUMNS)
+    sizes = ", ".join(f"'{name}', array_size({element_texts(name)})" for name in SECTION_COLUMNS)
     return summarise(
         published.selectExpr("origin", f"explode(map({sizes})) AS (section, size)"),
         ["origin", "section"],

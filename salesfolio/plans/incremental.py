@@ -1,19 +1,20 @@
 """Keeping stored sales current as loads arrive, without rebuilding them."""
 
-from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesfolio.functions.amounts import exact_total
-from salesfolio.functions.text import literal
+from salesfolio.functions.text import is_one_of, literal
 from salesfolio.operators.grouping import summarise
 from salesfolio.operators.sizing import spread_by
 from salesfolio.report.kpis import SALES_BY_PERIOD
 from salesfolio.report.periods import with_total
 from salesfolio.report.sales import BASE_KEY, coarse_sales, summarise_base
-from salesfolio.sources.merging import merge_batch
+from salesfolio.sources.changes import LoadMark, checksum
+from salesfolio.sources.merging import ChangeLog, merge_batch
 from salesfolio.sources.schemas import SCHEMAS
-from salesfolio.sources.scratch import output_folder, stage
+from salesfolio.sources.scratch import output_folder, stage, staging_scope
 from salesfolio.sources.tables import Table
 from salesfolio.sources.warehouse import Warehouse
 
@@ -26,22 +27,36 @@ def is_newly_loaded(warehouse: Warehouse) -> str:
 
 
 class StoredSalesBase:
-    """The sales base as a table by fiscal month. A load rewrites only the months that it has invoices for."""
+    """The sales base as a change log. A load appends its own sums, and sums of the same key are added on reading."""
+
+    _DIMENSIONS = ("dim_customer", "report_list", "dim_productgroup", "dim_supplier", "dim_lookup")
 
     def __init__(self, warehouse: Warehouse, output: str):
         self._warehouse = warehouse
-        self.table = Table(warehouse.spark, f"{output}/current_sales_base", partition_by="fiscal_month")
+        self._log = ChangeLog(warehouse.spark, f"{output}/current_sales_base", self._add_up)
+        self.table = self._log.table
+
+    @property
+    def mark(self) -> LoadMark:
+        return LoadMark(*self.table.properties.get("mark", ()))
+
+    @cached_property
+    def _basis(self) -> str:
+        """What the stored rows were labelled by. Within a fiscal month, no day changes its periods."""
+        return f"{self._warehouse.calendar.current_month}: {checksum(map(self._warehouse.table, self._DIMENSIONS))}"
+
+    def _window_keys(self) -> list[str]:
+        return [day.date_key for day in self._warehouse.calendar.window_days]
 
     def _base_of(self, lines: DataFrame) -> DataFrame:
         warehouse = self._warehouse.replacing(fact_sales=lines)
-        base = summarise_base(warehouse, source_rows="count(*)", last_loaded="max(loaded_at)")
-        return base.selectExpr("*", "yyyy || mm AS fiscal_month")
+        return summarise_base(warehouse, source_rows="count(*)", last_loaded="max(loaded_at)")
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
         return summarise(
             rows,
-            [*BASE_KEY, "fiscal_month"],
+            BASE_KEY,
             qty="sum(qty)",
             sls="CAST(sum(sls) AS DECIMAL(22, 4))",
             source_rows="sum(source_rows)",
@@ -50,29 +65,48 @@ class StoredSalesBase:
 
     def start(self, lines: DataFrame) -> None:
         """Replace the table with the base of the invoice ``lines``."""
-        self.table.replace(self._base_of(lines).hint("rebalance", "fiscal_month"))
-
-    def merge(self, lines: DataFrame, load_date: date) -> None:
-        """Add one day's invoice ``lines``, unless that day has been merged before."""
-        merge_batch(self.table, self._base_of(lines), BASE_KEY, self._add_up, tag=f"load of {load_date}")
+        with self.table.changing(basis=self._basis, days=self._window_keys(), mark=LoadMark.of(lines)):
+            self.table.replace(self._base_of(lines))
+
+    def resume(self) -> bool:
+        """Add the days that have entered the window since the last run, or say that the table must be started anew."""
+        lines, stored_days = self._warehouse.table("fact_sales"), set(self.table.properties.get("days", ()))
+        if not self.table.version or self.table.properties.get("basis") != self._basis:
+            return False
+        if not stored_days.issubset(self._window_keys()) or not self.mark.fits(lines):
+            return False
+        if entered := sorted(set(self._window_keys()) - stored_days):
+            waiting = lines.where(is_one_of("invoice_date_key", entered)).where(f"NOT {self.mark.is_new}")
+            self._log.append(self._base_of(waiting), days=self._window_keys())
+        return True
+
+    def merge(self, lines: DataFrame) -> None:
+        """Add those of the invoice ``lines`` that were loaded after all that the table holds."""
+        unseen = lines.where(self.mark.is_new)
+        advanced = self.mark.then(LoadMark.of(unseen))
+        if advanced != self.mark:
+            self._log.append(self._base_of(unseen), mark=advanced)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("fiscal_month")
+        return self._log.read()
 
 
+@staging_scope()
 def sales_base_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the sales base as of the eve of the last business day, merge each later load, and return it.
+    """Merge each day's load that the stored sales base has not seen into it, and return it.
 
-    The last load is offered a second time, as a scheduler does that missed its acknowledgement.
+    Where there is none yet, or a new month or changed dimensions have outdated it, it is first stored as of the
+    eve of the last business day. The last load is offered a second time, as a scheduler does that missed its
+    acknowledgement.
     """
     warehouse = Warehouse(spark, source)
-    lines, is_new = warehouse.table("fact_sales"), is_newly_loaded(warehouse)
-    base = StoredSalesBase(warehouse, output_folder(spark, output))
-    base.start(lines.where(f"NOT {is_new}"))
-    new_lines = stage(lines.where(is_new).selectExpr("*", "to_date(loaded_at) AS load_date"), "loads")
+    lines, base = warehouse.table("fact_sales"), StoredSalesBase(warehouse, output_folder(spark, output))
+    if not base.resume():
+        base.start(lines.where(f"NOT {is_newly_loaded(warehouse)}"))
+    new_lines = stage(lines.where(base.mark.is_new).selectExpr("*", "to_date(loaded_at) AS load_date"), "loads")
     load_dates = sorted(row.load_date for row in new_lines.select("load_date").distinct().collect())
     for load_date in load_dates + load_dates[-1:]:
-        base.merge(new_lines.where(f"load_date = DATE '{load_date}'"), load_date)
+        base.merge(new_lines.where(f"load_date = DATE '{load_date}'"))
     return base.read()
 
 
@@ -102,15 +136,39 @@ class CurrentInvoiceLines:
         )
         return lines.selectExpr("invoice_line_id", "winner.*", "versions", "sent_total", "id_block")
 
-    def upsert(self, lines: DataFrame, batch_name: str) -> None:
-        """Take in a batch of invoice lines, unless one of that name came before. The order does not matter."""
-        batch = lines.selectExpr(
-            "*",
-            "1L AS versions",
-            "extended_price AS sent_total",
-            f"pmod(invoice_line_id DIV {self._ids_per_block:d}, {self.MAX_BLOCKS}) AS id_block",
-        )
-        merge_batch(self.table, batch, ["invoice_line_id"], self._keep_latest, batch_name)
+    def _as_versions(self, lines: DataFrame) -> DataFrame:
+        block = f"pmod(invoice_line_id DIV {self._ids_per_block:d}, {self.MAX_BLOCKS}) AS id_block"
+        return lines.selectExpr("*", "1L AS versions", "extended_price AS sent_total", block)
+
+    @property
+    def batches(self) -> dict[str, dict]:
+        """The ``checksum`` and the id ``blocks`` of every batch that the table holds, by name."""
+        return self.table.properties.get("batches", {})
+
+    def upsert(self, lines: DataFrame, batch_name: str, all_batches: DataFrame | None = None) -> None:
+        """Take in a batch of invoice lines, unless the very same came before. The order does not matter.
+
+        If the batch came before with other rows, its id blocks are recomputed from ``all_batches``, the present
+        rows of all batches that the table holds.
+        """
+        batch, content, before = self._as_versions(lines), checksum([lines]), self.batches.get(batch_name)
+        if before and before["checksum"] == content:
+            return
+        if before and all_batches is None:
+            raise ValueError(f"the batch {batch_name!r} came before with other rows")
+        blocks = [row.id_block for row in batch.select("id_block").distinct().collect()]
+        with self.table.changing(batches=self.batches | {batch_name: {"checksum": content, "blocks": blocks}}):
+            if before:
+                redone = {*blocks, *before["blocks"]}
+                versions = self._as_versions(all_batches).where(is_one_of("id_block", redone))
+                self.table.replace_partitions(self._keep_latest(versions).hint("rebalance", "id_block"), redone)
+            else:
+                merge_batch(self.table, batch, blocks, ["invoice_line_id"], self._keep_latest)
+
+
+def _loaded_in(year: int) -> str:
+    """A range that scans can push down, unlike a test of the year."""
+    return f"loaded_at >= TIMESTAMP_NTZ '{year:04d}-01-01' AND loaded_at < TIMESTAMP_NTZ '{year + 1:04d}-01-01'"
 
 
 def invoice_line_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -122,7 +180,8 @@ def invoice_line_upsert(spark: SparkSession, source: str, output: str | None = N
     id_range = highest - lowest if years else 0
     current = CurrentInvoiceLines(spark, output_folder(spark, output), id_range // INITIAL_ID_BLOCKS + 1)
     for year in years:
-        current.upsert(lines.where(f"year(loaded_at) = {year}"), f"loads of {year}")
+        held = is_one_of("'loads of ' || year(loaded_at)", current.batches)
+        current.upsert(lines.where(_loaded_in(year)), f"loads of {year}", all_batches=lines.where(held))
     if not years:
         current.upsert(lines, "empty load")
     overstated = "CAST(sent_total - coalesce(extended_price, 0) AS DECIMAL(22, 4)) AS overstated"

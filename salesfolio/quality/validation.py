@@ -39,7 +39,7 @@ def check_schemas(warehouse: Warehouse, tables: Iterable[str] = tuple(SCHEMAS))
     """
     problems = []
     for table in tables:
-        stored = warehouse.spark.read.parquet(warehouse.location(table))
+        stored = warehouse.as_stored(table)
         found = {column.lower(): kind for column, kind in stored.dtypes}
         for column, kind in SCHEMAS[table].items():
             if column not in found:

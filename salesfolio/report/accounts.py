@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesfolio.operators.grouping import summarise
 from salesfolio.operators.joins import is_small, join_lookup
-from salesfolio.report.sales import listed_customers
+from salesfolio.report.sales import listed_customers, window_lines
 from salesfolio.sources.warehouse import Warehouse
 
 
@@ -19,7 +19,14 @@ def account_identities(warehouse: Warehouse) -> DataFrame:
 
 
 def reported_customers(warehouse: Warehouse) -> DataFrame:
-    """All customer rows, listed or not, of the accounts that get a report, with ``lastpurchased``.
+    """All customer rows, listed or not, of the accounts that get a report."""
+    buyers = window_lines(warehouse).select("customer_key").distinct()
+    accounts = listed_customers(warehouse).join(buyers, "customer_key", "left_semi").select("ship_to_id")
+    return join_lookup(warehouse.table("dim_customer"), accounts, "ship_to_id", "left_semi")
+
+
+def _with_last_purchase(warehouse: Warehouse) -> DataFrame:
+    """The ``reported_customers`` with ``lastpurchased``, which takes the whole history.
 
     One pass over two columns of the invoice lines tells both who has reported sales and when they last
     bought. The lines are reduced to one row per customer key before they meet the customer table.
@@ -27,7 +34,7 @@ def reported_customers(warehouse: Warehouse) -> DataFrame:
     customers = warehouse.table("dim_customer")
     window = warehouse.calendar.window.selectExpr("date_key AS invoice_date_key", "true AS in_window")
     lines = warehouse.attach(warehouse.table("fact_sales"), "invoice_date_key", "dt")
-    lines = join_lookup(lines, window, "invoice_date_key", "left")
+    lines = warehouse.join(lines, window, "invoice_date_key", "left")
     buyers = summarise(lines, ["customer_key"], dt="max(dt)", in_window="max(in_window)")
     listed = listed_customers(warehouse).selectExpr("customer_key", "true AS listed")
     accounts = summarise(
@@ -56,12 +63,12 @@ def _with_credit(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     accounts = warehouse.table("dim_customer").select("ship_to_id").distinct()
     without_credit = accounts.join(records.select("ship_to_id").distinct(), "ship_to_id", "left_anti")
     padded = records.unionByName(without_credit, allowMissingColumns=True)
-    return join_lookup(padded, customers, "ship_to_id", skewed_like=warehouse.table("fact_credit"))
+    return join_lookup(padded, customers, "ship_to_id", skewed_like=warehouse.hot_keys("fact_credit"))
 
 
 def headers(warehouse: Warehouse) -> DataFrame:
     """The header lines: one for each customer row and credit record of a reported account."""
-    customers = warehouse.attach(reported_customers(warehouse), "freightcode_key", "freight_desc")
+    customers = warehouse.attach(_with_last_purchase(warehouse), "freightcode_key", "freight_desc")
     return _with_credit(warehouse, customers).selectExpr(
         "ship_to_id AS cust",
         "ship_to_id AS custnum",

@@ -1,13 +1,13 @@
 """The account report: one row per account with fourteen nested sections."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from salesfolio.operators.grouping import stack_rows
+from salesfolio.operators.grouping import stack_rows, summarise
 from salesfolio.operators.joins import join_lookup
-from salesfolio.operators.nesting import Section, SectionRows, nest
+from salesfolio.operators.nesting import Section, SectionRows, nest, nest_in_chunks
 from salesfolio.report import toplists
 from salesfolio.report.accounts import account_identities, headers
 from salesfolio.report.documents import LINE_DETAILS, project_lines, quote_lines
@@ -20,7 +20,7 @@ from salesfolio.report.kpis import (
 )
 from salesfolio.report.labels import category_names
 from salesfolio.report.periods import TIMEFRAME_CAPTIONS, TOTAL
-from salesfolio.report.sales import ALL_ATTRIBUTES, account_sales
+from salesfolio.report.sales import ALL_ATTRIBUTES, IS_RETURN, account_sales
 from salesfolio.report.toplists import LIST_LENGTH, TopList, label_list, rank_list
 from salesfolio.report.trend import TrendGrid
 from salesfolio.sources.schemas import SECTION_COLUMNS
@@ -50,14 +50,18 @@ PROJECTS = Section("projects", ("tf", "dt", *LINE_DETAILS))
 CHOICES = Section("category", ("key", "value"), order=(f"key <> '{TOTAL}'", "value"))
 
 
+def overall_spend(tf: str) -> str:
+    """The expression for a report row's spend element over all categories in timeframe ``tf``, if it has one."""
+    return f"get(filter(spend, kpi -> kpi.tf = '{tf}' AND kpi.cat = '{TOTAL}'), 0)"
+
+
 def key_figures(report: DataFrame) -> tuple[str, str]:
     """Expressions for a report row's headline ``ytd_spend`` and the number of ``elements`` in its sections.
 
     Sections are measured by their first field, so a Parquet scan reads none of the others.
     """
     sizes = (f"size({name}.{report.schema[name].dataType.elementType.names[0]})" for name in SECTION_COLUMNS)
-    ytd_spend = f"get(filter(spend, kpi -> kpi.tf = 'fy' AND kpi.cat = '{TOTAL}'), 0).cy"
-    return f"{ytd_spend} AS ytd_spend", f"0L + {' + '.join(sizes)} AS elements"
+    return f"{overall_spend('fy')}.cy AS ytd_spend", f"0L + {' + '.join(sizes)} AS elements"
 
 
 def paying_customer(account: str) -> str:
@@ -71,6 +75,13 @@ def shared_sales(warehouse: Warehouse) -> DataFrame:
     return stage(account_sales(warehouse, *ALL_ATTRIBUTES).selectExpr(*columns), "sales")
 
 
+def item_sums(sales: DataFrame) -> DataFrame:
+    """``shared_sales`` without days and orders, staged. That is all the detail that spend, chart and lists need."""
+    lines = sales.selectExpr("* EXCEPT (order_type)", f"if({IS_RETURN}, order_type, NULL) AS order_type")
+    grain = ("cust", "fy", "fm", "item_id", *ALL_ATTRIBUTES)
+    return stage(summarise(lines, grain, qty="sum(qty)", sls="sum(sls)"), "item-sums")
+
+
 def list_sections(
     rank: Callable[[TopList], DataFrame],
     label: Callable[..., DataFrame],
@@ -90,16 +101,22 @@ def list_sections(
 
 
 def assemble(
-    accounts: DataFrame, sections: SectionRows, documents: SectionRows, grid: TrendGrid, trend_sums: DataFrame
+    accounts: DataFrame,
+    sections: SectionRows,
+    documents: Mapping[Section, DataFrame],
+    grid: TrendGrid,
+    trend_sums: DataFrame,
 ) -> DataFrame:
     """Put the sections beside each row of ``accounts`` that has sales. Further account columns are kept.
 
-    ``documents`` belong to paying customers. They are nested once per customer and then handed to each of
-    its accounts. The trend's gaps are closed last, after all joins.
+    ``documents`` belong to paying customers. They are sorted by timeframe, day and branch across tasks, nested once
+    per customer, and copied to its accounts by the very last join. The trend's gaps are closed after that.
     """
-    by_customer = nest(documents, "cust").withColumnRenamed("cust", "payer")
-    rows = join_lookup(accounts.selectExpr("*", f"{paying_customer('cust')} AS payer"), by_customer, "payer", "left")
-    rows = nest(sections, "cust").join(rows.join(grid.filled_slots(trend_sums), "cust"), "cust")
+    accounts_by_payer = accounts.selectExpr("*", f"{paying_customer('cust')} AS payer")
+    rows = nest(sections, "cust").join(accounts_by_payer.join(grid.filled_slots(trend_sums), "cust"), "cust")
+    owned = {section: lines.where("cust IS NOT NULL") for section, lines in documents.items()}
+    by_payer = nest_in_chunks(owned, "cust", leading=3).withColumnRenamed("cust", "payer")
+    rows = join_lookup(rows, by_payer, "payer", "left", skewed_like=accounts_by_payer)
     captions = (f"struct('{tf}' AS key, '{caption}' AS value)" for tf, caption in TIMEFRAME_CAPTIONS.items())
     computed = {section.name: f"coalesce({section.name}, array())" for section in documents}
     computed |= {"trend": grid.as_array(), "tf": f"array({', '.join(captions)})"}
@@ -119,13 +136,14 @@ def build_report(warehouse: Warehouse, length: int = LIST_LENGTH, sales: DataFra
     ``length`` cuts the vendor, item and return lists. ``sales`` takes ``shared_sales`` that are already staged.
     """
     sales = shared_sales(warehouse) if sales is None else sales
+    sums = item_sums(sales)
     sections = {
         HEADER: headers(warehouse),
-        SPEND: compare_spend(sales),
+        SPEND: compare_spend(sums),
         ORDERS: count_orders(warehouse, first_invoices(sales)),
-        CHART: compare_categories(warehouse, sales),
-        CHOICES: category_choices(sales, category_names(warehouse)),
-        **list_sections(partial(rank_list, sales), partial(label_list, warehouse), length),
+        CHART: compare_categories(warehouse, sums),
+        CHOICES: category_choices(sums, category_names(warehouse)),
+        **list_sections(partial(rank_list, sums), partial(label_list, warehouse), length),
     }
     documents = {QUOTES: quote_lines(warehouse), PROJECTS: project_lines(warehouse)}
     grid = TrendGrid(warehouse)

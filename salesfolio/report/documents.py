@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesfolio.functions.text import is_one_of
 from salesfolio.operators.grouping import summarise
-from salesfolio.operators.joins import join_lookup
+from salesfolio.sources.calendar import CURRENT
 from salesfolio.sources.warehouse import Warehouse
 
 # The flag values that mark an order line as a quote and as a project.
@@ -15,10 +16,11 @@ LINE_DETAILS = ("city", "state", "ordernbr", "tknby", "amount")
 
 def current_year_lines(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     """The order lines of the year to date with their branch, their employee and their day's ``fm``."""
+    this_year = (day.date_key for day in warehouse.calendar.window_days if day.ytd_flag == CURRENT)
     days = warehouse.calendar.window.where("fy = 'CY'").selectExpr(
         "date_key AS order_date_key", "to_date(CAST(date_id AS STRING), 'yyyyMMdd') AS dt", "fm"
     )
-    lines = join_lookup(orders, days, "order_date_key")
+    lines = warehouse.join(orders.where(is_one_of("order_date_key", this_year)), days, "order_date_key", "inner")
     lines = warehouse.attach(lines, "location_key", "city", "st")
     lines = warehouse.attach(lines, "pid_key", "emp_name")
     return lines.selectExpr(

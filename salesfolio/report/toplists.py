@@ -115,7 +115,7 @@ def label_list(
     """Ranked rows as the report shows them. Labels are joined last, when the rows are fewest."""
     names = subject.names(warehouse) if names is None else names
     if subject.grows:
-        labelled = join_lookup(leaders, names, subject.key, "left", skewed_like=warehouse.table("fact_sales"))
+        labelled = join_lookup(leaders, names, subject.key, "left", skewed_like=warehouse.hot_keys("fact_sales"))
     else:
         labelled = leaders.join(broadcast_if_small(names), subject.key, "left")
     return labelled.selectExpr(*scope, "cust", "tf", "cat", subject.key, *subject.shown, "r")

@@ -3,7 +3,8 @@
 from datetime import date, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from salesfolio.errors import SourceError
 
@@ -70,3 +71,18 @@ class FiscalCalendar:
             "date_fiscal_yyyy AS yyyy",
             "right(date_fiscal_yyyymm, 2) AS mm",
         )
+
+
+def moved_to(dates: DataFrame, day: date) -> DataFrame:
+    """The calendar as it stood when ``day`` was the last business day. The prior year ended 52 weeks earlier."""
+    ends = {CURRENT: day, PRIOR: day - timedelta(weeks=52)}
+    found = {row.dt: row for row in dates.where(dates["dt"].isin(*ends.values())).take(len(ends))}
+    if len(found) < len(ends):
+        raise SourceError(f"dim_fiscaldates lacks {ends[CURRENT]} or {ends[PRIOR]}")
+
+    def flag(column: str) -> Column:
+        is_current, is_prior = (dates[column] == found[end][column] for end in ends.values())
+        return F.when(is_current, CURRENT).when(is_prior, PRIOR).otherwise(0)
+
+    periods = {"ytd_flag": "date_fiscal_yyyy", "mtd_flag": "date_fiscal_yyyymm", "daily_flag": "dt"}
+    return dates.withColumns({name: flag(column) for name, column in periods.items()})

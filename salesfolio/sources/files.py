@@ -15,6 +15,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if there is no such folder."""
         if not self.exists(folder):

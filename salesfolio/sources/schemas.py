@@ -132,6 +132,12 @@ FOREIGN_KEYS = {
     "freightcode_key": ("dim_lookup", "lookup_key"),
 }
 
+# The keys whose lookups grow with the data, and so may be too large to broadcast.
+GROWING_KEYS = ("customer_key", "ship_to_id", "item_key", "item_id")
+
+# The tables to which loads add rows.
+LOADED_TABLES = ("fact_sales", "fact_orders")
+
 
 def ddl(table: str) -> str:
     """The declared schema of ``table`` in the form that Spark's readers take."""

@@ -6,8 +6,10 @@ table. Nothing is ever deleted. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,14 @@ from pyspark.sql.types import StructType
 
 from salesfolio.sources.files import Files
 
+# For rows that are whole documents, from kilobytes to many megabytes each. Spark reads up to 4,096 rows of a row
+# group at once, which at these sizes could exhaust an executor.
+DOCUMENT_OPTIONS = {
+    "parquet.block.row.count.limit": "512",
+    "parquet.page.size.row.check.min": "1",
+    "ignoreNullFields": "true",
+}
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -30,7 +40,7 @@ class Table:
 
     A write may carry a ``tag`` that names the batch or run it came from. The tag is committed together with
     the rows, so ``holds(tag)`` tells a restarted job exactly which work is already done. ``properties``
-    holds settings that must stay the same for the table's life, and is stored with every change.
+    holds the table's settings and how far its sources have been read, and is stored with every change.
     """
 
     write_options: dict[str, str] = {}
@@ -52,9 +62,11 @@ class Table:
     def holds(self, tag: str) -> bool:
         return tag in self._latest().tags
 
-    def folders(self) -> list[str]:
-        """The folders that hold the table's current files, for readers other than Spark."""
-        return [f"{self.path}/{folder}" for folder in self._latest().folders]
+    def folders(self, latest_write: bool = False) -> list[str]:
+        """The folders that hold the table's current files, or only those that its ``latest_write`` added."""
+        version = self._latest()
+        prefix = f"write=v{version.number}-" if latest_write else ""
+        return [f"{self.path}/{folder}" for folder in version.folders if folder.startswith(prefix)]
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, which a retention job may clear while no writer is running."""
@@ -73,6 +85,16 @@ class Table:
         rows = reader.option("basePath", self.path).load(folders)
         return rows.selectExpr(*(f"`{column['name']}`" for column in version.schema["fields"]))
 
+    @contextmanager
+    def changing(self, **properties) -> Iterator[None]:
+        """Gives ``properties`` to the write within. If that fails, they are forgotten along with its rows."""
+        before, self.properties = self.properties, self.properties | properties
+        try:
+            yield
+        except BaseException:
+            self.properties = before
+            raise
+
     def replace(self, rows: DataFrame, tag: str | None = None) -> "Table":
         """Create the table, or replace all its rows and forget its earlier tags."""
         return self._commit(rows, _Version(self.version), tag)
@@ -121,11 +143,56 @@ class Table:
 
 
 class DocumentTable(Table):
-    """A table whose rows are whole documents, from kilobytes to many megabytes each."""
-
-    write_options = {
-        # Spark reads up to 4,096 rows of a row group at once, which at these sizes could exhaust an executor.
-        "parquet.block.row.count.limit": "512",
-        "parquet.page.size.row.check.min": "1",
-        "ignoreNullFields": "true",
-    }
+    """A table whose rows are whole documents."""
+
+    write_options = DOCUMENT_OPTIONS
+
+
+class PlainTable:
+    """A table that is only ever replaced as a whole, in a folder that any tool can read as it is.
+
+    ``path`` holds the current files and nothing else. New rows are written beside it, in ``<path>.versions``, and
+    the folders then trade places by two renames. ``read`` finds the earlier rows even between those two.
+    """
+
+    _NOTE = "_table"
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", **write_options: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self.file_format = file_format
+        self._write_options = write_options
+        self._versions = f"{self.path}.versions"
+        self._files = Files(spark, self.path)
+
+    def holds(self, tag: str) -> bool:
+        return self._files.exists(f"{self.path}/{self._NOTE}") and self._note(self.path)["tag"] == tag
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and unfinished writes, which a retention job may clear while no writer is running."""
+        folders = (f"{self._versions}/{name}" for name in self._files.names_in(self._versions))
+        return [folder for folder in folders if folder != self._current()]
+
+    def read(self) -> DataFrame:
+        folder = self._current()
+        return self.spark.read.load(folder, self.file_format, StructType.fromJson(self._note(folder)["schema"]))
+
+    def replace(self, rows: DataFrame, tag: str | None = None) -> "PlainTable":
+        draft = f"{self._versions}/draft-{uuid4().hex}"
+        rows.write.save(draft, self.file_format, **self._write_options)
+        self._files.create_text(f"{draft}/{self._NOTE}", json.dumps({"schema": rows.schema.jsonValue(), "tag": tag}))
+        if self._files.exists(self.path):
+            self._files.rename(self.path, f"{self._versions}/until-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
+        self._files.rename(draft, self.path)
+        return self
+
+    def _current(self) -> str:
+        if self._files.exists(self.path):
+            return self.path
+        superseded = [name for name in self._files.names_in(self._versions) if name.startswith("until-")]
+        return f"{self._versions}/{superseded[-1]}" if superseded else self.path
+
+    def _note(self, folder: str) -> dict:
+        if not self._files.exists(f"{folder}/{self._NOTE}"):
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return json.loads(self._files.read_text(f"{folder}/{self._NOTE}"))

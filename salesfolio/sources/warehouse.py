@@ -1,33 +1,55 @@
-"""The sales warehouse: a folder of Parquet tables in a star schema."""
+"""The sales warehouse: the tables of a star schema, in a folder or in the session's catalog."""
 
 from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesfolio.operators.joins import join_lookup
+from salesfolio.functions.text import identifier
+from salesfolio.operators.joins import HotKeys, join_lookup
 from salesfolio.sources.calendar import FiscalCalendar
-from salesfolio.sources.schemas import FOREIGN_KEYS, SCHEMAS, ddl
+from salesfolio.sources.registry import table_location
+from salesfolio.sources.schemas import FOREIGN_KEYS, GROWING_KEYS, SCHEMAS, ddl
+
+CATALOG_PREFIX = "catalog:"
 
 
 class Warehouse:
-    """The tables ``<path>/<name>.parquet``, each read with its declared schema."""
+    """The tables ``<path>/<name>.parquet``, or ``<schema>.<name>`` if the path is ``catalog:<schema>``.
+
+    Each is read with its declared schema.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.schema = self.path.removeprefix(CATALOG_PREFIX) if self.path.startswith(CATALOG_PREFIX) else None
         self._stored: dict[str, DataFrame] = {}
         self._replaced: dict[str, DataFrame] = {}
+        self._hot_keys: dict[DataFrame, HotKeys] = {}
 
-    def location(self, name: str) -> str:
-        return f"{self.path}/{name}.parquet"
+    def location(self, name: str) -> str | None:
+        """Where the table's files are. A view in the catalog has no such place."""
+        if self.schema is None:
+            return f"{self.path}/{name}.parquet"
+        return table_location(self.spark, identifier(self.schema, name))
+
+    def as_stored(self, name: str) -> DataFrame:
+        """The table with the columns that it really has."""
+        if self.schema is None:
+            return self.spark.read.parquet(self.location(name))
+        self.spark.catalog.refreshTable(identifier(self.schema, name))
+        return self.spark.table(identifier(self.schema, name))
 
     def table(self, name: str) -> DataFrame:
         return self._replaced[name] if name in self._replaced else self._read(name)
 
     def _read(self, name: str) -> DataFrame:
-        if name not in self._stored:
+        if name not in self._stored and self.schema is None:
             self._stored[name] = self.spark.read.schema(ddl(name)).parquet(self.location(name))
+        elif name not in self._stored:
+            declared = (f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in SCHEMAS[name].items())
+            self._stored[name] = self.as_stored(name).selectExpr(*declared)
         return self._stored[name]
 
     def replacing(self, **tables: DataFrame) -> "Warehouse":
@@ -42,6 +64,11 @@ class Warehouse:
     def calendar(self) -> FiscalCalendar:
         return FiscalCalendar(self.table("dim_fiscaldates"))
 
+    def hot_keys(self, name: str) -> HotKeys:
+        """Those of a table, probed once however many joins need them. A stream is taken to be like its history."""
+        rows = self._read(name) if self.table(name).isStreaming else self.table(name)
+        return self._hot_keys.setdefault(rows, HotKeys(rows, [key for key in GROWING_KEYS if key in SCHEMAS[name]]))
+
     def attach(self, rows: DataFrame, key: str, *columns: str, how: str = "left") -> DataFrame:
         """Add ``columns`` (names or SQL expressions) of the dimension that the foreign ``key`` points to.
 
@@ -51,8 +78,8 @@ class Warehouse:
         return self.join(rows, self.table(dimension).selectExpr(f"{target} AS {key}", *columns), key, how)
 
     def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-        """``join_lookup`` for batches and streams alike. A stream is taken to be skewed like its history."""
-        history = None
-        if rows.isStreaming:
-            history = self._read(next(name for name, columns in SCHEMAS.items() if key in columns))
-        return join_lookup(rows, lookup, key, how, skewed_like=history)
+        """``join_lookup`` with the hot keys of the table that has ``key`` and shares most columns with ``rows``."""
+        columns = set(rows.columns)
+        tables = [name for name, declared in SCHEMAS.items() if key in declared]
+        origin = max(tables, key=lambda name: len(columns.intersection(SCHEMAS[name])))
+        return join_lookup(rows, lookup, key, how, skewed_like=self.hot_keys(origin))

@@ -6,7 +6,7 @@ from salesfolio.operators.grouping import summarise
 from salesfolio.report.kpis import compare_spend, count_orders, first_invoices
 from salesfolio.report.sales import account_sales, purchase_history
 from salesfolio.report.toplists import ITEMS_BY_SALES, rank_list
-from salesfolio.sources.merging import ChangeLog, LatestRows
+from salesfolio.sources.merging import ChangeLog, LatestRows, Ledger
 from salesfolio.sources.warehouse import Warehouse
 from salesfolio.streaming.job import StreamJob
 
@@ -63,7 +63,7 @@ class OrderCountStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse, output: str):
         super().__init__(warehouse, output)
-        self._orders = ChangeLog(self.spark, f"{output}/first_invoices", self._earliest)
+        self._orders = Ledger(self.spark, f"{output}/first_invoices", self._earliest, "order_hash", self.partitions())
         self._counts = ChangeLog(self.spark, f"{output}/order_counts", self._net_counts)
 
     def _earliest(self, orders: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ class OrderCountStream(StreamJob):
         # The hash only narrows the ledger down, null order numbers included. A collision changes no count.
         self._orders.add(first_invoices(batch).selectExpr("xxhash64(cust, order_no) AS order_hash", "*"), batch_id)
         orders = summarise(
-            self._orders.touched("order_hash"),
+            self._orders.touched(),
             self._ORDER,
             old="min(date_id) FILTER (WHERE NOT is_new)",
             new="min(date_id)",
@@ -103,7 +103,7 @@ class TopItemsStream(StreamJob):
     def __init__(self, warehouse: Warehouse, output: str, length: int = ITEMS_BY_SALES.length):
         super().__init__(warehouse, output)
         self._top = ITEMS_BY_SALES.cut_at(length)
-        self._sums = ChangeLog(self.spark, f"{output}/item_sums", self._add_up)
+        self._sums = Ledger(self.spark, f"{output}/item_sums", self._add_up, "cust", self.partitions())
         self._lists = LatestRows(self.spark, f"{output}/top_items", "cust")
 
     def _add_up(self, sales: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ class TopItemsStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._sums.add(self._add_up(batch), batch_id)
-        self._lists.upsert(rank_list(self._sums.touched("cust"), self._top), batch_id)
+        self._lists.upsert(rank_list(self._sums.touched(), self._top), batch_id)
 
     def result(self) -> DataFrame:
         return self._lists.read().selectExpr("cust", "tf", "cat", "item_id", "slscy", "slspy", "qtycy", "qtypy", "r")

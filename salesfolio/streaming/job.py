@@ -1,7 +1,8 @@
 """What all streaming jobs share: their checkpoint, their file source, and replaying history through them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import cached_property
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,22 @@ from salesfolio.sources.scratch import output_folder
 from salesfolio.sources.tables import Table
 from salesfolio.sources.warehouse import Warehouse
 
-# A replay cuts the history into deliveries at these numbers of days before the last business day.
-REPLAY_CUTS = (364, 7)
+# A backlog is taken in batches of this many bytes of files.
+BATCH_BYTES_SETTING = "spark.salesfolio.streamBatchBytes"
+DEFAULT_BATCH_BYTES = 64 * 1024**3
+# A stream takes whole files, so a history in a single file is first cut into this many.
+_PARTS_OF_ONE_FILE = 3
 
 
-def read_feed(spark: SparkSession, table: str, folder: str) -> DataFrame:
-    """The Parquet files that land in ``folder`` or below, as a stream with the declared schema of ``table``."""
-    return spark.readStream.schema(ddl(table)).option("recursiveFileLookup", True).parquet(folder)
+def read_feed(spark: SparkSession, table: str, folder: str, only: str = "*") -> DataFrame:
+    """The Parquet files in ``folder`` or below, however old, as a stream with the declared schema of ``table``."""
+    options = {
+        "recursiveFileLookup": True,
+        "pathGlobFilter": only,
+        "maxFileAge": "36500d",
+        "maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)),
+    }
+    return spark.readStream.schema(ddl(table)).options(**options).parquet(folder)
 
 
 class StreamJob(ABC):
@@ -50,6 +60,15 @@ class StreamJob(ABC):
         """The number of shuffle partitions. Each costs a state file per batch, and the first start fixes it."""
         return partitions_for(self.warehouse.table("fact_sales"))
 
+    @cached_property
+    def session(self) -> SparkSession:
+        """A copy of the warehouse's session with this job's number of partitions, in which its feeds are read."""
+        own = self.spark.newSession()
+        for name, value in self.spark.conf.getAll.items() - own.conf.getAll.items():
+            own.conf.set(name, value)
+        own.conf.set(PARTITIONS_SETTING, self.partitions())
+        return own
+
     def start(self, streams: Mapping[str, DataFrame], **trigger) -> StreamingQuery:
         """Start or resume the job over one stream per feed.
 
@@ -57,50 +76,61 @@ class StreamJob(ABC):
         """
         if set(streams) != set(self.feeds):
             raise ValueError(f"{type(self).__name__} takes the streams {', '.join(self.feeds)}")
-        writer = (
+        return (
             self.transform(self.warehouse.replacing(**streams))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self.store)
+            .start()
         )
-        # A query copies the session's settings when it starts, so the session can have its own back at once.
-        session_partitions = self.spark.conf.get(PARTITIONS_SETTING)
-        self.spark.conf.set(PARTITIONS_SETTING, self.partitions())
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(PARTITIONS_SETTING, session_partitions)
 
     def catch_up(self, landing: str) -> None:
         """Resume from the checkpoint, take in what is new in ``<landing>/<feed>``, and stop."""
-        streams = {table: read_feed(self.spark, table, f"{landing}/{table}") for table in self.feeds}
+        streams = {table: read_feed(self.session, table, f"{landing}/{table}") for table in self.feeds}
         self.start(streams).awaitTermination()
 
     def replay(self) -> None:
-        """Take in the warehouse's own history, in order of arrival.
+        """Take in the warehouse's own history.
 
         The job stops after every delivery and resumes from its checkpoint for the next, so a replay that is
         interrupted or repeated goes on where it was.
         """
-        landing = f"{self.output}/landing"
-        files = Files(self.spark, self.output)
-        waiting = {table: self._deliveries(table) for table in self.feeds}
-        for folders in zip_longest(*waiting.values()):
-            for table, folder in zip(waiting, folders, strict=True):
-                if folder and files.exists(folder):
-                    files.rename(folder, f"{landing}/{table}/{folder.rpartition('=')[2]}")
-            self.catch_up(landing)
-
-    def _deliveries(self, table: str) -> list[str]:
-        """The folders of a feed's history, oldest first. A feed without rows has one empty delivery."""
-        rows = self.warehouse.table(table)
-        history = Table(self.spark, f"{self.output}/history/{table}", partition_by="delivery")
+        streams = {}
+        for deliveries in zip_longest(*map(self._deliveries, self.feeds)):
+            streams |= {table: stream for table, stream in zip(self.feeds, deliveries) if stream is not None}
+            self.start(streams).awaitTermination()
+
+    def _deliveries(self, table: str) -> Iterator[DataFrame]:
+        """A feed's history as streams that each reach further. Files are read where they are, if there are several.
+
+        A new job tries a single file first, so that a job which cannot store or resume fails early.
+        """
+        files, history = Files(self.spark, self.output), Table(self.spark, f"{self.output}/history/{table}", "delivery")
+        folder = self.warehouse.location(table)
+        names = {path.rpartition("/")[2] for path in self.warehouse.table(table).inputFiles()}
+        if folder and len(names) > 1 and not history.version:
+            if not files.exists(f"{self.output}/checkpoint"):
+                yield read_feed(self.session, table, folder, only=min(names))
+            yield read_feed(self.session, table, folder)
+            return
+        landing = f"{self.output}/landing/{table}"
+        for part in self._cut_by_arrival(self.warehouse.table(table), history):
+            if files.exists(part):
+                files.rename(part, f"{landing}/{part.rpartition('=')[2]}")
+            yield read_feed(self.session, table, landing)
+
+    @staticmethod
+    def _cut_by_arrival(rows: DataFrame, history: Table) -> list[str]:
+        """Folders with equal spans of load time, oldest first. A feed without rows has one empty folder."""
         if not history.version:
-            cuts = (self.warehouse.calendar.days_ago(days) for days in REPLAY_CUTS)
-            delivery = " + ".join(f"if(to_date(loaded_at) < {cut}, 0, 1)" for cut in cuts)
+            arrival = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', loaded_at)"
+            first, last = rows.selectExpr(f"min({arrival})", f"max({arrival})").first()
+            delivery = f"monotonically_increasing_id() % {_PARTS_OF_ONE_FILE}"
+            if first != last:
+                delivery = f"width_bucket({arrival}, {first}, {last + 1}, {_PARTS_OF_ONE_FILE})"
             history.replace(rows.selectExpr("*", f"{delivery} AS delivery"))
-        return history.folders() or Table(self.spark, history.path).replace(rows).folders()
+        return history.folders() or Table(rows.sparkSession, history.path).replace(rows).folders()
 
     @classmethod
     def run(cls, spark: SparkSession, source: str, output: str | None, landing: str | None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesfolio.functions.amounts import exact_total
 from salesfolio.insights.quotes import OUTCOME, dated_invoice_lines, dated_quote_lines
 from salesfolio.operators.grouping import summarise
-from salesfolio.sources.merging import ChangeLog, LatestRows
+from salesfolio.sources.merging import LatestRows, Ledger
 from salesfolio.sources.warehouse import Warehouse
 from salesfolio.streaming.job import StreamJob
 
@@ -22,7 +22,7 @@ class WonQuotesStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse, output: str):
         super().__init__(warehouse, output)
-        self._days = ChangeLog(self.spark, f"{output}/order_days", self._per_day)
+        self._days = Ledger(self.spark, f"{output}/order_days", self._per_day, "order_no", self.partitions())
         self._won = LatestRows(self.spark, f"{output}/won_quotes", "order_no")
 
     @staticmethod
@@ -38,7 +38,7 @@ class WonQuotesStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._days.add(self._per_day(batch), batch_id)
-        days = self._days.touched("order_no").selectExpr(
+        days = self._days.touched().selectExpr(
             "*",
             "min(if(is_quote, dt, NULL)) OVER (PARTITION BY order_no) AS quoted",
             "if(is_quote, NULL, dt) AS invoice_date",

@@ -11,7 +11,7 @@ import pytest
 from salesfolio.legacy.published import account_report_as_written
 from salesfolio.sources.schemas import SECTION_COLUMNS
 from tests.comparing import ask, expected, records
-from tests.warehouses import YEAR, customer, date_id, project, sale, standard_tables, write_warehouse
+from tests.warehouses import YEAR, customer, date_id, day, project, quote, sale, standard_tables, write_warehouse
 
 
 @pytest.fixture(scope="module")
@@ -28,9 +28,15 @@ def old_rows(spark, tmp_path_factory):
             sale(500, YEAR + 40, order_no="O3", product_group_key=2),
             sale(-6, YEAR + 40, carrier_key=22, order_no="R2"),
             sale(1, customer_key=2),
+            sale(1, customer_key=1000),
+        ],
+        fact_orders=[project(3, 50), project(3, 40), quote(7)],
+        dim_customer=[
+            *standard["dim_customer"],
+            customer(3, "AAAAA000", "other", ship_to_name=" Alias "),
+            customer(4, "BBBBB000", "L2"),
+            *(customer(1000 + n, "CCCCC000", "L2", customer_id=f"C{n}") for n in range(600)),
         ],
-        fact_orders=[project(3, 50), project(3, 40)],
-        dim_customer=[*standard["dim_customer"], customer(3, "AAAAA000", "other"), customer(4, "BBBBB000", "L2")],
         dim_invloc=standard["dim_invloc"] * 2,
         dim_lookup=[*standard["dim_lookup"], {"lookup_key": 13, "kind": "category", "cat": "TLS", "cat_desc": "Saws"}],
         harmonized_dataset=[{"origin": "HRM", "ship_to_id": "HHHHH000"}],
@@ -57,8 +63,17 @@ def test_rows_are_multiplied_by_customer_rows_and_aliases(old_rows):
         ("AAAAA000", 2**14),
         ("BBBBB000", 1),
         ("BBBBB000", 1),
+        *[("CCCCC000", pytest.approx(600**14))] * 600,
         ("HHHHH000", 1),
     ]
+    assert {row["aliases"] for row in old_rows} == {1, 2, 600}
+
+
+def test_vendors_header_quotes_and_projects(shown):
+    assert shown("vendors", "vendor", "slscy", "slspy", tf="fy", cat="all") == [("Forge", 122, 40)]
+    assert shown("cust_data", "custname", "lastpurchased") == [("Alias", str(day(1))), (None, str(day(1)))]
+    assert shown("quotes", "tf", "amount") == [("fm", 7), ("fy", 7)]
+    assert shown("projects", "dt", "amount") == [(str(day(50)), 3), (str(day(40)), 3)]
 
 
 def test_uncategorised_sales_count_twice_in_the_total(shown):

@@ -9,7 +9,7 @@ import pytest
 from salesfolio import Warehouse
 from salesfolio.errors import SourceError
 from salesfolio.insights.second_system import harmonized_items_unpack
-from salesfolio.plans.incremental import CurrentInvoiceLines, StoredSalesBase, is_newly_loaded, month_end_backfill
+from salesfolio.plans.incremental import CurrentInvoiceLines, StoredSalesBase, month_end_backfill
 from salesfolio.plans.loads import report_list_load, sales_base_load
 from salesfolio.plans.pages import document_pages
 from salesfolio.plans.refresh import RefreshableReport, report_incremental_refresh, top_vendor_changes
@@ -17,7 +17,7 @@ from salesfolio.quality.validation import source_validation
 from salesfolio.sources.files import Files
 from salesfolio.sources.tables import Table
 from tests.comparing import assert_matches, expected, values
-from tests.warehouses import YEAR, arrow_table, customer, day, noon, quote, sale
+from tests.warehouses import YEAR, arrow_table, customer, noon, quote, sale
 
 
 def invoice_lines(spark, *rows):
@@ -45,19 +45,19 @@ def test_an_interrupted_or_repeated_load_is_merged_exactly_once(spark, source_wi
     warehouse = Warehouse(spark, source_with())
     base = StoredSalesBase(warehouse, output)
     base.start(invoice_lines(spark, sale(None, order_no=None), sale(1, YEAR)))
-    prior_year_folder = base.table.folders()[0]
-    load = invoice_lines(spark, sale(2, order_no=None), sale(None, 40))
+    first_folder = base.table.folders()[0]
+    load = invoice_lines(spark, sale(2, order_no=None, loaded_at=noon(0)), sale(None, 40, loaded_at=noon(0)))
 
     def lose_power(*_):
         raise OSError("stopped before the commit")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Files, "create_text", lose_power)
-        base.merge(load, day(0))
+        base.merge(load)
     for _ in range(2):
-        StoredSalesBase(warehouse, output).merge(load, day(0))
+        StoredSalesBase(warehouse, output).merge(load)
     assert values(base.read(), "sls", "source_rows") == [(1, 1), (2, 2), (None, 1)]
-    assert prior_year_folder in base.table.folders()
+    assert first_folder in base.table.folders()
 
 
 @pytest.mark.parametrize("order", ["abc", "cabca"])
@@ -86,10 +86,9 @@ def test_redoing_one_month_leaves_the_other_snapshots(spark, source_with, output
 def test_a_refreshed_report_equals_a_full_build_also_when_refreshed_again(spark, messy_source, output):
     full_build = expected(messy_source, "account_report_build")
     report_incremental_refresh(spark, messy_source, output)
-    report = RefreshableReport(spark, output, buckets=3)
+    report = RefreshableReport(spark, output)
     assert_matches(report.read(), full_build)
-    warehouse = Warehouse(spark, messy_source)
-    report.refresh(warehouse, is_newly_loaded(warehouse))
+    report.refresh(Warehouse(spark, messy_source))
     assert_matches(report.read(), full_build)
 
 

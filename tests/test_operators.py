@@ -7,14 +7,15 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from salesfolio.functions.amounts import magnitude_band
 from salesfolio.functions.json_text import parse_array
 from salesfolio.functions.text import literal
 from salesfolio.insights.baskets import Baskets, companions, frequent_sets
 from salesfolio.operators.components import connected_components
-from salesfolio.operators.joins import hot_keys, is_small, join_lookup
-from salesfolio.operators.nesting import Section, nest
+from salesfolio.operators.joins import HotKeys, is_small, join_lookup
+from salesfolio.operators.nesting import Section, nest, nest_in_chunks
 from salesfolio.operators.numbering import number_rows
 from tests.comparing import assert_same_rows, records, values
 
@@ -35,8 +36,8 @@ def test_salted_join_equals_a_plain_join(spark, without_broadcasts, how):
 
 
 def test_only_hot_keys_are_taken_as_hot(spark):
-    assert hot_keys(skewed(spark), "key", share=0.05) == [0]
-    assert hot_keys(skewed(spark).limit(0), "key", share=0.05) == []
+    assert HotKeys(skewed(spark)).of("key") == [0]
+    assert HotKeys(skewed(spark).limit(0)).of("key") == []
 
 
 def test_size_check_goes_by_the_sources_of_a_lookup(spark):
@@ -73,12 +74,27 @@ def test_nesting_sorts_null_last_and_text_by_code_point(spark):
 def test_only_one_complete_json_array_is_readable(spark):
     # The damaged texts are made up for this test.
     damaged = ["", "[1, 2", "[1]]", "[1] x", "[1],[2]", "[1,]", "['a']", "[NaN]"]
-    damaged += [None, "null", "7", '{"a": 1}', '"[1]"']
+    damaged += [None, "null", "7", '{"a": 1}', '"[1]"', '[1],["0"]]']
     readable = {" [] ": [], '[1, "x", null, 3]': [1, None, None, 3]}
     parsed = frame(spark, text=[*damaged, *readable]).selectExpr("text", parse_array("text", "int"))
     assert dict(parsed.collect()) == dict.fromkeys(damaged) | readable
 
 
+def test_an_array_is_read_whatever_its_size_and_with_repeated_keys(spark):
+    element = literal('{"n": 1, "unread": 1, "unread": "' + "x" * 10_000 + '"},')
+    text = spark.range(14_000, 14_001).selectExpr(f"'[' || repeat({element}, id) || '{{}}]' AS text")
+    parsed = text.selectExpr("octet_length(text) > 128 * 1024 * 1024", f"size({parse_array('text', 'struct<n: int>')})")
+    assert values(parsed) == [(True, 14_001)]
+
+
+def test_chunks_give_the_same_arrays_and_name_a_key_that_is_too_large(spark):
+    section = Section("lines", ("day", "n"))
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, 'hot', string(id % 50)) AS key", "nullif(id % 7, 0) day", "-id n")
+    assert_same_rows(records(nest_in_chunks({section: rows}, "key", leading=1)), records(nest({section: rows}, "key")))
+    with pytest.raises(PySparkException, match="lines of hot do not fit"):
+        nest_in_chunks({section: rows}, "key", leading=1, max_bytes=5000).collect()
+
+
 def test_literals_survive_any_text(spark):
     texts = ["", "it's", "back\\slash\\", "${env:HOME}", "\\u0041", "50%_", "two\nlines", "\U0001f529"]
     assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts

@@ -21,7 +21,7 @@ from salesfolio.plans.publishing import (
     report_site_export,
 )
 from salesfolio.sources.schemas import SECTION_COLUMNS
-from salesfolio.sources.tables import Table
+from salesfolio.sources.tables import PlainTable
 from tests.comparing import ask, assert_same_rows, expected, records, values
 from tests.warehouses import arrow_table, fiscal_dates, sale
 
@@ -36,8 +36,9 @@ def as_in_json(value):
 
 def test_published_rows_parse_back_to_the_report_and_replace_earlier_ones(spark, messy_source, output):
     earlier_rows = spark.read.parquet(f"{messy_source}/harmonized_dataset.parquet")
-    Table(spark, f"{output}/{PUBLISHED_TABLE}").replace(earlier_rows)
+    PlainTable(spark, f"{output}/{PUBLISHED_TABLE}").replace(earlier_rows)
     rows = records(account_report_publish(spark, messy_source, output))
+    assert_same_rows(records(spark.read.parquet(f"{output}/{PUBLISHED_TABLE}")), rows)
     built = [
         row | {name: json.loads(row[name], parse_float=Decimal) for name in SECTION_COLUMNS}
         for row in rows
@@ -48,10 +49,10 @@ def test_published_rows_parse_back_to_the_report_and_replace_earlier_ones(spark,
     assert_same_rows(delivered, ask(messy_source, "FROM harmonized_dataset").to_pylist())
 
 
-def test_exported_lines_parse_back_to_the_report(spark, messy_source, output):
+def test_exported_lines_parse_back_to_the_report_and_replace_earlier_ones(spark, messy_source, output):
+    PlainTable(spark, f"{output}/{EXPORT_TABLE}", "json").replace(spark.sql("SELECT 'delisted' AS ship_to_id"))
     report_site_export(spark, messy_source, output)
-    (folder,) = Table(spark, f"{output}/{EXPORT_TABLE}").folders()
-    lines = [line for path in Path(folder).glob("*.json") for line in path.read_bytes().splitlines()]
+    lines = [line for path in Path(output, EXPORT_TABLE).rglob("*.json") for line in path.read_bytes().splitlines()]
     documents = [json.loads(line.decode("utf-8"), parse_float=Decimal) for line in lines]
     assert_same_rows(documents, as_in_json(expected(messy_source, "account_report_build").to_pylist()))
 
@@ -75,7 +76,7 @@ def test_publishing_needs_the_same_columns_in_both_datasets(spark, source_with,
 
 def test_a_stopped_daily_run_is_finished_by_a_restart(spark, source_with, output):
     def published_spend():
-        (row,) = Table(spark, f"{output}/{PUBLISHED_TABLE}").read().collect()
+        (row,) = spark.read.parquet(f"{output}/{PUBLISHED_TABLE}").collect()
         return json.loads(row.spend)[0]["cy"]
 
     source = source_with(fact_sales=[sale(5)])
@@ -90,7 +91,7 @@ def test_a_stopped_daily_run_is_finished_by_a_restart(spark, source_with, output
     assert DailyRun(spark, source, output, length=10).name != DailyRun(spark, source, output).name
 
     months = [(20240001 + 100 * n, f"0{n}", cat) for n in (1, 2, 3, 4) for cat in ("FIX", "TLS", "all")]
-    assert values(Table(spark, f"{output}/{MONTH_TABLE}").read()) == months
+    assert values(spark.read.parquet(f"{output}/{MONTH_TABLE}")) == months
 
 
 def test_the_daily_run_checks_its_sources_before_writing(spark, source_with, output):

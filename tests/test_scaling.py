@@ -3,15 +3,21 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesfolio import Warehouse
 from salesfolio.catalog import jobs
+from salesfolio.expected import statements
+from salesfolio.insights.baskets import Baskets, grown_sets, held_pairs
 from salesfolio.operators.joins import join_lookup
+from salesfolio.plans.incremental import CurrentInvoiceLines, invoice_line_upsert
 from salesfolio.report.assembly import build_report
 from salesfolio.report.kpis import spend_kpi
 from salesfolio.report.toplists import top_items_by_sales
 from salesfolio.report.trend import daily_trend
-from tests.comparing import assert_matches, expected
+from tests.comparing import assert_matches, assert_same_rows, expected, records
+
+SAME_JOINS_AS_REPORT = ("catalog_report_deploy", "daily_report_run", "report_site_export")
 
 
 @pytest.fixture
@@ -26,38 +32,84 @@ def plan_of(capsys, with_settings):
     return explain
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "account_report_build",
-        "spend_kpi",
-        "month_end_backfill",
-        "invoice_line_upsert",
-        "customer_spend_rollup",
-        "account_abc_classes",
-        "credit_exposure",
-        "account_families",
-        "price_outliers",
-        "items_bought_together",
-        "document_pages",
-        "stream_order_kpi",
-    ],
-)
+def largest_share_of_a_task(rows) -> float:
+    counts = [row["count"] for row in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    return max(counts) / sum(counts)
+
+
+@pytest.fixture
+def many_tasks(without_broadcasts, with_settings):
+    with_settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+
+
+@pytest.mark.parametrize("name", [name for name in jobs() if name in statements() and name not in SAME_JOINS_AS_REPORT])
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, messy_source, without_broadcasts, name):
     assert_matches(jobs()[name](spark, messy_source), expected(messy_source, name))
 
 
-def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, without_broadcasts, with_settings):
-    with_settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+@pytest.mark.parametrize("name", [name for name, job in jobs().items() if ".models." in job.__module__])
+def test_models_are_the_same_when_nothing_can_be_broadcast(spark, messy_source, request, name):
+    def rounded() -> list[dict]:
+        rows = jobs()[name](spark, messy_source)
+        return records(rows.withColumns({name: F.round(name, 3) for name, kind in rows.dtypes if kind == "double"}))
+
+    wanted = rounded()
+    request.getfixturevalue("without_broadcasts")
+    assert_same_rows(rounded(), wanted)
+
+
+def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, many_tasks):
     rows = spark.range(0, 30_000, 1, 32).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
     joined = join_lookup(rows, spark.range(30_000).selectExpr("id AS key"), "key", "left")
-    per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
-    assert max(row["count"] for row in per_task) < 30_000 / 8
+    assert largest_share_of_a_task(joined) < 1 / 8
+
+
+def test_the_combinations_of_one_basket_are_spread_over_tasks(spark, many_tasks):
+    baskets = Baskets.of(spark.range(60).selectExpr("'only' AS order_no", "string(id) AS item_id", "1 qty_shipped"), 8)
+    pairs = held_pairs(baskets, baskets.members.selectExpr("*", "0 AS mask"))
+    assert largest_share_of_a_task(pairs) < 1 / 5 and largest_share_of_a_task(grown_sets(pairs)) < 1 / 5
+
 
+def test_the_growing_keys_of_a_fact_table_are_probed_in_one_pass(spark, messy_source):
+    warehouse, jobs_run = Warehouse(spark, messy_source), spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    assert warehouse.hot_keys("fact_sales").of("customer_key")
+    before = jobs_run()
+    for key in ("customer_key", "item_key", "item_id"):
+        warehouse.replacing(report_list=warehouse.table("report_list")).hot_keys("fact_sales").of(key)
+    assert jobs_run() == before
 
-def test_the_report_has_no_cross_join_no_python_and_no_single_task_step(spark, messy_source, plan_of):
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_the_plan_of_the_report(spark, messy_source, plan_of, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("without_broadcasts")
     plan = plan_of(build_report(Warehouse(spark, messy_source)))
     assert not re.findall("CartesianProduct|NestedLoopJoin|Python|SinglePartition", plan)
+    assert plan.count("/salesfolio-sales-") == 2
+    assert re.search(r"Exchange hashpartitioning\(cust#\d+, chunk#", plan)
+    assert re.search(r"Join \[payer#", plan).start() < plan.index("Exchange")
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "key"),
+    [
+        ("open_quotes", "fact_orders", "order_date_key"),
+        ("open_projects", "fact_orders", "order_date_key"),
+        ("open_projects_as_written", "fact_orders", "order_date_key"),
+        ("report_accounts", "fact_sales", "invoice_date_key"),
+        ("misrouted_documents", "fact_sales", "invoice_date_key"),
+    ],
+)
+def test_the_days_reach_the_scan(spark, messy_source, plan_of, name, table, key):
+    scans = [line for line in plan_of(jobs()[name](spark, messy_source)).splitlines() if f"{table}.parquet" in line]
+    assert scans and all(f"In({key}" in scan.partition("PushedFilters")[2] for scan in scans)
+
+
+def test_each_batch_of_an_upsert_scans_only_its_year(spark, messy_source, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(CurrentInvoiceLines, "upsert", lambda _, lines, name, all_batches: plans.append(plan_of(lines)))
+    invoice_line_upsert(spark, messy_source)
+    assert plans and all("GreaterThanOrEqual(loaded_at" in plan and "LessThan(loaded_at" in plan for plan in plans)
 
 
 def test_spend_scans_only_its_columns_and_days_and_shuffles_once(spark, messy_source, plan_of):

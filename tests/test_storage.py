@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from salesfolio.operators.grouping import summarise
-from salesfolio.sources.merging import ChangeLog, LatestRows
-from salesfolio.sources.scratch import shared_folder, stage, staging_scope
-from salesfolio.sources.tables import Table
+from salesfolio.sources.files import Files
+from salesfolio.sources.merging import LatestRows, Ledger
+from salesfolio.sources.scratch import frees_intermediates, shared_folder, stage, staging_scope
+from salesfolio.sources.tables import PlainTable, Table
 from tests.comparing import values
 
 
@@ -58,13 +59,57 @@ def test_an_empty_table_has_its_schema_and_a_missing_one_cannot_be_read(spark, o
 
 def test_change_log_counts_a_batch_once_across_restarts_and_compaction(spark, output):
     for batch_id in (0, 0, 1, 2, 2, 3, 3):
-        log = ChangeLog(spark, output, add_up, max_batches=2)
+        log = Ledger(spark, output, add_up, "key", buckets=1, max_batches=2)
         log.add(pairs(spark, ("every", 1), (f"only {batch_id}", 1)), batch_id)
     assert values(log.read()) == [("every", 4), *((f"only {n}", 1) for n in range(4))]
-    assert values(log.touched("key")) == [("every", 1, True), ("every", 3, False), ("only 3", 1, True)]
+    assert values(log.touched()) == [("every", 1, True), ("every", 3, False), ("only 3", 1, True)]
     assert len(Table(spark, output).folders()) == 2
 
 
+def test_a_small_batch_reads_only_its_part_of_a_ledger(spark, output):
+    ledger = Ledger(spark, output, add_up, "key", buckets=8)
+    ledger.add(pairs(spark, *((f"key {n}", n) for n in range(100))), 0)
+    ledger.add(pairs(spark, ("key 7", 1)), 1)
+    assert values(ledger.touched()) == [("key 7", 1, True), ("key 7", 7, False)]
+    assert (len(ledger.touched().inputFiles()), len(ledger.read().inputFiles())) == (2, 9)
+    ledger.add(pairs(spark, ("none", 0)).limit(0), 2)
+    assert values(ledger.touched()) == []
+
+
+@pytest.mark.parametrize("failing_rename", ["until-", "current"])
+def test_a_plain_table_stays_whole_if_a_swap_is_interrupted(spark, output, monkeypatch, failing_rename):
+    table, rename = PlainTable(spark, f"{output}/current").replace(spark.range(1), "first"), Files.rename
+
+    def lose_power(files, source, target):
+        if Path(target).name.startswith(failing_rename):
+            raise OSError("power cut")
+        rename(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Files, "rename", lose_power)
+        table.replace(spark.range(5, 6), "second")
+    assert values(table.read()) == [(0,)] and not table.holds("second")
+    assert table.replace(spark.range(5, 6), "second").holds("second")
+    assert values(spark.read.parquet(table.path)) == [(5,)]
+    assert len(table.unused_folders()) == 2
+
+
+def test_a_job_keeps_only_the_staged_tables_that_its_result_reads(spark):
+    files = []
+
+    @frees_intermediates
+    def job():
+        first = stage(spark.range(3), "first")
+        second = stage(first, "second")
+        files.extend(Path(urlparse(rows.inputFiles()[0]).path) for rows in (first, second))
+        return second.join(second.where("id > 0"), "id")
+
+    with staging_scope():
+        assert job().count() == 2
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()
+
+
 def test_latest_rows_replace_all_earlier_rows_of_their_key(spark, output):
     rows = LatestRows(spark, output, "key")
     rows.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 3)), 0)

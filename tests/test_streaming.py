@@ -1,5 +1,6 @@
 """Streams under late rows, restarts and repeated batches."""
 
+import os
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
@@ -18,6 +19,7 @@ from salesfolio.streaming.figures import (
     TopItemsStream,
     stream_spend_kpi,
 )
+from salesfolio.streaming.job import BATCH_BYTES_SETTING
 from salesfolio.streaming.quotes import WonQuotesStream
 from tests.comparing import assert_matches, expected, values
 from tests.warehouses import YEAR, arrow_table, day, noon, quote, sale
@@ -124,3 +126,24 @@ def test_a_replayed_job_goes_on_with_new_files_and_leaves_the_session_as_it_was(
     pq.write_table(arrow_table("fact_sales", [sale(4)]), f"{output}/landing/fact_sales/today.parquet")
     assert values(stream_spend_kpi(spark, source, output, f"{output}/landing").where(OVERALL), "cy") == [(4,)]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
+@pytest.mark.parametrize("days_ago", [(9, 8), (9, 9)])
+def test_even_the_shortest_history_is_replayed_in_several_batches(spark, source_with, output, days_ago):
+    spend = stream_spend_kpi(spark, source_with(fact_sales=[sale(2, ago) for ago in days_ago]), output)
+    assert values(spend.where(OVERALL), "cy") == [(4,)]
+    assert len(list(Path(output, "checkpoint", "commits").glob("[0-9]"))) == 2
+
+
+def test_a_history_of_many_files_is_streamed_in_place_in_bounded_batches(spark, source_with, output, with_settings):
+    with_settings({BATCH_BYTES_SETTING: "1"})
+    source = source_with()
+    folder = Path(source, "fact_sales.parquet")
+    folder.unlink()
+    folder.mkdir()
+    for price in (1, 2, 4):
+        pq.write_table(arrow_table("fact_sales", [sale(price)]), folder / f"{price}.parquet")
+    os.utime(folder / "4.parquet", (1e9, 1e9))
+    assert values(stream_spend_kpi(spark, source, output).where(OVERALL), "cy") == [(7,)]
+    assert len(list(Path(output, "checkpoint", "commits").glob("[0-9]"))) == 3
+    assert sorted(path.name for path in Path(output).iterdir()) == ["checkpoint", "spend"]
