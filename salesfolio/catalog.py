@@ -5,24 +5,30 @@ import pkgutil
 from collections.abc import Callable
 from functools import cache
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 AREAS = ("report", "plans", "quality", "legacy", "insights", "streaming", "models")
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 
 @cache
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """The jobs in the order of ``AREAS`` and, within a module, in the order in which they are defined."""
     found = {}
     for area in AREAS:
         package = import_module(f"{__package__}.{area}")
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(import_module(entry.name)).items():
-                if inspect.isfunction(member) and not name.startswith("_") and _takes_source(member):
-                    found[name] = member
+            found |= jobs_in(import_module(entry.name))
     return found
 
 
+def jobs_in(module: ModuleType) -> Jobs:
+    functions = {name: member for name, member in vars(module).items() if inspect.isfunction(member)}
+    return {name: job for name, job in functions.items() if not name.startswith("_") and _takes_source(job)}
+
+
 def _takes_source(function: Callable) -> bool:
     return list(inspect.signature(function).parameters)[:2] == ["spark", "source"]

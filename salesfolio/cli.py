@@ -1,28 +1,31 @@
-"""Run a sales report job or query on a warehouse."""
+"""Run a job or query on a folder of tables."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date
 
-from salesfolio.catalog import jobs
+from salesfolio.catalog import Jobs, jobs
 from salesfolio.errors import SourceError
 from salesfolio.session import session_builder
 
 # The options of a job, offered where its function has a parameter of that name.
 _OPTIONS = {
-    "source": {"required": True, "help": "folder of the warehouse's Parquet tables"},
+    "source": {"required": True, "help": "folder of the Parquet tables, or catalog:SCHEMA for a sales warehouse"},
     "output": {"required": True, "help": "folder in which the job keeps its tables"},
     "length": {"type": int, "help": "length of the lists"},
     "page_size": {"type": int, "help": "lines per page"},
     "month": {"help": "the only fiscal month to rebuild, as yyyymm"},
+    "schema": {"help": "catalog schema for the tables; without it the session's current one"},
+    "run_day": {"type": date.fromisoformat, "help": "the day to advance to, as yyyy-mm-dd"},
     "landing": {"help": "folder in which new files arrive; without it the warehouse's history is replayed"},
 }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="salesfolio", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters)[1:]:
@@ -31,11 +34,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """Run one of the jobs ``offered``, by default those on the sales warehouse."""
+    offered = offered or jobs()
+    options = vars(_parser(offered).parse_args(arguments))
     name, save = options.pop("job"), options.pop("save")
     try:
-        result = jobs()[name](session_builder(name).getOrCreate(), **options)
+        result = offered[name](session_builder(name).getOrCreate(), **options)
     except SourceError as error:
         raise SystemExit(f"{name}: {error}") from error
     if save:
