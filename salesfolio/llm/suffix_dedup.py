@@ -13,7 +13,17 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from salesfolio.llm.arrays import Batches, binary_array, bounds_of, list_array, owners, rows_of, run_starts, slices, utf8
+from salesfolio.llm.arrays import (
+    Batches,
+    binary_array,
+    bounds_of,
+    list_array,
+    owners,
+    rows_of,
+    run_starts,
+    slices,
+    utf8,
+)
 from salesfolio.llm.frames import identified, materialise, texts_of, with_findings
 from salesfolio.llm.suffix_index import SuffixIndex
 from salesfolio.operators.grouping import stack_rows, summarise
@@ -62,9 +72,8 @@ def _compare_windows(length: int, batches: Batches) -> Batches:
             windows = binary_array(windows.ravel(), np.arange(len(rows) + 1) * length)
             codes = windows.dictionary_encode().indices.to_numpy()
             earliest = rows[run_starts(np.maximum.accumulate(codes))][codes]
-            repeated[rows, lead[rows] - distance + 1] = (doc_id[earliest] != doc_id[rows]) | (
-                anchor[earliest] != anchor[rows]
-            )
+            is_elsewhere = (doc_id[earliest] != doc_id[rows]) | (anchor[earliest] != anchor[rows])
+            repeated[rows, lead[rows] - distance + 1] = is_elsewhere
         row, shift = np.nonzero(np.diff(repeated))
         edges = (start[row] + shift).astype(np.int32)
         yield pa.record_batch({"doc_id": doc_id[row[::2]], "start": edges[::2], "end": edges[1::2] + length - 1})
@@ -103,9 +112,8 @@ def _cut(batches: Batches) -> Batches:
     for batch in slices(batches):
         data, bounds = utf8(batch["text"])
         spans, row = batch["spans"].flatten(), owners(batch["spans"].offsets.to_numpy())
-        starts, ends = (
-            np.sort(np.minimum(bounds[row] + spans.field(edge).to_numpy(), bounds[row + 1])) for edge in ("start", "end")
-        )
+        edges = (bounds[row] + spans.field(edge).to_numpy() for edge in ("start", "end"))
+        starts, ends = (np.sort(np.minimum(places, bounds[row + 1])) for places in edges)
         opens = run_starts(row)
         opens[1:] |= starts[1:] > ends[:-1]
         starts, ends, row = starts[opens], ends[np.roll(opens, -1)], row[opens]

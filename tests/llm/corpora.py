@@ -14,7 +14,8 @@ TO_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
 def table(spark: SparkSession, rows: list[tuple], schema: pa.Schema) -> DataFrame:
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)).coalesce(3)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema)).coalesce(3)
 
 
 def corpus(spark: SparkSession, rows: list[tuple], schema: pa.Schema = DOCUMENTS) -> DataFrame:

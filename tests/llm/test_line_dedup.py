@@ -46,7 +46,8 @@ def test_fingerprints_drift_apart_with_the_share_of_changed_features():
 def test_the_first_line_of_each_connected_group_stays(spark, without_broadcasts):
     chance = random.Random(15)
     originals = [prose(chance, 25)] * 20 + [prose(chance, chance.randrange(12, 40)) for _ in range(40)]
-    rows = numbered(["\n".join(edited(chance, line, chance.randrange(5)) for line in chance.sample(originals, 4)) for _ in range(70)])
+    picks = (chance.sample(originals, 4) for _ in range(70))
+    rows = numbered(["\n".join(edited(chance, line, chance.randrange(5)) for line in pick) for pick in picks])
     documents = corpus(spark, rows)
     lines = {(doc_id, n): line.split() for doc_id, text in rows for n, line in enumerate(text.split("\n"))}
     blocks = {(row.doc_id, row.line): set(enumerate(row.blocks)) for row in line_fingerprints(documents).collect()}
@@ -93,4 +94,5 @@ def test_odd_rows(spark):
     assert values(deduplicate_lines(documents)) == wanted
     kept = drop_repeated_lines(documents)
     assert kept.dtypes == documents.dtypes
-    assert values(kept, "doc_id", "text", "n_chars <=> length(text)") == [(*row[:2], True) for row in wanted if row[0] != 7]
+    assert values(kept, "doc_id", "text") == [row[:2] for row in wanted if row[0] != 7]
+    assert kept.where("n_chars IS DISTINCT FROM length(text)").isEmpty()

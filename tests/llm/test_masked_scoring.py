@@ -48,7 +48,8 @@ def test_the_gradient_matches_finite_differences():
 def test_held_out_text_beats_its_shuffle_and_junk(spark, model):
     chance = random.Random(20)
     text = sentences(chance, 40)
-    fluent, shuffled, junk = scores(spark, model, [" ".join(text), " ".join(chance.sample(text, 200)), prose(chance, 200)])
+    texts = [" ".join(text), " ".join(chance.sample(text, 200)), prose(chance, 200)]
+    fluent, shuffled, junk = scores(spark, model, texts)
     best_possible = 40 * -sum(np.log([len(slot) for slot in SLOTS]))
     assert fluent == pytest.approx(best_possible, rel=0.1)
     assert fluent > 2 * best_possible > shuffled > junk
@@ -71,7 +72,7 @@ def test_rare_words_get_their_own_counts(spark, model):
 
 
 def test_odd_rows_are_scored_whole_and_on_their_own(spark, model):
-    rows = [*numbered(ODD_TEXTS), (100, "The fox " * 200_000), (101, "a red fox"), (101, "a red fox"), (None, "A RED fox")]
+    rows = [*numbered(ODD_TEXTS), (100, "The fox " * 200_000), *[(101, "a red fox")] * 2, (None, "A RED fox")]
     *odd, long_text, first, second, without_id = values(score_documents(corpus(spark, rows), model))
     assert [row[1:] for row in odd[:4]] == [(0, 0.0, None)] * 4
     assert all(isfinite(row[3]) for row in odd[4:]) and long_text[1] == 400_000

@@ -20,7 +20,8 @@ def brute_force(rows: list[tuple], size: int, percent: int) -> list[tuple]:
         sets[doc_id] = {tuple(own[first : first + size]) for first in range(max(len(own) - size + 1, bool(own)))}
     pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
     links = [(a, b) for a, b, both in pairs if both and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)]
-    return [(doc_id, len(sets[doc_id]), group, doc_id == group) for doc_id, group in smallest_linked(sets, links).items()]
+    groups = smallest_linked(sets, links)
+    return [(doc_id, len(sets[doc_id]), group, doc_id == group) for doc_id, group in groups.items()]
 
 
 def families(chance: random.Random) -> list[str | None]:

@@ -46,7 +46,8 @@ def test_sequences_hold_every_token_once(spark):
     texts = [*ODD_TEXTS, exactly_full, prose(chance, 9000), *(prose(chance, chance.randrange(40)) for _ in range(200))]
     rows = [*numbered(texts), (None, "no id"), (5000, "twice"), (5000, "twice")]
     placed = pack_documents(corpus(spark, rows), vocabulary, capacity)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(placed).collect()}
+    assembled = assemble_sequences(placed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
 
     wanted, tokenizer = Counter(), Tokenizer.from_str(vocabulary.definition)
     for doc_id, text in rows:

@@ -31,7 +31,8 @@ def patchwork(chance: random.Random, count: int, length: int) -> list[str]:
     texts = [prose(chance, 200, "abcdé"), "ab" * 400, "z" * 300, "y" * length, "y" * (length - 1), "y" * length]
     while len(texts) < count:
         loans = (chance.choice(texts)[chance.randrange(length) :] for _ in range(3))
-        texts.append("".join(loan[: chance.randrange(3 * length)] + prose(chance, chance.randrange(5)) for loan in loans))
+        patches = (loan[: chance.randrange(3 * length)] + prose(chance, chance.randrange(5)) for loan in loans)
+        texts.append("".join(patches))
     return texts
 
 
