@@ -18,9 +18,8 @@ def _latest_sales(lines: DataFrame) -> DataFrame:
 
     The lines are first reduced to one row per day, so no account and item has more rows than the calendar.
     """
-    days = summarise(
-        lines, ["ship_to_id", "item_id", "dt"], sale=f"max({_SALE}) FILTER (WHERE {IS_SALE})", returned=f"max({IS_RETURN})"
-    )
+    last_of_day = f"max({_SALE}) FILTER (WHERE {IS_SALE})"
+    days = summarise(lines, ["ship_to_id", "item_id", "dt"], sale=last_of_day, returned=f"max({IS_RETURN})")
     latest = "last(sale) IGNORE NULLS OVER (PARTITION BY ship_to_id, item_id ORDER BY dt ROWS UNBOUNDED PRECEDING)"
     return days.selectExpr(_DAY_OF_ITEM, "returned", f"{latest} AS sale").where("returned").drop("returned")
 

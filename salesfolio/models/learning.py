@@ -51,7 +51,7 @@ def fit_blend(rows: DataFrame, estimates: Sequence[str], actual: str) -> str:
     whatever the rows leave open, however few they are.
     """
     size = " + ".join(f"abs({estimate})" for estimate in estimates)
-    products = (f"double({one}) * double({other}) / ({size} + 1)" for one in estimates for other in (*estimates, actual))
+    products = (f"double({one}) * ({other}) / ({size} + 1)" for one in estimates for other in (*estimates, actual))
     sums = rows.selectExpr(*(f"coalesce(sum({product}), 0)" for product in products)).first()
     equations = np.reshape(sums, (len(estimates), -1))
     weights = np.linalg.lstsq(equations[:, :-1] + np.eye(len(estimates)), equations[:, -1] + 1 / len(estimates))[0]

@@ -46,7 +46,8 @@ def describe_deployed(spark: SparkSession, schema: str) -> DataFrame:
     rows = stack_rows(
         spark.table(identifier(schema, name)).selectExpr(f"'{name}' AS table_name", *columns[name]) for name in columns
     )
-    return summarise(rows, ["table_name", "origin", "account"], table_rows="count(*)", ytd_spend=total_in_cents("spend"))
+    key = ("table_name", "origin", "account")
+    return summarise(rows, key, table_rows="count(*)", ytd_spend=total_in_cents("spend"))
 
 
 def catalog_report_deploy(

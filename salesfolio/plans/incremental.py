@@ -82,10 +82,9 @@ class StoredSalesBase:
 
     def merge(self, lines: DataFrame) -> None:
         """Add those of the invoice ``lines`` that were loaded after all that the table holds."""
-        unseen = lines.where(self.mark.is_new)
-        advanced = self.mark.then(LoadMark.of(unseen))
+        advanced = self.mark.beyond(lines)
         if advanced != self.mark:
-            self._log.append(self._base_of(unseen), mark=advanced)
+            self._log.append(self._base_of(lines.where(self.mark.is_new)), mark=advanced)
 
     def read(self) -> DataFrame:
         return self._log.read()

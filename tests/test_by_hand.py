@@ -87,7 +87,8 @@ def test_outliers_lie_strictly_beyond_five_times_the_lower_median(run):
     prices = ["1.9999", 2, *[10] * 8, *[20] * 8, 50, "50.0001"]
     too_few = [sale(price, item_id="nut") for price in prices[1:]]
     found = run("price_outliers", fact_sales=[*map(sale, prices), *too_few])
-    assert values(found, "string(unit_price)", "usual_price", "side") == [("1.9999", 10, "low"), ("50.0001", 10, "high")]
+    wanted = [(Decimal("1.9999"), 10, "low"), (Decimal("50.0001"), 10, "high")]
+    assert values(found, "unit_price", "usual_price", "side") == wanted
 
 
 def test_spend_is_rounded_once_on_every_level(run):
@@ -115,7 +116,8 @@ def test_a_change_in_spend_is_explained_by_item_and_by_cause(run):
 
 def test_an_account_that_only_returns_is_no_buyer_of_the_vendor(run):
     lines = [sale(40), sale(9, YEAR), sale(-10, customer_key=2, **RETURN), sale(99, carrier_key=None)]
-    assert values(run("vendor_scorecard", fact_sales=lines)) == [("7", cat, 1, 40, 9, 10, 0.25, 1) for cat in ("FIX", "all")]
+    ratings = values(run("vendor_scorecard", fact_sales=lines))
+    assert ratings == [("7", cat, 1, 40, 9, 10, 0.25, 1) for cat in ("FIX", "all")]
 
 
 def test_cohorts_age_across_the_turn_of_the_year(run):

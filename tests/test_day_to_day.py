@@ -66,7 +66,8 @@ def test_a_refresh_goes_on_and_writes_only_the_touched_accounts(spark, delivery,
 
 def test_the_report_advances_across_a_month_end(spark, delivery, output):
     late, post_dated, tomorrows_load = sale(2, 40, loaded_at=noon(1)), sale(4, 0, loaded_at=noon(50)), noon(-1)
-    lines = [sale(1, 40), late, post_dated, sale(8, 5, loaded_at=tomorrows_load), sale(16, YEAR + 30), sale(32, YEAR - 1)]
+    prior_year = [sale(16, YEAR + 30), sale(32, YEAR - 1)]
+    lines = [sale(1, 40), late, post_dated, sale(8, 5, loaded_at=tomorrows_load), *prior_year]
     source = delivery(fact_sales=lines, fact_orders=[quote(1, 2)])
     figures = report_day_advance(spark, source, output)
     assert values(figures, "run_day", "ytd_cy", "ytd_py", "mtd_cy", "mtd_py") == [

@@ -112,7 +112,7 @@ def test_forecast_beats_repeating_the_previous_month(spark, warehouse):
 
 
 def test_six_rows_are_enough_to_fit_a_blend(spark):
-    rows = spark.range(1, 7).selectExpr("1000D * id AS a", "900D * (id % 3) AS b").selectExpr("*", "2 * a - b AS actual")
+    rows = spark.range(1, 7).selectExpr("1000D * id AS a", "900D * (id % 3) AS b", "2 * a - b AS actual")
     blend = fit_blend(rows, ["a", "b"], "actual")
     assert rows.selectExpr(f"max(abs(({blend}) / actual - 1))").first()[0] < 0.01
 

@@ -89,7 +89,8 @@ def test_an_array_is_read_whatever_its_size_and_with_repeated_keys(spark):
 
 def test_chunks_give_the_same_arrays_and_name_a_key_that_is_too_large(spark):
     section = Section("lines", ("day", "n"))
-    rows = spark.range(900).selectExpr("if(id % 3 = 0, 'hot', string(id % 50)) AS key", "nullif(id % 7, 0) day", "-id n")
+    key = "if(id % 3 = 0, 'hot', string(id % 50)) AS key"
+    rows = spark.range(900).selectExpr(key, "nullif(id % 7, 0) AS day", "-id AS n")
     assert_same_rows(records(nest_in_chunks({section: rows}, "key", leading=1)), records(nest({section: rows}, "key")))
     with pytest.raises(PySparkException, match="lines of hot do not fit"):
         nest_in_chunks({section: rows}, "key", leading=1, max_bytes=5000).collect()
