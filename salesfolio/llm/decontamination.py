@@ -146,7 +146,7 @@ def contamination(index: PositionalIndex, matches: DataFrame) -> DataFrame:
     hits = summarise(matches, ["doc_id"], spans="collect_set((start, end))", item_ids="collect_set(item_id)")
     covered = "size(array_distinct(flatten(transform(spans, span -> sequence(span.start, span.end - 1)))))"
     hits = materialise(hits.selectExpr("doc_id", f"bigint({covered}) AS n_hit", "item_ids"), "hits")
-    return with_findings(index.document_lengths(), hits).selectExpr(
+    return with_findings(index.document_lengths(), broadcast_if_small(hits)).selectExpr(
         "doc_id", "n_words", "coalesce(n_hit, 0) AS n_hit", "coalesce(sort_array(item_ids), array()) AS item_ids"
     )
 

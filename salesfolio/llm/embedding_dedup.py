@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from salesfolio.llm.arrays import Batches, list_array
 from salesfolio.llm.calibration import safe_count
-from salesfolio.llm.frames import look_up, materialise, with_findings
+from salesfolio.llm.frames import join_spread, look_up, materialise, with_findings
 from salesfolio.llm.graph import smallest_members, smallest_reachable
 from salesfolio.operators.grouping import summarise
 from salesfolio.sources.scratch import frees_intermediates
@@ -161,7 +161,7 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.93, **tuning) -
     groups = smallest_reachable(links.selectExpr("id AS a", "smallest AS b"))
     found = with_findings(distinct.select("digest", "id", "copies"), summarise(links, ["id"], links="sum(links)"), "id")
     component = "coalesce(component, id, vec_id)"
-    return look_up(rows, materialise(with_findings(found, groups, "id"), "groups"), "digest", "left").selectExpr(
+    return join_spread(rows, with_findings(found, groups, "id"), "digest", "left").selectExpr(
         "vec_id",
         "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
         f"{component} AS component_id",

@@ -5,7 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesfolio.operators.joins import broadcast_if_small, join_lookup
+from salesfolio.operators.joins import HotKeys, broadcast_if_small, join_lookup, salted_join
+from salesfolio.operators.sizing import shuffle_partitions
 from salesfolio.sources.scratch import stage
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -42,14 +43,23 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
         return stage(rows, purpose, compression="zstd")
 
 
+def _probe(rows: DataFrame, key: str) -> HotKeys:
+    return HotKeys(rows.select(key).sample(_HOT_KEY_PROBE_SHARE, seed=0))
+
+
 def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join all ``rows`` to a lookup, which is broadcast if it is small. Otherwise hot keys are salted."""
-    return join_lookup(rows, lookup, key, how, skewed_like=rows.select(key).sample(_HOT_KEY_PROBE_SHARE, seed=0))
+    """Join all ``rows`` to a lookup that is usually small. It is broadcast if it is; else hot keys are salted."""
+    return join_lookup(rows, lookup, key, how, skewed_like=_probe(rows, key))
+
+
+def join_spread(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join all ``rows`` to a lookup that grows with the corpus, by shuffle and with hot keys salted."""
+    return salted_join(rows, lookup, key, how, _probe(rows, key).of(key), shuffle_partitions(rows))
 
 
 def with_findings(rows: DataFrame, findings: DataFrame, key: str = "doc_id") -> DataFrame:
-    """All ``rows`` with the columns of ``findings``, which has at most one row per id."""
-    return rows.join(broadcast_if_small(findings), key, "left")
+    """All ``rows`` with the columns of ``findings``, which has at most one row per id, so that no key is hot."""
+    return rows.join(findings, key, "left")
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from salesfolio.llm.arrays import Batches, sorted_distinct
-from salesfolio.llm.frames import look_up, materialise
+from salesfolio.llm.frames import join_spread, materialise
 from salesfolio.operators.components import contract, last_leaders
 from salesfolio.operators.grouping import summarise
 from salesfolio.sources.scratch import frees_intermediates
@@ -44,4 +44,4 @@ def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -
         return passes[0].toDF("id", "component")
     groups = materialise(last_leaders(passes), "groups")
     names = materialise(summarise(groups, ["leader"], component="min(node)"), "group-names")
-    return materialise(look_up(groups, names, "leader").selectExpr("node AS id", "component"), "groups")
+    return materialise(join_spread(groups, names, "leader").selectExpr("node AS id", "component"), "groups")

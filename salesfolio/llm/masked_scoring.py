@@ -19,7 +19,6 @@ from salesfolio.llm.arrays import Batches, bounds_of, hash_spans, list_array, ow
 from salesfolio.llm.frames import materialise, texts_of, with_findings
 from salesfolio.llm.window_network import WindowNetwork
 from salesfolio.operators.grouping import summarise
-from salesfolio.operators.joins import broadcast_if_small
 
 COMMON_WORDS = 1 << 22
 
@@ -192,7 +191,7 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     scored = materialise(scored.selectExpr("monotonically_increasing_id() AS row", "*"), "scores")
     # No key of this join is hot, since a frequent word would be in the lexicon.
     rare = scored.selectExpr("row", "explode(rare_words) AS word")
-    counted = rare.join(broadcast_if_small(model.rare_counts.where("n > 1")), "word")
+    counted = rare.join(model.rare_counts.where("n > 1"), "word")
     rest = materialise(summarise(counted, ["row"], rest="sum(ln(n))"), "rare-word-scores")
     total = "partial_sum + coalesce(rest, 0)"
     return with_findings(scored, rest, "row").selectExpr(

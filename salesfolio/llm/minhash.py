@@ -17,10 +17,9 @@ from xxhash import xxh3_128_hexdigest
 
 from salesfolio.llm.arrays import Batches, bounds_of, combine, hashed_words, rows_of, scramble, slices, sorted_distinct
 from salesfolio.llm.calibration import safe_count
-from salesfolio.llm.frames import identified, look_up, materialise, texts_of, with_findings, without
+from salesfolio.llm.frames import identified, join_spread, materialise, texts_of, with_findings, without
 from salesfolio.llm.neighbourhoods import BlockSize, neighbourhoods, similar_groups
 from salesfolio.operators.grouping import summarise
-from salesfolio.operators.joins import broadcast_if_small
 from salesfolio.sources.scratch import frees_intermediates
 
 _SKETCHES = "doc_id long, n_shingles long, digest string, signature array<long>"
@@ -114,7 +113,7 @@ def _prefix_postings(signatures: DataFrame, resemblance: Resemblance) -> DataFra
     coordinates = signatures.selectExpr("id", "posexplode(signature) AS (coordinate, value)")
     postings = coordinates.selectExpr("xxhash64(coordinate, value) AS key", "id")
     lengths = materialise(summarise(postings, ["key"], length="count(*)").where("length > 1"), "list-lengths")
-    shared = summarise(look_up(postings, lengths, "key"), ["id"], lists="sort_array(collect_list((length, key)))")
+    shared = summarise(join_spread(postings, lengths, "key"), ["id"], lists="sort_array(collect_list((length, key)))")
     prefix = f"slice(lists.key, 1, greatest(size(lists) - {resemblance.match_threshold} + 1, 0))"
     return materialise(shared.selectExpr(f"explode({prefix}) AS key", "id"), "prefixes")
 
@@ -133,13 +132,13 @@ def near_duplicate_groups(
     comparable = sketches.where("doc_id IS NOT NULL AND digest IS NOT NULL")
     originals = materialise(summarise(comparable, ["digest"], id="min(doc_id)"), "originals")
     signatures = comparable.selectExpr("doc_id AS id", "signature")
-    signatures = signatures.join(broadcast_if_small(originals.select("id")), "id", "left_semi")
+    signatures = signatures.join(originals.select("id"), "id", "left_semi")
 
     candidates = neighbourhoods(_prefix_postings(signatures, resemblance))
-    members = identified(documents).toDF("id", "text").join(broadcast_if_small(candidates), "id")
+    members = identified(documents).toDF("id", "text").join(candidates, "id")
     groups = similar_groups(members, resemblance, block)
 
-    grouped = look_up(sketches.drop("signature"), with_findings(originals, groups, "id"), "digest", "left")
+    grouped = join_spread(sketches.drop("signature"), with_findings(originals, groups, "id"), "digest", "left")
     component = "if(doc_id IS NULL, NULL, coalesce(component, id, doc_id))"
     columns = "doc_id", "n_shingles", f"{component} AS component_id", f"doc_id <=> {component} AS kept"
     return materialise(grouped.selectExpr(*columns), "near-duplicates")

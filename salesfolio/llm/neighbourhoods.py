@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from salesfolio.llm.arrays import Batches, slices
-from salesfolio.llm.frames import look_up, materialise, with_findings
+from salesfolio.llm.frames import join_spread, look_up, materialise, with_findings
 from salesfolio.llm.graph import smallest_reachable
 from salesfolio.operators.grouping import summarise
 from salesfolio.sources.scratch import frees_intermediates
@@ -56,7 +56,7 @@ def neighbourhoods(postings: DataFrame) -> DataFrame:
     """For ``postings`` (``key``, ``id``), each id's shared ``keys`` under the ``hub`` that their lists start with."""
     lists = summarise(postings, ["key"], hub="min(id)", last="max(id)")
     shared = materialise(lists.where("hub < last").drop("last"), "shared-keys")
-    members = summarise(look_up(postings, shared, "key"), ["hub", "id"], keys="collect_list(key)")
+    members = summarise(join_spread(postings, shared, "key"), ["hub", "id"], keys="collect_list(key)")
     return materialise(members, "neighbourhoods")
 
 

@@ -93,7 +93,7 @@ def repeated_spans(matches: DataFrame, corpus: DataFrame, length: int, ties_per_
     """The byte ``spans`` per ``doc_id`` that the ``matches`` of an index stand for. Spans may overlap."""
     tied = matches.where("tied").selectExpr("* EXCEPT (head)", "xxhash64(head) AS head")
     wanted = summarise(tied, ["doc_id"], ties="collect_set((head, start, lead, windows))")
-    texts = identified(corpus).join(broadcast_if_small(wanted), "doc_id")
+    texts = identified(corpus).join(wanted, "doc_id")
     passages = materialise(texts.mapInArrow(partial(_fetch_passages, length), _PASSAGES), "passages")
     crowded = summarise(passages, ["head"], ties="count(*)").where(f"ties > {ties_per_task:d}")
     crowded = broadcast_if_small(materialise(crowded, "crowded-heads"))
