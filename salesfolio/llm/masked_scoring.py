@@ -2,7 +2,8 @@
 
 Every token is hidden in turn and predicted from its neighbours on both sides; the score is the sum of those
 log-probabilities. A token's probability is that of its class, from the network, times its share of that class in
-the corpus. So the softmax stays small while every word of the corpus keeps a probability of its own.
+the corpus. So the softmax stays small while every word of the corpus keeps a probability of its own. For the shares
+a word counts once per document, or junk would make its own words likely by repeating them.
 
 Tokens are the words between white space, with A to Z in lower case. All documents are counted and trained on.
 """
@@ -15,7 +16,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from salesfolio.llm.arrays import Batches, bounds_of, hash_spans, list_array, owners, run_starts, slices, split_words
+from salesfolio.llm.arrays import (
+    Batches,
+    bounds_of,
+    hash_spans,
+    list_array,
+    owners,
+    rows_of,
+    run_starts,
+    slices,
+    sorted_distinct,
+    split_words,
+)
 from salesfolio.llm.frames import materialise, texts_of, with_findings
 from salesfolio.llm.window_network import WindowNetwork
 from salesfolio.operators.grouping import summarise
@@ -23,7 +35,8 @@ from salesfolio.operators.grouping import summarise
 COMMON_WORDS = 1 << 22
 
 _ENDING = 0xFFFF
-_TOKENS_PER_COUNT = 4_000_000
+_BYTES_PER_COUNT = 16 << 20
+_COUNTS = {"n": "sum(n)", "documents": "sum(documents)"}
 _TOKENS_PER_STEP = 1024
 _LEARNING_RATE = 0.1
 _SCORED = "doc_id long, n_tokens long, partial_sum double, rare_words array<long>"
@@ -42,7 +55,7 @@ class Lexicon:
     """What tasks know of the vocabulary: the common ``words``, ascending, and then any other word by its ending.
 
     For each of those entries there is the network's input symbol, its class, and its log-share of the class. The
-    share of another word is that of a single occurrence.
+    share of another word is that of a single document.
     """
 
     words: np.ndarray
@@ -54,9 +67,13 @@ class Lexicon:
     @classmethod
     def build(cls, common: pa.Table, rare_endings: pa.Table, network: WindowNetwork) -> "Lexicon":
         common = common.sort_by("word")
-        words, rare = common["word"].to_numpy(), np.zeros(_ENDING + 1, np.int64)
-        rare[rare_endings["ending"].to_numpy()] = rare_endings["n"].to_numpy()
-        counts = np.concatenate((common["n"].to_numpy(), rare))
+        words = common["word"].to_numpy()
+
+        def per_entry(count: str) -> np.ndarray:
+            rare = np.bincount(rare_endings["ending"].to_numpy(), rare_endings[count].to_numpy(), _ENDING + 1)
+            return np.concatenate((common[count].to_numpy(), rare))
+
+        counts, documents = per_entry("n"), per_entry("documents")
         endings = np.concatenate((words & _ENDING, np.arange(_ENDING + 1)))
 
         def numbered(size: int) -> np.ndarray:
@@ -69,8 +86,8 @@ class Lexicon:
 
         classes = numbered(network.classes)
         class_counts = np.bincount(classes, counts, network.classes)
-        log_shares = -np.log1p(class_counts)[classes]
-        log_shares[: len(words)] += np.log(counts[: len(words)])
+        log_shares = -np.log1p(np.bincount(classes, documents))[classes]
+        log_shares[: len(words)] += np.log(documents[: len(words)])
         return cls(words, numbered(network.symbols - 1) + 1, classes, log_shares, class_counts)
 
     def entries(self, tokens: np.ndarray) -> np.ndarray:
@@ -92,7 +109,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """The trained network with its lexicon, and the counts (``word``, ``n``) of the words beyond that."""
+    """The trained network with its lexicon, and the number of ``documents`` for each ``word`` beyond that."""
 
     network: WindowNetwork
     weights: np.ndarray
@@ -101,20 +118,16 @@ class MaskedModel:
 
 
 def _count_words(batches: Batches) -> Batches:
-    def counted(tokens: list[np.ndarray]) -> pa.RecordBatch:
-        words = np.concatenate(tokens)
+    def counted(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        words = np.concatenate(texts)
         words.sort()
         firsts = np.flatnonzero(run_starts(words))
-        return pa.record_batch({"word": words[firsts], "n": np.diff(firsts, append=len(words))})
+        return words[firsts], np.diff(firsts, append=len(words))
 
-    pending = []
-    for batch in slices(batches):
-        pending.append(_tokens(batch["text"])[0])
-        if sum(map(len, pending)) >= _TOKENS_PER_COUNT:
-            yield counted(pending)
-            pending = []
-    if pending:
-        yield counted(pending)
+    for batch in slices(batches, _BYTES_PER_COUNT):
+        texts = [text for part in slices([batch]) for text in rows_of(*_tokens(part["text"]))]
+        (words, counts), (_, documents) = counted(texts), counted([sorted_distinct(text) for text in texts])
+        yield pa.record_batch({"word": words, "n": counts, "documents": documents})
 
 
 def _train_locally(network: WindowNetwork, weights: np.ndarray, lexicon: Lexicon, rate: float, batches: Batches):
@@ -147,10 +160,11 @@ def train_masked_model(
     at most that many can; the counts of all others stay in a table.
     """
     texts = texts_of(documents)
-    counts = materialise(summarise(texts.mapInArrow(_count_words, "word long, n long"), ["word"], n="sum(n)"), "words")
+    counts = texts.mapInArrow(_count_words, "word long, n long, documents long")
+    counts = materialise(summarise(counts, ["word"], **_COUNTS), "words")
     is_common = f"n > {(counts.selectExpr('sum(n)').first()[0] or 0) // common_words}"
     rare = counts.where(f"NOT {is_common}")
-    rare_endings = summarise(rare.selectExpr(f"word & {_ENDING} AS ending", "n"), ["ending"], n="sum(n)")
+    rare_endings = summarise(rare.selectExpr(f"word & {_ENDING} AS ending", *_COUNTS), ["ending"], **_COUNTS)
     lexicon = Lexicon.build(counts.where(is_common).toArrow(), rare_endings.toArrow(), network)
 
     weights, steps = network.initial_weights(lexicon.class_counts), epochs * averagings
@@ -191,8 +205,8 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     scored = materialise(scored.selectExpr("monotonically_increasing_id() AS row", "*"), "scores")
     # No key of this join is hot, since a frequent word would be in the lexicon.
     rare = scored.selectExpr("row", "explode(rare_words) AS word")
-    counted = rare.join(model.rare_counts.where("n > 1"), "word")
-    rest = materialise(summarise(counted, ["row"], rest="sum(ln(n))"), "rare-word-scores")
+    counted = rare.join(model.rare_counts.where("documents > 1"), "word")
+    rest = materialise(summarise(counted, ["row"], rest="sum(ln(documents))"), "rare-word-scores")
     total = "partial_sum + coalesce(rest, 0)"
     return with_findings(scored, rest, "row").selectExpr(
         "doc_id", "n_tokens", f"{total} AS log_likelihood", f"exp(try_divide(-({total}), n_tokens)) AS perplexity"

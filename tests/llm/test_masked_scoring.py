@@ -65,10 +65,10 @@ def test_both_sides_shape_the_prediction(model):
     assert not np.allclose(same, other_left, atol=0.1) and not np.allclose(same, other_right, atol=0.1)
 
 
-def test_rare_words_get_their_own_counts(spark, model):
+def test_a_rare_word_counts_once_for_each_of_its_documents(spark, model):
     forgetful = replace(model, rare_counts=model.rare_counts.limit(0))
     (known,), (forgotten,) = (scores(spark, each, ["owl"]) for each in (model, forgetful))
-    assert exp(known - forgotten) == pytest.approx(300 * 100 / 4, rel=0.05)
+    assert exp(known - forgotten) == pytest.approx(300)
 
 
 def test_odd_rows_are_scored_whole_and_on_their_own(spark, model):
