@@ -106,8 +106,13 @@ def test_the_days_reach_the_scan(spark, messy_source, plan_of, name, table, key)
 
 
 def test_each_batch_of_an_upsert_scans_only_its_year(spark, messy_source, plan_of, monkeypatch):
-    plans = []
-    monkeypatch.setattr(CurrentInvoiceLines, "upsert", lambda _, lines, name, all_batches: plans.append(plan_of(lines)))
+    plans, upsert = [], CurrentInvoiceLines.upsert
+
+    def watched(table, lines, *arguments, **options):
+        plans.append(plan_of(lines))
+        upsert(table, lines, *arguments, **options)
+
+    monkeypatch.setattr(CurrentInvoiceLines, "upsert", watched)
     invoice_line_upsert(spark, messy_source)
     assert plans and all("GreaterThanOrEqual(loaded_at" in plan and "LessThan(loaded_at" in plan for plan in plans)
 
