@@ -198,6 +198,8 @@ def _score(network: WindowNetwork, weights: np.ndarray, lexicon: Lexicon, batche
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """For every row ``n_tokens``, the summed ``log_likelihood`` and the ``perplexity`` per token; lower is likelier.
 
+    Garbled text scores high and repetitive text low, so a quality filter should cut at both ends.
+
     A text without words has the sum 0 and a null perplexity. A word that the model has never seen counts as seen
     once. Rows with a null or repeated ``doc_id`` are scored like any other.
     """

@@ -2,7 +2,9 @@
 
 import hashlib
 import zlib
+from collections import Counter
 from itertools import accumulate
+from math import log
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,7 @@ from salesfolio.expected import expected_sql
 from salesfolio.llm import queries
 from salesfolio.llm.tokenizing import Vocabulary
 from tests.comparing import assert_matches, values
+from tests.llm.corpora import TO_LOWER
 from tests.llm.test_packing import best_fit_loads
 from tests.llm.test_secret_scan import by_form, in_order
 
@@ -74,7 +77,13 @@ def test_secrets(spark, source, documents):
     assert digests == [hashlib.sha256(spans.encode()).hexdigest() for spans in listed]
 
 
-def test_documents_of_good_quality_are_likelier(spark, source):
-    scores = queries.document_likelihoods(spark, source).join(queries.read_table(spark, source, "labels"), "doc_id")
-    (_, poor), (_, good) = values(scores.groupBy("quality").agg({"perplexity": "median"}))
-    assert 2 * good < poor
+def test_context_beats_word_frequencies_and_junk_lies_at_the_extremes(spark, source, documents):
+    scores = queries.document_likelihoods(spark, source).toArrow().to_pandas()
+    counts = Counter(word for row in documents for word in (row["text"] or "").translate(TO_LOWER).split())
+    tokens = counts.total()
+    without_context = sum(count * log(count / tokens) for count in counts.values())
+    assert scores.n_tokens.sum() == tokens and scores.log_likelihood.sum() > without_context + 0.3 * tokens
+
+    labelled = scores.merge(pq.read_table(f"{source}/labels.parquet").to_pandas())
+    good, poor = (labelled[labelled.quality == quality].perplexity for quality in (1, 0))
+    assert poor.between(*good.quantile([0.05, 0.95])).mean() < 0.25
