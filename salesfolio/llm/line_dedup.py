@@ -31,7 +31,6 @@ from salesfolio.llm.arrays import (
 from salesfolio.llm.frames import identified, materialise, with_findings
 from salesfolio.llm.neighbourhoods import BlockSize, neighbourhoods, similar_groups
 from salesfolio.operators.grouping import summarise
-from salesfolio.operators.joins import broadcast_if_small
 from salesfolio.sources.scratch import frees_intermediates
 
 BLOCKS = 8
@@ -138,8 +137,8 @@ class EditSimilarity:
 
 
 def _with_line_texts(members: DataFrame, documents: DataFrame) -> DataFrame:
-    wanted = materialise(summarise(members, ["doc_id"], lines="collect_list((line, hub, id, keys))"), "wanted-lines")
-    split = identified(documents).join(broadcast_if_small(wanted), "doc_id").selectExpr("lines", f"{_LINES} AS texts")
+    wanted = summarise(members, ["doc_id"], lines="collect_list((line, hub, id, keys))")
+    split = identified(documents).join(wanted, "doc_id").selectExpr("lines", f"{_LINES} AS texts")
     return split.selectExpr("texts", "inline(lines)").selectExpr("*", "coalesce(get(texts, line), '') AS text")
 
 
@@ -157,7 +156,7 @@ def repeated_lines(
     blocks = wordings.selectExpr("id", "posexplode(blocks) AS (block, bits)")
     candidates = neighbourhoods(blocks.selectExpr(f"bigint(bits) * {BLOCKS} + block AS key", "id"))
     places = wordings.drop("blocks")
-    members = _with_line_texts(places.join(broadcast_if_small(candidates), "id"), documents)
+    members = _with_line_texts(places.join(candidates, "id"), documents)
     grouped = with_findings(places, similar_groups(members, similarity, block), "id")
     grouped = grouped.selectExpr("doc_id", "line", "coalesce(component, id) AS component")
     staying = summarise(grouped, ["component"], first="min((doc_id, line))").select("first.*")
