@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 
 from salesfolio.functions.text import literal
-from salesfolio.llm.frames import identified, look_up, materialise, texts_of, with_findings, without
+from salesfolio.llm.frames import identified, look_up, materialise, texts_of, without
 from salesfolio.operators.grouping import summarise
 from salesfolio.operators.joins import broadcast_if_small
 from salesfolio.sources.files import TemporaryFolder
@@ -146,7 +146,7 @@ def contamination(index: PositionalIndex, matches: DataFrame) -> DataFrame:
     hits = summarise(matches, ["doc_id"], spans="collect_set((start, end))", item_ids="collect_set(item_id)")
     covered = "size(array_distinct(flatten(transform(spans, span -> sequence(span.start, span.end - 1)))))"
     hits = materialise(hits.selectExpr("doc_id", f"bigint({covered}) AS n_hit", "item_ids"), "hits")
-    return with_findings(index.document_lengths(), broadcast_if_small(hits)).selectExpr(
+    return index.document_lengths().join(broadcast_if_small(hits), "doc_id", "left").selectExpr(
         "doc_id", "n_words", "coalesce(n_hit, 0) AS n_hit", "coalesce(sort_array(item_ids), array()) AS item_ids"
     )
 

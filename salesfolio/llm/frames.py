@@ -43,6 +43,11 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
         return stage(rows, purpose, compression="zstd")
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Marks a table that grows with the corpus, which Spark would broadcast while its compressed files look small."""
+    return rows.hint("merge")
+
+
 def _probe(rows: DataFrame, key: str) -> HotKeys:
     return HotKeys(rows.select(key).sample(_HOT_KEY_PROBE_SHARE, seed=0))
 
@@ -54,7 +59,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") ->
 
 def join_spread(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join all ``rows`` to a lookup that grows with the corpus, by shuffle and with hot keys salted."""
-    return salted_join(rows, lookup, key, how, _probe(rows, key).of(key), shuffle_partitions(rows))
+    return salted_join(rows, shuffled(lookup), key, how, _probe(rows, key).of(key), shuffle_partitions(rows))
 
 
 def with_findings(rows: DataFrame, findings: DataFrame, key: str = "doc_id") -> DataFrame:

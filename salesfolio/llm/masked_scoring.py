@@ -28,7 +28,7 @@ from salesfolio.llm.arrays import (
     sorted_distinct,
     split_words,
 )
-from salesfolio.llm.frames import materialise, texts_of, with_findings
+from salesfolio.llm.frames import materialise, shuffled, texts_of, with_findings
 from salesfolio.llm.window_network import WindowNetwork
 from salesfolio.operators.grouping import summarise
 
@@ -207,7 +207,7 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     scored = materialise(scored.selectExpr("monotonically_increasing_id() AS row", "*"), "scores")
     # No key of this join is hot, since a frequent word would be in the lexicon.
     rare = scored.selectExpr("row", "explode(rare_words) AS word")
-    counted = rare.join(model.rare_counts.where("documents > 1"), "word")
+    counted = rare.join(shuffled(model.rare_counts.where("documents > 1")), "word")
     rest = materialise(summarise(counted, ["row"], rest="sum(ln(documents))"), "rare-word-scores")
     total = "partial_sum + coalesce(rest, 0)"
     return with_findings(scored, rest, "row").selectExpr(

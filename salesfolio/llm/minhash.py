@@ -17,7 +17,7 @@ from xxhash import xxh3_128_hexdigest
 
 from salesfolio.llm.arrays import Batches, bounds_of, combine, hashed_words, rows_of, scramble, slices, sorted_distinct
 from salesfolio.llm.calibration import safe_count
-from salesfolio.llm.frames import identified, join_spread, materialise, texts_of, with_findings, without
+from salesfolio.llm.frames import identified, join_spread, materialise, shuffled, texts_of, with_findings, without
 from salesfolio.llm.neighbourhoods import BlockSize, neighbourhoods, similar_groups
 from salesfolio.operators.grouping import summarise
 from salesfolio.sources.scratch import frees_intermediates
@@ -132,10 +132,10 @@ def near_duplicate_groups(
     comparable = sketches.where("doc_id IS NOT NULL AND digest IS NOT NULL")
     originals = materialise(summarise(comparable, ["digest"], id="min(doc_id)"), "originals")
     signatures = comparable.selectExpr("doc_id AS id", "signature")
-    signatures = signatures.join(originals.select("id"), "id", "left_semi")
+    signatures = signatures.join(shuffled(originals.select("id")), "id", "left_semi")
 
     candidates = neighbourhoods(_prefix_postings(signatures, resemblance))
-    members = identified(documents).toDF("id", "text").join(candidates, "id")
+    members = identified(documents).toDF("id", "text").join(shuffled(candidates), "id")
     groups = similar_groups(members, resemblance, block)
 
     grouped = join_spread(sketches.drop("signature"), with_findings(originals, groups, "id"), "digest", "left")
