@@ -64,7 +64,7 @@ def join_spread(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
 def with_findings(rows: DataFrame, findings: DataFrame, key: str = "doc_id") -> DataFrame:
     """All ``rows`` with the columns of ``findings``, which has at most one row per id, so that no key is hot."""
-    return rows.join(findings, key, "left")
+    return rows.join(shuffled(findings), key, "left")
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

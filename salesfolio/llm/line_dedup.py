@@ -28,7 +28,7 @@ from salesfolio.llm.arrays import (
     slices,
     sorted_distinct,
 )
-from salesfolio.llm.frames import identified, materialise, with_findings
+from salesfolio.llm.frames import identified, materialise, shuffled, with_findings
 from salesfolio.llm.neighbourhoods import BlockSize, neighbourhoods, similar_groups
 from salesfolio.operators.grouping import summarise
 from salesfolio.sources.scratch import frees_intermediates
@@ -156,7 +156,7 @@ def repeated_lines(
     blocks = wordings.selectExpr("id", "posexplode(blocks) AS (block, bits)")
     candidates = neighbourhoods(blocks.selectExpr(f"bigint(bits) * {BLOCKS} + block AS key", "id"))
     places = wordings.drop("blocks")
-    members = _with_line_texts(places.join(candidates, "id"), documents)
+    members = _with_line_texts(places.join(shuffled(candidates), "id"), documents)
     grouped = with_findings(places, similar_groups(members, similarity, block), "id")
     grouped = grouped.selectExpr("doc_id", "line", "coalesce(component, id) AS component")
     staying = summarise(grouped, ["component"], first="min((doc_id, line))").select("first.*")
