@@ -8,12 +8,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from salesfolio.llm.arrays import Batches, binary_array, list_array, slices, utf8
+from salesfolio.llm.arrays import Batches, binary_array, hash_spans, list_array, slices, utf8
 
-_SLICE_BYTES = 6 << 20
-_REMEMBERED_WORDS = 1_000_000
+_SLICE_BYTES = 2 << 20
+_REMEMBERED_BYTES = 24 << 20
+_SLOT_BITS = 22
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # Basic Latin to Cyrillic: letters that never merge with their neighbours under Unicode normalisation.
@@ -40,6 +42,7 @@ class Vocabulary:
         for batch in slices(batches, _SLICE_BYTES):
             ids, bounds = encoder.encode(batch["text"])
             yield batch["doc_id"], np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+            pa.default_memory_pool().release_unused()
 
 
 class Encoder:
@@ -56,23 +59,38 @@ class Encoder:
         self._opens_word[[*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in special)]] = False
         self._spelling = self._letter_spelling()
         self._is_plain = re.compile(f" ?[a{''.join(map(chr, self._spelling)).strip()}]+").fullmatch
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._forget()
         self._by_word = not any(re.search(r"[\s,.]", token) for token in special)
         if self.encode(pa.array([_PROBE]))[0].tolist() != self._whole(_PROBE):
             self._by_word = False
-            self._words, self._ids = self._words[:0], self._ids[:0]
+            self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` and their bounds."""
         data, bounds = utf8(texts)
-        cuts = self._word_starts(data, bounds) if self._by_word else bounds
-        known = min(len(self._words), _REMEMBERED_WORDS if self._by_word else 0)
-        coded = pa.concat_arrays([self._words[:known], binary_array(data, cuts)]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids[:known], self._encode_each(self._words[known:])])
-        encoded = self._ids.take(coded.indices[known:])
+        cuts = self._word_starts(data, bounds) if self._by_word else np.unique(bounds)
+        words = binary_array(data, cuts).dictionary_encode()
+        encoded = self._recall(words.dictionary).take(words.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
 
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct ``words``. A word's hash names a slot; unless that leads to it, it is encoded anew."""
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        data, bounds = utf8(words)
+        slots = hash_spans(data, bounds[:-1], np.diff(bounds)) >> 64 - _SLOT_BITS
+        rows = self._slots[slots]
+        is_new = pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)
+        new = words.filter(is_new)
+        rows[is_new] = self._slots[slots[is_new]] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_each(new)])
+        return self._ids.take(rows)
+
     def _word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Cuts before the last blank ahead of a word, and between an ASCII letter and a comma or full stop."""
         cuts = np.zeros(len(data) + 1, bool)
