@@ -12,6 +12,7 @@ from tests.warehouses import write_warehouse
 
 # The tests run thousands of tiny stages, which never repay the optimising compiler.
 QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +20,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.buffer.pageSize", "2m")
@@ -72,7 +73,7 @@ def with_settings(spark):
 @pytest.fixture
 def without_broadcasts(with_settings):
     """Makes every lookup take the path that it takes when it is too large to broadcast."""
-    with_settings({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with_settings(NO_BROADCASTS)
 
 
 @pytest.fixture

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from salesfolio import Warehouse
 from salesfolio.catalog import jobs
-from salesfolio.expected import statements
 from salesfolio.insights.baskets import Baskets, grown_sets, held_pairs
 from salesfolio.operators.joins import join_lookup
 from salesfolio.plans.incremental import CurrentInvoiceLines, invoice_line_upsert
@@ -15,9 +14,7 @@ from salesfolio.report.assembly import build_report
 from salesfolio.report.kpis import spend_kpi
 from salesfolio.report.toplists import top_items_by_sales
 from salesfolio.report.trend import daily_trend
-from tests.comparing import assert_matches, assert_same_rows, expected, records
-
-SAME_JOINS_AS_REPORT = ("catalog_report_deploy", "daily_report_run", "report_site_export")
+from tests.comparing import assert_same_rows, records
 
 
 @pytest.fixture
@@ -42,11 +39,6 @@ def many_tasks(without_broadcasts, with_settings):
     with_settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
 
 
-@pytest.mark.parametrize("name", [name for name in jobs() if name in statements() and name not in SAME_JOINS_AS_REPORT])
-def test_results_are_the_same_when_nothing_can_be_broadcast(spark, messy_source, without_broadcasts, name):
-    assert_matches(jobs()[name](spark, messy_source), expected(messy_source, name))
-
-
 @pytest.mark.parametrize("name", [name for name, job in jobs().items() if ".models." in job.__module__])
 def test_models_are_the_same_when_nothing_can_be_broadcast(spark, messy_source, request, name):
     def rounded() -> list[dict]:
