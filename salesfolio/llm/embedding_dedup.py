@@ -87,7 +87,7 @@ class CollisionSearch:
             order = np.argsort(line)
             first = line[order].searchsorted(centres - reach).astype(place_type)[:, None]
             end = line[order].searchsorted(centres + reach, "right").astype(place_type)[:, None]
-            # Unsigned places before a window wrap round, so one comparison tests both of its ends.
+            # Unsigned places before a window wrap around, so one comparison tests both of its ends.
             collisions += np.argsort(order).astype(place_type) - first < end - first
         return collisions >= self.required_collisions
 

@@ -6,7 +6,6 @@ for two related languages sees only those two, so it can spend its weights on th
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 from itertools import combinations
 from string import ascii_lowercase
 

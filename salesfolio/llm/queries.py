@@ -28,8 +28,8 @@ SEQUENCE_LENGTH = 1024
 _HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{source}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def _checksum_ids(batches: Batches) -> Batches:

@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from salesfolio.catalog import jobs_in
+from salesfolio.cli import main
 from salesfolio.expected import expected_sql
 from salesfolio.llm import queries
 from salesfolio.llm.tokenizing import Vocabulary
@@ -49,6 +51,13 @@ def test_against_sql(spark, sample_data, name, size):
     assert_matches(getattr(queries, name)(spark, f"{sample_data}/{size}"), wanted)
 
 
+def test_the_command_line_offers_all_ten_queries(capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"], jobs_in(queries))
+    shown = capsys.readouterr().out
+    assert [name in shown for name in jobs_in(queries)] == [True] * 10
+
+
 def test_stored_tokens(spark, source, documents):
     ids = encoded(documents, queries.STORE_TOKENIZER)
     starts = accumulate((len(own) // 4 for own in ids), initial=0)
