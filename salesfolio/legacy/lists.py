@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesfolio.functions.amounts import cents
 from salesfolio.operators.grouping import stack_rows, summarise
-from salesfolio.report.assembly import shared_sales
+from salesfolio.report.assembly import item_sums
 from salesfolio.report.labels import vendor_names
 from salesfolio.report.periods import TOTAL
+from salesfolio.report.sales import ALL_ATTRIBUTES, account_sales
 from salesfolio.report.toplists import (
     ITEMS_BY_QTY,
     ITEMS_BY_SALES,
@@ -29,6 +30,7 @@ from salesfolio.report.toplists import (
     label_list,
     with_overall,
 )
+from salesfolio.sources.scratch import frees_intermediates, stage
 from salesfolio.sources.warehouse import Warehouse
 
 # The row whose prior-year figures a list row showed: one of its own category or one of the overall list.
@@ -113,8 +115,9 @@ def _differences(sales: DataFrame, top: TopList) -> DataFrame:
     return counts.where("changed_rows > 0").selectExpr(f"'{top.name}' AS list_name", "*")
 
 
+@frees_intermediates
 def prior_fill_differences(spark: SparkSession, source: str) -> DataFrame:
     """The accounts whose prior-year figures change with the corrections, per list, and by how much."""
-    sales = shared_sales(Warehouse(spark, source))
+    sales = item_sums(account_sales(Warehouse(spark, source), *ALL_ATTRIBUTES))
     lists = (SUBCATEGORIES, VENDORS, ITEMS_BY_SALES, ITEMS_BY_QTY, RETURNS)
-    return stack_rows(_differences(sales, top) for top in lists)
+    return stage(stack_rows(_differences(sales, top) for top in lists), "differences")

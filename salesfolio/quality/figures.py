@@ -39,6 +39,7 @@ def late_posting_restatement(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@frees_intermediates
 def report_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Each account's headline spend and how far its chart, trend and vendor sections fall short of it.
 
@@ -60,7 +61,7 @@ def report_reconciliation(spark: SparkSession, source: str) -> DataFrame:
         f"{cents(f'{period} - coalesce({section}_{period}, 0)')} AS {section}_gap_{period}"
         for section, period in (("chart", "cy"), ("chart", "py"), ("trend", "cy"), ("trend", "py"), ("vendor", "cy"))
     )
-    return figures.selectExpr(*key, "cy", "py", *gaps)
+    return stage(figures.selectExpr(*key, "cy", "py", *gaps), "gaps")
 
 
 def _median_bands(prices: DataFrame) -> DataFrame:

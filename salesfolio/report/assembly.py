@@ -76,7 +76,7 @@ def shared_sales(warehouse: Warehouse) -> DataFrame:
 
 
 def item_sums(sales: DataFrame) -> DataFrame:
-    """``shared_sales`` without days and orders, staged. That is all the detail that spend, chart and lists need."""
+    """Invoice lines without days and orders, staged. That is all the detail that spend, chart and lists need."""
     lines = sales.selectExpr("* EXCEPT (order_type)", f"if({IS_RETURN}, order_type, NULL) AS order_type")
     grain = ("cust", "fy", "fm", "item_id", *ALL_ATTRIBUTES)
     return stage(summarise(lines, grain, qty="sum(qty)", sls="sum(sls)"), "item-sums")
