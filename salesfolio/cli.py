@@ -27,7 +27,7 @@ def _parser(offered: Jobs) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in offered.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         for parameter in list(inspect.signature(job).parameters)[1:]:
             command.add_argument(f"--{parameter.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[parameter])
         command.add_argument("--save", help="new folder for the result as Parquet; without it the first rows are shown")
