@@ -4,7 +4,7 @@ Each step is a vote of one-versus-one linear support vector machines over hashed
 for two related languages sees only those two, so it can spend its weights on the few n-grams that separate them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import combinations
 from string import ascii_lowercase
@@ -51,17 +51,16 @@ def _features(texts: pa.Array) -> np.ndarray:
     data, bounds = utf8(pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string())), "  ", ""))
     letters = np.frombuffer(data.tobytes().translate(_KEEP_LETTERS) + b"  ", np.uint8).astype(np.uint32)
     bigrams = letters[:-2] << 8 | letters[1:-1]
+    trigrams = bigrams << 8 | letters[2:]
     in_word = bigrams != int.from_bytes(b"  ", "big")
     row_starts = np.repeat(np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS, np.diff(bounds))
-    counts = sum(
-        np.bincount((row_starts | grams * _SPREAD >> 32 - _FEATURE_BITS)[in_word], minlength=len(texts) * _FEATURES)
-        for grams in (bigrams, bigrams << 8 | letters[2:])
-    )
+    cells = (row_starts | ((grams * _SPREAD) >> (32 - _FEATURE_BITS)) for grams in (bigrams, trigrams))
+    counts = sum(np.bincount(cell[in_word], minlength=len(texts) * _FEATURES) for cell in cells)
     counts = counts.astype(np.float32).reshape(len(texts), _FEATURES)
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
-def _featured(batches: Batches):
+def _featured(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for batch in slices(batches):
         for first in range(0, batch.num_rows, _ROWS_AT_ONCE):
             rows = batch[first : first + _ROWS_AT_ONCE]
@@ -162,7 +161,7 @@ def _draw_examples(labelled: DataFrame, counts: dict[str, int], limit: int) -> D
 def train_language_model(
     documents: DataFrame, examples_per_class: int = 1000, families: Mapping[str, tuple[str, ...]] = FAMILIES
 ) -> LanguageModel:
-    """Learn from the whole texts of ``documents`` that have a ``lang`` and a letter.
+    """Learn from the whole texts of ``documents`` that have a letter and a value in the column ``lang``.
 
     Every machine is fitted in a task of its own, on at most ``examples_per_class`` documents of either side.
     Without any such document the model knows no language.

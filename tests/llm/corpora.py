@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
-ODD_TEXTS = [None, "", " ", "\n\n", "x", "ÄÖ é ß 😀 漢字", "\t?!\r\n", "a\x00b"]
+ODD_TEXTS = [None, "", " ", "\n\n", "x", "ÄÖ é\u00a0ß 😀 漢字", "\t?!\r\n", "a\x00b"]
 # Names that the operators use for columns of their own.
 CLASHING = "id key hub start end line lines words digest component kept length lane rank score head term salt removed"
 TO_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)

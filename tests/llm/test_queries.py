@@ -51,6 +51,25 @@ def test_against_sql(spark, sample_data, name, size):
     assert_matches(getattr(queries, name)(spark, f"{sample_data}/{size}"), wanted)
 
 
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        *((name, 3) for name in jobs_in(queries)),
+        *((name, 0) for name in ("benchmark_contamination", "near_duplicates", "deduplicated_lines")),
+    ],
+)
+def test_tables_of_nothing_but_ids_give_one_row_per_id(spark, tmp_path, name, rows):
+    ids, texts = pa.array(range(rows), pa.int64()), pa.nulls(rows, pa.string())
+    tables = {
+        "documents": {"doc_id": ids, "text": texts, "lang": texts},
+        "benchmark": {"item_id": ids, "text": texts},
+        "embeddings": {"vec_id": ids, "embedding": pa.nulls(rows, pa.list_(pa.float32())), "label": texts},
+    }
+    for table, columns in tables.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{table}.parquet")
+    assert [row[0] for row in values(getattr(queries, name)(spark, str(tmp_path)))] == list(range(rows))
+
+
 def test_the_command_line_offers_all_ten_queries(capsys):
     with pytest.raises(SystemExit):
         main(["--help"], jobs_in(queries))
