@@ -91,7 +91,7 @@ def _compare_crowded_windows(passages: DataFrame, length: int) -> DataFrame:
 @frees_intermediates
 def repeated_spans(matches: DataFrame, corpus: DataFrame, length: int, ties_per_task: int = TIES_PER_TASK) -> DataFrame:
     """The byte ``spans`` per ``doc_id`` that the ``matches`` of an index stand for. Spans may overlap."""
-    tied = matches.where("tied").selectExpr("* EXCEPT (head)", "xxhash64(head) AS head")
+    tied = matches.where("tied").selectExpr("* EXCEPT (head)", "xxhash64(head, head_rest) AS head")
     wanted = summarise(tied, ["doc_id"], ties="collect_set((head, start, lead, windows))")
     texts = identified(corpus).join(wanted, "doc_id")
     passages = materialise(texts.mapInArrow(partial(_fetch_passages, length), _PASSAGES), "passages")

@@ -26,9 +26,10 @@ from salesfolio.operators.grouping import stack_rows
 from salesfolio.sources.files import Files, TemporaryFolder
 from salesfolio.sources.scratch import staging_scope
 
-_ENTRIES = "head binary, context long, doc_id long, start int, lead int, windows int"
+# The first eight bytes of a head are kept as a number of the same order, which Spark compares much faster.
+_ENTRIES = "head long, head_rest binary, context long, doc_id long, start int, lead int, windows int"
 _SCANNED = f"{_ENTRIES}, repeat boolean, tied boolean"
-_ORDER = ("head", "context", "doc_id", "start")
+_ORDER = ("head", "head_rest", "context", "doc_id", "start")
 _WINDOWS_AT_ONCE = 1 << 16
 
 
@@ -74,7 +75,8 @@ def _sample_suffixes(length: int, batches: Batches) -> Batches:
             starts, windows, row = starts[inside], windows[inside], row[inside]
             heads = sliding_window_view(data, head)[anchors[starts]]
             columns = {
-                "head": binary_array(heads.ravel(), np.arange(len(starts) + 1) * head),
+                "head": (heads[:, :8].ravel().view(">u8") ^ np.uint64(1 << 63)).astype(np.int64),
+                "head_rest": binary_array(heads[:, 8:].ravel(), np.arange(len(starts) + 1) * (head - 8)),
                 "context": hash_spans(data, starts, windows + length - 1).view(np.int64),
                 "doc_id": batch["doc_id"].take(row),
                 "start": (starts - bounds[row]).astype(np.int32),
@@ -91,9 +93,10 @@ def _merge_scan(first_new_id: int, first_level_id: int, batches: Batches) -> Bat
     head. The first and last heads of a slice may go on in another slice, so their entries count as tied too.
     """
     for batch in filter(len, batches):
-        head, context, doc_id, start = (
+        head, head_rest, context, doc_id, start = (
             np.append(False, pc.equal(batch[name][1:], batch[name][:-1])).astype(bool) for name in _ORDER
         )
+        head &= head_rest
         is_copy, run, ids = head & context, np.cumsum(~head) - 1, batch["doc_id"].to_numpy()
         is_new = ids >= first_new_id
         undecided = (np.bincount(run, ~is_copy) > 1) & (np.bincount(run, ~is_copy & is_new) > 0)

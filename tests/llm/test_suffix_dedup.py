@@ -66,8 +66,10 @@ def test_a_reopened_index_goes_on_and_merges_levels_of_equal_size(spark, output)
     assert values(remove_repeats(later, index, batches=1, indexed=earlier)) == brute_force(rows, 100)[60:]
     (level,) = index.levels
     assert level.batches == 4
-    stored = values(index.entries(level), "input_file_name()", "monotonically_increasing_id()", "head")
-    assert [head for *_, head in stored] == sorted(head for *_, head in stored)
+    in_file_order = "input_file_name()", "monotonically_increasing_id()"
+    stored = values(index.entries(level), *in_file_order, "doc_id", "start + lead")
+    suffixes = [dict(rows)[doc_id].encode()[anchor:][:24] for *_, doc_id, anchor in stored]
+    assert suffixes == sorted(suffixes)
     with pytest.raises(ValueError, match="ids greater than"):
         index.add(earlier)
 
