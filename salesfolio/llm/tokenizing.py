@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,14 @@ from tokenizers import Tokenizer
 from salesfolio.llm.arrays import Batches, binary_array, hash_spans, list_array, slices, utf8
 
 _SLICE_BYTES = 2 << 20
-_REMEMBERED_BYTES = 24 << 20
+_REMEMBERED_BYTES = 40 << 20
 _SLOT_BITS = 22
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # Basic Latin to Cyrillic: letters that never merge with their neighbours under Unicode normalisation.
 _ALPHABETIC_BLOCKS = range(0x41, 0x530)
 # A tokenizer that lets tokens or added spaces depend on neighbouring words encodes this differently in parts.
-_PROBE = "One of the  words, it's\n\nÉté. \n 12 345 a.b  ß\tx\nEnd "
+_PROBE = "One of the  words, it's\n\nÉté. \n 12 345 a.b-c!?\u00a0 ß\tx\nEnd "
 
 
 @dataclass(frozen=True)
@@ -57,10 +58,11 @@ class Encoder:
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[[*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in special)]] = False
+        self._closes_word = np.isin(np.arange(256), [*map(ord, set(punctuation).difference(*special))])
         self._spelling = self._letter_spelling()
         self._is_plain = re.compile(f" ?[a{''.join(map(chr, self._spelling)).strip()}]+").fullmatch
         self._forget()
-        self._by_word = not any(re.search(r"[\s,.]", token) for token in special)
+        self._by_word = not any(re.search(r"\s", token) for token in special)
         if self.encode(pa.array([_PROBE]))[0].tolist() != self._whole(_PROBE):
             self._by_word = False
             self._forget()
@@ -92,14 +94,17 @@ class Encoder:
         return self._ids.take(rows)
 
     def _word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Cuts before the last blank ahead of a word, and between an ASCII letter and a comma or full stop."""
+        """Cuts between an ASCII letter and punctuation, before a word's space, and on both sides of its line feed."""
         cuts = np.zeros(len(data) + 1, bool)
         is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-        cuts[1:-1] = is_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
-        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        cuts[blanks] = self._opens_word[data[blanks + 1]]
+        ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (data[1:] != ord(" "))) + 1
+        cuts[ends] = self._closes_word[data[ends]]
+        is_blank = np.append((data == ord(" ")) | (data == ord("\n")), False)
         # A blank that ends a text is not ahead of the next text's first word.
-        cuts[bounds - 1] = False
+        is_blank[bounds - 1] = False
+        blanks = np.flatnonzero(is_blank)
+        blanks = blanks[self._opens_word[data[blanks + 1]]]
+        cuts[blanks] = cuts[blanks[data[blanks] == ord("\n")] + 1] = True
         cuts[bounds] = True
         return np.flatnonzero(cuts)
 

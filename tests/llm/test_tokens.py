@@ -17,7 +17,8 @@ from salesfolio.llm.tokenizing import Encoder, Vocabulary
 from tests.comparing import values
 from tests.llm.corpora import ODD_TEXTS, corpus, numbered, prose
 
-FRAGMENTS = [*" \n\t\r,.'<>|-1aZéßİǅΣςя漢😀 \u0085 　́​\x1c", "  ", " ", "the", "'s", "<|endoftext|>"]
+BLANKS_AND_MARKS = "  \n\t\r\x1c\u0085\u00a0\u2003\u3000\u200b\u0301\u0338"
+FRAGMENTS = [*BLANKS_AND_MARKS, *",.'<>|-=!_1aZsléßİǅΣςя漢😀", "  ", "the", "'s", "<|endoftext|>"]
 
 
 def assert_encodes_like_the_library(definition: str) -> None:
