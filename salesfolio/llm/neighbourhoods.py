@@ -4,7 +4,7 @@ Two texts can be linked only if they share a key. Lists with the same smallest m
 text travels once to all lists that it shares with its copies. A task merges the lists of a neighbourhood, skips
 members that are in one group already, and compares the others on their whole texts.
 
-A neighbourhood too large for a task is first dealt into overlapping tiles, which joins a mass of near copies in
+A large neighbourhood is first dealt into small overlapping tiles, which joins a mass of near copies in
 linear time. Whatever then lies outside its largest group meets every other member, block by block. No link that
 could change a group is lost.
 """
@@ -26,6 +26,8 @@ from salesfolio.operators.grouping import summarise
 from salesfolio.sources.scratch import frees_intermediates
 
 _LINKS_PER_BATCH = 10_000
+# Overlapping tiles join near copies however small they are, as long as each has a handful of members.
+_TILES_PER_BLOCK, _MAX_TILES_PER_MEMBER = 8, 0.25
 
 
 class Comparison(Protocol):
@@ -129,8 +131,8 @@ def _outsiders_with_everyone(crowd: DataFrame, size: BlockSize) -> DataFrame:
 def similar_groups(members: DataFrame, comparison: Comparison, size: BlockSize = BlockSize()) -> DataFrame:
     """Each linked ``id`` with its ``component``, from the rows of ``neighbourhoods`` and their ``text``."""
     members = materialise(members.select("hub", "id", "keys", "text"), "members")
-    crowded = summarise(members, ["hub"], tiles=f"ceil(sum({size.share}))").where("tiles > 2")
-    crowded = materialise(crowded, "crowded")
+    tiles = f"ceil(sum(least({_TILES_PER_BLOCK} * {size.share}, {_MAX_TILES_PER_MEMBER})))"
+    crowded = materialise(summarise(members, ["hub"], tiles=tiles).where("tiles > 2"), "crowded")
     alone = members.selectExpr("*", "id AS component")
     if crowded.isEmpty():
         return smallest_reachable(_link_tiles(alone.selectExpr("*", "0 AS tile"), comparison))
