@@ -165,12 +165,12 @@ def repeated_lines(
 
 
 def _without_lines(documents: DataFrame, repeats: DataFrame) -> DataFrame:
-    """The ``original`` row beside its shortened ``text`` and counts of lines."""
-    rows = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", "struct(*) AS original")
+    """Each row's shortened ``text`` and counts of lines, with its remaining columns in the struct ``others``."""
+    rows = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", "struct(* EXCEPT (text)) AS others")
     split = with_findings(rows, repeats).selectExpr("*", f"{_LINES} AS lines")
     rest = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed), line -> lines[line]), '\n')"
     return split.selectExpr(
-        "original",
+        "others",
         "doc_id",
         f"if(removed IS NULL, text, {rest}) AS text",
         "bigint(if(text <> '', size(lines), 0)) AS n_lines",
@@ -184,7 +184,7 @@ def deduplicate_lines(documents: DataFrame, similarity: EditSimilarity = EditSim
     Lines end at line feeds. Those without words, such as blank ones, always stay, and a null text stays null. A
     row without an id is returned as it is, and a repeated row does not count as a repetition of its own lines.
     """
-    return _without_lines(documents.select("doc_id", "text"), repeated_lines(documents, similarity)).drop("original")
+    return _without_lines(documents.select("doc_id", "text"), repeated_lines(documents, similarity)).drop("others")
 
 
 def drop_repeated_lines(documents: DataFrame, similarity: EditSimilarity = EditSimilarity()) -> DataFrame:
@@ -195,6 +195,6 @@ def drop_repeated_lines(documents: DataFrame, similarity: EditSimilarity = EditS
     shortened = _without_lines(documents, repeated_lines(documents, similarity))
     # A plain filter would be pushed below the split, which would then be repeated for every line.
     kept = r"filter(array(struct(text, n_removed)), row -> row.n_removed = 0 OR row.text RLIKE '\\S')"
-    changes = {"text": "text", "n_chars": "if(n_removed = 0, original.n_chars, length(text))"}
-    columns = [F.expr(changes[name]) if name in changes else F.col("original")[name] for name in documents.columns]
-    return shortened.selectExpr("original", f"inline({kept})").select(columns).toDF(*documents.columns)
+    changes = {"text": "text", "n_chars": "if(n_removed = 0, others.n_chars, length(text))"}
+    columns = [F.expr(changes[name]) if name in changes else F.col("others")[name] for name in documents.columns]
+    return shortened.selectExpr("others", f"inline({kept})").select(columns).toDF(*documents.columns)
