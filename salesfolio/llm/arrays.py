@@ -34,6 +34,8 @@ def slices(batches: Iterable[pa.RecordBatch], text_bytes: int = 1 << 19) -> Batc
             starts = utf8(batch["text"])[1][:-1]
             firsts = np.flatnonzero(run_starts(starts // text_bytes))
             yield from (batch[first:end] for first, end in pairwise([*firsts, batch.num_rows]))
+    # A worker that idles between stages would otherwise hold on to its largest buffers.
+    pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
