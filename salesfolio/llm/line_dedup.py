@@ -4,10 +4,14 @@ A line is normalised to its words, without case or punctuation. Its SimHash has
 lines that share a block are compared by edit distance over words. By the pigeonhole principle these include all
 whose fingerprints differ in fewer than eight bits. The projection is sparse: each pair of neighbouring words votes
 in one block only, so an edit spoils few blocks even in a line too short for a plain SimHash to stay close.
+
+Similar lines can still differ in every block. So lines are also compared if they share one of the word segments
+from ``line_keys``, which are chosen for the similarity asked for and leave out no pair that has it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from string import punctuation, whitespace
 
 import numpy as np
@@ -29,8 +33,18 @@ from salesfolio.llm.arrays import (
     sorted_distinct,
 )
 from salesfolio.llm.frames import identified, materialise, shuffled, with_findings
+from salesfolio.llm.line_keys import (
+    WORD_SLOTS,
+    Postings,
+    promising_postings,
+    segment_keys,
+    shared_postings,
+    word_sketches,
+    word_slots,
+)
 from salesfolio.llm.neighbourhoods import BlockSize, neighbourhoods, similar_groups
 from salesfolio.operators.grouping import summarise
+from salesfolio.operators.sizing import shuffle_partitions
 from salesfolio.sources.scratch import frees_intermediates
 
 BLOCKS = 8
@@ -41,6 +55,7 @@ _LANES = np.uint64(0x0001_0001_0001_0001)
 # Latin-1 signs, general punctuation and spaces, and ideographic and full-width punctuation.
 _WIDE_PUNCTUATION = r"[\x{a0}-\x{a9}\x{ab}\x{b7}\x{bb}\x{bf}\x{2000}-\x{206f}\x{3000}-\x{3003}\x{ff01}-\x{ff0f}]"
 _LINES = r"split(text, '\n')"
+_WORD_PROBE_SHARE, _WORDS_PER_BUCKET = 0.05, 2_000_000
 
 
 def _normalised(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,6 +85,13 @@ def simhash(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return (blocks | blocks >> 24).astype(np.int32).reshape(-1, BLOCKS)
 
 
+def _pairs_and_digests(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word with the one before it, and one of each line. No line may be empty."""
+    place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+    pairs = combine(np.roll(words, 1) * (place > 0), words)
+    return pairs, np.add.reduceat(pairs.view(np.int64) * (2 * place + 1), bounds[:-1])
+
+
 def _fingerprint_lines(batches: Batches) -> Batches:
     for batch in slices(batches):
         lines = pc.split_pattern(batch["text"], "\n")
@@ -78,20 +100,25 @@ def _fingerprint_lines(batches: Batches) -> Batches:
         worded = np.flatnonzero(np.diff(bounds))
         if len(worded):
             bounds, row = np.append(bounds[worded], len(words)), owners(line_bounds)[worded]
-            place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
-            pairs = combine(np.roll(words, 1) * (place > 0), words)
+            pairs, digests = _pairs_and_digests(words, bounds)
             columns = {
                 "doc_id": batch["doc_id"].take(row),
                 "line": (worded - line_bounds[row]).astype(np.int32),
-                "digest": np.add.reduceat(pairs.view(np.int64) * (2 * place + 1), bounds[:-1]),
+                "digest": digests,
                 "blocks": list_array(simhash(pairs, bounds).ravel(), np.arange(len(bounds)) * BLOCKS),
+                "size": np.diff(bounds),
+                "sketch": word_sketches(words, bounds),
             }
             yield pa.record_batch(columns)
 
 
 def line_fingerprints(documents: DataFrame) -> DataFrame:
-    """For each ``line`` with words, counted from 0, a ``digest`` of its words and the ``blocks`` of its SimHash."""
-    return identified(documents).mapInArrow(_fingerprint_lines, "doc_id long, line int, digest long, blocks array<int>")
+    """For each ``line`` with words, counted from 0, a ``digest`` of its words and the ``blocks`` of its SimHash.
+
+    ``size`` is the number of its words and ``sketch`` a bit mask of them.
+    """
+    columns = "doc_id long, line int, digest long, blocks array<int>, size long, sketch binary"
+    return identified(documents).mapInArrow(_fingerprint_lines, columns)
 
 
 def within_edits(one: Sequence, other: Sequence, limit: int) -> bool:
@@ -121,6 +148,10 @@ class EditSimilarity:
 
     percent: int = 80
 
+    def __post_init__(self):
+        if not 0 < self.percent <= 100:
+            raise ValueError("percent must be from 1 to 100")
+
     def prepare(self, texts: pa.Array) -> list[list[int]]:
         words, bounds = _normalised(texts)
         return rows_of(words.tolist(), bounds)
@@ -130,12 +161,56 @@ class EditSimilarity:
 
         def similar(one: int, other: int) -> bool:
             limit = max(len(prepared[one]), len(prepared[other])) * (100 - self.percent) // 100
+            if abs(len(prepared[one]) - len(prepared[other])) > limit:
+                return False
             lost_words = len(vocabularies[one] - vocabularies[other])
             return lost_words <= limit and within_edits(prepared[one], prepared[other], limit)
 
         return similar
 
 
+def _count_words(batches: Batches) -> Batches:
+    counts = np.zeros(WORD_SLOTS, np.int64)
+    for batch in slices(batches):
+        counts += np.bincount(word_slots(_normalised(batch["text"])[0]), minlength=WORD_SLOTS)
+    yield pa.record_batch({"slot": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+
+def _probed_word_counts(texts: DataFrame) -> np.ndarray:
+    """Words by slot in a share of ``texts``. They steer how much work the search is, not what it finds."""
+    probe = texts.sample(_WORD_PROBE_SHARE, seed=0).mapInArrow(_count_words, "slot long, n long")
+    counts = summarise(probe, ["slot"], n="sum(n)").toArrow()
+    return np.bincount(counts["slot"].to_numpy(), counts["n"].to_numpy(), WORD_SLOTS)
+
+
+def _post_segments(percent: int, word_grades: np.ndarray, batches: Batches) -> Iterator[Postings]:
+    for batch in slices(batches):
+        words, bounds = _normalised(pc.split_pattern(batch["text"], "\n").values)
+        if len(words):
+            bounds = sorted_distinct(bounds)
+            keys, lines = segment_keys(words, bounds, percent, word_grades)
+            yield keys, _pairs_and_digests(words, bounds)[1][lines]
+
+
+def _post_blocks(batches: Batches) -> Iterator[Postings]:
+    for batch in batches:
+        blocks = batch["blocks"].flatten().to_numpy().astype(np.uint64).reshape(-1, BLOCKS)
+        yield combine(np.arange(BLOCKS, dtype=np.uint64), blocks).ravel(), batch["digest"].to_numpy().repeat(BLOCKS)
+
+
+@frees_intermediates
+def _candidates(documents: DataFrame, wordings: DataFrame, percent: int) -> DataFrame:
+    """The neighbourhoods of the lines that share a block or a segment, by their ``digest``."""
+    texts = identified(documents)
+    counts = _probed_word_counts(texts)
+    buckets = max(shuffle_partitions(texts), int(counts.sum() / _WORD_PROBE_SHARE) // _WORDS_PER_BUCKET)
+    by_block = shared_postings(wordings.select("digest", "blocks"), _post_blocks, buckets)
+    by_segment = shared_postings(texts, partial(_post_segments, percent, np.log2(counts + 1).astype(np.int8)), buckets)
+    sketches = wordings.selectExpr("digest AS id", "size", "sketch")
+    postings = promising_postings(by_block.union(by_segment), sketches, percent, buckets)
+    return neighbourhoods(postings).withColumnRenamed("id", "digest")
+
+
 def _with_line_texts(members: DataFrame, documents: DataFrame) -> DataFrame:
     wanted = summarise(members, ["doc_id"], lines="collect_list((line, hub, id, keys))")
     split = identified(documents).join(wanted, "doc_id").selectExpr("lines", f"{_LINES} AS texts")
@@ -151,12 +226,12 @@ def repeated_lines(
     Of every connected group of equal and similar lines, the one with the smallest ``doc_id`` and number stays.
     """
     lines = materialise(line_fingerprints(documents), "lines")
-    wordings = summarise(lines, ["digest", "blocks"], first="min((doc_id, line))")
-    wordings = materialise(wordings.selectExpr("monotonically_increasing_id() AS id", "first.*", "blocks"), "wordings")
-    blocks = wordings.selectExpr("id", "posexplode(blocks) AS (block, bits)")
-    candidates = neighbourhoods(blocks.selectExpr(f"bigint(bits) * {BLOCKS} + block AS key", "id"))
-    places = wordings.drop("blocks")
-    members = _with_line_texts(places.join(shuffled(candidates), "id"), documents)
+    wordings = summarise(lines, ["digest", "blocks", "size", "sketch"], first="min((doc_id, line))")
+    wordings = wordings.selectExpr("monotonically_increasing_id() AS id", "first.*", "* EXCEPT (first)")
+    wordings = materialise(wordings, "wordings")
+    candidates = _candidates(documents, wordings, similarity.percent)
+    places = wordings.select("id", "doc_id", "line", "digest")
+    members = _with_line_texts(places.join(shuffled(candidates), "digest"), documents)
     grouped = with_findings(places, similar_groups(members, similarity, block), "id")
     grouped = grouped.selectExpr("doc_id", "line", "coalesce(component, id) AS component")
     staying = summarise(grouped, ["component"], first="min((doc_id, line))").select("first.*")

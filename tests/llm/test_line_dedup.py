@@ -4,17 +4,19 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from salesfolio.llm.arrays import bounds_of, scramble
 from salesfolio.llm.line_dedup import (
     deduplicate_lines,
     drop_repeated_lines,
-    line_fingerprints,
     repeated_lines,
     simhash,
     within_edits,
 )
+from salesfolio.llm.line_keys import WORD_SLOTS, segment_keys, shared_postings
 from salesfolio.llm.neighbourhoods import BlockSize
 from tests.comparing import values
 from tests.llm.corpora import corpus, edited, numbered, prose, smallest_linked
@@ -50,11 +52,10 @@ def test_the_first_line_of_each_connected_group_stays(spark, without_broadcasts)
     rows = numbered(["\n".join(edited(chance, line, chance.randrange(5)) for line in pick) for pick in picks])
     documents = corpus(spark, rows)
     lines = {(doc_id, n): line.split() for doc_id, text in rows for n, line in enumerate(text.split("\n"))}
-    blocks = {(row.doc_id, row.line): set(enumerate(row.blocks)) for row in line_fingerprints(documents).collect()}
     links = [
         (a, b)
         for a, b in combinations(lines, 2)
-        if blocks[a] & blocks[b] and 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+        if 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
     ]
     going = sorted(line for line, first in smallest_linked(lines, links).items() if line != first)
     assert values(repeated_lines(documents, block=BlockSize(members=6)), "doc_id", "explode(removed)") == going
@@ -68,6 +69,51 @@ def test_nearly_all_lines_with_one_edit_are_found_and_no_others(spark):
     assert from_originals == 0 and from_copies >= 0.95 * len(originals)
 
 
+def test_every_line_at_the_edit_limit_is_found_and_none_beyond_it(spark):
+    chance = random.Random(26)
+
+    def spoilt(line: str, edits: int, replacing: bool) -> str:
+        result = line.split()
+        for place in [(2 * edit + 1) * len(result) // (2 * edits) for edit in reversed(range(edits))]:
+            result[place : place + replacing] = [f"new{chance.getrandbits(40)}"]
+        return " ".join(result)
+
+    originals = {size: prose(chance, size) for size in [*range(4, 120), 400, 1000]}
+    texts = [
+        originals.values(),
+        [spoilt(line, size // 5, True) for size, line in originals.items()],
+        [spoilt(line, size // 4, False) for size, line in originals.items()],
+        [spoilt(line, size // 5 + 1, True) for size, line in originals.items()],
+    ]
+    found = deduplicate_lines(corpus(spark, list(enumerate(map("\n".join, texts)))))
+    assert values(found, "doc_id", "n_removed") == [(0, 0), (1, len(originals)), (2, len(originals)), (3, 0)]
+
+
+@pytest.mark.parametrize("percent", [10, 50, 66, 67, 75, 76, 80, 90])
+def test_similar_lines_share_a_segment_however_words_are_graded(percent):
+    chance = random.Random(percent)
+    originals = [prose(chance, chance.randrange(1, 22), "ab") for _ in range(40)]
+    texts = {edited(chance, line, chance.randrange(line.count(" ") // 3 + 2)) for line in originals * 5}
+    lines = [[int.from_bytes(word.encode(), "big") % (2**61 - 1) for word in text.split()] for text in sorted(texts)]
+    words, bounds = scramble(np.array(sum(lines, []), np.uint64)), bounds_of([*map(len, lines)])
+    keys, owner = segment_keys(words, bounds, percent, np.random.default_rng(percent).integers(0, 30, WORD_SLOTS))
+    own_keys = [set(keys[owner == number]) for number in range(len(lines))]
+    for (one, its_keys), (other, other_keys) in combinations(zip(lines, own_keys), 2):
+        assert its_keys & other_keys or 100 * edit_distance(one, other) > (100 - percent) * max(len(one), len(other))
+
+
+def test_long_lists_stay_whole_and_meet_their_members_in_other_tasks(spark):
+    def post(batches):
+        for batch in batches:
+            yield scramble(batch["key"].to_numpy().view(np.uint64)), batch["id"].to_numpy()
+
+    crowds = spark.range(0, 600, 1, 1).selectExpr("id % 3 AS key", "if(id % 3 = 0, id, -(id % 3)) AS id")
+    strays = spark.range(0, 5, 1, 1).where("id <> 2").selectExpr("id AS key", "1000 + id AS id")
+    shared = shared_postings(crowds.union(strays), post, buckets=4).distinct()
+    assert values(shared, "id") == [(member,) for member in (-1, *range(0, 600, 3), 1000, 1001)]
+    assert shared.select("key").distinct().count() == 2
+
+
 def test_odd_rows(spark):
     long_line = prose(random.Random(17), 150_000)
     rows = [
