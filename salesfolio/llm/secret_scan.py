@@ -6,7 +6,7 @@ apart by their text; exact repeats of a row count once.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from string import ascii_letters, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import DataFrame
 
@@ -52,10 +52,13 @@ FORMS = (
     Form("hex", "[0-9a-f]{24,}"),
 )
 
-# Hexadecimal in either case, and Base64 in its plain and URL-safe variants.
+# Hexadecimal in either case, Base64 in its plain and URL-safe variants, Base32, and small letters with digits.
+# Random keys of the last two have about 3.6 bits in 16 characters, and often stay below the bar for Base64.
 CHARACTER_CLASSES = (
     CharacterClass(digits + "abcdefABCDEF", window=24, min_bits=3.0),
     CharacterClass(digits + ascii_letters + "+/_-", window=24, min_bits=4.0),
+    CharacterClass(ascii_uppercase + "234567", window=16, min_bits=3.0),
+    CharacterClass(digits + ascii_lowercase, window=16, min_bits=3.0),
 )
 
 # Strings that look random but are harmless: numbers, names and paths made of words, UUIDs, integrity hashes,
