@@ -19,7 +19,10 @@ from salesfolio.sources.scratch import frees_intermediates
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in none of the languages that their ``lang`` column teaches, null and empty texts included."""
+    """Drop texts without a letter, null ones included, and those whose family and language are both toss-ups.
+
+    A text in a language that the ``lang`` column does not teach usually stays, taken for the nearest one it does.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
