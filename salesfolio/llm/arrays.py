@@ -73,6 +73,11 @@ def binary_array(flat: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(flat)])
 
 
+def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The raw bytes of all rows of a binary column, as one array of ``kind``."""
+    return np.concatenate([utf8(chunk)[0] for chunk in column.chunks]).view(kind)
+
+
 def eight_bytes_from(data: np.ndarray) -> np.ndarray:
     """For every position of ``data``, the next eight bytes as one number, with zeros beyond the end."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
