@@ -71,12 +71,14 @@ def screened_digests(documents: DataFrame, ignore_case: bool = True, size: Filte
     return stack_rows(_screen_range(digests, shape, built, segments) for segments in shape.ranges(size.broadcast_bytes))
 
 
-def exact_duplicate_groups(documents: DataFrame, ignore_case: bool = True, size: FilterSize = FilterSize()) -> DataFrame:
+def exact_duplicate_groups(
+    documents: DataFrame, ignore_case: bool = True, size: FilterSize = FilterSize()
+) -> DataFrame:
     """For every row the ``group_size`` of its text, the group's largest id ``keep_id``, and whether it is ``kept``.
 
-    ``ignore_case`` concerns A to Z only. Null and empty texts are equal, and texts of any length are hashed whole. Every
-    row counts in its group, repeated ones too, and rows that tie for the largest id are all kept. A null id is the
-    smallest. One id with several texts has a row in the group of each.
+    ``ignore_case`` concerns A to Z only. Null and empty texts are equal, and texts of any length are hashed whole.
+    Every row counts in its group, repeated ones too, and rows that tie for the largest id are all kept. A null id is
+    the smallest. One id with several texts has a row in the group of each.
     """
     screened = screened_digests(documents, ignore_case, size)
     alone = screened.where("NOT may_repeat").selectExpr("*", "doc_id AS keep_id", "1L AS group_size")

@@ -7,7 +7,7 @@ bytes into code points. Chance comes from a hash of the id, so a task that runs
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import permutations, product
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +51,8 @@ class Infilling:
             raise ValueError("percentages must be from 0 to 100")
         markers = [getattr(self, part) for part in _PARTS]
         nested = any(one in other for one, other in permutations(markers, 2))
-        chained = any(other.startswith(one[at:]) for one, other in product(markers, markers) for at in range(1, len(one)))
-        if nested or chained:
+        endings = tuple(marker[at:] for marker in markers for at in range(1, len(marker)))
+        if nested or any(marker.startswith(endings) for marker in markers):
             raise ValueError("markers that can overlap would make the transformation irreversible")
 
     def marker(self, part: str) -> str:

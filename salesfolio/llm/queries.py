@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from salesfolio.llm.arrays import Batches, rows_of
 from salesfolio.llm.decontamination import PositionalIndex, contamination, find_matches
 from salesfolio.llm.embedding_dedup import embedding_groups
+from salesfolio.llm.exact_dedup import exact_duplicate_groups
+from salesfolio.llm.infilling import Infilling, fill_in_middle, restored_text
 from salesfolio.llm.language import identify_languages, train_language_model
 from salesfolio.llm.line_dedup import deduplicate_lines
 from salesfolio.llm.masked_scoring import score_documents, train_masked_model
 from salesfolio.llm.minhash import Resemblance, near_duplicate_groups
 from salesfolio.llm.packing import cut_pieces, place_pieces
+from salesfolio.llm.search import search
 from salesfolio.llm.secret_scan import ENTROPY, FORMS, find_secrets
 from salesfolio.llm.suffix_dedup import remove_repeats
 from salesfolio.llm.suffix_index import SuffixIndex
@@ -128,3 +131,23 @@ def document_secrets(spark: SparkSession, source: str) -> DataFrame:
         f"{listed('secrets')} AS spans",
         count(ENTROPY),
     )
+
+
+def infilled_documents(spark: SparkSession, source: str) -> DataFrame:
+    """How every document is cut between lines for fill-in-the-middle, with digests of the result and of its undoing."""
+    infilling = Infilling(unit="line", percent=100, spm_percent=50, seed=7)
+    return fill_in_middle(read_table(spark, source, "documents"), infilling).selectExpr(
+        "* EXCEPT (text)",
+        "sha2(text, 256) AS output_sha256",
+        f"sha2({restored_text(infilling)}, 256) AS restored_sha256",
+    )
+
+
+def ranked_documents(spark: SparkSession, source: str, length: int = 10) -> DataFrame:
+    """The documents that match each benchmark item best, by BM25 over the whole corpus."""
+    return search(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"), length)
+
+
+def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's group of texts that are equal but for the case of A to Z. The largest id of a group stays."""
+    return exact_duplicate_groups(read_table(spark, source, "documents"))

@@ -46,8 +46,8 @@ def test_groups_equal_a_dictionary_whatever_the_filter(spark, rows, ignore_case,
 @pytest.mark.parametrize("size", [FilterSize(), FilterSize(broadcast_bytes=25_000)])
 def test_the_filter_holds_back_all_copies_and_few_other_rows(spark, size):
     documents = spark.range(0, 40_000, 1, 7).selectExpr("id AS doc_id", "string(id % 38000) AS text")
-    marks = screened_digests(documents, size=size).selectExpr("doc_id % 38000 < 2000 AS is_copy", "int(may_repeat) AS held")
-    shares = dict(values(marks.groupBy("is_copy").avg("held")))
+    marks = screened_digests(documents, size=size).selectExpr("doc_id % 38000 < 2000 AS copy", "int(may_repeat) AS n")
+    shares = dict(values(marks.groupBy("copy").avg("n")))
     assert shares[True] == 1 and shares[False] < 0.02
 
 
@@ -69,7 +69,8 @@ def test_dropping_keeps_whole_rows(spark, rows):
     documents = corpus(spark, rows).selectExpr("*", "1 AS row")
     kept = drop_exact_duplicates(documents)
     assert kept.dtypes == documents.dtypes
-    assert_same_rows(records(kept.select("doc_id")), [{"doc_id": row["doc_id"]} for row in by_hand(rows) if row["kept"]])
+    wanted = [{"doc_id": row["doc_id"]} for row in by_hand(rows) if row["kept"]]
+    assert_same_rows(records(kept.select("doc_id")), wanted)
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -72,7 +72,7 @@ def test_an_empty_table_stays_empty_and_nothing_is_shuffled(spark, capsys):
 
 
 @pytest.mark.parametrize(
-    "options", [{"unit": "page"}, {"percent": 101}, {"middle": ""}, {"middle": "<S>"}, {"middle": "##"}, {"middle": ">x"}]
+    "options", [{"unit": "page"}, {"percent": 101}, *({"middle": marker} for marker in ("", "<S>", "##", ">x"))]
 )
 def test_senseless_settings_are_refused(options):
     with pytest.raises(ValueError):

@@ -41,7 +41,14 @@ def encoded(documents: list[dict], tokenizer: str) -> list[bytes]:
 
 @pytest.mark.parametrize(
     ("name", "size"),
-    [("repeated_passages", "sf0.001"), ("benchmark_contamination", "sf0.01"), ("near_duplicates", "sf0.01")],
+    [
+        ("repeated_passages", "sf0.001"),
+        ("benchmark_contamination", "sf0.01"),
+        ("near_duplicates", "sf0.01"),
+        ("infilled_documents", "sf0.1"),
+        ("ranked_documents", "sf0.1"),
+        ("exact_duplicates", "sf0.1"),
+    ],
 )
 def test_against_sql(spark, sample_data, name, size):
     with duckdb.connect() as connection:
@@ -54,7 +61,7 @@ def test_against_sql(spark, sample_data, name, size):
 @pytest.mark.parametrize(
     ("name", "rows"),
     [
-        *((name, 3) for name in jobs_in(queries)),
+        *((name, 3) for name in jobs_in(queries) if name != "ranked_documents"),
         *((name, 0) for name in ("benchmark_contamination", "near_duplicates", "deduplicated_lines")),
     ],
 )
@@ -70,11 +77,11 @@ def test_tables_of_nothing_but_ids_give_one_row_per_id(spark, tmp_path, name, ro
     assert [row[0] for row in values(getattr(queries, name)(spark, str(tmp_path)))] == list(range(rows))
 
 
-def test_the_command_line_offers_all_ten_queries(capsys):
+def test_the_command_line_offers_all_queries(capsys):
     with pytest.raises(SystemExit):
         main(["--help"], jobs_in(queries))
     shown = capsys.readouterr().out
-    assert [name in shown for name in jobs_in(queries)] == [True] * 10
+    assert [name in shown for name in jobs_in(queries)] == [True] * 13
 
 
 def test_stored_tokens(spark, source, documents):
