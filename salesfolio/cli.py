@@ -16,8 +16,9 @@ _OPTIONS = {
     "length": {"type": int, "help": "length of the lists"},
     "page_size": {"type": int, "help": "lines per page"},
     "month": {"help": "the only fiscal month to rebuild, as yyyymm"},
-    "schema": {"help": "catalog schema for the tables; without it the session's current one"},
+    "schema": {"help": "catalog schema in which the tables get their names"},
     "run_day": {"type": date.fromisoformat, "help": "the day to advance to, as yyyy-mm-dd"},
+    "delivery": {"help": "name under which the new rows count once; without it their business day and content"},
     "landing": {"help": "folder in which new files arrive; without it the warehouse's history is replayed"},
 }
 

@@ -6,7 +6,7 @@ from salesfolio.operators.grouping import summarise
 from salesfolio.report.periods import with_total
 from salesfolio.report.sales import IS_COUNTED_ORDER, account_sales
 from salesfolio.sources.scratch import output_folder
-from salesfolio.sources.tables import Table
+from salesfolio.sources.tables import PlainTable
 from salesfolio.sources.warehouse import Warehouse
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
@@ -38,7 +38,7 @@ def approx_category_reach(spark: SparkSession, source: str, output: str | None =
 
     The monthly sketches are stored. Years and totals are unions of them and need no second look at the lines.
     """
-    stored = Table(spark, f"{output_folder(spark, output)}/reach_sketches")
+    stored = PlainTable(spark, f"{output_folder(spark, output)}/reach_sketches")
     monthly = stored.replace(reach_sketches(Warehouse(spark, source))).read()
     periods = with_total(monthly).selectExpr("*", "explode(array(fiscal_month, fiscal_year)) AS period")
     estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in _COUNTED}

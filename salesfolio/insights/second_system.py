@@ -11,7 +11,7 @@ from salesfolio.report.assembly import ORIGIN
 from salesfolio.report.kpis import compare_spend
 from salesfolio.report.sales import coarse_sales
 from salesfolio.sources.scratch import output_folder
-from salesfolio.sources.tables import Table
+from salesfolio.sources.tables import PlainTable
 from salesfolio.sources.warehouse import Warehouse
 
 ITEM_SECTIONS = ("item_sls", "item_qty", "returns")
@@ -27,7 +27,7 @@ def harmonized_items_unpack(spark: SparkSession, source: str, output: str | None
     delivered = Warehouse(spark, source).table("harmonized_dataset")
     sections = delivered.unpivot(["origin", "ship_to_id", "legacy_customer"], list(ITEM_SECTIONS), "section", "text")
     elements = parse_array("text", _ITEM_ELEMENT)
-    quarantine = Table(spark, f"{output_folder(spark, output)}/unreadable_sections")
+    quarantine = PlainTable(spark, f"{output_folder(spark, output)}/unreadable_sections")
     quarantine.replace(sections.where(f"text IS NOT NULL AND {elements} IS NULL"))
     unpacked = sections.selectExpr("origin", "legacy_customer", "section", f"posexplode({elements})")
     return unpacked.selectExpr("origin", "legacy_customer", "section", "pos + 1 AS pos", "col.*")

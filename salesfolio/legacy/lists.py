@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesfolio.functions.amounts import cents
 from salesfolio.operators.grouping import stack_rows, summarise
-from salesfolio.report.assembly import item_sums
 from salesfolio.report.labels import vendor_names
 from salesfolio.report.periods import TOTAL
 from salesfolio.report.sales import ALL_ATTRIBUTES, account_sales
+from salesfolio.report.staging import sum_items
 from salesfolio.report.toplists import (
     ITEMS_BY_QTY,
     ITEMS_BY_SALES,
@@ -118,6 +118,6 @@ def _differences(sales: DataFrame, top: TopList) -> DataFrame:
 @frees_intermediates
 def prior_fill_differences(spark: SparkSession, source: str) -> DataFrame:
     """The accounts whose prior-year figures change with the corrections, per list, and by how much."""
-    sales = item_sums(account_sales(Warehouse(spark, source), *ALL_ATTRIBUTES))
+    sales = stage(sum_items(account_sales(Warehouse(spark, source), *ALL_ATTRIBUTES)), "item-sums")
     lists = (SUBCATEGORIES, VENDORS, ITEMS_BY_SALES, ITEMS_BY_QTY, RETURNS)
     return stage(stack_rows(_differences(sales, top) for top in lists), "differences")

@@ -24,17 +24,18 @@ from salesfolio.legacy.lists import rank_with_old_prior, show_old_prior
 from salesfolio.legacy.projects import twice_read_projects
 from salesfolio.operators.grouping import summarise
 from salesfolio.operators.joins import broadcast_if_small
-from salesfolio.plans.publishing import sections_as_json
+from salesfolio.plans.publishing import report_table, sections_as_json
 from salesfolio.report import assembly, toplists
 from salesfolio.report.accounts import headers, reported_customers
 from salesfolio.report.documents import quote_lines
 from salesfolio.report.kpis import category_choices, compare_spend, count_orders, first_invoices, period_sums
 from salesfolio.report.periods import TOTAL, with_total
+from salesfolio.report.sales import ALL_ATTRIBUTES, account_sales
+from salesfolio.report.staging import SALES_COLUMNS, sum_items
 from salesfolio.report.toplists import LIST_LENGTH, Subject, TopList
 from salesfolio.report.trend import TrendGrid
 from salesfolio.sources.schemas import SECTION_COLUMNS
 from salesfolio.sources.scratch import output_folder, stage, staging_scope
-from salesfolio.sources.tables import DocumentTable
 from salesfolio.sources.warehouse import Warehouse
 
 _ITEM_FIELDS = (*assembly.ITEM_FIELDS, "repeats")
@@ -110,8 +111,8 @@ def _trend_sums(grid: TrendGrid, sales: DataFrame, aliases: DataFrame) -> DataFr
 
 def build_old_report(warehouse: Warehouse, length: int = LIST_LENGTH) -> DataFrame:
     """The old report with JSON sections: one row per customer row of a reported account, and its ``copies``."""
-    sales = assembly.shared_sales(warehouse)
-    sums = assembly.item_sums(sales)
+    sales = stage(account_sales(warehouse, *ALL_ATTRIBUTES).select(*SALES_COLUMNS, "order_no"), "sales")
+    sums = stage(sum_items(sales), "item-sums")
     categories = warehouse.table("dim_lookup").select("cat", "cat_desc")
     customers = reported_customers(warehouse).selectExpr("ship_to_id AS cust", "customer_id", "legacy_customer")
     customers = stage(customers, "customers")
@@ -144,4 +145,4 @@ def account_report_as_written(
     warehouse = Warehouse(spark, source)
     delivered = warehouse.table("harmonized_dataset").selectExpr("*", "1L AS aliases", "1D AS copies")
     rows = build_old_report(warehouse, length).unionByName(delivered)
-    return DocumentTable(spark, f"{output_folder(spark, output)}/published_report_as_written").replace(rows).read()
+    return report_table(spark, output_folder(spark, output), "published_report_as_written").replace(rows).read()

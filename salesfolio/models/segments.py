@@ -10,7 +10,7 @@ from salesfolio.operators.joins import broadcast_if_small
 from salesfolio.report.labels import category_codes
 from salesfolio.report.sales import coarse_sales
 from salesfolio.sources.scratch import output_folder, stage
-from salesfolio.sources.tables import Table
+from salesfolio.sources.tables import PlainTable
 from salesfolio.sources.warehouse import Warehouse
 
 SEGMENTS = 6
@@ -31,7 +31,7 @@ def account_segments(spark: SparkSession, source: str, output: str | None = None
 
     places = members.selectExpr("segment", "posexplode(shares) AS (place, share)")
     means = summarise(places, ["segment", "place"], share="avg(share)", accounts="count(*)")
-    profiles = Table(spark, f"{output_folder(spark, output)}/segment_shares")
+    profiles = PlainTable(spark, f"{output_folder(spark, output)}/segment_shares")
     profiles.replace(means.selectExpr("*", f"array({', '.join(categories)})[place] AS cat"))
 
     centres = summarise(profiles.read(), ["segment"], centre="sort_array(collect_list(struct(place, share))).share")

@@ -1,8 +1,10 @@
 """Lookups that broadcast only after a size check and otherwise spread hot keys over many tasks."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesfolio.functions.text import is_one_of
@@ -36,6 +38,15 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
+def _sketch(key: str) -> str:
+    return f"approx_top_k({key}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
+
+
+def _hot(commonest: list, total: int, partitions: int) -> list:
+    """The values that would fill half a task."""
+    return [value for value, count in commonest if value is not None and count >= total / partitions / 2]
+
+
 class HotKeys:
     """The values that are frequent enough in ``rows`` to overload a task, from sketches of fixed size.
 
@@ -50,14 +61,36 @@ class HotKeys:
     def of(self, key: str) -> list:
         if key not in self._found:
             keys = self._together if key in self._together else [key]
-            sketches = (f"approx_top_k({each}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})" for each in keys)
-            total, *commonest = self._rows.selectExpr("count(*)", *sketches).first()
-            half_a_task = total / shuffle_partitions(self._rows) / 2
+            total, *commonest = self._rows.selectExpr("count(*)", *map(_sketch, keys)).first()
             for each, counts in zip(keys, commonest, strict=True):
-                self._found[each] = [value for value, count in counts if value is not None and count >= half_a_task]
+                self._found[each] = _hot(counts, total, shuffle_partitions(self._rows))
         return self._found[key]
 
 
+class KnownHotKeys(HotKeys):
+    """The hot values of one ``key``, which ``find`` can tell without a pass over the rows."""
+
+    def __init__(self, key: str, find: Callable[[], list]):
+        self._key = key
+        self._find = cache(find)
+
+    def of(self, key: str) -> list:
+        return self._find() if key == self._key else []
+
+
+def observe_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, HotKeys]:
+    """``rows`` with a sketch that fills while they are written. Its hot keys can be asked for only after that."""
+    observation = Observation()
+
+    def find() -> list:
+        seen = observation.get
+        commonest = [(each.get("item"), each["count"]) for each in json.loads(seen.get("commonest") or "[]")]
+        return _hot(commonest, seen.get("total", 0), shuffle_partitions(rows))
+
+    measures = F.expr("count(*) AS total"), F.expr(f"to_json({_sketch(key)}) AS commonest")
+    return rows.observe(observation, *measures), KnownHotKeys(key, find)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", skewed_like: DataFrame | HotKeys | None = None
 ) -> DataFrame:

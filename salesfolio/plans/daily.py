@@ -16,13 +16,14 @@ from salesfolio.plans.publishing import (
     report_table,
 )
 from salesfolio.quality.validation import check_schemas
-from salesfolio.report.assembly import build_report, shared_sales
+from salesfolio.report.assembly import build_report
+from salesfolio.report.staging import ReportSales
 from salesfolio.report.toplists import LIST_LENGTH
 from salesfolio.report.trend import TrendGrid
 from salesfolio.sources.changes import source_state
 from salesfolio.sources.schemas import SECTION_COLUMNS
 from salesfolio.sources.scratch import output_folder, staging_scope
-from salesfolio.sources.tables import PlainTable
+from salesfolio.sources.tables import NamedTable, PlainTable
 from salesfolio.sources.warehouse import Warehouse
 
 
@@ -31,18 +32,22 @@ class DailyRun:
 
     A run is identified by its business day, its list length and the state of the source files. Every table
     records the run that wrote it, so a restart keeps what is finished and a new delivery rebuilds everything.
+    With a ``schema`` the tables go by their names in the catalog, and are replaced without a gap for their readers.
     """
 
-    def __init__(self, spark: SparkSession, source: str, output: str, length: int = LIST_LENGTH):
+    def __init__(
+        self, spark: SparkSession, source: str, output: str, length: int = LIST_LENGTH, schema: str | None = None
+    ):
         self._warehouse = Warehouse(spark, source)
         self._output = output
         self._length = length
+        self._schema = schema
         check_schemas(self._warehouse)
         self._delivered = delivered_rows(self._warehouse)
         self.name = f"{self._warehouse.calendar.last_business_day} top {length} of {source_state(self._warehouse)}"
 
-    def table(self, name: str) -> PlainTable:
-        return report_table(self._warehouse.spark, self._output, name)
+    def table(self, name: str) -> PlainTable | NamedTable:
+        return report_table(self._warehouse.spark, self._output, name, self._schema)
 
     @staging_scope()
     def run(self, publish: bool = True) -> list[str]:
@@ -51,11 +56,11 @@ class DailyRun:
         With ``publish=False`` the run stops once the report dataset is stored, and the web shop keeps reading
         the earlier published table until the run is started again.
         """
-        sales = cache(lambda: shared_sales(self._warehouse))
+        sales = cache(lambda: ReportSales(self._warehouse))
         grid = cache(lambda: TrendGrid(self._warehouse))
         steps = {
             MONTH_TABLE: lambda: grid().month_starts(),
-            TREND_TABLE: lambda: grid().as_rows(grid().sums(sales())),
+            TREND_TABLE: lambda: grid().as_rows(sales().from_days(grid().sums)),
             REPORT_TABLE: lambda: build_report(self._warehouse, self._length, sales()),
         }
         if publish:

@@ -3,20 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesfolio.functions.amounts import total_in_cents
-from salesfolio.functions.json_text import parse_array
+from salesfolio.functions.json_text import element_texts, parse_array
 from salesfolio.functions.text import identifier
 from salesfolio.operators.grouping import stack_rows, summarise
 from salesfolio.plans.daily import DailyRun
-from salesfolio.plans.publishing import MONTH_TABLE, PUBLISHED_TABLE, REPORT_TABLE, TREND_TABLE
+from salesfolio.plans.publishing import (
+    MONTH_TABLE,
+    PUBLISHED_TABLE,
+    REPORT_TABLE,
+    TREND_TABLE,
+    delivered_rows,
+    published_rows,
+    report_table,
+)
+from salesfolio.report.assembly import build_report
 from salesfolio.report.periods import TOTAL
 from salesfolio.report.toplists import LIST_LENGTH
+from salesfolio.sources.changes import source_state
 from salesfolio.sources.registry import register_table, schema_or_default
-from salesfolio.sources.schemas import SCHEMAS
-from salesfolio.sources.scratch import output_folder
+from salesfolio.sources.schemas import SCHEMAS, SECTION_COLUMNS
+from salesfolio.sources.scratch import output_folder, staging_scope
+from salesfolio.sources.tables import NamedTable
 from salesfolio.sources.warehouse import CATALOG_PREFIX, Warehouse
 
 SOURCE_SCHEMA = "salesfolio_sources"
-DEPLOYED_TABLES = (MONTH_TABLE, TREND_TABLE, REPORT_TABLE, PUBLISHED_TABLE)
+
+_PUBLISHED_SPEND = parse_array("spend", "struct<tf: string, cat: string, cy: decimal(20, 2)>")
 
 
 def register_sources(warehouse: Warehouse, schema: str = SOURCE_SCHEMA) -> str:
@@ -28,20 +40,19 @@ def register_sources(warehouse: Warehouse, schema: str = SOURCE_SCHEMA) -> str:
     return f"{CATALOG_PREFIX}{schema}"
 
 
-def describe_deployed(spark: SparkSession, schema: str) -> DataFrame:
-    """Rows and year-to-date spend per table, origin and account, as anyone sees them who knows only the names."""
+def _spend_in(elements: str) -> str:
+    overall = f"filter({elements}, kpi -> kpi.tf = 'fy' AND kpi.cat = '{TOTAL}' AND kpi.cy IS NOT NULL)"
+    add = "(total, kpi) -> CAST(total + kpi.cy AS DECIMAL(30, 2))"
+    return f"aggregate({overall}, CAST(0 AS DECIMAL(30, 2)), {add}) AS spend"
 
-    def spend_in(elements: str) -> str:
-        overall = f"filter({elements}, kpi -> kpi.tf = 'fy' AND kpi.cat = '{TOTAL}' AND kpi.cy IS NOT NULL)"
-        add = "(total, kpi) -> CAST(total + kpi.cy AS DECIMAL(30, 2))"
-        return f"aggregate({overall}, CAST(0 AS DECIMAL(30, 2)), {add}) AS spend"
 
-    from_json = parse_array("spend", "struct<tf: string, cat: string, cy: decimal(20, 2)>")
+def describe_deployed(spark: SparkSession, schema: str) -> DataFrame:
+    """Rows and year-to-date spend per table, origin and account, as anyone sees them who knows only the names."""
     columns = {
         MONTH_TABLE: [],
         TREND_TABLE: ["cust AS account", f"if(tf = 'fy' AND cat = '{TOTAL}', cy, 0) AS spend"],
-        REPORT_TABLE: ["origin", "ship_to_id AS account", spend_in("spend")],
-        PUBLISHED_TABLE: ["origin", "ship_to_id AS account", spend_in(from_json)],
+        REPORT_TABLE: ["origin", "ship_to_id AS account", _spend_in("spend")],
+        PUBLISHED_TABLE: ["origin", "ship_to_id AS account", _spend_in(_PUBLISHED_SPEND)],
     }
     rows = stack_rows(
         spark.table(identifier(schema, name)).selectExpr(f"'{name}' AS table_name", *columns[name]) for name in columns
@@ -59,8 +70,30 @@ def catalog_report_deploy(
     Their files lie in ``output``. A ``source`` that is a folder is first registered in the catalog.
     """
     schema = schema_or_default(spark, schema)
-    run = DailyRun(spark, register_sources(Warehouse(spark, source)), output_folder(spark, output), length)
-    run.run()
-    for name in DEPLOYED_TABLES:
-        register_table(spark, schema, name, run.table(name).path)
+    DailyRun(spark, register_sources(Warehouse(spark, source)), output_folder(spark, output), length, schema).run()
     return describe_deployed(spark, schema)
+
+
+def describe_edition(published: DataFrame) -> DataFrame:
+    """Rows, elements of readable sections and year-to-date spend per origin and account of a published table."""
+    elements = " + ".join(f"coalesce(array_size({element_texts(name)}), 0L)" for name in SECTION_COLUMNS)
+    rows = published.selectExpr("origin", "ship_to_id", f"{elements} AS elements", _spend_in(_PUBLISHED_SPEND))
+    measures = {"report_rows": "count(*)", "elements": "sum(elements)", "ytd_spend": total_in_cents("spend")}
+    return summarise(rows, ["origin", "ship_to_id"], **measures)
+
+
+@staging_scope()
+def prepare_edition(warehouse: Warehouse, table: NamedTable, run: str, length: int = LIST_LENGTH) -> str:
+    """Write the published rows as an edition of ``table``, unless a stopped attempt of the same ``run`` has."""
+    delivered = delivered_rows(warehouse)
+    return table.prepared(run) or table.prepare(published_rows(build_report(warehouse, length), delivered), run)
+
+
+def catalog_report_publish(
+    spark: SparkSession, source: str, output: str | None = None, schema: str | None = None, length: int = LIST_LENGTH
+) -> DataFrame:
+    """Replace the published table under its catalog name while it is being read, and describe the new edition."""
+    warehouse = Warehouse(spark, source)
+    table = report_table(spark, output_folder(spark, output), PUBLISHED_TABLE, schema or "")
+    edition = prepare_edition(warehouse, table, f"top {length} of {source_state(warehouse)}", length)
+    return describe_edition(table.switch_to(edition).read())

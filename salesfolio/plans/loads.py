@@ -7,7 +7,7 @@ from salesfolio.functions.text import fold_ascii
 from salesfolio.operators.grouping import summarise
 from salesfolio.report.sales import summarise_base, window_lines
 from salesfolio.sources.scratch import output_folder, stage, staging_scope
-from salesfolio.sources.tables import Table
+from salesfolio.sources.tables import PlainTable
 from salesfolio.sources.warehouse import Warehouse
 
 _IS_ACCEPTED = "status IN ('active', 'idle')"
@@ -57,8 +57,8 @@ def report_list_load(spark: SparkSession, source: str, output: str | None = None
     """
     output = output_folder(spark, output)
     entries = stage(classify_list_entries(Warehouse(spark, source)), "list")
-    accepted = Table(spark, f"{output}/report_list_accepted").replace(entries.where(_IS_ACCEPTED))
-    rejected = Table(spark, f"{output}/report_list_rejected").replace(entries.where(f"NOT {_IS_ACCEPTED}"))
+    accepted = PlainTable(spark, f"{output}/report_list_accepted").replace(entries.where(_IS_ACCEPTED))
+    rejected = PlainTable(spark, f"{output}/report_list_rejected").replace(entries.where(f"NOT {_IS_ACCEPTED}"))
     return accepted.read().unionByName(rejected.read())
 
 
@@ -71,9 +71,9 @@ def sales_base_load(spark: SparkSession, source: str, output: str | None = None)
         "*", "yyyy || mm AS fiscal_month", f"CASE {checks} ELSE 'loaded' END AS outcome"
     )
     base = stage(base, "base")
-    loaded = Table(spark, f"{output}/sales_base", partition_by="fiscal_month")
+    loaded = PlainTable(spark, f"{output}/sales_base", partition_by=["fiscal_month"])
     loaded.replace(base.where("outcome = 'loaded'").drop("outcome").hint("rebalance", "fiscal_month"))
-    quarantine = Table(spark, f"{output}/sales_base_quarantine").replace(base.where("outcome <> 'loaded'"))
+    quarantine = PlainTable(spark, f"{output}/sales_base_quarantine").replace(base.where("outcome <> 'loaded'"))
     return summarise(
         loaded.read().selectExpr("*", "'loaded' AS outcome").unionByName(quarantine.read()),
         ["fy", "mm", "outcome"],

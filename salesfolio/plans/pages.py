@@ -7,7 +7,7 @@ from salesfolio.operators.joins import join_lookup
 from salesfolio.operators.numbering import number_rows
 from salesfolio.report.documents import LINE_DETAILS, project_lines, quote_lines
 from salesfolio.sources.scratch import output_folder, staging_scope
-from salesfolio.sources.tables import Table
+from salesfolio.sources.tables import PlainTable
 from salesfolio.sources.warehouse import Warehouse
 
 PAGE_SIZE = 200
@@ -37,4 +37,4 @@ def document_pages(
 ) -> DataFrame:
     """Store all quote and project lines in pages of limited size that the web shop can fetch one at a time."""
     pages = paged_documents(Warehouse(spark, source), page_size)
-    return Table(spark, f"{output_folder(spark, output)}/document_pages").replace(pages).read()
+    return PlainTable(spark, f"{output_folder(spark, output)}/document_pages").replace(pages).read()

@@ -11,7 +11,7 @@ from salesfolio.operators.grouping import stack_rows, summarise
 from salesfolio.sources.calendar import FiscalCalendar
 from salesfolio.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS
 from salesfolio.sources.scratch import output_folder
-from salesfolio.sources.tables import Table
+from salesfolio.sources.tables import PlainTable
 from salesfolio.sources.warehouse import Warehouse
 
 # The keys that the report looks up, by the table they stand in.
@@ -107,7 +107,7 @@ def source_validation(spark: SparkSession, source: str, output: str | None = Non
     check_schemas(warehouse, dict.fromkeys([*CHECKED_KEYS, *PRIMARY_KEYS]))
     check_primary_keys(warehouse)
     FiscalCalendar(warehouse.table("dim_fiscaldates"))
-    unmatched = Table(spark, f"{output_folder(spark, output)}/unmatched_keys").replace(unmatched_values(warehouse))
+    unmatched = PlainTable(spark, f"{output_folder(spark, output)}/unmatched_keys").replace(unmatched_values(warehouse))
     totals = stack_rows(
         warehouse.table(table)
         .selectExpr("count(*) AS total_rows")

@@ -25,25 +25,38 @@ def reported_customers(warehouse: Warehouse) -> DataFrame:
     return join_lookup(warehouse.table("dim_customer"), accounts, "ship_to_id", "left_semi")
 
 
-def _with_last_purchase(warehouse: Warehouse) -> DataFrame:
-    """The ``reported_customers`` with ``lastpurchased``, which takes the whole history.
+def customer_purchases(warehouse: Warehouse) -> DataFrame:
+    """Each buying ``customer_key`` with its account, whether it is ``listed``, its latest ``dt`` and ``window_lines``.
 
-    One pass over two columns of the invoice lines tells both who has reported sales and when they last
+    One pass over two columns of the whole history tells both who has reported sales and when they last
     bought. The lines are reduced to one row per customer key before they meet the customer table.
     """
-    customers = warehouse.table("dim_customer")
     window = warehouse.calendar.window.selectExpr("date_key AS invoice_date_key", "true AS in_window")
     lines = warehouse.attach(warehouse.table("fact_sales"), "invoice_date_key", "dt")
     lines = warehouse.join(lines, window, "invoice_date_key", "left")
-    buyers = summarise(lines, ["customer_key"], dt="max(dt)", in_window="max(in_window)")
+    buyers = summarise(lines, ["customer_key"], dt="max(dt)", window_lines="count(in_window)")
+    accounts = warehouse.table("dim_customer").select("customer_key", "ship_to_id")
     listed = listed_customers(warehouse).selectExpr("customer_key", "true AS listed")
-    accounts = summarise(
-        buyers.join(customers, "customer_key").join(listed, "customer_key", "left"),
-        ["ship_to_id"],
-        lastpurchased="max(dt)",
-        reported="max(listed AND in_window)",
-    )
-    return join_lookup(customers, accounts.where("reported").drop("reported"), "ship_to_id")
+    return buyers.join(accounts, "customer_key", "left").join(listed, "customer_key", "left")
+
+
+def _with_last_purchase(warehouse: Warehouse, purchases: DataFrame) -> DataFrame:
+    """The ``reported_customers`` with ``lastpurchased``."""
+    reported = "max(listed AND window_lines > 0)"
+    accounts = summarise(purchases, ["ship_to_id"], lastpurchased="max(dt)", reported=reported)
+    return join_lookup(warehouse.table("dim_customer"), accounts.where("reported").drop("reported"), "ship_to_id")
+
+
+def narrowed_to(warehouse: Warehouse, accounts: DataFrame) -> Warehouse:
+    """The warehouse as if it knew only these accounts, each with all its customer rows."""
+    customers = join_lookup(warehouse.table("dim_customer"), accounts, "ship_to_id", "left_semi")
+    return warehouse.replacing(dim_customer=customers)
+
+
+def accounts_of(warehouse: Warehouse, buyers: DataFrame) -> DataFrame:
+    """The ``ship_to_id`` of every ``customer_key`` among ``buyers``."""
+    keys = buyers.select("customer_key").distinct()
+    return warehouse.table("dim_customer").join(keys, "customer_key", "left_semi").select("ship_to_id")
 
 
 def credit_records(warehouse: Warehouse) -> DataFrame:
@@ -66,9 +79,13 @@ def _with_credit(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     return join_lookup(padded, customers, "ship_to_id", skewed_like=warehouse.hot_keys("fact_credit"))
 
 
-def headers(warehouse: Warehouse) -> DataFrame:
-    """The header lines: one for each customer row and credit record of a reported account."""
-    customers = warehouse.attach(_with_last_purchase(warehouse), "freightcode_key", "freight_desc")
+def headers(warehouse: Warehouse, purchases: DataFrame | None = None) -> DataFrame:
+    """The header lines: one for each customer row and credit record of a reported account.
+
+    ``purchases`` takes ``customer_purchases`` that are already staged.
+    """
+    purchases = customer_purchases(warehouse) if purchases is None else purchases
+    customers = warehouse.attach(_with_last_purchase(warehouse, purchases), "freightcode_key", "freight_desc")
     return _with_credit(warehouse, customers).selectExpr(
         "ship_to_id AS cust",
         "ship_to_id AS custnum",

@@ -5,7 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from salesfolio.operators.grouping import stack_rows, summarise
+from salesfolio.functions.amounts import magnitude_band
+from salesfolio.operators.grouping import stack_rows
 from salesfolio.operators.joins import join_lookup
 from salesfolio.operators.nesting import Section, SectionRows, nest, nest_in_chunks
 from salesfolio.report import toplists
@@ -20,11 +21,10 @@ from salesfolio.report.kpis import (
 )
 from salesfolio.report.labels import category_names
 from salesfolio.report.periods import TIMEFRAME_CAPTIONS, TOTAL
-from salesfolio.report.sales import ALL_ATTRIBUTES, IS_RETURN, account_sales
+from salesfolio.report.staging import ReportSales
 from salesfolio.report.toplists import LIST_LENGTH, TopList, label_list, rank_list
 from salesfolio.report.trend import TrendGrid
 from salesfolio.sources.schemas import SECTION_COLUMNS
-from salesfolio.sources.scratch import stage
 from salesfolio.sources.warehouse import Warehouse
 
 # The code of the order system whose data the warehouse holds.
@@ -36,10 +36,11 @@ _FIGURES = ("slscy", "slspy", "slsvar", "qtycy", "qtypy")
 ITEM_FIELDS = ("tf", "cat", "vendor", "item", "itemdesc", *_FIGURES)
 ITEM_LISTS = {"item_sls": toplists.ITEMS_BY_SALES, "item_qty": toplists.ITEMS_BY_QTY, "returns": toplists.RETURNS}
 
-HEADER = Section(
-    "cust_data",
-    ("custnum", "custname", "established", "lastpurchased", "credit", "creditterms", "pastdue", "freightterms"),
-)
+_HEADER_FIELDS = ("custnum", "custname", "established", "lastpurchased", "credit", "creditterms")
+# The band rises with the amount and so leaves the order as it is. It only lets many records be sorted in chunks.
+_HEADER_CHUNK = (*_HEADER_FIELDS, f"sign(pastdue) * ({magnitude_band('abs(pastdue)')})")
+
+HEADER = Section("cust_data", (*_HEADER_FIELDS, "pastdue", "freightterms"), order=_HEADER_CHUNK)
 SPEND = Section("spend", _KPI_FIELDS)
 ORDERS = Section("orders", _KPI_FIELDS)
 CHART = Section("cat", ("tf", "cat", "catdesc", "cy", "py"), order=("tf", "catdesc"))
@@ -69,19 +70,6 @@ def paying_customer(account: str) -> str:
     return f"left({account}, 5)"
 
 
-def shared_sales(warehouse: Warehouse) -> DataFrame:
-    """The report's invoice lines, staged so that the lookups run once however many sections read them."""
-    columns = ("cust", "date_id", "fy", "fm", "order_no", "item_id", *ALL_ATTRIBUTES, "qty", "sls")
-    return stage(account_sales(warehouse, *ALL_ATTRIBUTES).selectExpr(*columns), "sales")
-
-
-def item_sums(sales: DataFrame) -> DataFrame:
-    """Invoice lines without days and orders, staged. That is all the detail that spend, chart and lists need."""
-    lines = sales.selectExpr("* EXCEPT (order_type)", f"if({IS_RETURN}, order_type, NULL) AS order_type")
-    grain = ("cust", "fy", "fm", "item_id", *ALL_ATTRIBUTES)
-    return stage(summarise(lines, grain, qty="sum(qty)", sls="sum(sls)"), "item-sums")
-
-
 def list_sections(
     rank: Callable[[TopList], DataFrame],
     label: Callable[..., DataFrame],
@@ -110,10 +98,13 @@ def assemble(
     """Put the sections beside each row of ``accounts`` that has sales. Further account columns are kept.
 
     ``documents`` belong to paying customers. They are sorted by timeframe, day and branch across tasks, nested once
-    per customer, and copied to its accounts by the very last join. The trend's gaps are closed after that.
+    per customer, and copied to its accounts by the very last join. The trend's gaps are closed after that. An
+    account's header lines are sorted across tasks too, since nothing limits its credit records.
     """
     accounts_by_payer = accounts.selectExpr("*", f"{paying_customer('cust')} AS payer")
-    rows = nest(sections, "cust").join(accounts_by_payer.join(grid.filled_slots(trend_sums), "cust"), "cust")
+    header = nest_in_chunks({HEADER: sections[HEADER]}, "cust", leading=len(_HEADER_CHUNK))
+    rows = nest({section: lines for section, lines in sections.items() if section != HEADER}, "cust")
+    rows = rows.join(header, "cust").join(accounts_by_payer.join(grid.filled_slots(trend_sums), "cust"), "cust")
     owned = {section: lines.where("cust IS NOT NULL") for section, lines in documents.items()}
     by_payer = nest_in_chunks(owned, "cust", leading=3).withColumnRenamed("cust", "payer")
     rows = join_lookup(rows, by_payer, "payer", "left", skewed_like=accounts_by_payer)
@@ -130,21 +121,24 @@ def assemble(
     )
 
 
-def build_report(warehouse: Warehouse, length: int = LIST_LENGTH, sales: DataFrame | None = None) -> DataFrame:
+def build_report(warehouse: Warehouse, length: int = LIST_LENGTH, sales: ReportSales | None = None) -> DataFrame:
     """The report rows of all listed accounts with sales.
 
-    ``length`` cuts the vendor, item and return lists. ``sales`` takes ``shared_sales`` that are already staged.
+    ``length`` cuts the vendor, item and return lists. With ``sales``, the warehouse's invoice lines are not read.
     """
-    sales = shared_sales(warehouse) if sales is None else sales
-    sums = item_sums(sales)
+    sales = sales or ReportSales(warehouse)
+
+    def rank(top: TopList) -> DataFrame:
+        return sales.from_items(partial(rank_list, top=top, laid_out=True))
+
     sections = {
-        HEADER: headers(warehouse),
-        SPEND: compare_spend(sums),
-        ORDERS: count_orders(warehouse, first_invoices(sales)),
-        CHART: compare_categories(warehouse, sums),
-        CHOICES: category_choices(sums, category_names(warehouse)),
-        **list_sections(partial(rank_list, sums), partial(label_list, warehouse), length),
+        HEADER: headers(warehouse, sales.purchases),
+        SPEND: sales.from_items(compare_spend),
+        ORDERS: sales.from_orders(lambda orders: count_orders(warehouse, first_invoices(orders))),
+        CHART: sales.from_items(partial(compare_categories, warehouse)),
+        CHOICES: sales.from_items(partial(category_choices, names=category_names(warehouse))),
+        **list_sections(rank, partial(label_list, warehouse.knowing("fact_sales", sales.hot_items)), length),
     }
     documents = {QUOTES: quote_lines(warehouse), PROJECTS: project_lines(warehouse)}
     grid = TrendGrid(warehouse)
-    return assemble(account_identities(warehouse), sections, documents, grid, grid.sums(sales))
+    return assemble(account_identities(warehouse), sections, documents, grid, sales.from_days(grid.sums))

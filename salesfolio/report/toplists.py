@@ -65,14 +65,14 @@ ITEMS_BY_QTY = TopList("top_items_by_qty", ITEM, order="qtycy DESC NULLS FIRST")
 RETURNS = TopList("top_returns", ITEM, order="slscy ASC NULLS LAST", returns_only=True)
 
 
-def category_sums(sales: DataFrame, top: TopList, scope: Sequence[str] = ()) -> DataFrame:
+def category_sums(sales: DataFrame, top: TopList, scope: Sequence[str] = (), laid_out: bool = False) -> DataFrame:
     """The ``period_sums`` of everything that could enter the list, kept apart by the columns ``scope``.
 
     Where a fixed-size dimension bounds the sums of even the largest account, they are brought into one
-    partition per account, and nothing that follows needs another shuffle.
+    partition per account, unless ``sales`` are ``laid_out`` already, and nothing that follows needs another shuffle.
     """
     sums = period_sums(sales.where(IS_RETURN) if top.returns_only else sales, *scope, top.subject.key)
-    return sums if top.subject.grows else spread_by(sums, "cust")
+    return sums if top.subject.grows or laid_out else spread_by(sums, "cust")
 
 
 def with_overall(sums: DataFrame, *keys: str) -> DataFrame:
@@ -99,9 +99,9 @@ def keep_leaders(sums: DataFrame, top: TopList, scope: Sequence[str] = ()) -> Da
     )
 
 
-def rank_list(sales: DataFrame, top: TopList, scope: Sequence[str] = ()) -> DataFrame:
+def rank_list(sales: DataFrame, top: TopList, scope: Sequence[str] = (), laid_out: bool = False) -> DataFrame:
     """The list's rows with their figures and rank ``r``, without labels."""
-    sums = with_overall(category_sums(sales, top, scope), *scope, top.subject.key)
+    sums = with_overall(category_sums(sales, top, scope, laid_out), *scope, top.subject.key)
     return keep_leaders(sums, top, scope)
 
 

@@ -91,16 +91,20 @@ class TrendGrid:
         months = self.slots.where("tf = 'fy'")
         return months.selectExpr("dt AS date_id", "substr(CAST(dt AS STRING), -4, 2) AS mm", "cat")
 
-    def _place(self, sales: DataFrame) -> DataFrame:
-        """Repeat each sale for the points (``tf``, ``dt``) that show it. A sale that none shows is kept too."""
+    @cached_property
+    def feeds(self) -> DataFrame:
+        """Each ``date_id`` with every point (``tf``, ``dt``) that shows its sales, and whether as ``is_current``."""
         feeds = [
             (date_id, point.tf, point.date_id, is_current)
             for point in self._points
             for is_current, days in ((True, point.current_days), (False, point.prior_days))
             for date_id in days
         ]
-        points = self._frame(feeds, date_id=pa.int32(), tf=pa.string(), dt=pa.int32(), is_current=pa.bool_())
-        return sales.join(F.broadcast(points), "date_id", "left")
+        return self._frame(feeds, date_id=pa.int32(), tf=pa.string(), dt=pa.int32(), is_current=pa.bool_())
+
+    def _place(self, sales: DataFrame) -> DataFrame:
+        """Repeat each sale for the points that show it. A sale that none shows is kept too."""
+        return sales.join(F.broadcast(self.feeds), "date_id", "left")
 
     def sums(self, sales: DataFrame) -> DataFrame:
         """``cy`` and ``py`` per account, ``tf``, ``cat`` and ``dt``, only where there are sales."""
@@ -122,6 +126,14 @@ class TrendGrid:
         """The expression that turns ``filled`` into the elements of all slots, in chart order."""
         return f"transform({self._zeros()}, (zero, number) -> coalesce(filled[number], zero))"
 
+    def moved_from(self, earlier: Sequence[Row]) -> str | None:
+        """The expression that moves a ``trend`` with the ``earlier`` slots onto this grid, unless it is the same."""
+        places = {(slot.tf, slot.cat, slot.dt): place for place, slot in enumerate(earlier)}
+        if list(places) == self._slots:
+            return None
+        sources = f"from_json('{json.dumps([places.get(slot, -1) for slot in self._slots])}', 'array<int>')"
+        return f"zip_with({self._zeros()}, {sources}, (zero, place) -> coalesce(get(trend, place), zero))"
+
     def as_rows(self, sums: DataFrame) -> DataFrame:
         """One row per account of ``sums`` and slot, with zeros where nothing was sold."""
         return (

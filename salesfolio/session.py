@@ -1,5 +1,7 @@
 """A Spark session suited to the jobs. They give the same results in any other session."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -18,3 +20,11 @@ RECOMMENDED_SETTINGS = {
 def session_builder(job: str) -> SparkSession.Builder:
     """A builder with the recommended settings. Master, memory and partitions are left to the deployment."""
     return SparkSession.builder.appName(f"salesfolio {job}").config(map=RECOMMENDED_SETTINGS)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A copy of ``spark`` with other ``settings``, which leaves the session as its other users know it."""
+    own = spark.newSession()
+    for name, value in [*(spark.conf.getAll.items() - own.conf.getAll.items()), *settings.items()]:
+        own.conf.set(name, value)
+    return own

@@ -9,12 +9,16 @@ class Files:
     """The file system on which ``location`` lies."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
+        self._path = self._hadoop_class("Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.isDirectory(self._path(path))
+
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
@@ -56,6 +60,16 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def rename_over(self, source: str, target: str) -> None:
+        """Let a file take the place of another."""
+        options = self._spark.sparkContext._gateway.new_array(self._hadoop_class("Options$Rename"), 1)
+        options[0] = self._hadoop_class("Options$Rename").OVERWRITE
+        context = self._hadoop_class("FileContext").getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(self._path(self.absolute(source)), self._path(self.absolute(target)), options)
+
+    def _hadoop_class(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
+
 
 class TemporaryFolder(Files):
     """A new folder with a name of its own below ``parent``. It goes when the application ends, at the latest."""

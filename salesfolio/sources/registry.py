@@ -1,14 +1,19 @@
 """Names in the session's catalog for folders of Parquet files."""
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 from salesfolio.functions.text import identifier, literal
 from salesfolio.sources.files import Files
 
 
+def _details(spark: SparkSession, table: str) -> dict[str, str]:
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+
+
 def table_location(spark: SparkSession, table: str) -> str | None:
-    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
-    return details.get("Location")
+    return _details(spark, table).get("Location")
 
 
 def schema_or_default(spark: SparkSession, schema: str | None) -> str:
@@ -19,15 +24,15 @@ def schema_or_default(spark: SparkSession, schema: str | None) -> str:
 def register_table(spark: SparkSession, schema: str, name: str, location: str) -> None:
     """Make ``schema.name`` an external table over the files now at ``location``, in place of any table of that name.
 
-    An entry that is already right is only refreshed, so that readers never find the name missing.
+    An entry made here before is switched to the new location in one step, so readers never find the name missing.
+    Only a foreign table, or one whose columns change, has to be dropped first.
     """
     location = Files(spark, location).absolute(location)
     table, columns = identifier(schema, name), spark.read.parquet(location).schema.toDDL()
-    comment = f"The Parquet files at {location}"
+    comment = f"Parquet files with the columns {hashlib.sha256(columns.encode()).hexdigest()[:16]}"
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)}")
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).description == comment:
-        spark.catalog.refreshTable(table)
-        if spark.table(table).schema.toDDL() == columns:
-            return
+    if spark.catalog.tableExists(table) and _details(spark, table).get("Comment") == comment:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
+        return
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet COMMENT {literal(comment)} LOCATION {literal(location)}")

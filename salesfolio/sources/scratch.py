@@ -1,13 +1,15 @@
 """Intermediate results on storage that every executor can reach and that outlives any of them."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from tempfile import gettempdir
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesfolio.functions.text import is_one_of, literal
 from salesfolio.operators.sizing import reads_from
 from salesfolio.sources.files import TemporaryFolder
 
@@ -48,6 +50,39 @@ def stage(rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFra
     return staged
 
 
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table that is dropped again, which leaves its files alone."""
+    name = f"salesfolio_staged_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def stage_in_buckets(rows: DataFrame, purpose: str, key: str, buckets: int, apart: Sequence = ()) -> list[DataFrame]:
+    """``stage`` rows that are partitioned by ``key`` in hash buckets, so that grouping by it needs no shuffle.
+
+    The rows of the keys ``apart``, if any are named, form a second table that is read in splits as usual. Only the
+    catalog can tell Spark of buckets, so the table has a name there while it is written and opened.
+    """
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark), f"salesfolio-{purpose}")
+    path, columns = folder.absolute(f"{folder.path}/rows"), rows.schema.toDDL()
+    marked = rows.selectExpr("*", f"if({is_one_of(key, apart)}, 1, 0) AS apart")
+    with _passing_name(spark) as name:
+        writer = marked.write.option("parquet.enable.dictionary", False).bucketBy(buckets, key)
+        writer.saveAsTable(name, "parquet", partitionBy="apart", path=path)
+    with _passing_name(spark) as name:
+        layout = f"CLUSTERED BY ({key}) INTO {buckets:d} BUCKETS LOCATION {literal(f'{path}/apart=0')}"
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout}")
+        staged = [spark.table(name)]
+    _staged_in_scope.get({})[folder] = staged[0]
+    if apart:
+        staged.append(spark.read.schema(marked.schema).parquet(path).where("apart = 1").drop("apart"))
+    return staged
+
+
 @contextmanager
 def staging_scope() -> Iterator[dict[TemporaryFolder, DataFrame]]:
     """Frees the tables staged within it when it ends. As a decorator, for jobs that store all they return."""

@@ -1,21 +1,20 @@
-"""Stored results that change all at once or not at all.
+"""Stored results: ordinary folders of files, which any tool can read by path or by a name in the catalog.
 
-Overwriting a folder in place leaves readers with half a table if the job stops. Here Spark writes every
-change to a new folder, and a small numbered version file, created last, names the folders that make up the
-table. Nothing is ever deleted. A table has one writer at a time.
+Spark's own overwrite empties a folder before it fills it, so a job that stops would leave half a table. New rows are
+therefore written to a new folder first. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from salesfolio.sources.files import Files
+from salesfolio.functions.text import identifier
+from salesfolio.sources.files import Files, TemporaryFolder
+from salesfolio.sources.registry import register_table, table_location
 
 # For rows that are whole documents, from kilobytes to many megabytes each. Spark reads up to 4,096 rows of a row
 # group at once, which at these sizes could exhaust an executor.
@@ -25,174 +24,151 @@ DOCUMENT_OPTIONS = {
     "ignoreNullFields": "true",
 }
 
+# The file beside the rows that gives their schema, even if there are none, and the tag of the run that wrote them.
+_NOTE = "_table"
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    tags: list[str] = field(default_factory=list)
-    properties: dict = field(default_factory=dict)
 
+def _note(files: Files, folder: str) -> dict:
+    return json.loads(files.read_text(f"{folder}/{_NOTE}")) if files.exists(f"{folder}/{_NOTE}") else {}
 
-class Table:
-    """A table at ``path``, optionally split into one folder per value of the column ``partition_by``.
 
-    A write may carry a ``tag`` that names the batch or run it came from. The tag is committed together with
-    the rows, so ``holds(tag)`` tells a restarted job exactly which work is already done. ``properties``
-    holds the table's settings and how far its sources have been read, and is stored with every change.
-    """
+class PlainTable:
+    """A folder that holds a table's current files and nothing else, in subfolders by the columns ``partition_by``.
 
-    write_options: dict[str, str] = {}
+    To replace it, a draft is written to ``<path>.versions`` and the folders trade places by two renames. ``read``
+    finds the earlier rows even between those two. Readers that must never miss the table need a ``NamedTable``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        **write_options: str,
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.partition_by = partition_by
         self.file_format = file_format
+        self.partition_by = list(partition_by)
+        self._write_options = write_options
+        self._versions = f"{self.path}.versions"
         self._files = Files(spark, self.path)
-        self._known = _Version()
-        self.properties = dict(self._latest().properties)
 
-    @property
-    def version(self) -> int:
-        """The number of changes committed so far; 0 while the table does not exist."""
-        return self._latest().number
+    def exists(self) -> bool:
+        return bool(_note(self._files, self._current()))
 
     def holds(self, tag: str) -> bool:
-        return tag in self._latest().tags
+        return _note(self._files, self.path).get("tag") == tag
 
-    def folders(self, latest_write: bool = False) -> list[str]:
-        """The folders that hold the table's current files, or only those that its ``latest_write`` added."""
-        version = self._latest()
-        prefix = f"write=v{version.number}-" if latest_write else ""
-        return [f"{self.path}/{folder}" for folder in version.folders if folder.startswith(prefix)]
+    def partitions(self, folder: str | None = None) -> list[str]:
+        """The names of the table's outermost partition folders, or of those in a draft ``folder``."""
+        return [name for name in self._files.names_in(folder or self.path) if "=" in name]
 
     def unused_folders(self) -> list[str]:
-        """Superseded and unfinished writes, which a retention job may clear while no writer is running."""
-        used = {folder.partition("/")[0] for folder in self._latest().folders}
-        written = [name for name in self._files.names_in(self.path) if name.startswith("write=")]
-        return [f"{self.path}/{name}" for name in written if name not in used]
-
-    def read(self, folders: list[str] | None = None) -> DataFrame:
-        """The rows of the latest version, or of some of its ``folders``. Later changes do not affect them."""
-        version = self._latest()
-        if version.schema is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        reader = self.spark.read.format(self.file_format).schema(StructType.fromJson(version.schema))
-        if folders is None:
-            folders = [f"{self.path}/{folder}" for folder in version.folders]
-        rows = reader.option("basePath", self.path).load(folders)
-        return rows.selectExpr(*(f"`{column['name']}`" for column in version.schema["fields"]))
-
-    @contextmanager
-    def changing(self, **properties) -> Iterator[None]:
-        """Gives ``properties`` to the write within. If that fails, they are forgotten along with its rows."""
-        before, self.properties = self.properties, self.properties | properties
-        try:
-            yield
-        except BaseException:
-            self.properties = before
-            raise
-
-    def replace(self, rows: DataFrame, tag: str | None = None) -> "Table":
-        """Create the table, or replace all its rows and forget its earlier tags."""
-        return self._commit(rows, _Version(self.version), tag)
-
-    def append(self, rows: DataFrame, tag: str | None = None) -> "Table":
-        return self._commit(rows, self._latest(), tag)
-
-    def replace_partitions(self, rows: DataFrame, values: Iterable, tag: str | None = None) -> "Table":
-        """Make ``rows`` the content of the partitions ``values``, which are numbers or plain codes."""
-        latest = self._latest()
-        replaced = {f"{self.partition_by}={value}" for value in values}
-        kept = [folder for folder in latest.folders if folder.partition("/")[2] not in replaced]
-        return self._commit(rows, _Version(latest.number, latest.schema, kept, latest.tags), tag)
-
-    def _commit(self, rows: DataFrame, kept: _Version, tag: str | None) -> "Table":
-        number = kept.number + 1
-        folders = self._write(rows, f"write=v{number}-{uuid4().hex[:12]}")
-        tags = kept.tags if tag is None else [*kept.tags, tag]
-        version = _Version(number, rows.schema.jsonValue(), kept.folders + folders, tags, self.properties)
-        self._files.create_text(self._version_file(number), json.dumps(asdict(version)))
-        self._known = version
-        return self
-
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        target = f"{self.path}/{folder}"
-        rows.write.save(target, self.file_format, partitionBy=self.partition_by, **self.write_options)
-        if self.partition_by is None:
-            return [folder]
-        partitions = [name for name in self._files.names_in(target) if name.startswith(self.partition_by)]
-        return [f"{folder}/{name}" for name in partitions]
+        """Superseded and unfinished writes, which a retention job may clear once the writer has finished a run."""
+        folders = (f"{self._versions}/{name}" for name in self._files.names_in(self._versions))
+        return [folder for folder in folders if folder != self._current()]
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:010d}.json"
+    def read(self, folder: str | None = None) -> DataFrame:
+        """The table's rows, or those in a draft ``folder``."""
+        folder = folder or self._current()
+        if not (note := _note(self._files, folder)):
+            raise FileNotFoundError(f"there is no table at {folder}")
+        schema = StructType.fromJson(note["schema"])
+        return self.spark.read.load(folder, self.file_format, schema).select(*map(identifier, schema.names))
+
+    def draft(self, rows: DataFrame, tag: str | None = None) -> TemporaryFolder:
+        """Write ``rows`` to a new folder beside the table, which does not change."""
+        folder = TemporaryFolder(self.spark, self._versions, "draft")
+        self._save(rows, folder.path, "append")
+        self._files.create_text(f"{folder.path}/{_NOTE}", json.dumps({"schema": rows.schema.jsonValue(), "tag": tag}))
+        folder.keep()
+        return folder
+
+    def swap_in(self, draft: str) -> None:
+        if self._files.exists(self.path):
+            self._files.rename(self.path, f"{self._versions}/until-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
+        self._files.rename(draft, self.path)
 
-    def _latest(self) -> _Version:
-        """Versions are numbered without gaps, so growing and shrinking steps find the last without a listing."""
-        number, step = self._known.number, 1
-        while step:
-            if self._files.exists(self._version_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number > self._known.number:
-            self._known = _Version(**json.loads(self._files.read_text(self._version_file(number))))
-        return self._known
+    def replace(self, rows: DataFrame, tag: str | None = None) -> "PlainTable":
+        self.swap_in(self.draft(rows, tag).path)
+        return self
 
+    def overwrite_partitions(self, rows: DataFrame, emptied: Iterable[str] = ()) -> "PlainTable":
+        """Replace the partitions in which ``rows`` lie, and set aside those whose folders are named as ``emptied``.
+
+        Each partition changes on its own, so a write that was stopped must be repeated. A folder that this library
+        did not write is never overwritten.
+        """
+        if not _note(self._files, self.path):
+            return self.replace(rows)
+        self._save(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
+        for name in set(emptied).intersection(self.partitions()):
+            self._files.rename(f"{self.path}/{name}", f"{self._versions}/emptied-{uuid4().hex}")
+        return self
 
-class DocumentTable(Table):
-    """A table whose rows are whole documents."""
+    def _current(self) -> str:
+        if self._files.exists(self.path):
+            return self.path
+        superseded = [name for name in self._files.names_in(self._versions) if name.startswith("until-")]
+        return f"{self._versions}/{superseded[-1]}" if superseded else self.path
 
-    write_options = DOCUMENT_OPTIONS
+    def _save(self, rows: DataFrame, folder: str, mode: str, **options: str) -> None:
+        rows.write.save(folder, self.file_format, mode, self.partition_by or None, **self._write_options, **options)
 
 
-class PlainTable:
-    """A table that is only ever replaced as a whole, in a folder that any tool can read as it is.
+class NamedTable:
+    """A table in the session's catalog that is replaced without a gap for its readers.
 
-    ``path`` holds the current files and nothing else. New rows are written beside it, in ``<path>.versions``, and
-    the folders then trade places by two renames. ``read`` finds the earlier rows even between those two.
+    Every edition has a folder of its own in ``<path>.editions`` that never moves, and the name is switched from one to
+    the next in a single change of the catalog. So the name always gives one whole edition, wherever a job stops, and a
+    read that has begun ends on its own edition. Other sessions see the new one after ``REFRESH TABLE``.
     """
 
-    _NOTE = "_table"
-
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", **write_options: str):
+    def __init__(self, spark: SparkSession, schema: str, name: str, path: str, **write_options: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
-        self.file_format = file_format
+        self.name = identifier(schema, name)
+        self._name_parts = schema, name
         self._write_options = write_options
-        self._versions = f"{self.path}.versions"
-        self._files = Files(spark, self.path)
+        self._files = Files(spark, path)
+        self._editions = self._files.absolute(f"{path}.editions")
+
+    def _current(self) -> str | None:
+        """The edition to which the name points, if it is one of this table's."""
+        location = table_location(self.spark, self.name) if self.spark.catalog.tableExists(self.name) else None
+        edition = location and f"{self._editions}/{location.rpartition('/')[2]}"
+        return edition if edition and self._files.exists(edition) else None
 
     def holds(self, tag: str) -> bool:
-        return self._files.exists(f"{self.path}/{self._NOTE}") and self._note(self.path)["tag"] == tag
+        edition = self._current()
+        return edition is not None and _note(self._files, edition).get("tag") == tag
 
     def unused_folders(self) -> list[str]:
-        """Superseded and unfinished writes, which a retention job may clear while no writer is running."""
-        folders = (f"{self._versions}/{name}" for name in self._files.names_in(self._versions))
-        return [folder for folder in folders if folder != self._current()]
+        """The other editions, which a retention job may clear once their last readers have finished."""
+        editions = {f"{self._editions}/{name}" for name in self._files.names_in(self._editions)}
+        return sorted(editions - {self._current()})
 
     def read(self) -> DataFrame:
-        folder = self._current()
-        return self.spark.read.load(folder, self.file_format, StructType.fromJson(self._note(folder)["schema"]))
-
-    def replace(self, rows: DataFrame, tag: str | None = None) -> "PlainTable":
-        draft = f"{self._versions}/draft-{uuid4().hex}"
-        rows.write.save(draft, self.file_format, **self._write_options)
-        self._files.create_text(f"{draft}/{self._NOTE}", json.dumps({"schema": rows.schema.jsonValue(), "tag": tag}))
-        if self._files.exists(self.path):
-            self._files.rename(self.path, f"{self._versions}/until-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
-        self._files.rename(draft, self.path)
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
+    def prepare(self, rows: DataFrame, tag: str | None = None) -> str:
+        """Write a new edition, which is not live yet, and return its folder."""
+        edition = f"{self._editions}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+        rows.write.options(**self._write_options).parquet(edition)
+        self._files.create_text(f"{edition}/{_NOTE}", json.dumps({"tag": tag}))
+        return edition
+
+    def prepared(self, tag: str) -> str | None:
+        """The newest edition, if it was written to its end under ``tag``. A restarted job need only switch to it."""
+        newest = [f"{self._editions}/{name}" for name in self._files.names_in(self._editions)[-1:]]
+        return next((edition for edition in newest if _note(self._files, edition).get("tag") == tag), None)
+
+    def switch_to(self, edition: str) -> "NamedTable":
+        """Make ``edition`` live. An earlier one takes a bad delivery back."""
+        register_table(self.spark, *self._name_parts, edition)
         return self
 
-    def _current(self) -> str:
-        if self._files.exists(self.path):
-            return self.path
-        superseded = [name for name in self._files.names_in(self._versions) if name.startswith("until-")]
-        return f"{self._versions}/{superseded[-1]}" if superseded else self.path
-
-    def _note(self, folder: str) -> dict:
-        if not self._files.exists(f"{folder}/{self._NOTE}"):
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return json.loads(self._files.read_text(f"{folder}/{self._NOTE}"))
+    def replace(self, rows: DataFrame, tag: str | None = None) -> "NamedTable":
+        return self.switch_to(self.prepare(rows, tag))

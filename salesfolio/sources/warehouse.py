@@ -1,17 +1,19 @@
 """The sales warehouse: the tables of a star schema, in a folder or in the session's catalog."""
 
 from copy import copy
-from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from salesfolio.functions.text import identifier
 from salesfolio.operators.joins import HotKeys, join_lookup
 from salesfolio.sources.calendar import FiscalCalendar
+from salesfolio.sources.files import Files
 from salesfolio.sources.registry import table_location
 from salesfolio.sources.schemas import FOREIGN_KEYS, GROWING_KEYS, SCHEMAS, ddl
 
 CATALOG_PREFIX = "catalog:"
+PROBED_FILES = 64
 
 
 class Warehouse:
@@ -27,6 +29,7 @@ class Warehouse:
         self._stored: dict[str, DataFrame] = {}
         self._replaced: dict[str, DataFrame] = {}
         self._hot_keys: dict[DataFrame, HotKeys] = {}
+        self._calendars: dict[DataFrame, FiscalCalendar] = {}
 
     def location(self, name: str) -> str | None:
         """Where the table's files are. A view in the catalog has no such place."""
@@ -56,18 +59,46 @@ class Warehouse:
         """The same warehouse with some tables swapped, for instance for one day's load or for a stream."""
         other = copy(self)
         other._replaced = self._replaced | tables
-        if "dim_fiscaldates" in tables:
-            other.calendar = FiscalCalendar(tables["dim_fiscaldates"])
         return other
 
-    @cached_property
+    @property
     def calendar(self) -> FiscalCalendar:
-        return FiscalCalendar(self.table("dim_fiscaldates"))
+        dates = self.table("dim_fiscaldates")
+        if dates not in self._calendars:
+            self._calendars[dates] = FiscalCalendar(dates)
+        return self._calendars[dates]
+
+    def files_in_folder(self, name: str) -> list[str]:
+        """The files of a table that is a folder of them, so that a scan can choose among them by ``_metadata``."""
+        location = None if name in self._replaced else self.location(name)
+        if location is None or not Files(self.spark, location).is_folder(location):
+            return []
+        try:
+            return self._read(name).select("_metadata").inputFiles()
+        except AnalysisException:
+            return []
 
     def hot_keys(self, name: str) -> HotKeys:
-        """Those of a table, probed once however many joins need them. A stream is taken to be like its history."""
-        rows = self._read(name) if self.table(name).isStreaming else self.table(name)
-        return self._hot_keys.setdefault(rows, HotKeys(rows, [key for key in GROWING_KEYS if key in SCHEMAS[name]]))
+        """Those of a table, probed once however many joins need them. A stream is taken to be like its history.
+
+        Of a table in many files only some are probed, since hot keys steer the work and never change a result.
+        """
+        if self.table(name).isStreaming:
+            history = copy(self)
+            history._replaced = {}
+            return history.hot_keys(name)
+        rows = self.table(name)
+        if rows not in self._hot_keys:
+            step = len(self.files_in_folder(name)) // PROBED_FILES
+            probe = rows.where(f"pmod(xxhash64(_metadata.file_path), {step}) = 0") if step > 1 else rows
+            self._hot_keys[rows] = HotKeys(probe, [key for key in GROWING_KEYS if key in rows.columns])
+        return self._hot_keys[rows]
+
+    def knowing(self, name: str, hot_keys: HotKeys) -> "Warehouse":
+        """The same warehouse, which need not probe a table because another pass has found its ``hot_keys``."""
+        other = copy(self)
+        other._hot_keys = self._hot_keys | {self.table(name): hot_keys}
+        return other
 
     def attach(self, rows: DataFrame, key: str, *columns: str, how: str = "left") -> DataFrame:
         """Add ``columns`` (names or SQL expressions) of the dimension that the foreign ``key`` points to.

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from salesfolio.functions.amounts import exact_total
 from salesfolio.operators.grouping import stack_rows, summarise
-from salesfolio.sources.merging import compact
 from salesfolio.sources.schemas import SCHEMAS
-from salesfolio.sources.tables import Table
+from salesfolio.sources.scratch import stage
+from salesfolio.sources.tables import PlainTable
 from salesfolio.sources.warehouse import Warehouse
 from salesfolio.streaming.job import StreamJob
 
@@ -26,14 +26,13 @@ class IngestStream(StreamJob):
 
     Remembering every line in Spark's state would double the table. A copy has the load date of its original,
     so a batch is instead compared with the stored lines of its own load dates, which the scan finds by range.
-    The same comparison makes a repeated batch harmless.
+    Each batch has partitions of its own, which it overwrites if it is repeated.
     """
 
-    def __init__(self, warehouse: Warehouse, output: str, max_folders: int = 100):
+    def __init__(self, warehouse: Warehouse, output: str):
         super().__init__(warehouse, output)
-        self._max_folders = max_folders
-        self.lines = Table(self.spark, f"{output}/invoice_lines", partition_by="fiscal_month")
-        self.quarantine = Table(self.spark, f"{output}/invoice_quarantine")
+        self.lines = PlainTable(self.spark, f"{output}/invoice_lines", partition_by=["fiscal_month", "batch"])
+        self.quarantine = PlainTable(self.spark, f"{output}/invoice_quarantine", partition_by=["batch"])
 
     def transform(self, live: Warehouse) -> DataFrame:
         return live.table("fact_sales").selectExpr("*", "to_date(loaded_at) AS load_date")
@@ -43,26 +42,22 @@ class IngestStream(StreamJob):
         known = self.warehouse.attach(known, "customer_key", "true AS has_customer")
         return known.selectExpr(*lines.columns, "fiscal_month", f"{_OUTCOME} AS outcome")
 
-    def _unseen(self, batch: DataFrame) -> DataFrame:
-        """The distinct lines of ``batch`` that neither table holds yet, with their outcome."""
+    def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The distinct lines of ``batch`` that no earlier batch has stored, with their outcome."""
         lines = self._with_outcome(batch).distinct()
-        tables = [table for table in (self.lines, self.quarantine) if table.version]
+        tables = [table for table in (self.lines, self.quarantine) if table.exists()]
         first, last = batch.selectExpr("min(load_date)", "max(load_date)").first() if tables else (None, None)
         if first is None:
             return lines
-        stored = stack_rows(table.read() for table in tables).where(f"load_date BETWEEN '{first}' AND '{last}'")
+        stored = stack_rows(table.read() for table in tables)
+        stored = stored.where(f"batch < {batch_id:d} AND load_date BETWEEN '{first}' AND '{last}'")
         equal = F.expr(" AND ".join(f"new.{column} <=> old.{column}" for column in SCHEMAS["fact_sales"]))
         return lines.alias("new").join(stored.alias("old"), equal, "left_anti")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = self._unseen(batch).persist()
-        try:
-            self.lines.append(unseen.where("outcome = 'stored'").hint("rebalance", "fiscal_month"))
-            self.quarantine.append(unseen.where("outcome <> 'stored'").hint("rebalance"))
-        finally:
-            unseen.unpersist()
-        for table in (self.lines, self.quarantine):
-            compact(table, self._max_folders)
+        unseen = stage(self._unseen(batch, batch_id), "unseen").selectExpr("*", f"{batch_id:d}L AS batch")
+        self.lines.overwrite_partitions(unseen.where("outcome = 'stored'").hint("rebalance", "fiscal_month"))
+        self.quarantine.overwrite_partitions(unseen.where("outcome <> 'stored'").hint("rebalance"))
 
     def result(self) -> DataFrame:
         rows = self.lines.read().unionByName(self.quarantine.read())
@@ -79,7 +74,7 @@ class LoadMonitorStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse, output: str):
         super().__init__(warehouse, output)
-        self._windows = Table(self.spark, f"{output}/load_windows")
+        self._windows = PlainTable(self.spark, f"{output}/load_windows")
 
     def partitions(self) -> int:
         return _LOAD_DAY_PARTITIONS

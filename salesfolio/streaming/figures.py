@@ -1,14 +1,23 @@
 """The report's figures, kept current as invoice lines arrive."""
 
+import json
+from functools import cached_property
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 
-from salesfolio.operators.grouping import summarise
-from salesfolio.report.kpis import compare_spend, count_orders, first_invoices
-from salesfolio.report.sales import account_sales, purchase_history
+from salesfolio.functions.text import is_one_of
+from salesfolio.operators.grouping import summarise, top_within
+from salesfolio.operators.joins import broadcast_if_small
+from salesfolio.report.kpis import compare_spend, count_orders
+from salesfolio.report.periods import with_total
+from salesfolio.report.sales import IS_COUNTED_ORDER, account_sales, purchase_history
 from salesfolio.report.toplists import ITEMS_BY_SALES, rank_list
-from salesfolio.sources.merging import ChangeLog, LatestRows, Ledger
+from salesfolio.sources.files import Files
+from salesfolio.sources.scratch import stage
 from salesfolio.sources.warehouse import Warehouse
 from salesfolio.streaming.job import StreamJob
+from salesfolio.streaming.state import running_sums, without_local_copies
 
 DAYS_UNTIL_DORMANT = 90
 
@@ -20,13 +29,13 @@ class SpendStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse, output: str):
         super().__init__(warehouse, output)
-        self._spend = LatestRows(self.spark, f"{output}/spend", "cust", "tf", "cat")
+        self._spend = self.by_account("spend", "cust", "tf", "cat")
 
     def transform(self, live: Warehouse) -> DataFrame:
         return compare_spend(account_sales(live, "cat"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._spend.upsert(batch, batch_id)
+        self._spend.upsert(stage(batch, "batch"))
 
     def result(self) -> DataFrame:
         return self._spend.read()
@@ -39,13 +48,13 @@ class LastPurchaseStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse, output: str):
         super().__init__(warehouse, output)
-        self._accounts = LatestRows(self.spark, f"{output}/purchase_dates", "ship_to_id")
+        self._accounts = self.by_account("purchase_dates", "ship_to_id")
 
     def transform(self, live: Warehouse) -> DataFrame:
         return summarise(purchase_history(live), ["ship_to_id"], first_purchased="min(dt)", last_purchased="max(dt)")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._accounts.upsert(batch, batch_id)
+        self._accounts.upsert(stage(batch, "batch"))
 
     def result(self) -> DataFrame:
         quiet_since = self.warehouse.calendar.days_ago(DAYS_UNTIL_DORMANT)
@@ -53,71 +62,86 @@ class LastPurchaseStream(StreamJob):
 
 
 class OrderCountStream(StreamJob):
-    """Order counts against the prior year.
+    """Order counts against the prior year, from Spark's own deduplication and aggregation.
 
-    A ledger holds the first invoice day of every order. A batch looks up only its own orders there, and each
-    one that is new or now starts earlier adds 1 to its new periods and takes 1 from its old ones.
+    The window falls into a few spans of days that count alike. An order's first span can change with a late line, but
+    that it was invoiced by the end of a span stays true for ever. Each such fact passes the deduplication once, adds 1
+    to its span and takes 1 from the next. For any order these cancel out but for its first span.
     """
 
-    _ORDER = ("order_hash", "cust", "cat", "order_no")
+    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, output: str):
         super().__init__(warehouse, output)
-        self._orders = Ledger(self.spark, f"{output}/first_invoices", self._earliest, "order_hash", self.partitions())
-        self._counts = ChangeLog(self.spark, f"{output}/order_counts", self._net_counts)
+        self._counts = self.by_account("order_counts", "cust", "tf", "cat")
 
-    def _earliest(self, orders: DataFrame) -> DataFrame:
-        return summarise(orders, self._ORDER, date_id="min(date_id)")
-
-    @staticmethod
-    def _net_counts(changes: DataFrame) -> DataFrame:
-        return summarise(changes, ["cust", "tf", "cat"], cy="sum(cy)", py="sum(py)").where("cy > 0 OR py > 0")
+    def _span_ends(self) -> str:
+        days = sorted(self.warehouse.calendar.window_days, key=lambda day: day.date_id)
+        spans = groupby(days, key=lambda day: (day.ytd_flag, day.mtd_flag))
+        return f"CAST(array({', '.join(str(max(day.date_id for day in span)) for _, span in spans)}) AS ARRAY<INT>)"
 
     def transform(self, live: Warehouse) -> DataFrame:
-        sales = account_sales(live, "cat", "order_type")
-        return sales.selectExpr("cust", "cat", "order_no", "order_type", "date_id")
+        ends, lines = self._span_ends(), account_sales(live, "cat", "order_type").where(IS_COUNTED_ORDER)
+        own_end = f"array_min(filter({ends}, end -> end >= date_id)) AS own_end"
+        orders = with_total(without_local_copies(lines.selectExpr("cust", "cat", "order_no", own_end)))
+        later_ends = f"explode(filter({ends}, end -> end >= own_end)) AS invoiced_by"
+        facts = orders.selectExpr("cust", "cat", "order_no", later_ends)
+        next_end = f"array_min(filter({ends}, end -> end > invoiced_by))"
+        moves = facts.dropDuplicates().selectExpr("*", f"stack(2, invoiced_by, 1, {next_end}, -1) AS (date_id, weight)")
+        return count_orders(live, moves, weight="weight")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # The hash only narrows the ledger down, null order numbers included. A collision changes no count.
-        self._orders.add(first_invoices(batch).selectExpr("xxhash64(cust, order_no) AS order_hash", "*"), batch_id)
-        orders = summarise(
-            self._orders.touched(),
-            self._ORDER,
-            old="min(date_id) FILTER (WHERE NOT is_new)",
-            new="min(date_id)",
-        )
-        moves = orders.where("old IS DISTINCT FROM new").selectExpr(
-            "cust", "cat", "stack(2, old, -1, new, 1) AS (date_id, weight)"
-        )
-        self._counts.add(count_orders(self.warehouse, moves, weight="weight"), batch_id)
+        counts = stage(batch, "batch")
+        self._counts.upsert(counts.where("cy > 0 OR py > 0"), keys=counts)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
 
 class TopItemsStream(StreamJob):
-    """Top items by sales. A ledger keeps every item's exact sums, since returns can bring any item back."""
+    """Top items by sales. The state has every item's exact sums by account, since returns can bring any item back.
 
-    _ITEM = ("cust", "fy", "fm", "cat", "item_id")
+    The items of a very large account are dealt into shards with a state each. The leaders of those shards are stored,
+    and the account's lists are the best of them.
+    """
+
+    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, output: str, length: int = ITEMS_BY_SALES.length):
         super().__init__(warehouse, output)
         self._top = ITEMS_BY_SALES.cut_at(length)
-        self._sums = Ledger(self.spark, f"{output}/item_sums", self._add_up, "cust", self.partitions())
-        self._lists = LatestRows(self.spark, f"{output}/top_items", "cust")
-
-    def _add_up(self, sales: DataFrame) -> DataFrame:
-        return summarise(sales, self._ITEM, sls="CAST(sum(sls) AS DECIMAL(22, 4))", qty="sum(qty)")
+        self._lists = self.by_account("top_items", "cust")
+        self._shards = self.by_account("shard_leaders", "cust", "shard")
+
+    @cached_property
+    def _sharding(self) -> dict:
+        """The large ``accounts`` of the history and their number of ``shards``. The first start fixes both."""
+        files, path = Files(self.spark, self.output), f"{self.output}/sharding.json"
+        if not files.exists(path):
+            is_hot = is_one_of("customer_key", self.warehouse.hot_keys("fact_sales").of("customer_key"))
+            accounts = {row.ship_to_id for row in self.warehouse.table("dim_customer").where(is_hot).collect()}
+            files.create_text(path, json.dumps({"accounts": sorted(accounts), "shards": self.partitions()}))
+        return json.loads(files.read_text(path))
 
     def transform(self, live: Warehouse) -> DataFrame:
-        return account_sales(live, "cat").selectExpr(*self._ITEM, "sls", "qty")
+        is_large = is_one_of("cust", self._sharding["accounts"])
+        shard = f"if({is_large}, pmod(xxhash64(item_id), {self._sharding['shards']:d}), NULL) AS shard"
+        columns = "cust", shard, "fy", "fm", "cat", "item_id", "CAST(sls AS DECIMAL(22, 4)) AS sls", "qty"
+        return running_sums(account_sales(live, "cat").selectExpr(*columns), "cust, shard", ["sls", "qty"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._sums.add(self._add_up(batch), batch_id)
-        self._lists.upsert(rank_list(self._sums.touched(), self._top), batch_id)
+        leaders = stage(rank_list(batch, self._top, scope=["shard"]), "leaders")
+        lists = leaders.where("shard IS NULL")
+        if self._sharding["accounts"]:
+            changed = leaders.where("shard IS NOT NULL").drop("r")
+            self._shards.upsert(changed)
+            rivals = self._shards.read().join(broadcast_if_small(changed), "cust", "left_semi")
+            lists = lists.unionByName(top_within(rivals, ["cust", "tf", "cat"], self._top.order, self._top.length))
+        columns = "cust", "tf", "cat", "item_id", "slscy", "slspy", "qtycy", "qtypy", "r"
+        self._lists.upsert(lists.select(*columns), keys=leaders)
 
     def result(self) -> DataFrame:
-        return self._lists.read().selectExpr("cust", "tf", "cat", "item_id", "slscy", "slspy", "qtycy", "qtypy", "r")
+        return self._lists.read()
 
 
 def stream_spend_kpi(

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from salesfolio.operators.sizing import PARTITIONS_SETTING, partitions_for
+from salesfolio.session import session_with
 from salesfolio.sources.files import Files
+from salesfolio.sources.merging import KeyedTable, bucket_of
 from salesfolio.sources.schemas import ddl
-from salesfolio.sources.scratch import output_folder
-from salesfolio.sources.tables import Table
+from salesfolio.sources.scratch import output_folder, staging_scope
+from salesfolio.sources.tables import PlainTable
 from salesfolio.sources.warehouse import Warehouse
 
 # A backlog is taken in batches of this many bytes of files.
@@ -63,11 +65,11 @@ class StreamJob(ABC):
     @cached_property
     def session(self) -> SparkSession:
         """A copy of the warehouse's session with this job's number of partitions, in which its feeds are read."""
-        own = self.spark.newSession()
-        for name, value in self.spark.conf.getAll.items() - own.conf.getAll.items():
-            own.conf.set(name, value)
-        own.conf.set(PARTITIONS_SETTING, self.partitions())
-        return own
+        return session_with(self.spark, {PARTITIONS_SETTING: self.partitions()})
+
+    def by_account(self, name: str, *key: str) -> KeyedTable:
+        """A table of results in ``output`` whose rows go by ``key``, in buckets of its first column."""
+        return KeyedTable(self.spark, f"{self.output}/{name}", key, bucket_of(key[0], self.partitions()))
 
     def start(self, streams: Mapping[str, DataFrame], **trigger) -> StreamingQuery:
         """Start or resume the job over one stream per feed.
@@ -81,7 +83,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(self.store)
+            .foreachBatch(staging_scope()(self.store))
             .start()
         )
 
@@ -106,31 +108,36 @@ class StreamJob(ABC):
 
         A new job tries a single file first, so that a job which cannot store or resume fails early.
         """
-        files, history = Files(self.spark, self.output), Table(self.spark, f"{self.output}/history/{table}", "delivery")
+        files = Files(self.spark, self.output)
+        history = PlainTable(self.spark, f"{self.output}/history/{table}", partition_by=["delivery"])
         folder = self.warehouse.location(table)
         names = {path.rpartition("/")[2] for path in self.warehouse.table(table).inputFiles()}
-        if folder and len(names) > 1 and not history.version:
+        if folder and len(names) > 1 and not history.exists():
             if not files.exists(f"{self.output}/checkpoint"):
                 yield read_feed(self.session, table, folder, only=min(names))
             yield read_feed(self.session, table, folder)
             return
         landing = f"{self.output}/landing/{table}"
-        for part in self._cut_by_arrival(self.warehouse.table(table), history):
-            if files.exists(part):
-                files.rename(part, f"{landing}/{part.rpartition('=')[2]}")
+        if not history.exists():
+            history.replace(self._cut_by_arrival(self.warehouse.table(table)))
+        parts = history.partitions()
+        if not parts and not files.names_in(landing):
+            self.warehouse.table(table).write.parquet(f"{landing}/empty")
+        if files.names_in(landing):
+            yield read_feed(self.session, table, landing)
+        for part in parts:
+            files.rename(f"{history.path}/{part}", f"{landing}/{part.rpartition('=')[2]}")
             yield read_feed(self.session, table, landing)
 
     @staticmethod
-    def _cut_by_arrival(rows: DataFrame, history: Table) -> list[str]:
-        """Folders with equal spans of load time, oldest first. A feed without rows has one empty folder."""
-        if not history.version:
-            arrival = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', loaded_at)"
-            first, last = rows.selectExpr(f"min({arrival})", f"max({arrival})").first()
-            delivery = f"monotonically_increasing_id() % {_PARTS_OF_ONE_FILE}"
-            if first != last:
-                delivery = f"width_bucket({arrival}, {first}, {last + 1}, {_PARTS_OF_ONE_FILE})"
-            history.replace(rows.selectExpr("*", f"{delivery} AS delivery"))
-        return history.folders() or Table(rows.sparkSession, history.path).replace(rows).folders()
+    def _cut_by_arrival(rows: DataFrame) -> DataFrame:
+        """``rows`` with the number of their ``delivery``. Each has an equal span of load time."""
+        arrival = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', loaded_at)"
+        first, last = rows.selectExpr(f"min({arrival})", f"max({arrival})").first()
+        delivery = f"monotonically_increasing_id() % {_PARTS_OF_ONE_FILE}"
+        if first != last:
+            delivery = f"width_bucket({arrival}, {first}, {last + 1}, {_PARTS_OF_ONE_FILE})"
+        return rows.selectExpr("*", f"{delivery} AS delivery")
 
     @classmethod
     def run(cls, spark: SparkSession, source: str, output: str | None, landing: str | None) -> DataFrame:

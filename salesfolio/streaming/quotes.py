@@ -2,51 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesfolio.functions.amounts import exact_total
 from salesfolio.insights.quotes import OUTCOME, dated_invoice_lines, dated_quote_lines
 from salesfolio.operators.grouping import summarise
-from salesfolio.sources.merging import LatestRows, Ledger
+from salesfolio.sources.merging import KeyedTable
+from salesfolio.sources.scratch import stage
 from salesfolio.sources.warehouse import Warehouse
 from salesfolio.streaming.job import StreamJob
+from salesfolio.streaming.state import running_sums
+
+# Orders whose numbers differ only in the last two characters tend to arrive together, and share a row of state.
+_NEIGHBOURS = "left(order_no, length(order_no) - 2)"
 
 
 class WonQuotesStream(StreamJob):
     """Matches the stream of quotes with the stream of invoices, in whichever order their rows arrive.
 
     A join of the two streams would hold every line for ever and could not take a match back when a late quote
-    line moves the ninety days. Both streams are therefore summed into one ledger row per order and day, and
-    the orders that a batch touches are judged afresh from their ledger rows.
+    line moves the ninety days. The state therefore has both streams' sums per order and day, and the orders that a
+    batch touches are judged afresh from it. Won quotes are stored by the quarter in which they were quoted, so a batch
+    rewrites little but the latest.
     """
 
     feeds = ("fact_orders", "fact_sales")
+    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, output: str):
         super().__init__(warehouse, output)
-        self._days = Ledger(self.spark, f"{output}/order_days", self._per_day, "order_no", self.partitions())
-        self._won = LatestRows(self.spark, f"{output}/won_quotes", "order_no")
-
-    @staticmethod
-    def _per_day(events: DataFrame) -> DataFrame:
-        return summarise(events, ["order_no", "dt", "is_quote"], billed=exact_total("billed"))
+        self._won = KeyedTable(self.spark, f"{output}/won_quotes", ["order_no"], "year(quoted) * 10 + quarter(quoted)")
 
     def transform(self, live: Warehouse) -> DataFrame:
-        quotes = dated_quote_lines(live).selectExpr("order_no", "dt", "true AS is_quote")
+        quotes = dated_quote_lines(live).selectExpr("order_no", "dt AS quote_date")
         invoices = dated_invoice_lines(live).selectExpr(
-            "order_no", "dt", "false AS is_quote", "extended_price AS billed"
+            "order_no", "dt AS invoice_date", "CAST(extended_price AS DECIMAL(22, 4)) AS billed"
         )
-        return invoices.unionByName(quotes, allowMissingColumns=True)
+        return running_sums(invoices.unionByName(quotes, allowMissingColumns=True), _NEIGHBOURS, ["billed"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._days.add(self._per_day(batch), batch_id)
-        days = self._days.touched().selectExpr(
-            "*",
-            "min(if(is_quote, dt, NULL)) OVER (PARTITION BY order_no) AS quoted",
-            "if(is_quote, NULL, dt) AS invoice_date",
-        )
-        self._won.upsert(summarise(days.where("quoted IS NOT NULL"), ["order_no", "quoted"], **OUTCOME), batch_id)
+        days = batch.selectExpr("*", "min(quote_date) OVER (PARTITION BY order_no) AS quoted")
+        days = stage(days.where("quoted IS NOT NULL"), "batch")
+        won = summarise(days, ["order_no", "quoted"], **OUTCOME).where("first_invoiced IS NOT NULL")
+        # An order may be stored under any of its quote dates, whichever was the earliest when it was judged.
+        self._won.upsert(won, keys=days.selectExpr("order_no", "quote_date AS quoted").dropna())
 
     def result(self) -> DataFrame:
-        return self._won.read().where("first_invoiced IS NOT NULL")
+        return self._won.read()
 
 
 def stream_quote_conversion(

@@ -1,6 +1,7 @@
 """Comparison of Spark results with DuckDB's answer to the same question."""
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -58,3 +59,8 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns of all rows as sorted tuples, nulls last, for comparison with a hand-written list."""
     tuples = [tuple(row) for row in rows.selectExpr(*(columns or ["*"])).collect()]
     return sorted(tuples, key=lambda row: [(value is None, value) for value in row])
+
+
+def data_files(folder: str) -> set[str]:
+    """The Parquet files below ``folder``. Every write gives its files new names."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}

@@ -1,4 +1,6 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -82,6 +84,29 @@ def source_with(tmp_path):
     return lambda **tables: write_warehouse(tmp_path / "warehouse", **tables)
 
 
+@pytest.fixture
+def delivery(tmp_path):
+    """Writes the warehouse as it stands at some time into a new folder."""
+    numbers = count()
+    return lambda **tables: write_warehouse(tmp_path / f"delivery{next(numbers)}", **tables)
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """Within ``stopping(owner, name)`` a job must come to that method, where it loses power."""
+
+    def lose_power(*_):
+        raise OSError("power cut")
+
+    @contextmanager
+    def stop_at(owner: type, name: str):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+            patch.setattr(owner, name, lose_power)
+            yield
+
+    return stop_at
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

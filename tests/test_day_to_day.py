@@ -1,67 +1,75 @@
 """Jobs that go on from what an earlier run stored, in folders and in the catalog."""
 
-from itertools import count
-
-import pytest
-
 from salesfolio import Warehouse
 from salesfolio.plans.advance import advance_report, report_day_advance
+from salesfolio.plans.base_merge import sales_base_merge
 from salesfolio.plans.daily import daily_report_run
-from salesfolio.plans.deployment import catalog_report_deploy, register_sources
-from salesfolio.plans.incremental import invoice_line_upsert, sales_base_merge
-from salesfolio.plans.refresh import RefreshableReport, report_incremental_refresh
+from salesfolio.plans.deployment import catalog_report_deploy, catalog_report_publish, register_sources
+from salesfolio.plans.invoice_lines import invoice_line_upsert
+from salesfolio.plans.refresh import report_incremental_refresh
+from salesfolio.plans.rolling import RollingReport
 from salesfolio.sources.registry import schema_or_default
-from salesfolio.sources.tables import PlainTable, Table
-from tests.comparing import assert_matches, expected, values
-from tests.warehouses import YEAR, day, fiscal_dates, noon, quote, sale, write_warehouse
-
+from salesfolio.sources.tables import NamedTable
+from tests.comparing import assert_matches, data_files, expected, values
+from tests.warehouses import YEAR, customer, day, noon, quote, sale, standard_tables, yesterdays_dates
 
-@pytest.fixture
-def delivery(tmp_path):
-    """Writes the warehouse as it stands at some time into a new folder."""
-    numbers = count()
-    return lambda **tables: write_warehouse(tmp_path / f"delivery{next(numbers)}", **tables)
 
-
-def latest_write(spark, path: str):
-    table = Table(spark, path)
-    return table.read(table.folders(latest_write=True))
+def rewritten(folder: str, earlier_files: set[str]) -> set[str]:
+    """The values of the partitions whose files have changed."""
+    return {file.partition("/")[0].partition("=")[2] for file in data_files(folder) ^ earlier_files}
 
 
 def test_an_upsert_after_a_year_has_changed_equals_a_fresh_one(spark, delivery, output):
-    kept = [sale(1, YEAR, invoice_line_id=1), sale(2, 9, invoice_line_id=1)]
-    invoice_line_upsert(spark, delivery(fact_sales=[*kept, sale(3, 9, invoice_line_id=500)]), output)
+    kept = [sale(1, YEAR, invoice_line_id=1), sale(2, 9, invoice_line_id=1), sale(6, 30, invoice_line_id=7)]
+    withdrawn = [sale(3, 9, invoice_line_id=500), sale(7, 9, invoice_line_id=7)]
+    invoice_line_upsert(spark, delivery(fact_sales=kept + withdrawn), output)
     source = delivery(fact_sales=[*kept, sale(4, 5, invoice_line_id=1), sale(5, 20, invoice_line_id=900)])
     assert_matches(invoice_line_upsert(spark, source, output), expected(source, "invoice_line_upsert"))
-    version = Table(spark, f"{output}/current_invoice_lines").version
+    files = data_files(output)
     invoice_line_upsert(spark, source, output)
-    assert Table(spark, f"{output}/current_invoice_lines").version == version
+    assert data_files(output) == files
+
+
+def test_a_resent_line_rewrites_only_its_block_and_needs_no_earlier_load(spark, delivery, output):
+    invoice_line_upsert(spark, delivery(fact_sales=[sale(1, 9, invoice_line_id=line) for line in range(3)]), output)
+    table = f"{output}/current_invoice_lines"
+    files = data_files(table)
+    invoice_line_upsert(spark, delivery(fact_sales=[sale(5, 2, invoice_line_id=1)]), output)
+    assert values(spark.read.parquet(table), "extended_price", "versions") == [(1, 1), (1, 1), (5, 2)]
+    assert rewritten(table, files) == {"1"}
 
 
 def test_the_sales_base_goes_on_to_the_next_day_and_writes_only_what_is_new(spark, delivery, output):
-    yesterday = [row | {"daily_flag": {day(1): 1, day(YEAR): -1}.get(row["dt"], 0)} for row in fiscal_dates()]
-    lines = [*(sale(1, ago) for ago in range(2, 60)), sale(2, YEAR - 1), sale(4, 0, loaded_at=noon(3))]
-    sales_base_merge(spark, delivery(fact_sales=lines, dim_fiscaldates=yesterday), output)
-    first_folders = Table(spark, f"{output}/current_sales_base").folders()
+    def months_written_for(**tables) -> set[str]:
+        source, files = delivery(fact_sales=lines, **tables), data_files(f"{output}/current_sales_base")
+        assert_matches(sales_base_merge(spark, source, output), expected(source, "sales_base_merge"))
+        return rewritten(f"{output}/current_sales_base", files)
 
+    lines = [*(sale(1, ago) for ago in range(2, 60)), sale(2, YEAR - 1), sale(4, 0, loaded_at=noon(3))]
+    lines += [sale(32, 100, customer_key=3), sale(64, YEAR + 100, customer_key=2, supplier_key=2)]
+    months_written_for(dim_fiscaldates=yesterdays_dates())
     lines.append(sale(8, 50, loaded_at=noon(0)))
-    source = delivery(fact_sales=lines)
-    assert_matches(sales_base_merge(spark, source, output), expected(source, "sales_base_merge"))
-    assert set(first_folders) < set(Table(spark, f"{output}/current_sales_base").folders())
-    assert values(latest_write(spark, f"{output}/current_sales_base"), "sls") == [(8,)]
+    assert months_written_for() == {"202304", "202403", "202404"}
+    lines.append(sale(16, 30))
+    assert months_written_for() == {"202403"}
 
-    backdated = delivery(fact_sales=[*lines, sale(16, 30)])
-    assert_matches(sales_base_merge(spark, backdated, output), expected(backdated, "sales_base_merge"))
+    tables = standard_tables()
+    tables["dim_customer"].append(customer(3, "CCCCC000", "L1"))
+    tables["dim_supplier"].append({"supplier_key": 2, "vendor_id": "8"})
+    assert months_written_for(**tables) == {"202301", "202401"}
+    assert months_written_for(dim_fiscaldates=yesterdays_dates()) == {"202301", "202304", "202401", "202404"}
+    lines.pop(0)
+    assert "202402" in months_written_for()
 
 
 def test_a_refresh_goes_on_and_writes_only_the_touched_accounts(spark, delivery, output):
-    lines = [sale(1, 5), sale(2, 5, customer_key=2)]
+    lines, table = [sale(1, 5), sale(2, 5, customer_key=2)], f"{output}/current_report"
     report_incremental_refresh(spark, delivery(fact_sales=lines), output)
-    source = delivery(fact_sales=[*lines, sale(4, 0)])
+    source, files = delivery(fact_sales=[*lines, sale(4, 0)]), data_files(table)
     actions = values(report_incremental_refresh(spark, source, output), "ship_to_id", "action", "ytd_spend")
     assert actions == [("AAAAA000", "updated", 5), ("BBBBB000", "kept", 2)]
-    assert values(latest_write(spark, f"{output}/current_report"), "ship_to_id", "edition") == [("AAAAA000", 1)]
-    assert not RefreshableReport(spark, output).can_follow(Warehouse(spark, delivery(fact_sales=lines, report_list=[])))
+    written = spark.read.parquet(*(f"{table}/{file}" for file in data_files(table) - files))
+    assert values(written, "ship_to_id") == [("AAAAA000",)]
 
 
 def test_the_report_advances_across_a_month_end(spark, delivery, output):
@@ -75,19 +83,25 @@ def test_the_report_advances_across_a_month_end(spark, delivery, output):
         (day(1), 3, 16, None, None),
         (day(0), 15, 48, 12, 32),
     ]
-    assert_matches(spark.read.parquet(f"{output}/report_dataset"), expected(source, "account_report_build"))
-    assert values(latest_write(spark, f"{output}/taken_fact_sales"), "extended_price") == [(8,)]
-
+    assert_matches(RollingReport(spark, output).read(), expected(source, "account_report_build"))
+    assert values(report_day_advance(spark, source, output, day(35))) == values(figures)[:1]
 
-def test_an_interrupted_advance_counts_its_rows_once_and_needs_no_old_loads(spark, delivery, output, monkeypatch):
-    def lose_power(*_):
-        raise OSError("stopped after taking in the loads")
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(PlainTable, "holds", lose_power)
+def test_an_interrupted_advance_counts_its_rows_once_and_needs_no_old_loads(spark, delivery, output, stopping):
+    with stopping(RollingReport, "update"):
         advance_report(Warehouse(spark, delivery(fact_sales=[sale(1, 9), sale(2, 5)])), output, day(3))
     archived = Warehouse(spark, delivery(fact_sales=[sale(2, 5), sale(4, 2)]))
-    assert values(advance_report(archived, output, day(1)), "array_max(spend.cy)") == [(7,)]
+    assert values(advance_report(archived, output, day(1), schema="rolling"), "array_max(spend.cy)") == [(7,)]
+    assert values(spark.sql("SELECT ship_to_id FROM rolling.published_report")) == [("AAAAA000",)]
+
+
+def test_a_publication_that_stopped_before_going_live_only_has_to_switch(spark, delivery, output, stopping):
+    source = delivery(fact_sales=[sale(5)])
+    with stopping(NamedTable, "switch_to"):
+        catalog_report_publish(spark, source, output, "switched")
+    files = data_files(output)
+    assert values(catalog_report_publish(spark, source, output, "switched"), "report_rows", "ytd_spend") == [(1, 5)]
+    assert data_files(output) == files
 
 
 def test_the_catalog_shows_exactly_the_latest_deployment(spark, messy_source, delivery, output):

@@ -9,14 +9,17 @@ import pytest
 from salesfolio import Warehouse
 from salesfolio.errors import SourceError
 from salesfolio.insights.second_system import harmonized_items_unpack
-from salesfolio.plans.incremental import CurrentInvoiceLines, StoredSalesBase, month_end_backfill
+from salesfolio.plans.base_merge import StoredSalesBase
+from salesfolio.plans.invoice_lines import CurrentInvoiceLines
 from salesfolio.plans.loads import report_list_load, sales_base_load
 from salesfolio.plans.pages import document_pages
-from salesfolio.plans.refresh import RefreshableReport, report_incremental_refresh, top_vendor_changes
+from salesfolio.plans.refresh import report_incremental_refresh, top_vendor_changes
+from salesfolio.plans.rolling import RollingReport
+from salesfolio.plans.snapshots import month_end_backfill
 from salesfolio.quality.validation import source_validation
 from salesfolio.sources.files import Files
-from salesfolio.sources.tables import Table
-from tests.comparing import assert_matches, expected, values
+from salesfolio.sources.tables import PlainTable
+from tests.comparing import assert_matches, data_files, expected, values
 from tests.warehouses import YEAR, arrow_table, customer, noon, quote, sale
 
 
@@ -27,7 +30,7 @@ def invoice_lines(spark, *rows):
 def test_list_entries_are_accepted_or_rejected_with_a_reason(spark, source_with, output):
     entries = [{"customer": text} for text in ("L1", "L1", "L2", " l1", "L9", " ", None)]
     report_list_load(spark, source_with(fact_sales=[sale(1)], report_list=entries), output)
-    accepted, rejected = (Table(spark, f"{output}/report_list_{name}").read() for name in ("accepted", "rejected"))
+    accepted, rejected = (PlainTable(spark, f"{output}/report_list_{name}").read() for name in ("accepted", "rejected"))
     assert values(accepted, "customer", "status") == [("L1", "active"), ("L2", "idle")]
     assert dict(values(rejected, "customer", "status")) == {" ": "blank", " l1": "near", "L9": "unknown", None: "blank"}
 
@@ -35,29 +38,26 @@ def test_list_entries_are_accepted_or_rejected_with_a_reason(spark, source_with,
 def test_a_second_base_load_replaces_both_tables(spark, source_with, output):
     sales_base_load(spark, source_with(fact_sales=[sale(1, 40), sale(2, order_no="O" * 11)]), output)
     sales_base_load(spark, source_with(fact_sales=[sale(3), sale(4, item_id="i" * 26)]), output)
-    loaded = Table(spark, f"{output}/sales_base")
+    loaded = PlainTable(spark, f"{output}/sales_base")
     assert values(loaded.read(), "sls") == [(3,)]
-    assert [folder.rpartition("/")[2] for folder in loaded.folders()] == ["fiscal_month=202404"]
-    assert values(Table(spark, f"{output}/sales_base_quarantine").read(), "item_id", "outcome") == [("i" * 26, "item")]
+    assert loaded.partitions() == ["fiscal_month=202404"]
+    quarantine = PlainTable(spark, f"{output}/sales_base_quarantine")
+    assert values(quarantine.read(), "item_id", "outcome") == [("i" * 26, "item")]
 
 
-def test_an_interrupted_or_repeated_load_is_merged_exactly_once(spark, source_with, output, monkeypatch):
+@pytest.mark.parametrize("step", [(Files, "create_text"), (PlainTable, "overwrite_partitions"), (Files, "rename_over")])
+def test_an_interrupted_or_repeated_load_is_merged_exactly_once(spark, source_with, output, stopping, step):
     warehouse = Warehouse(spark, source_with())
     base = StoredSalesBase(warehouse, output)
     base.start(invoice_lines(spark, sale(None, order_no=None), sale(1, YEAR)))
-    first_folder = base.table.folders()[0]
+    prior_year = min(data_files(base.table.path))
     load = invoice_lines(spark, sale(2, order_no=None, loaded_at=noon(0)), sale(None, 40, loaded_at=noon(0)))
-
-    def lose_power(*_):
-        raise OSError("stopped before the commit")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Files, "create_text", lose_power)
+    with stopping(*step):
         base.merge(load)
     for _ in range(2):
         StoredSalesBase(warehouse, output).merge(load)
-    assert values(base.read(), "sls", "source_rows") == [(1, 1), (2, 2), (None, 1)]
-    assert first_folder in base.table.folders()
+    assert values(spark.read.parquet(base.table.path), "sls", "source_rows") == [(1, 1), (2, 2), (None, 1)]
+    assert prior_year in data_files(base.table.path)
 
 
 @pytest.mark.parametrize("order", ["abc", "cabca"])
@@ -86,10 +86,11 @@ def test_redoing_one_month_leaves_the_other_snapshots(spark, source_with, output
 def test_a_refreshed_report_equals_a_full_build_also_when_refreshed_again(spark, messy_source, output):
     full_build = expected(messy_source, "account_report_build")
     report_incremental_refresh(spark, messy_source, output)
-    report = RefreshableReport(spark, output)
-    assert_matches(report.read(), full_build)
-    report.refresh(Warehouse(spark, messy_source))
+    report = RollingReport(spark, output)
     assert_matches(report.read(), full_build)
+    files = data_files(output)
+    assert set(values(report_incremental_refresh(spark, messy_source, output), "action")) == {("kept",)}
+    assert data_files(output) == files
 
 
 def test_a_vendor_pushed_off_the_list_is_deleted(spark, source_with):
@@ -109,7 +110,7 @@ def test_a_cut_off_section_is_quarantined_whole(spark, source_with, output):
     sections = {"item_sls": '[{"slscy": 1.005}]', "item_qty": '[{"slscy": 1}, {"sls', "returns": None}
     source = source_with(harmonized_dataset=[{"origin": "HRM", "ship_to_id": "S1", **sections}])
     assert values(harmonized_items_unpack(spark, source, output), "section", "slscy") == [("item_sls", Decimal("1.01"))]
-    quarantine = Table(spark, f"{output}/unreadable_sections").read()
+    quarantine = PlainTable(spark, f"{output}/unreadable_sections").read()
     assert values(quarantine, "ship_to_id", "section", "text") == [("S1", "item_qty", sections["item_qty"])]
 
 
@@ -119,7 +120,7 @@ def test_validation_stores_unmatched_values_and_reports_on_empty_tables(spark, s
     summary = source_validation(spark, source, output)
     assert_matches(summary, expected(source, "source_validation"))
     assert values(summary.where("source_column = 'terms_key'")) == [("fact_credit", "terms_key", 0, 0, 0, 0)]
-    unmatched = Table(spark, f"{output}/unmatched_keys").read().where("value IS NOT NULL")
+    unmatched = PlainTable(spark, f"{output}/unmatched_keys").read().where("value IS NOT NULL")
     assert values(unmatched) == [("fact_sales", "invoice_date_key", "", 1), ("fact_sales", "item_key", "-1", 2)]
 
 

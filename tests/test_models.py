@@ -15,7 +15,7 @@ from salesfolio.models.learning import fit_blend
 from salesfolio.models.quote_wins import quote_win_model
 from salesfolio.models.recommendations import item_recommendations
 from salesfolio.models.segments import account_segments
-from salesfolio.sources.tables import Table
+from salesfolio.sources.tables import PlainTable
 from tests.comparing import ask, assert_same_rows, expected, records, values
 from tests.messy import messy_tables
 from tests.warehouses import day, quote, sale
@@ -67,7 +67,7 @@ def test_segments_are_compact_and_stable(spark, warehouse, output):
     own = np.linalg.norm(shares.to_numpy() - means.loc[result.segment].to_numpy(), axis=1)
     assert result.distance.to_numpy() == pytest.approx(own)
     assert (own**2 <= squared_distances(shares.to_numpy(), means.to_numpy()).min(axis=1) + 1e-12).mean() >= 0.95
-    for row in Table(spark, f"{output}/segment_shares").read().where("share > 0").collect():
+    for row in PlainTable(spark, f"{output}/segment_shares").read().where("share > 0").collect():
         assert row.share == pytest.approx(means.loc[row.segment, row.cat or "none"])
     if has_patterns:
         assert list(means.index) == list(range(6))

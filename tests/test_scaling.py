@@ -1,20 +1,27 @@
 """The plans, and the paths that jobs take once the dimensions outgrow a broadcast."""
 
 import re
+from decimal import Decimal
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from salesfolio import Warehouse
 from salesfolio.catalog import jobs
 from salesfolio.insights.baskets import Baskets, grown_sets, held_pairs
-from salesfolio.operators.joins import join_lookup
-from salesfolio.plans.incremental import CurrentInvoiceLines, invoice_line_upsert
-from salesfolio.report.assembly import build_report
-from salesfolio.report.kpis import spend_kpi
+from salesfolio.operators.joins import HotKeys, join_lookup
+from salesfolio.plans.invoice_lines import CurrentInvoiceLines, invoice_line_upsert
+from salesfolio.report import toplists
+from salesfolio.report.assembly import HEADER, build_report
+from salesfolio.report.kpis import compare_spend, first_invoices, period_sums, spend_kpi
+from salesfolio.report.staging import LARGE_ACCOUNT_SETTING, ReportSales
 from salesfolio.report.toplists import top_items_by_sales
 from salesfolio.report.trend import daily_trend
-from tests.comparing import assert_same_rows, records
+from tests.comparing import assert_matches, assert_same_rows, expected, records
+from tests.warehouses import arrow_table, sale
 
 
 @pytest.fixture
@@ -82,6 +89,48 @@ def test_the_plan_of_the_report(spark, messy_source, plan_of, request, broadcast
     assert re.search(r"Join \[payer#", plan).start() < plan.index("Exchange")
 
 
+def test_the_sections_of_ordinary_accounts_need_no_exchange(spark, messy_source, plan_of):
+    sales = ReportSales(Warehouse(spark, messy_source))
+    lists = toplists.SUBCATEGORIES, toplists.VENDORS, toplists.ITEMS_BY_SALES, toplists.ITEMS_BY_QTY, toplists.RETURNS
+    steps = [compare_spend, period_sums, *(partial(toplists.rank_list, top=top, laid_out=True) for top in lists)]
+    plans = [*(plan_of(sales.from_items(step)) for step in steps), plan_of(sales.from_orders(first_invoices))]
+    assert [(plan.count("Bucketed: true"), plan.count("Exchange")) for plan in plans] == [(1, 0)] * 8
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("salesfolio_staged")]
+
+
+def test_large_accounts_are_split_and_no_pass_is_made_just_for_hot_keys(
+    spark, messy_source, without_broadcasts, with_settings, monkeypatch
+):
+    with_settings({LARGE_ACCOUNT_SETTING: "1"})
+    probed, probe = [], HotKeys.of
+    monkeypatch.setattr(HotKeys, "of", lambda hot_keys, key: probed.append(key) or probe(hot_keys, key))
+    warehouse = Warehouse(spark, messy_source)
+    sales = ReportSales(warehouse)
+    assert sales.large_accounts and sales.hot_items.of("item_id")
+    assert_matches(build_report(warehouse, sales=sales), expected(messy_source, "account_report_build"))
+    assert not {"customer_key", "item_id"}.intersection(probed)
+
+
+def test_only_some_of_many_files_are_probed_for_hot_keys(spark, source_with, monkeypatch):
+    monkeypatch.setattr("salesfolio.sources.warehouse.PROBED_FILES", 20)
+    folder = Path(source := source_with(), "fact_sales.parquet")
+    folder.unlink()
+    folder.mkdir()
+    for key in range(2, 82):
+        pq.write_table(arrow_table("fact_sales", [sale(1), sale(1, customer_key=key)]), folder / f"{key}.parquet")
+    every_key_is_hot = spark.newSession()
+    every_key_is_hot.conf.set("spark.sql.shuffle.partitions", "100")
+    hot = Warehouse(every_key_is_hot, source).hot_keys("fact_sales").of("customer_key")
+    assert 1 in hot and len(hot) < 50
+
+
+def test_the_credit_records_of_one_account_are_sorted_in_many_tasks(spark, source_with, many_tasks):
+    credit = [{"ship_to_id": "AAAAA000", "amount_paid": Decimal(7 * number - 900)} for number in range(3000)]
+    header = jobs()["account_header"](spark, source_with(fact_sales=[sale(1)], fact_credit=credit))
+    chunks = header.repartition("cust", F.expr(HEADER.sortable_element(len(HEADER.order))))
+    assert largest_share_of_a_task(chunks) < 1 / 5
+
+
 @pytest.mark.parametrize(
     ("name", "table", "key"),
     [

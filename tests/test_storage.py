@@ -1,79 +1,125 @@
-"""Stored tables, change logs and scratch space."""
+"""Stored tables, merges into them, their names in the catalog, and scratch space."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from salesfolio.operators.grouping import summarise
+from salesfolio import Warehouse
 from salesfolio.sources.files import Files
-from salesfolio.sources.merging import LatestRows, Ledger
+from salesfolio.sources.loads import Loads
+from salesfolio.sources.merging import CommitMarker, KeyedTable
 from salesfolio.sources.scratch import frees_intermediates, shared_folder, stage, staging_scope
-from salesfolio.sources.tables import PlainTable, Table
-from tests.comparing import values
+from salesfolio.sources.tables import NamedTable, PlainTable
+from tests.comparing import data_files, values
+from tests.warehouses import arrow_table, day, sale
 
 
 def pairs(spark, *rows):
-    return spark.sql(f"VALUES {', '.join(map(repr, rows))} AS pairs (key, n)")
+    return spark.sql(f"VALUES {', '.join(map(repr, rows)).replace('None', 'NULL')} AS pairs (key, n)")
 
 
-def add_up(rows):
-    return summarise(rows, ["key"], n="CAST(sum(n) AS INT)")
+def burning(spark):
+    return spark.range(9).where("id < 8 OR raise_error('disk on fire') IS NULL")
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, output):
-    table = Table(spark, output).replace(spark.range(2), "first")
+    table = PlainTable(spark, output).replace(spark.range(2), "first")
     with pytest.raises(PySparkException, match="disk on fire"):
-        table.replace(spark.range(9).where("id < 8 OR raise_error('disk on fire') IS NULL"), "second")
-    reopened = Table(spark, output)
+        table.replace(burning(spark), "second")
+    reopened = PlainTable(spark, output)
     assert values(reopened.read()) == [(0,), (1,)]
     assert reopened.holds("first") and not reopened.holds("second")
 
 
-def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, output):
-    table = Table(spark, output).replace(spark.range(1))
-    earlier, earlier_folders = table.read(), table.folders()
-    Table(spark, output).replace(spark.range(5, 6))
-    assert values(earlier) == [(0,)]
-    assert values(table.read()) == [(5,)]
-    assert table.unused_folders() == earlier_folders
+def test_a_reader_keeps_its_edition_while_the_table_is_replaced(spark, output):
+    table = NamedTable(spark, "editions", "kept", f"{output}/with blank").replace(spark.range(1), "first")
+    opened = spark.sql("SELECT * FROM editions.kept")
+    with pytest.raises(PySparkException, match="disk on fire"):
+        table.replace(burning(spark), "second")
+    assert table.holds("first") and table.prepared("second") is None
+    edition = table.prepare(spark.range(5, 6), "second")
+    assert table.prepared("second") == edition and values(table.read()) == [(0,)]
+    assert table.switch_to(edition).holds("second")
+    assert values(opened) == [(0,)] and values(spark.sql("SELECT * FROM editions.kept")) == [(5,)]
+    assert values(table.switch_to(table.unused_folders()[0]).read()) == [(0,)]
+
+
+def test_a_name_gives_one_whole_edition_at_every_instant(spark, output):
+    table, reader = NamedTable(spark, "editions", "busy", output), spark.newSession()
+    editions = [table.prepare(spark.range(0, 40, 1, 4).selectExpr(f"{number} AS edition")) for number in range(2)]
+    table.switch_to(editions[0])
+
+    def read() -> tuple:
+        reader.catalog.refreshTable("editions.busy")
+        return tuple(reader.sql("SELECT count(*), max(edition) - min(edition) FROM editions.busy").first())
+
+    with ThreadPoolExecutor(2) as pool:
+        reads = [pool.submit(read) for _ in range(20)]
+        while not reads[-1].done():
+            editions.reverse()
+            table.switch_to(editions[0])
+    assert {each.result() for each in reads} == {(40, 0)}
 
 
 def test_only_the_named_partitions_are_replaced_even_by_nothing(spark, output):
-    table = Table(spark, output, partition_by="key").replace(pairs(spark, ("01", 1), ("02", 2), ("03", 3)))
-    untouched = table.folders()[0]
-    table.replace_partitions(pairs(spark, ("02", 20)), ["02", "03"])
+    table = PlainTable(spark, output, partition_by=["key"]).replace(pairs(spark, ("01", 1), ("02", 2), ("03", 3)))
+    untouched = min(data_files(output))
+    with CommitMarker(table).commit() as write:
+        write(table, pairs(spark, ("02", 20)), ["02", "03"])
     assert values(table.read()) == [("01", 1), ("02", 20)]
-    assert untouched in table.folders()
+    assert values(spark.read.parquet(output), "n") == [(1,), (20,)] and untouched in data_files(output)
 
 
 def test_an_empty_table_has_its_schema_and_a_missing_one_cannot_be_read(spark, output):
-    table = Table(spark, output, partition_by="key")
+    table = PlainTable(spark, output, partition_by=["key"])
     with pytest.raises(FileNotFoundError):
         table.read()
     empty = table.replace(pairs(spark, ("a", 1)).limit(0)).read()
     assert empty.dtypes == [("key", "string"), ("n", "int")] and empty.isEmpty()
 
 
-def test_change_log_counts_a_batch_once_across_restarts_and_compaction(spark, output):
-    for batch_id in (0, 0, 1, 2, 2, 3, 3):
-        log = Ledger(spark, output, add_up, "key", buckets=1, max_batches=2)
-        log.add(pairs(spark, ("every", 1), (f"only {batch_id}", 1)), batch_id)
-    assert values(log.read()) == [("every", 4), *((f"only {n}", 1) for n in range(4))]
-    assert values(log.touched()) == [("every", 1, True), ("every", 3, False), ("only 3", 1, True)]
-    assert len(Table(spark, output).folders()) == 2
+def test_a_commit_changes_all_its_tables_and_its_state_or_none(spark, output, stopping):
+    tables = [PlainTable(spark, f"{output}/{name}", partition_by=["key"]) for name in ("parts", "whole")]
+
+    def store(n: int, second=None) -> None:
+        with CommitMarker(*tables).commit(n=n) as write:
+            write(tables[0], pairs(spark, ("a", n)), ["a"])
+            write(tables[1], second or pairs(spark, ("a", n)))
+
+    def stored() -> list[int]:
+        return [CommitMarker(*tables).state()["n"], *(table.read().first().n for table in tables)]
+
+    store(1)
+    with pytest.raises(PySparkException, match="disk on fire"):
+        store(2, burning(spark).selectExpr("'a' AS key", "int(id) AS n"))
+    assert stored() == [1, 1, 1]
+    with stopping(PlainTable, "swap_in"):
+        store(3)
+    assert stored() == [3, 3, 3]
+
+
+def test_loads_are_counted_right_as_files_come_go_and_change(spark, source_with, output):
+    source = source_with()
+    folder = Path(source, "fact_sales.parquet")
+    folder.unlink()
+    folder.mkdir()
 
+    def counts(**files: list[int]) -> list[int]:
+        for name, days in files.items():
+            pq.write_table(arrow_table("fact_sales", [sale(1, ago) for ago in days]), folder / f"{name}.parquet")
+        loads = Loads.of(Warehouse(spark, source), "fact_sales", output)
+        assert all(loads.rows([date]).count() == rows for date, rows in loads.counts.items())
+        return [loads.counts.get(str(day(ago)), 0) for ago in (3, 2, 1)]
 
-def test_a_small_batch_reads_only_its_part_of_a_ledger(spark, output):
-    ledger = Ledger(spark, output, add_up, "key", buckets=8)
-    ledger.add(pairs(spark, *((f"key {n}", n) for n in range(100))), 0)
-    ledger.add(pairs(spark, ("key 7", 1)), 1)
-    assert values(ledger.touched()) == [("key 7", 1, True), ("key 7", 7, False)]
-    assert (len(ledger.touched().inputFiles()), len(ledger.read().inputFiles())) == (2, 9)
-    ledger.add(pairs(spark, ("none", 0)).limit(0), 2)
-    assert values(ledger.touched()) == []
+    assert counts(first=[3, 3, 2], empty=[]) == counts() == [2, 1, 0]
+    assert counts(second=[2, 1]) == [2, 2, 1]
+    (folder / "first.parquet").unlink()
+    assert counts(second=[2, 1, 1]) == [0, 1, 2]
 
 
 @pytest.mark.parametrize("failing_rename", ["until-", "current"])
@@ -110,11 +156,14 @@ def test_a_job_keeps_only_the_staged_tables_that_its_result_reads(spark):
     assert not files[1].exists()
 
 
-def test_latest_rows_replace_all_earlier_rows_of_their_key(spark, output):
-    rows = LatestRows(spark, output, "key")
-    rows.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 3)), 0)
-    rows.upsert(pairs(spark, ("a", 4)), 1)
-    assert values(rows.read()) == [("a", 4), ("b", 3)]
+def test_an_upsert_replaces_all_rows_of_its_keys_and_rewrites_only_their_buckets(spark, output):
+    KeyedTable(spark, output, ["key"], "int(key <=> 'c')").upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4)))
+    table, other_bucket = KeyedTable(spark, output, ["key"], "7"), max(data_files(output))
+    for _ in range(2):
+        table.upsert(pairs(spark, ("a", 5), (None, 6)))
+    assert values(table.read()) == [("a", 5), ("b", 3), ("c", 4), (None, 6)] and other_bucket in data_files(output)
+    table.upsert(pairs(spark, ("b", 7)), keys=pairs(spark, ("b", 0), ("c", 0)))
+    assert values(spark.read.parquet(output), "key", "n") == [("a", 5), ("b", 7), (None, 6)]
 
 
 def test_a_scope_frees_only_what_was_staged_within_it(spark):

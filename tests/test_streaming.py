@@ -10,7 +10,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from salesfolio import Warehouse
-from salesfolio.sources.tables import Table
 from salesfolio.streaming.feed import IngestStream, LoadMonitorStream
 from salesfolio.streaming.figures import (
     LastPurchaseStream,
@@ -19,10 +18,10 @@ from salesfolio.streaming.figures import (
     TopItemsStream,
     stream_spend_kpi,
 )
-from salesfolio.streaming.job import BATCH_BYTES_SETTING
+from salesfolio.streaming.job import BATCH_BYTES_SETTING, read_feed
 from salesfolio.streaming.quotes import WonQuotesStream
-from tests.comparing import assert_matches, expected, values
-from tests.warehouses import YEAR, arrow_table, day, noon, quote, sale
+from tests.comparing import assert_matches, data_files, expected, values
+from tests.warehouses import YEAR, arrow_table, customer, day, noon, quote, sale
 
 OVERALL = "tf = 'fy' AND cat = 'all'"
 
@@ -85,11 +84,36 @@ def test_only_exact_copies_are_dropped_across_batches(deliver):
     assert values(summary) == [("no_amount", "202404", 1, 0), ("stored", "202404", 2, 10)]
 
 
-def test_ingested_batches_are_compacted_without_losing_rows(spark, deliver, output):
+def test_ingested_batches_are_plain_parquet(spark, deliver, output):
     for _ in range(3):
-        summary = deliver(IngestStream, 2, fact_sales=[sale(5), sale(None)])
+        summary = deliver(IngestStream, fact_sales=[sale(5), sale(None)])
     assert values(summary) == [("no_amount", "202404", 3, 0), ("stored", "202404", 3, 15)]
-    assert [len(Table(spark, f"{output}/invoice_{name}").folders()) for name in ("lines", "quarantine")] == [1, 1]
+    assert [spark.read.parquet(f"{output}/invoice_{name}").count() for name in ("lines", "quarantine")] == [3, 3]
+
+
+@pytest.mark.parametrize("job_class", [OrderCountStream, TopItemsStream, WonQuotesStream])
+def test_a_batch_touches_only_the_state_of_its_own_keys(spark, source_with, output, tmp_path, job_class):
+    customers = [customer(key, f"{key:08d}", "L1") for key in range(40)]
+    job = job_class(Warehouse(spark, source_with(dim_customer=customers)), output)
+    everyone = [sale(1, customer_key=key, order_no=f"{key}-00") for key in range(40)]
+    for number, lines in enumerate([everyone, [sale(1, order_no="1-01")] * 500]):
+        for table in job.feeds:
+            (tmp_path / table).mkdir(exist_ok=True)
+            rows = arrow_table(table, lines if table == "fact_sales" else [])
+            pq.write_table(rows, tmp_path / table / f"{number}.parquet")
+        query = job.start({table: read_feed(job.session, table, str(tmp_path / table)) for table in job.feeds})
+        query.awaitTermination()
+    states = query.lastProgress["stateOperators"]
+    assert states and all(state["numRowsTotal"] >= 40 * state["numRowsUpdated"] > 0 for state in states)
+
+
+def test_the_lists_of_a_large_account_are_merged_from_its_shards(spark, source_with, output):
+    history = [sale(price, 9, item_id=f"item {price}") for price in range(1, 41)]
+    source = source_with(fact_sales=[*history, sale(-30, 1, item_id="item 40")])
+    job = TopItemsStream(Warehouse(spark, source), output, length=2)
+    job.replay()
+    assert values(job.result().where(OVERALL), "r", "item_id") == [(1, "item 39"), (2, "item 38")]
+    assert spark.read.parquet(f"{output}/shard_leaders").select("shard").distinct().count() > 1
 
 
 @pytest.mark.parametrize(
@@ -146,4 +170,4 @@ def test_a_history_of_many_files_is_streamed_in_place_in_bounded_batches(spark,
     os.utime(folder / "4.parquet", (1e9, 1e9))
     assert values(stream_spend_kpi(spark, source, output).where(OVERALL), "cy") == [(7,)]
     assert len(list(Path(output, "checkpoint", "commits").glob("[0-9]"))) == 3
-    assert sorted(path.name for path in Path(output).iterdir()) == ["checkpoint", "spend"]
+    assert {file.partition("/")[0] for file in data_files(output)} == {"spend"}

@@ -65,6 +65,11 @@ def fiscal_dates() -> list[dict]:
     return rows
 
 
+def yesterdays_dates() -> list[dict]:
+    """The calendar of the day before, when both years to date were a day shorter."""
+    return [row | {"daily_flag": {day(1): 1, day(YEAR): -1}.get(row["dt"], 0)} for row in fiscal_dates()]
+
+
 def noon(days_ago: int) -> datetime:
     return datetime.combine(day(days_ago), time(12))
 
