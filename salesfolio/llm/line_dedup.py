@@ -1,15 +1,10 @@
 """Removal of lines that repeat or nearly repeat an earlier line anywhere in the corpus.
 
-A line is normalised to its words, without case or punctuation. Its SimHash has eight blocks of 32 bits, and the
-lines that share a block are compared by edit distance over words. By the pigeonhole principle these include all
-whose fingerprints differ in fewer than eight bits. The projection is sparse: each pair of neighbouring words votes
-in one block only, so an edit spoils few blocks even in a line too short for a plain SimHash to stay close.
-
-Similar lines can still differ in every block. So lines are also compared if they share one of the word segments
-from ``line_keys``, which are chosen for the similarity asked for and leave out no pair that has it.
+A line is normalised, once, to its words without case or punctuation. Equal lines become one wording. Wordings that
+share a block of their SimHash, or a segment that stands in for what blocks cannot promise (see ``line_keys``), are
+compared by edit distance over 32-bit hashes of their words. Of each connected group the first line stays.
 """
 
-from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from string import punctuation, whitespace
@@ -20,201 +15,73 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesfolio.llm.arrays import (
-    Batches,
-    bounds_of,
-    combine,
-    hashed_words,
-    list_array,
-    owners,
-    rows_of,
-    scramble,
-    slices,
-    sorted_distinct,
-)
+from salesfolio.llm.arrays import Batches, binary_array, combine, hashed_words, owners, slices
 from salesfolio.llm.frames import identified, materialise, shuffled, with_findings
-from salesfolio.llm.line_keys import (
-    WORD_SLOTS,
-    Postings,
-    promising_postings,
-    segment_keys,
-    shared_postings,
-    word_sketches,
-    word_slots,
-)
-from salesfolio.llm.neighbourhoods import BlockSize, neighbourhoods, similar_groups
+from salesfolio.llm.line_keys import Postings, block_keys, blocks_for, line_neighbourhoods, segment_keys
+from salesfolio.llm.line_links import link_lines
+from salesfolio.llm.neighbourhoods import BlockSize, linked_groups
 from salesfolio.operators.grouping import summarise
 from salesfolio.operators.sizing import shuffle_partitions
 from salesfolio.sources.scratch import frees_intermediates
 
-BLOCKS = 8
-_VOTER_BITS = 35
-# With fewer voters, a block would be the same for all lines that share one common pair of words.
-_MIN_VOTERS = 3
-_LANES = np.uint64(0x0001_0001_0001_0001)
 # Latin-1 signs, general punctuation and spaces, and ideographic and full-width punctuation.
 _WIDE_PUNCTUATION = r"[\x{a0}-\x{a9}\x{ab}\x{b7}\x{bb}\x{bf}\x{2000}-\x{206f}\x{3000}-\x{3003}\x{ff01}-\x{ff0f}]"
 _LINES = r"split(text, '\n')"
-_WORD_PROBE_SHARE, _WORDS_PER_BUCKET = 0.05, 2_000_000
-
-
-def _normalised(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    plain = pc.replace_substring_regex(pc.utf8_lower(lines), _WIDE_PUNCTUATION, " ")
-    return hashed_words(plain, whitespace + punctuation)
+_WORDS_PER_BUCKET = 1_000_000
 
 
-def simhash(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The blocks of each line's fingerprint: every bit is the majority of that bit in the block's voters.
+@dataclass(frozen=True)
+class EditSimilarity:
+    """Lines are similar if word edits leave at least ``percent`` of the longer one.
 
-    A feature votes in the block that its top bits name. Where that makes too few voters, the line's next features
-    vote there too. Four bits are tallied at once, in the 16-bit lanes of one number.
+    The SimHash gets as many blocks as should find the share ``recall`` of such pairs. If the search is ``exhaustive``,
+    segments find the rest, which takes about five times the keys.
     """
-    voters = sorted_distinct(owners(bounds).view(np.uint64) << _VOTER_BITS | features >> 64 - _VOTER_BITS)
-    cells = bounds_of(np.bincount((voters >> 32).view(np.int64), minlength=(len(bounds) - 1) * BLOCKS))
-    line_start, line_end = np.repeat(cells[:-1:BLOCKS], BLOCKS), np.repeat(cells[BLOCKS::BLOCKS], BLOCKS)
-    turnout = np.maximum(np.diff(cells), np.minimum(line_end - line_start, _MIN_VOTERS))
-    end = np.minimum(cells[:-1] + turnout, line_end)
-    wrapped_end = line_start + cells[:-1] + turnout - end
-    majority_carries = (0x7FFF - np.minimum(turnout // 2, 0x7FFF)).view(np.uint64) * _LANES
-    ballots, blocks = scramble(voters << 64 - _VOTER_BITS), np.zeros(len(turnout), np.uint64)
-    running = np.zeros(len(voters) + 1, np.uint64)
-    for bit in range(8):
-        np.cumsum(ballots >> bit & _LANES, out=running[1:])
-        tally = running[end] - running[cells[:-1]] + running[wrapped_end] - running[line_start]
-        blocks |= ((tally + majority_carries) >> 15 & _LANES) << bit
-    return (blocks | blocks >> 24).astype(np.int32).reshape(-1, BLOCKS)
 
+    percent: int = 80
+    recall: float = 0.95
+    exhaustive: bool = True
 
-def _pairs_and_digests(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word with the one before it, and one of each line. No line may be empty."""
-    place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
-    pairs = combine(np.roll(words, 1) * (place > 0), words)
-    return pairs, np.add.reduceat(pairs.view(np.int64) * (2 * place + 1), bounds[:-1])
+    def __post_init__(self):
+        if not 0 < self.percent <= 100:
+            raise ValueError("percent must be from 1 to 100")
 
+    def post(self, words: np.ndarray, bounds: np.ndarray) -> list[Postings]:
+        by_block = block_keys(words, bounds, blocks_for(self.percent, self.recall))
+        return [by_block, segment_keys(words, bounds, self.percent)] if self.exhaustive else [by_block]
 
-def _fingerprint_lines(batches: Batches) -> Batches:
+
+def _normalise_lines(batches: Batches) -> Batches:
     for batch in slices(batches):
         lines = pc.split_pattern(batch["text"], "\n")
         line_bounds = lines.offsets.to_numpy()
-        words, bounds = _normalised(lines.values)
+        plain = pc.replace_substring_regex(pc.utf8_lower(lines.values), _WIDE_PUNCTUATION, " ")
+        words, bounds = hashed_words(plain, whitespace + punctuation)
         worded = np.flatnonzero(np.diff(bounds))
         if len(worded):
             bounds, row = np.append(bounds[worded], len(words)), owners(line_bounds)[worded]
-            pairs, digests = _pairs_and_digests(words, bounds)
+            places = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
             columns = {
                 "doc_id": batch["doc_id"].take(row),
                 "line": (worded - line_bounds[row]).astype(np.int32),
-                "digest": digests,
-                "blocks": list_array(simhash(pairs, bounds).ravel(), np.arange(len(bounds)) * BLOCKS),
-                "size": np.diff(bounds),
-                "sketch": word_sketches(words, bounds),
+                "digest": np.add.reduceat(combine(places.view(np.uint64), words).view(np.int64), bounds[:-1]),
+                "text": binary_array(words.astype(np.uint32), bounds),
             }
             yield pa.record_batch(columns)
 
 
-def line_fingerprints(documents: DataFrame) -> DataFrame:
-    """For each ``line`` with words, counted from 0, a ``digest`` of its words and the ``blocks`` of its SimHash.
-
-    ``size`` is the number of its words and ``sketch`` a bit mask of them.
-    """
-    columns = "doc_id long, line int, digest long, blocks array<int>, size long, sketch binary"
-    return identified(documents).mapInArrow(_fingerprint_lines, columns)
-
-
-def within_edits(one: Sequence, other: Sequence, limit: int) -> bool:
-    """Whether ``limit`` insertions, deletions and replacements turn ``one`` into ``other``.
-
-    After Ukkonen (1985): for each number of edits, how far into ``one`` every diagonal gets. The time grows with
-    the square of the distance, not of the length.
-    """
-    size, goal = len(one), len(other) - len(one)
-    reached = {0: -1}
-    for edits in range(limit + 1):
-        before, reached, spare = reached, {}, limit - edits
-        for diagonal in range(max(-edits, goal - spare, -size), min(edits, goal + spare, len(other)) + 1):
-            end = min(size, len(other) - diagonal)
-            at = max(before.get(diagonal, -2) + 1, before.get(diagonal + 1, -2) + 1, before.get(diagonal - 1, -2))
-            while at < end and one[at] == other[at + diagonal]:
-                at += 1
-            reached[diagonal] = min(at, end)
-        if reached.get(goal) == size:
-            return True
-    return False
-
-
-@dataclass(frozen=True)
-class EditSimilarity:
-    """Lines are similar if word edits leave at least ``percent`` of the longer one."""
-
-    percent: int = 80
-
-    def __post_init__(self):
-        if not 0 < self.percent <= 100:
-            raise ValueError("percent must be from 1 to 100")
-
-    def prepare(self, texts: pa.Array) -> list[list[int]]:
-        words, bounds = _normalised(texts)
-        return rows_of(words.tolist(), bounds)
-
-    def among(self, prepared: Sequence[list[int]]) -> Callable[[int, int], bool]:
-        vocabularies = [set(words) for words in prepared]
-
-        def similar(one: int, other: int) -> bool:
-            limit = max(len(prepared[one]), len(prepared[other])) * (100 - self.percent) // 100
-            if abs(len(prepared[one]) - len(prepared[other])) > limit:
-                return False
-            lost_words = len(vocabularies[one] - vocabularies[other])
-            return lost_words <= limit and within_edits(prepared[one], prepared[other], limit)
-
-        return similar
-
-
-def _count_words(batches: Batches) -> Batches:
-    counts = np.zeros(WORD_SLOTS, np.int64)
-    for batch in slices(batches):
-        counts += np.bincount(word_slots(_normalised(batch["text"])[0]), minlength=WORD_SLOTS)
-    yield pa.record_batch({"slot": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-
-def _probed_word_counts(texts: DataFrame) -> np.ndarray:
-    """Words by slot in a share of ``texts``. They steer how much work the search is, not what it finds."""
-    probe = texts.sample(_WORD_PROBE_SHARE, seed=0).mapInArrow(_count_words, "slot long, n long")
-    counts = summarise(probe, ["slot"], n="sum(n)").toArrow()
-    return np.bincount(counts["slot"].to_numpy(), counts["n"].to_numpy(), WORD_SLOTS)
-
-
-def _post_segments(percent: int, word_grades: np.ndarray, batches: Batches) -> Iterator[Postings]:
-    for batch in slices(batches):
-        words, bounds = _normalised(pc.split_pattern(batch["text"], "\n").values)
-        if len(words):
-            bounds = sorted_distinct(bounds)
-            keys, lines = segment_keys(words, bounds, percent, word_grades)
-            yield keys, _pairs_and_digests(words, bounds)[1][lines]
-
-
-def _post_blocks(batches: Batches) -> Iterator[Postings]:
-    for batch in batches:
-        blocks = batch["blocks"].flatten().to_numpy().astype(np.uint64).reshape(-1, BLOCKS)
-        yield combine(np.arange(BLOCKS, dtype=np.uint64), blocks).ravel(), batch["digest"].to_numpy().repeat(BLOCKS)
-
-
 @frees_intermediates
-def _candidates(documents: DataFrame, wordings: DataFrame, percent: int) -> DataFrame:
-    """The neighbourhoods of the lines that share a block or a segment, by their ``digest``."""
-    texts = identified(documents)
-    counts = _probed_word_counts(texts)
-    buckets = max(shuffle_partitions(texts), int(counts.sum() / _WORD_PROBE_SHARE) // _WORDS_PER_BUCKET)
-    by_block = shared_postings(wordings.select("digest", "blocks"), _post_blocks, buckets)
-    by_segment = shared_postings(texts, partial(_post_segments, percent, np.log2(counts + 1).astype(np.int8)), buckets)
-    sketches = wordings.selectExpr("digest AS id", "size", "sketch")
-    postings = promising_postings(by_block.union(by_segment), sketches, percent, buckets)
-    return neighbourhoods(postings).withColumnRenamed("id", "digest")
+def _lines_and_wordings(documents: DataFrame) -> DataFrame:
+    """The place of every ``line`` with words, counted from 0, and further rows for the distinct wordings.
 
-
-def _with_line_texts(members: DataFrame, documents: DataFrame) -> DataFrame:
-    wanted = summarise(members, ["doc_id"], lines="collect_list((line, hub, id, keys))")
-    split = identified(documents).join(wanted, "doc_id").selectExpr("lines", f"{_LINES} AS texts")
-    return split.selectExpr("texts", "inline(lines)").selectExpr("*", "coalesce(get(texts, line), '') AS text")
+    Those have an ``id``, the place of their first line, their ``size`` in words and the words' hashes as ``text``.
+    """
+    lines = identified(documents).mapInArrow(_normalise_lines, "doc_id long, line int, digest long, text binary")
+    lines = materialise(lines, "lines")
+    wordings = summarise(lines, ["digest"], first="min((doc_id, line))", text="any_value(text)")
+    columns = "first.*", "monotonically_increasing_id() AS id", "length(text) DIV 4 AS size", "text"
+    places = materialise(lines.select("doc_id", "line"), "places")
+    return materialise(wordings.selectExpr(*columns), "wordings").unionByName(places, allowMissingColumns=True)
 
 
 @frees_intermediates
@@ -225,14 +92,14 @@ def repeated_lines(
 
     Of every connected group of equal and similar lines, the one with the smallest ``doc_id`` and number stays.
     """
-    lines = materialise(line_fingerprints(documents), "lines")
-    wordings = summarise(lines, ["digest", "blocks", "size", "sketch"], first="min((doc_id, line))")
-    wordings = wordings.selectExpr("monotonically_increasing_id() AS id", "first.*", "* EXCEPT (first)")
-    wordings = materialise(wordings, "wordings")
-    candidates = _candidates(documents, wordings, similarity.percent)
-    places = wordings.select("id", "doc_id", "line", "digest")
-    members = _with_line_texts(places.join(shuffled(candidates), "digest"), documents)
-    grouped = with_findings(places, similar_groups(members, similarity, block), "id")
+    rows, percent, partitions = _lines_and_wordings(documents), similarity.percent, shuffle_partitions(documents)
+    lines, wordings = rows.where("id IS NULL").select("doc_id", "line"), rows.where("id IS NOT NULL")
+    editable = wordings.where(f"size * {100 - percent} >= {percent}")
+    buckets = max(partitions, (editable.selectExpr("sum(size)").first()[0] or 0) // _WORDS_PER_BUCKET)
+    candidates = line_neighbourhoods(editable, similarity.post, percent, buckets)
+    members = editable.select("id", "text").join(shuffled(candidates), "id")
+    groups = linked_groups(members, partial(link_lines, percent), block, partitions)
+    grouped = with_findings(wordings.select("id", "doc_id", "line"), groups, "id")
     grouped = grouped.selectExpr("doc_id", "line", "coalesce(component, id) AS component")
     staying = summarise(grouped, ["component"], first="min((doc_id, line))").select("first.*")
     going = lines.join(staying, ["doc_id", "line"], "left_anti")
@@ -258,6 +125,7 @@ def deduplicate_lines(documents: DataFrame, similarity: EditSimilarity = EditSim
 
     Lines end at line feeds. Those without words, such as blank ones, always stay, and a null text stays null. A
     row without an id is returned as it is, and a repeated row does not count as a repetition of its own lines.
+    Very long texts and lines are compared whole. Different texts under one id lose the same line numbers.
     """
     return _without_lines(documents.select("doc_id", "text"), repeated_lines(documents, similarity)).drop("others")
 

@@ -1,168 +1,222 @@
-"""Keys of which any two lines within a share of word edits have at least one in common.
+"""The keys under which similar lines meet, and the join on them.
 
-A segment is a few neighbouring words, and an edit spoils at most one of several that do not overlap. All segments
-are graded by how common their words are. A line's keys are its segments up to the lowest grade at which more of
-them lie apart than the line can take edits. Of two similar lines, the one that stops at the lower grade therefore
-has a key left whole in the other, where it is a key too. After Xiao, Wang and Lin (VLDB 2008).
+A line's SimHash has blocks of 32 bits. By the pigeonhole principle, lines whose fingerprints differ in fewer bits than
+there are blocks share one. The projection is sparse: each pair of neighbouring words votes in one block only, so an
+edit spoils few blocks even in a line too short for a plain SimHash to stay close.
+
+No number of blocks can promise that for every similar pair. Segments can, by the same principle: a line that may take
+k edits offers k + 1 runs of words that do not overlap, and a shorter line that is similar has one of those whole.
 """
 
-import re
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
+from math import ceil, log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from salesfolio.functions.text import is_one_of
-from salesfolio.llm.arrays import Batches, binary_array, bounds_of, combine, owners, run_starts, utf8
-from salesfolio.llm.frames import materialise, shuffled
-from salesfolio.operators.joins import HotKeys
+from salesfolio.llm.arrays import (
+    Batches,
+    binary_array,
+    bounds_of,
+    combine,
+    owners,
+    run_starts,
+    scramble,
+    slices,
+    sorted_distinct,
+    unpacked,
+    utf8,
+)
+from salesfolio.llm.frames import join_spread, materialise
+from salesfolio.llm.line_links import words_of
+from salesfolio.operators.grouping import summarise
+from salesfolio.sources.scratch import frees_intermediates
+
+# With fewer voters, a block would be the same for all lines that share one common pair of words.
+_MIN_VOTERS = 3
+_MAX_BLOCKS = 64
+_LANES = np.uint64(0x0001_0001_0001_0001)
+_WIDEST_SEGMENT = 4
+
+# A posting's tag has a bit for each of these, and below them the class of its line's size.
+_OFFERED, _CROWDED, _SIZE_CLASS = 0x80, 0x40, 0x3F
+_SIZE_STEP = 1.1
+_LONG_LIST = 64
+_POSTINGS_AT_ONCE = 1 << 20
 
-WORD_SLOTS = 1 << 16
-Postings = tuple[np.ndarray, np.ndarray]
 
-_POSTINGS_AT_ONCE = 1 << 20
-_LONG_LIST = 64
-_SKETCH_BITS = 256
-_HOT_KEY_PROBE_SHARE = 0.02
+class Postings(NamedTuple):
+    """Keys with their lines. Two lines need to meet only under a key that the longer one has ``offered``."""
 
+    keys: np.ndarray
+    lines: np.ndarray
+    offered: np.ndarray
 
-def word_slots(words: np.ndarray) -> np.ndarray:
-    return (words & WORD_SLOTS - 1).view(np.int64)
 
+def blocks_for(percent: int, recall: float) -> int:
+    """How many blocks bring together this share of the pairs that lie evenly from equality to the threshold."""
+    kept_pairs = np.linspace(percent / 100, 1, 100) ** 2
+    spoilt = 1 - (kept_pairs / (2 - kept_pairs)) ** _MIN_VOTERS
+    return next((blocks for blocks in range(1, _MAX_BLOCKS) if np.mean(spoilt**blocks) <= 1 - recall), _MAX_BLOCKS)
 
-def segment_keys(words: np.ndarray, bounds: np.ndarray, percent: int, word_grades: np.ndarray) -> Postings:
-    """The keys for a similarity of ``percent``, and the line of each.
 
-    Any ``word_grades``, one for each slot, bring all similar lines together. Good ones keep most others apart.
+def simhash(features: np.ndarray, bounds: np.ndarray, blocks: int) -> np.ndarray:
+    """The blocks of each line's fingerprint: every bit is the majority of that bit in the block's voters.
+
+    A feature votes in the block that its top bits name. Where that makes too few voters, the line's next features
+    vote there too. Four bits are tallied at once, in the 16-bit lanes of one number.
+    """
+    cell = (owners(bounds) * blocks).view(np.uint64) + ((features >> 32) * np.uint64(blocks) >> 32)
+    voters = sorted_distinct(cell << 32 | features >> 32)
+    cells = bounds_of(np.bincount((voters >> 32).view(np.int64), minlength=(len(bounds) - 1) * blocks))
+    line_start, line_end = np.repeat(cells[:-1:blocks], blocks), np.repeat(cells[blocks::blocks], blocks)
+    turnout = np.maximum(np.diff(cells), np.minimum(line_end - line_start, _MIN_VOTERS))
+    end = np.minimum(cells[:-1] + turnout, line_end)
+    wrapped_end = line_start + cells[:-1] + turnout - end
+    majority_carries = (0x7FFF - np.minimum(turnout // 2, 0x7FFF)).view(np.uint64) * _LANES
+    ballots, bits = scramble(voters << 32), np.zeros(len(turnout), np.uint64)
+    running = np.zeros(len(voters) + 1, np.uint64)
+    for bit in range(8):
+        np.cumsum(ballots >> bit & _LANES, out=running[1:])
+        tally = running[end] - running[cells[:-1]] + running[wrapped_end] - running[line_start]
+        bits |= ((tally + majority_carries) >> 15 & _LANES) << bit
+    return (bits | bits >> 24).astype(np.uint32).reshape(-1, blocks)
+
+
+def block_keys(words: np.ndarray, bounds: np.ndarray, blocks: int) -> Postings:
+    """Every block of every line's SimHash over its pairs of neighbouring words."""
+    before = np.roll(words, 1).astype(np.uint64)
+    before[bounds[:-1]] = 0
+    keys = combine(np.arange(blocks, dtype=np.uint64), simhash(scramble(before << 32 | words), bounds, blocks)).ravel()
+    return Postings(keys, np.arange(len(bounds) - 1).repeat(blocks), np.ones(len(keys), bool))
+
+
+def segment_keys(words: np.ndarray, bounds: np.ndarray, percent: int) -> Postings:
+    """Every segment of every line. Of those that lie end to end, a line offers the ones with the rarest words.
+
+    The start and the end of a line count as words. A line that has too few segments even so gets further ends, and so
+    do all shorter ones.
     """
-    # The widest segments, up to three words, of which every line has enough. The ends of a line count as words.
-    width = min(max((percent - 1) // max(100 - percent, 1), 1), 3)
-    margin, sizes = int(width > 1), np.diff(bounds)
-    # The most edits are allowed against the longest line that can still be similar.
-    edits = sizes * (100 - percent) // percent
-    padded_bounds = bounds_of(sizes + 2 * margin)
+    width, sizes = min(max(99 // max(100 - percent, 1), 1), _WIDEST_SEGMENT), np.diff(bounds)
+    short = np.arange(101 * width)
+    lacking = (short * (100 - percent) // 100 + 1) * width - short - 1
+    ends = np.maximum.accumulate(np.maximum(lacking, 1)[::-1])[::-1].take(sizes, mode="clip")
+    padded_bounds = bounds_of(1 + sizes + ends)
     line, size = owners(padded_bounds), padded_bounds[-1]
-    places = np.arange(len(words)) + margin * (2 * owners(bounds) + 1)
-    padded, own_grades = np.zeros(size + width, np.uint64), np.full(size + width, word_grades.max(), np.int16)
-    padded[places], own_grades[places] = words, word_grades[word_slots(words)]
-
-    highest = width * int(word_grades.max())
-    grades = sum(own_grades[step : size + step] for step in range(width))
+    padded = np.zeros(size + width, np.uint64)
+    padded[np.arange(len(words)) + np.repeat(padded_bounds[:-1] - bounds[:-1] + 1, sizes)] = words
+    keys, is_inside = padded[:size], np.ones(size, bool)
     for step in range(1, width):
-        grades[padded_bounds[1:] - step] = highest + 1
-    segment, counted = re.compile(b"\1" + b"." * (width - 1)), b"\1" + bytes(width - 1)
-    low, high = np.zeros(len(sizes), np.int16), np.full(len(sizes), highest, np.int16)
-    while (low < high).any():
-        middle = (low + high) // 2
-        within = grades <= np.repeat(middle, sizes + 2 * margin)
-        apart = np.flatnonzero(np.frombuffer(segment.sub(counted, within.tobytes()), bool))
-        enough = np.diff(apart.searchsorted(padded_bounds)) > edits
-        low, high = np.where(enough, low, middle + 1), np.where(enough, middle, high)
-
-    starts = np.flatnonzero(grades <= np.where(edits > 0, high, -1)[line])
-    keys = padded[starts]
-    for step in range(1, width):
-        keys = combine(keys, padded[starts + step])
-    return keys, line[starts]
-
-
-def _runs(values: np.ndarray) -> np.ndarray:
-    return np.append(np.flatnonzero(run_starts(values)), len(values))
-
-
-def _gathered(postings: Iterator[Postings]) -> Iterator[Postings]:
-    held, count = [], 0
-    for keys, ids in postings:
-        held.append((keys, ids))
-        count += len(keys)
-        if count >= _POSTINGS_AT_ONCE:
-            yield tuple(map(np.concatenate, zip(*held)))
-            held, count = [], 0
-    if count:
-        yield tuple(map(np.concatenate, zip(*held)))
-
-
-def _parcels(post: Callable[[Batches], Iterator[Postings]], buckets: int, batches: Batches) -> Batches:
-    """Postings packed by bucket. A long list goes into a ``part`` of its own, and one member stands in for it."""
-    for keys, ids in _gathered(post(batches)):
-        own_part = int(ids.sum()) | 1
-        keys = (keys % (buckets << 32)).view(np.int64)
-        order = keys.argsort()
-        keys, ids = keys[order], ids[order]
-        lengths = np.diff(_runs(keys))
-        is_long = np.repeat(lengths > _LONG_LIST, lengths)
-        for part, chosen in ((0, ~is_long | run_starts(keys)), (own_part, is_long)):
-            if chosen.any():
-                bucket = keys[chosen] >> 32
-                bounds = _runs(bucket)
-                columns = {
-                    "bucket": bucket[bounds[:-1]],
-                    "part": np.full(len(bounds) - 1, part),
-                    "keys": binary_array(keys[chosen].astype(np.uint32), bounds),
-                    "ids": binary_array(ids[chosen], bounds),
-                }
-                yield pa.record_batch(columns)
-
-
-def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.concatenate([utf8(chunk)[0] for chunk in column.chunks]).view(kind)
-
-
-def _with_company(parcels: pa.Table) -> pa.Table:
-    keys = _unpacked(parcels["keys"], np.uint32).astype(np.int64) | parcels["bucket"][0].as_py() << 32
-    order = keys.argsort()
-    keys, ids = keys[order], _unpacked(parcels["ids"], np.int64)[order]
-    lists = _runs(keys)
-    shared = np.repeat(np.minimum.reduceat(ids, lists[:-1]) < np.maximum.reduceat(ids, lists[:-1]), np.diff(lists))
-    return pa.table({"key": keys[shared], "id": ids[shared]}).group_by(["key", "id"], use_threads=False).aggregate([])
-
-
-def shared_postings(rows: DataFrame, post: Callable[[Batches], Iterator[Postings]], buckets: int) -> DataFrame:
-    """Of the hashes and ids that ``post`` makes of ``rows``, every ``key`` and ``id`` where the key has another id.
-
-    Most keys have none, so they travel packed and never become rows. Keys are shortened, which can only merge lists.
-    """
-    parcels = rows.mapInArrow(partial(_parcels, post, buckets), "bucket long, part long, keys binary, ids binary")
-    shared = parcels.groupBy("bucket", "part").applyInArrow(_with_company, "key long, id long")
-    return materialise(shared, "shared-postings")
-
-
-def word_sketches(words: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
-    """For each line a bit mask in which each of its words sets one bit."""
-    flags = np.zeros((len(bounds) - 1) * _SKETCH_BITS, bool)
-    flags[owners(bounds) * _SKETCH_BITS + (words & _SKETCH_BITS - 1).view(np.int64)] = True
-    return binary_array(np.packbits(flags), np.arange(len(bounds)) * (_SKETCH_BITS // 8))
-
-
-def _with_partner(percent: int, postings: pa.Table) -> pa.Table:
-    """Each list is sorted by size. A member looks both ways until it has a partner or the sizes are too far apart."""
-    order = np.lexsort((postings["size"].to_numpy(), postings["key"].to_numpy()))
-    keys, sizes = np.append(postings["key"].to_numpy()[order], -1), np.append(postings["size"].to_numpy()[order], 0)
-    sketches = _unpacked(postings["sketch"], np.uint64).reshape(len(order), -1)[order]
-    limits, found = sizes * (100 - percent) // 100, np.zeros(len(order), bool)
-    for step in (1, -1):
-        one = other = np.flatnonzero(~found)
-        while len(one):
-            other = other + step
-            limit, gap = limits[other if step > 0 else one], step * (sizes[other] - sizes[one])
-            near = (keys[one] == keys[other]) & (gap <= limit)
-            bits = np.bitwise_count(sketches.take(one, axis=0) ^ sketches.take(other, axis=0, mode="clip"))
-            # A replacement flips two bits at most. The edits that make up the gap in size flip one.
-            close = near & (np.einsum("ij->i", bits, dtype=np.int16) <= 2 * limit - gap)
-            found[one[close]] = found[other[close]] = True
-            one, other = one[near & ~close], other[near & ~close]
-    return postings.select(["key", "id"]).take(order[found])
-
-
-def promising_postings(postings: DataFrame, sketches: DataFrame, percent: int, buckets: int) -> DataFrame:
-    """``postings`` less those whose ``size`` and ``sketch`` prove that no other line of their list is similar.
-
-    Lists that would overload a task pass as they are.
+        keys = keys * (scramble(np.full(1, step, np.uint64)) | 1) + padded[step : size + step]
+        is_inside[padded_bounds[1:] - step] = False
+
+    tiling = bounds_of((1 + sizes + ends) // width)
+    tiled_line = owners(tiling)
+    place = np.arange(tiling[-1]) - tiling[tiled_line]
+    starts = padded_bounds[tiled_line] + place * width
+    grades = np.log2(np.bincount(words & 0xFFFF, minlength=1 << 16) + 1).astype(np.int64)
+    grades[0] = grades.max()
+    grade = sum(grades[padded[starts + step] & 0xFFFF] for step in range(width))
+    rarest_first = starts[np.argsort(tiled_line << 8 | grade, kind="stable")]
+    offered = np.zeros(size, bool)
+    offered[rarest_first[place <= (sizes * (100 - percent) // 100)[tiled_line]]] = True
+    return Postings(scramble(keys[is_inside]), line[is_inside], offered[is_inside])
+
+
+def _tagged(post: Callable, batches: Batches) -> Iterator[tuple]:
+    """Keys, the low 16 bits of their lines' ids, and tags, in bounded lots whose ids agree in all other bits."""
+    held, count, base = [], 0, None
+    for batch in slices(batches):
+        for first, end in pairwise([*np.flatnonzero(run_starts(batch["id"].to_numpy() >> 16)), batch.num_rows]):
+            ids, (words, bounds) = batch["id"][first:end].to_numpy(), words_of(batch["text"][first:end])
+            if held and (ids[0] >> 16 != base or count >= _POSTINGS_AT_ONCE):
+                yield base, *map(np.concatenate, zip(*held))
+                held, count = [], 0
+            classes = np.minimum(np.log(np.diff(bounds)) / log(_SIZE_STEP), _SIZE_CLASS).astype(np.uint8)
+            for keys, lines, offered in post(words, bounds):
+                held.append((keys, ids.astype(np.uint16)[lines], classes[lines] | offered.view(np.uint8) * _OFFERED))
+                base, count = ids[0] >> 16, count + len(keys)
+    if held:
+        yield base, *map(np.concatenate, zip(*held))
+
+
+def _order_by(keys: np.ndarray) -> np.ndarray:
+    """The order of 32-bit keys. Sorting numbers is several times faster than sorting positions by them."""
+    return (np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)) & 0xFFFF_FFFF).view(np.int64)
+
+
+def _packed(buckets: np.ndarray, bounds: np.ndarray, base: int, *postings: np.ndarray) -> pa.RecordBatch:
+    columns = [buckets, np.full(len(buckets), base), *(binary_array(each, bounds) for each in postings)]
+    return pa.record_batch(columns, ["bucket", "base", "keys", "lines", "tags"])
+
+
+def _parcels(post: Callable, buckets: int, batches: Batches) -> Batches:
+    """Postings packed by bucket. Long lists get a negative bucket of their own, and one member stands in for each."""
+    for base, keys, lines, tags in _tagged(post, batches):
+        keys = (((keys >> 32) * np.uint64(buckets) >> 32 << 32) | keys & 0xFFFF_FFFF).view(np.int64)
+        ordered = np.sort(keys)
+        if len(common := sorted_distinct(ordered[_LONG_LIST:][ordered[_LONG_LIST:] == ordered[:-_LONG_LIST]])):
+            maybe = np.flatnonzero(np.isin(keys.astype(np.uint16), common.astype(np.uint16), kind="table"))
+            crowded, stays = maybe[np.isin(keys[maybe], common)], np.ones(len(keys), bool)
+            own_bucket = np.array([-1 - (base << 16 | int(lines[0]))])
+            yield _packed(own_bucket, bounds_of([len(crowded)]), base, keys[crowded], lines[crowded], tags[crowded])
+            tags[crowded] |= _CROWDED
+            stays[np.delete(crowded, np.unique(keys[crowded], return_index=True)[1])] = False
+            keys, lines, tags = keys[stays], lines[stays], tags[stays]
+        order, counts = _order_by(keys >> 32), np.bincount(keys >> 32)
+        used = np.flatnonzero(counts)
+        yield _packed(used, bounds_of(counts[used]), base, keys.astype(np.uint32)[order], lines[order], tags[order])
+
+
+def _long_lists(keys: np.ndarray, ids: np.ndarray, tags: np.ndarray) -> pa.Table:
+    rows = pa.table({"hub": pa.nulls(len(ids), pa.int64()), "id": ids, "key": keys, "offered": tags & _OFFERED > 0})
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+
+
+def _meetings(percent: int, parcels: pa.Table) -> pa.Table:
+    """The members of one bucket's lists that may have a partner there, with the list's ``hub`` or else its ``key``."""
+    if parcels["bucket"][0].as_py() < 0:
+        ids = parcels["base"].to_numpy() << 16 | unpacked(parcels["lines"], np.uint16)
+        return _long_lists(unpacked(parcels["keys"], np.int64), ids, unpacked(parcels["tags"], np.uint8))
+    keys = unpacked(parcels["keys"], np.uint32)
+    order = _order_by(keys)
+    is_first = run_starts(keys[order])
+    order = order[~(is_first & np.append(is_first[1:], True))]
+    keys, tags = keys[order], unpacked(parcels["tags"], np.uint8)[order]
+    parcel = utf8(parcels["tags"].combine_chunks())[1].searchsorted(order, "right") - 1
+    ids = parcels["base"].to_numpy()[parcel] << 16 | unpacked(parcels["lines"], np.uint16)[order]
+    firsts = np.flatnonzero(run_starts(keys))
+
+    def per_list(reduction: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return np.repeat(reduction.reduceat(values, firsts), np.diff(firsts, append=len(keys)))
+
+    offered, crowded = tags & _OFFERED > 0, per_list(np.maximum, tags & _CROWDED) > 0
+    classes, reach = (tags & _SIZE_CLASS).astype(np.int16), ceil(log(100 / percent, _SIZE_STEP))
+    fits = classes <= per_list(np.maximum, np.where(offered, classes, -1))
+    fits &= classes + reach >= per_list(np.minimum, np.where(offered, classes, _SIZE_CLASS))
+    hubs = per_list(np.minimum, np.where(fits, ids, np.iinfo(np.int64).max))
+    meets = fits & ~crowded & (hubs < per_list(np.maximum, np.where(fits, ids, -1)))
+    short = pa.table({"hub": hubs[meets], "id": ids[meets]}).group_by(["hub", "id"], use_threads=False).aggregate([])
+    long_keys = keys[crowded].astype(np.int64) | parcels["bucket"][0].as_py() << 32
+    return pa.concat_tables([short, _long_lists(long_keys, ids[crowded], tags[crowded])], promote_options="default")
+
+
+@frees_intermediates
+def line_neighbourhoods(lines: DataFrame, post: Callable, percent: int, buckets: int) -> DataFrame:
+    """Each ``id`` of ``lines`` that shares a key from ``post`` with another, and the list's smallest id, ``hub``.
+
+    Most keys are not shared, so they travel packed, in seven bytes each, and never become rows. Keys are shortened,
+    which can only merge lists. A list that is long within one task stays spread, and gets its hub by a salted join.
     """
-    is_hot = is_one_of("key", HotKeys(postings.sample(_HOT_KEY_PROBE_SHARE, seed=0)).of("key"))
-    sketched = postings.where(f"NOT ({is_hot})").join(shuffled(sketches), "id")
-    lists = sketched.selectExpr("*", f"int(key % {buckets}) AS bucket").groupBy("bucket")
-    promising = lists.applyInArrow(lambda members: _with_partner(percent, members), "key long, id long")
-    return materialise(promising.union(postings.where(is_hot)), "promising-postings")
+    columns = "bucket long, base long, keys binary, lines binary, tags binary"
+    parcels = lines.select("id", "text").mapInArrow(partial(_parcels, post, buckets), columns).groupBy("bucket")
+    met = parcels.applyInArrow(lambda own: _meetings(percent, own), "hub long, id long, key long, offered boolean")
+    met = materialise(met, "meetings")
+    crowded = met.where("key IS NOT NULL").drop("hub")
+    hubs = summarise(crowded, ["key"], hub="min(id)", is_offered="max(offered)").where("is_offered")
+    members = met.where("key IS NULL").select("hub", "id").union(join_spread(crowded, hubs, "key").select("hub", "id"))
+    return materialise(members.distinct(), "neighbourhoods")

@@ -104,9 +104,9 @@ def _link_sorted_tiles(comparison: Comparison, batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(some)
 
 
-def _link_tiles(members: DataFrame, comparison: Comparison) -> DataFrame:
-    tiles = members.select("hub", "tile", "component", "keys", "text").repartition("hub", "tile")
-    link = partial(_link_sorted_tiles, comparison)
+def _link_tiles(members: DataFrame, link: Callable[[Batches], Batches], partitions: int | None) -> DataFrame:
+    tiles = members.select("hub", "tile", "component", *({"keys"} & set(members.columns)), "text")
+    tiles = tiles.repartition(partitions, "hub", "tile") if partitions else tiles.repartition("hub", "tile")
     return materialise(tiles.sortWithinPartitions("hub", "tile").mapInArrow(link, "a long, b long"), "links")
 
 
@@ -127,19 +127,26 @@ def _outsiders_with_everyone(crowd: DataFrame, size: BlockSize) -> DataFrame:
     return partners.where("block <> partner").selectExpr("*", tile)
 
 
-@frees_intermediates
 def similar_groups(members: DataFrame, comparison: Comparison, size: BlockSize = BlockSize()) -> DataFrame:
     """Each linked ``id`` with its ``component``, from the rows of ``neighbourhoods`` and their ``text``."""
-    members = materialise(members.select("hub", "id", "keys", "text"), "members")
+    return linked_groups(members.select("hub", "id", "keys", "text"), partial(_link_sorted_tiles, comparison), size)
+
+
+@frees_intermediates
+def linked_groups(
+    members: DataFrame, link: Callable[[Batches], Batches], size: BlockSize, partitions: int | None = None
+) -> DataFrame:
+    """The same for a ``link`` function over sorted tiles, in so many ``partitions`` or as their bytes need."""
+    members, link_tiles = materialise(members, "members"), partial(_link_tiles, link=link, partitions=partitions)
     tiles = f"ceil(sum(least({_TILES_PER_BLOCK} * {size.share}, {_MAX_TILES_PER_MEMBER})))"
     crowded = materialise(summarise(members, ["hub"], tiles=tiles).where("tiles > 2"), "crowded")
     alone = members.selectExpr("*", "id AS component")
     if crowded.isEmpty():
-        return smallest_reachable(_link_tiles(alone.selectExpr("*", "0 AS tile"), comparison))
+        return smallest_reachable(link_tiles(alone.selectExpr("*", "0 AS tile")))
 
     sized = look_up(alone, crowded, "hub", "left")
     two_tiles = ", ".join(f"coalesce(pmod(xxhash64(id, {draw}), tiles), 0)" for draw in (1, 2))
-    links = _link_tiles(sized.selectExpr("*", f"explode(array_distinct(array({two_tiles}))) AS tile"), comparison)
+    links = link_tiles(sized.selectExpr("*", f"explode(array_distinct(array({two_tiles}))) AS tile"))
     crowd = with_findings(sized.where("tiles IS NOT NULL").drop("component"), smallest_reachable(links), "id")
     crowd = crowd.selectExpr("* EXCEPT (component)", "coalesce(component, id) AS component")
-    return smallest_reachable(links.union(_link_tiles(_outsiders_with_everyone(crowd, size), comparison)))
+    return smallest_reachable(links.union(link_tiles(_outsiders_with_everyone(crowd, size))))

@@ -1,7 +1,7 @@
 """Removal of repeated lines, against comparing all pairs of lines."""
 
 import random
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -9,14 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from salesfolio.llm.arrays import bounds_of, scramble
-from salesfolio.llm.line_dedup import (
-    deduplicate_lines,
-    drop_repeated_lines,
-    repeated_lines,
-    simhash,
-    within_edits,
-)
-from salesfolio.llm.line_keys import WORD_SLOTS, segment_keys, shared_postings
+from salesfolio.llm.edit_distance import within_edits
+from salesfolio.llm.line_dedup import EditSimilarity, deduplicate_lines, drop_repeated_lines, repeated_lines
+from salesfolio.llm.line_keys import Postings, blocks_for, line_neighbourhoods, segment_keys, simhash
 from salesfolio.llm.neighbourhoods import BlockSize
 from tests.comparing import values
 from tests.llm.corpora import corpus, edited, numbered, prose, smallest_linked
@@ -32,15 +27,24 @@ def edit_distance(one, other) -> int:
 
 
 @settings(database=None, deadline=None, max_examples=1000)
-@given(st.text("abc", max_size=10), st.text("abc", max_size=10), st.integers(0, 8))
-def test_the_edit_limit_agrees_with_the_full_table(one, other, limit):
-    assert within_edits(one, other, limit) == (edit_distance(one, other) <= limit)
+@given(st.lists(st.tuples(st.text("abc", max_size=12), st.text("abc", max_size=12), st.integers(0, 8)), min_size=1))
+def test_the_edit_limit_agrees_with_the_full_table(cases):
+    texts = [text for one, other, _ in cases for text in (one, other)]
+    words, pairs = np.frombuffer("".join([*texts, "."]).encode(), np.uint8), np.arange(len(texts)).reshape(-1, 2).T
+    found = within_edits(words, bounds_of([*map(len, texts)]), pairs, np.array([limit for *_, limit in cases]))
+    assert found.tolist() == [edit_distance(one, other) <= limit for one, other, limit in cases]
+
+
+def test_long_lines_may_take_more_edits_than_the_first_band_holds():
+    line = np.arange(9000)
+    words, pairs = np.concatenate((line, np.where(line % 10, line, -1)[50:])), np.array([[0, 1], [1, 0]])
+    assert within_edits(words, np.array([0, 9000, len(words)]), pairs, np.array([945, 944])).tolist() == [True, False]
 
 
 def test_fingerprints_drift_apart_with_the_share_of_changed_features():
     features = np.random.default_rng(14).integers(0, 2**64, 8000, np.uint64)
     lines = [features[shift : shift + 4000] for shift in (0, 40, 800, 4000)]
-    first, *others = simhash(np.concatenate(lines), np.arange(5) * 4000).view(np.uint32)
+    first, *others = simhash(np.concatenate(lines), np.arange(5) * 4000, blocks=8)
     close, further, unrelated = (np.bitwise_count(first ^ other).sum() for other in others)
     assert close < 25 < further < 80 < 100 < unrelated
 
@@ -61,12 +65,12 @@ def test_the_first_line_of_each_connected_group_stays(spark, without_broadcasts)
     assert values(repeated_lines(documents, block=BlockSize(members=6)), "doc_id", "explode(removed)") == going
 
 
-def test_nearly_all_lines_with_one_edit_are_found_and_no_others(spark):
+def test_all_lines_with_one_edit_are_found_and_no_others(spark):
     chance = random.Random(16)
     originals = [prose(chance, chance.randrange(15, 120)) for _ in range(400)]
     rows = [(1, "\n".join(originals)), (2, "\n".join(edited(chance, line, 1) for line in originals))]
     (_, from_originals), (_, from_copies) = values(deduplicate_lines(corpus(spark, rows)), "doc_id", "n_removed")
-    assert from_originals == 0 and from_copies >= 0.95 * len(originals)
+    assert from_originals == 0 and from_copies == len(originals)
 
 
 def test_every_line_at_the_edit_limit_is_found_and_none_beyond_it(spark):
@@ -90,28 +94,38 @@ def test_every_line_at_the_edit_limit_is_found_and_none_beyond_it(spark):
 
 
 @pytest.mark.parametrize("percent", [10, 50, 66, 67, 75, 76, 80, 90])
-def test_similar_lines_share_a_segment_however_words_are_graded(percent):
+def test_the_longer_of_two_similar_lines_offers_a_segment_of_the_other(percent):
     chance = random.Random(percent)
     originals = [prose(chance, chance.randrange(1, 22), "ab") for _ in range(40)]
-    texts = {edited(chance, line, chance.randrange(line.count(" ") // 3 + 2)) for line in originals * 5}
+    texts = {edited(chance, line, chance.randrange(line.count(" ") // 3 + 2)) for line in originals * 5} - {""}
     lines = [[int.from_bytes(word.encode(), "big") % (2**61 - 1) for word in text.split()] for text in sorted(texts)]
-    words, bounds = scramble(np.array(sum(lines, []), np.uint64)), bounds_of([*map(len, lines)])
-    keys, owner = segment_keys(words, bounds, percent, np.random.default_rng(percent).integers(0, 30, WORD_SLOTS))
-    own_keys = [set(keys[owner == number]) for number in range(len(lines))]
-    for (one, its_keys), (other, other_keys) in combinations(zip(lines, own_keys), 2):
-        assert its_keys & other_keys or 100 * edit_distance(one, other) > (100 - percent) * max(len(one), len(other))
+    words = scramble(np.array(sum(lines, []), np.uint64)).astype(np.uint32)
+    keys, owner, offered = segment_keys(words, bounds_of([*map(len, lines)]), percent)
+    for longer, shorter in permutations(range(len(lines)), 2):
+        size = len(lines[longer])
+        if size >= len(lines[shorter]) and set(keys[offered & (owner == longer)]).isdisjoint(keys[owner == shorter]):
+            assert 100 * edit_distance(lines[longer], lines[shorter]) > (100 - percent) * size
 
 
 def test_long_lists_stay_whole_and_meet_their_members_in_other_tasks(spark):
-    def post(batches):
-        for batch in batches:
-            yield scramble(batch["key"].to_numpy().view(np.uint64)), batch["id"].to_numpy()
-
-    crowds = spark.range(0, 600, 1, 1).selectExpr("id % 3 AS key", "if(id % 3 = 0, id, -(id % 3)) AS id")
-    strays = spark.range(0, 5, 1, 1).where("id <> 2").selectExpr("id AS key", "1000 + id AS id")
-    shared = shared_postings(crowds.union(strays), post, buckets=4).distinct()
-    assert values(shared, "id") == [(member,) for member in (-1, *range(0, 600, 3), 1000, 1001)]
-    assert shared.select("key").distinct().count() == 2
+    def post(words, bounds):
+        return [Postings(scramble(words.astype(np.uint64)), np.arange(len(words)), words != 2)]
+
+    crowds = spark.range(10, 610, 1, 1).selectExpr("id", "if(id % 3 = 1, id, id % 3) AS word")
+    strays = spark.range(0, 5, 1, 1).selectExpr("100000 * id AS id", "array(0, 10, 2, 3, 4)[id] AS word")
+    lines = crowds.union(strays).selectExpr("id", "unhex(printf('%02x%02x0000', word % 256, word DIV 256)) AS text")
+    wanted = [(0, 0), *((0, member) for member in range(12, 610, 3)), (10, 10), (10, 100_000)]
+    assert values(line_neighbourhoods(lines, post, percent=80, buckets=4)) == wanted
+
+
+def test_the_blocks_alone_find_nine_in_ten_of_the_fuzzy_repeats(spark, sample_data):
+    documents = spark.read.parquet(f"{sample_data}/sf0.1/documents.parquet")
+    equal, by_blocks, everything = (
+        repeated_lines(documents, similarity).selectExpr("sum(size(removed))").first()[0]
+        for similarity in (EditSimilarity(100), EditSimilarity(exhaustive=False), EditSimilarity())
+    )
+    assert by_blocks - equal >= 0.9 * (everything - equal) > 0
+    assert blocks_for(90, 0.98) < blocks_for(80, 0.98) < blocks_for(70, 0.98)
 
 
 def test_odd_rows(spark):
