@@ -1,19 +1,22 @@
 """Scores of documents by masked pseudo-likelihood (Salazar et al., ACL 2020).
 
 Every token is hidden in turn and predicted from its neighbours on both sides; the score is the sum of those
-log-probabilities. A token's probability is that of its class, from the network, times its share of that class in
-the corpus. So the softmax stays small while every word of the corpus keeps a probability of its own. For the shares
-a word counts once per document, or junk would make its own words likely by repeating them.
+log-probabilities. The words are the leaves of a tree that widens with the vocabulary, and the network makes every
+choice on the way to a word from the context. Only words rarer than one in four million tokens share leaves, by their
+ending. Among the words of one ending each counts once per document, or junk would make its own words likely by
+repeating them.
 
 Tokens are the words between white space, with A to Z in lower case. All documents are counted and trained on.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from salesfolio.llm.arrays import (
@@ -29,7 +32,7 @@ from salesfolio.llm.arrays import (
     split_words,
 )
 from salesfolio.llm.frames import materialise, shuffled, texts_of, with_findings
-from salesfolio.llm.window_network import WindowNetwork
+from salesfolio.llm.window_network import SYMBOLS_PER_TOKEN, Choices, WindowNetwork
 from salesfolio.operators.grouping import summarise
 
 COMMON_WORDS = 1 << 22
@@ -42,7 +45,7 @@ _LEARNING_RATE = 0.1
 _SCORED = "doc_id long, n_tokens long, partial_sum double, rare_words array<long>"
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each word as a hash whose low bits are its ending, the last two bytes; and the bounds."""
     data, starts, sizes, bounds = split_words(texts)
     last = starts + sizes - 1
@@ -50,45 +53,72 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_spans(data, starts, sizes).view(np.int64) & ~_ENDING | endings, bounds
 
 
+@dataclass(frozen=True)
+class WordTree:
+    """Each entry's leaf, whose digits in base ``branches`` are its path, and for every level its nodes' ``priors``."""
+
+    branches: int
+    leaves: np.ndarray
+    priors: list[np.ndarray]
+
+    @classmethod
+    def build(cls, masses: np.ndarray, order: np.ndarray, levels: int) -> "WordTree":
+        """Entries lie in ``order``, each with room for its mass, so that frequent ones are alone after few choices."""
+        branches, before = ceil((2 * len(masses)) ** (1 / levels)), np.cumsum(masses[order]) - masses[order]
+        leaves = np.empty(len(masses), np.int32)
+        leaves[order] = before / masses.sum() * (branches**levels - len(masses)) + np.arange(len(masses))
+        below, priors = np.bincount(leaves, masses, branches**levels), []
+        for _ in range(levels):
+            children = below.reshape(-1, branches)
+            below = children.sum(axis=1)
+            priors.insert(0, (children / np.where(below, below, 1)[:, None]).astype(np.float32))
+        return cls(branches, leaves, priors)
+
+    def path(self, entries: np.ndarray) -> list[Choices]:
+        leaves, path = self.leaves[entries].astype(np.intp), []
+        for level, priors in enumerate(self.priors, 1):
+            reached = leaves // self.branches ** (len(self.priors) - level)
+            rows = np.flatnonzero(priors.ravel()[reached] < 1)
+            nodes, branches = np.divmod(reached[rows], self.branches)
+            path.append(Choices(rows, nodes + len(priors), branches, priors.take(nodes, axis=0)))
+        return path
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """What tasks know of the vocabulary: the common ``words``, ascending, and then any other word by its ending.
 
-    For each of those entries there is the network's input symbol, its class, and its log-share of the class. The
-    share of another word is that of a single document.
+    Each of those entries has two input ``symbols``, a place in the ``tree``, and its log-share of that place, which
+    for another word is that of a single document. The first symbol is the ending or, for the commonest words, their
+    own; the second tells the words of one ending apart.
     """
 
     words: np.ndarray
     symbols: np.ndarray
-    classes: np.ndarray
+    tree: WordTree
     log_shares: np.ndarray
-    class_counts: np.ndarray
 
     @classmethod
     def build(cls, common: pa.Table, rare_endings: pa.Table, network: WindowNetwork) -> "Lexicon":
         common = common.sort_by("word")
-        words = common["word"].to_numpy()
+        words, half = common["word"].to_numpy(), network.symbols // 2
 
         def per_entry(count: str) -> np.ndarray:
             rare = np.bincount(rare_endings["ending"].to_numpy(), rare_endings[count].to_numpy(), _ENDING + 1)
-            return np.concatenate((common[count].to_numpy(), rare))
+            return np.concatenate((common[count].to_numpy(), rare + 1 / len(rare)))
 
         counts, documents = per_entry("n"), per_entry("documents")
         endings = np.concatenate((words & _ENDING, np.arange(_ENDING + 1)))
+        own = np.argsort(-documents[: len(words)], kind="stable")[: half // 2]
+        ending_counts = np.bincount(np.delete(endings, own), np.delete(counts, own))
+        kinds = np.minimum(len(own) + np.argsort(np.argsort(-ending_counts, kind="stable")), half - 2)[endings]
+        kinds[own] = np.arange(len(own))
 
-        def numbered(size: int) -> np.ndarray:
-            """The commonest words get half the numbers and the commonest endings of the others share the rest."""
-            own = np.argsort(-counts[: len(words)], kind="stable")[: size // 2]
-            ending_counts = np.bincount(np.delete(endings, own), np.delete(counts, own))
-            numbers = np.minimum(len(own) + np.argsort(np.argsort(-ending_counts, kind="stable")), size - 1)[endings]
-            numbers[own] = np.arange(len(own))
-            return numbers.astype(np.int16)
-
-        classes = numbered(network.classes)
-        class_counts = np.bincount(classes, counts, network.classes)
-        log_shares = -np.log1p(np.bincount(classes, documents))[classes]
-        log_shares[: len(words)] += np.log(documents[: len(words)])
-        return cls(words, numbered(network.symbols - 1) + 1, classes, log_shares, class_counts)
+        masses = documents * np.bincount(kinds, counts)[kinds] / np.bincount(kinds, documents)[kinds]
+        order = np.lexsort((-masses, kinds))
+        symbols = np.column_stack((1 + kinds, half + np.argsort(order) % half)).astype(np.int32)
+        log_shares = np.concatenate((np.zeros(len(words)), -np.log1p(documents[len(words) :]))).astype(np.float32)
+        return cls(words, symbols, WordTree.build(masses, order, network.levels), log_shares)
 
     def entries(self, tokens: np.ndarray) -> np.ndarray:
         if not len(self.words):
@@ -97,14 +127,15 @@ class Lexicon:
         return np.where(self.words.take(places, mode="clip") == tokens, places, len(self.words) + (tokens & _ENDING))
 
     def windows(self, entries: np.ndarray, bounds: np.ndarray, radius: int, order: np.ndarray) -> Iterator[tuple]:
-        """Contexts and classes of the tokens, a step at a time in ``order``. Symbol 0 stands outside a document."""
+        """Contexts and paths of the tokens, a step at a time in ``order``. Symbol 0 stands outside a document."""
         places = np.arange(len(entries)) + radius * (owners(bounds) + 1)
-        padded = np.zeros(len(entries) + radius * len(bounds), np.intp)
-        padded[places] = self.symbols[entries]
-        neighbours, classes = np.delete(np.arange(-radius, radius + 1), radius), self.classes[entries]
+        padded = np.zeros((len(entries) + radius * len(bounds), SYMBOLS_PER_TOKEN), np.intp)
+        padded[places] = self.symbols.take(entries, axis=0)
+        neighbours = np.delete(np.arange(-radius, radius + 1), radius)
         for first in range(0, len(order), _TOKENS_PER_STEP):
             chosen = order[first : first + _TOKENS_PER_STEP]
-            yield padded[places[chosen, None] + neighbours], classes[chosen]
+            contexts = padded.take(places[chosen, None] + neighbours, axis=0).reshape(len(chosen), -1)
+            yield contexts, self.tree.path(entries[chosen])
 
 
 @dataclass(frozen=True)
@@ -113,7 +144,7 @@ class MaskedModel:
 
     network: WindowNetwork
     weights: np.ndarray
-    lexicon: Lexicon
+    lexicon: Broadcast
     rare_counts: DataFrame
 
 
@@ -125,20 +156,21 @@ def _count_words(batches: Batches) -> Batches:
         return words[firsts], np.diff(firsts, append=len(words))
 
     for batch in slices(batches, _BYTES_PER_COUNT):
-        texts = [text for part in slices([batch]) for text in rows_of(*_tokens(part["text"]))]
+        texts = [text for part in slices([batch]) for text in rows_of(*tokens_of(part["text"]))]
         (words, counts), (_, documents) = counted(texts), counted([sorted_distinct(text) for text in texts])
         yield pa.record_batch({"word": words, "n": counts, "documents": documents})
 
 
-def _train_locally(network: WindowNetwork, weights: np.ndarray, lexicon: Lexicon, rate: float, batches: Batches):
+def _train_locally(network: WindowNetwork, weights: np.ndarray, shared: Broadcast, rate: float, batches: Batches):
     """One pass of AdaGrad over a partition."""
+    lexicon = shared.value
     weights, squares, seen = weights.copy(), np.full_like(weights, 1e-4), 0
     shuffling = np.random.default_rng(0)
     for batch in slices(batches):
-        tokens, bounds = _tokens(batch["text"])
+        tokens, bounds = tokens_of(batch["text"])
         order = shuffling.permutation(len(tokens))
-        for contexts, targets in lexicon.windows(lexicon.entries(tokens), bounds, network.radius, order):
-            gradient = network.gradient(weights, contexts, targets)
+        for contexts, path in lexicon.windows(lexicon.entries(tokens), bounds, network.radius, order):
+            gradient = network.gradient(weights, contexts, path)
             squares += gradient * gradient
             weights -= rate * gradient / np.sqrt(squares)
         seen += len(tokens)
@@ -157,7 +189,7 @@ def train_masked_model(
 
     Tasks train on their own partitions, and their weights are averaged ``averagings`` times per epoch, so scores
     vary a little with the partitioning. A word is common if it makes up ``1 / common_words`` of the corpus, which
-    at most that many can; the counts of all others stay in a table.
+    at most that many can; the counts of all others stay in a table. A repeated row counts twice.
     """
     texts = texts_of(documents)
     counts = texts.mapInArrow(_count_words, "word long, n long, documents long")
@@ -166,8 +198,10 @@ def train_masked_model(
     rare = counts.where(f"NOT {is_common}")
     rare_endings = summarise(rare.selectExpr(f"word & {_ENDING} AS ending", *_COUNTS), ["ending"], **_COUNTS)
     lexicon = Lexicon.build(counts.where(is_common).toArrow(), rare_endings.toArrow(), network)
+    network = replace(network, branches=lexicon.tree.branches)
+    lexicon = documents.sparkSession.sparkContext.broadcast(lexicon)
 
-    weights, steps = network.initial_weights(lexicon.class_counts), epochs * averagings
+    weights, steps = network.initial_weights(), epochs * averagings
     for step in range(steps):
         train = partial(_train_locally, network, weights, lexicon, _LEARNING_RATE * (1 - step / steps))
         share = texts.where(f"pmod(xxhash64(doc_id), {averagings}) = {step % averagings}")
@@ -179,13 +213,14 @@ def train_masked_model(
     return MaskedModel(network, weights, lexicon, rare)
 
 
-def _score(network: WindowNetwork, weights: np.ndarray, lexicon: Lexicon, batches: Batches) -> Batches:
+def _score(network: WindowNetwork, weights: np.ndarray, shared: Broadcast, batches: Batches) -> Batches:
+    lexicon = shared.value
     for batch in slices(batches):
-        tokens, bounds = _tokens(batch["text"])
-        entries, of_classes = lexicon.entries(tokens), [np.empty(0)]
-        for contexts, targets in lexicon.windows(entries, bounds, network.radius, np.arange(len(tokens))):
-            of_classes.append(network.log_probabilities(weights, contexts)[targets, np.arange(len(targets))])
-        of_words, is_rare = np.concatenate(of_classes) + lexicon.log_shares[entries], entries >= len(lexicon.words)
+        tokens, bounds = tokens_of(batch["text"])
+        entries, of_entries = lexicon.entries(tokens), [np.empty(0)]
+        for contexts, path in lexicon.windows(entries, bounds, network.radius, np.arange(len(tokens))):
+            of_entries.append(network.log_probabilities(weights, contexts, path))
+        of_words, is_rare = np.concatenate(of_entries) + lexicon.log_shares[entries], entries >= len(lexicon.words)
         columns = {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(bounds),
@@ -201,7 +236,7 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     Garbled text scores high and repetitive text low, so a quality filter should cut at both ends.
 
     A text without words has the sum 0 and a null perplexity. A word that the model has never seen counts as seen
-    once. Rows with a null or repeated ``doc_id`` are scored like any other.
+    once. Rows with a null or repeated ``doc_id`` are scored like any other, and very long texts whole.
     """
     scored = texts_of(documents).mapInArrow(partial(_score, model.network, model.weights, model.lexicon), _SCORED)
     scored = materialise(scored.selectExpr("monotonically_increasing_id() AS row", "*"), "scores")

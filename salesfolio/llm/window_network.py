@@ -1,67 +1,120 @@
-"""A small network that predicts a hidden token's class from the tokens on both sides of it."""
+"""A small network that predicts a hidden token from the tokens on both sides of it, by a hierarchical softmax."""
 
 from dataclasses import dataclass
 from math import prod
+from typing import NamedTuple
 
 import numpy as np
 
+# Every neighbour enters as this many symbols, whose embeddings stand side by side.
+SYMBOLS_PER_TOKEN = 2
+
+_MAX_LOGIT = 30
+
+
+class Choices(NamedTuple):
+    """One level of the tree of words: the tokens, by their ``rows``, that have a choice there.
+
+    Each stands at one of the ``nodes`` and takes one of its ``branches``, whose shares of the corpus are ``priors``.
+    """
+
+    rows: np.ndarray
+    nodes: np.ndarray
+    branches: np.ndarray
+    priors: np.ndarray
+
+
+def _summed_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add ``values`` to the ``rows`` of ``table``. Pairs of numbers move as complex ones, which halves the steps."""
+    pair = np.result_type(table, np.complex64)
+    width = table.shape[1] // 2
+    np.add.at(table.view(pair).ravel(), (rows[..., None] * width + np.arange(width)).ravel(), values.view(pair).ravel())
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """Embeddings of ``radius`` neighbours on either side, one rectified hidden layer and a softmax.
+    """Embeddings of ``radius`` neighbours on either side, one rectified hidden layer and a softmax per level.
+
+    A token's probability is the product of the choices on its path through a tree of ``levels`` with ``branches``
+    each. Every choice sees the hidden layer through a gate of its node; deep nodes share the ``gates``.
 
     All weights lie in one flat vector, so that tasks can average theirs element by element.
     """
 
     radius: int = 2
-    symbols: int = 2048
-    embedding: int = 16
+    symbols: int = 4096
+    embedding: int = 8
     hidden: int = 32
-    classes: int = 64
+    levels: int = 4
+    branches: int = 32
+    gates: int = 1024
 
-    def initial_weights(self, class_counts: np.ndarray) -> np.ndarray:
-        """Small random weights with which the network predicts every class about as often as it occurs."""
+    def __post_init__(self):
+        if self.embedding % 2 or self.hidden % 2:
+            raise ValueError("embeddings and the hidden layer need even sizes")
+
+    def initial_weights(self) -> np.ndarray:
+        """Small random weights and open gates, with which every word is predicted about as often as it occurs."""
         weights = np.random.default_rng(0).normal(0, 0.1, sum(map(prod, self._shapes()))).astype(np.float32)
-        weights[-self.classes :] = np.log1p(class_counts) - np.log1p(class_counts.sum())
+        self.layers(weights)[3][:] = 1
         return weights
 
-    def log_probabilities(self, weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        """For each class (rows) and each context of ``2 * radius`` symbols (columns)."""
-        logits = self._forward(weights, contexts)[-1]
-        return logits - np.log(np.exp(logits).sum(axis=0))
-
-    def gradient(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Of the mean negative log-probability of the classes ``targets``."""
-        _, to_hidden, _, to_classes, _ = self._layers(weights)
-        inputs, hidden, logits = self._forward(weights, contexts)
-        errors = np.exp(logits, out=logits)
-        errors /= errors.sum(axis=0)
-        errors[targets, np.arange(len(targets))] -= 1
-        hidden_errors = (to_classes.T @ errors) * (hidden > 0)
-        embeddings = np.zeros(self.symbols * self.embedding, weights.dtype)
-        cells = np.arange(len(embeddings)).reshape(self.symbols, -1).take(contexts, axis=0)
-        np.add.at(embeddings, cells.ravel(), (hidden_errors.T @ to_hidden).ravel())
-        layers = embeddings, hidden_errors @ inputs, hidden_errors.sum(axis=1), errors @ hidden.T, errors.sum(axis=1)
-        return np.concatenate([layer.ravel() for layer in layers]) / len(targets)
-
-    def _shapes(self) -> list[tuple[int, int]]:
+    def layers(self, weights: np.ndarray) -> list[np.ndarray]:
+        """Views of the embeddings, the hidden layer's weights and bias, the gates and the weights of the levels."""
+        shapes = self._shapes()
+        return [part.reshape(shape) for part, shape in zip(np.split(weights, np.cumsum([*map(prod, shapes)])), shapes)]
+
+    def log_probabilities(self, weights: np.ndarray, contexts: np.ndarray, path: list[Choices]) -> np.ndarray:
+        """For each row of ``contexts``, that of the token which its ``path`` leads to."""
+        layers, total = self.layers(weights), np.zeros(len(contexts))
+        _, hidden = self._encode(layers, contexts)
+        for level, choices in enumerate(path):
+            *_, odds, sums = self._choose(layers, hidden, level, choices)
+            total[choices.rows] += np.log(odds[np.arange(len(odds)), choices.branches].astype(float) / sums)
+        return total
+
+    def gradient(self, weights: np.ndarray, contexts: np.ndarray, path: list[Choices]) -> np.ndarray:
+        """Of the mean negative log-probability of those tokens."""
+        layers, slopes = self.layers(weights), np.zeros_like(weights)
+        of_embeddings, of_to_hidden, of_bias, of_gates, of_levels = self.layers(slopes)
+        inputs, hidden = self._encode(layers, contexts)
+        hidden_errors = np.zeros_like(hidden)
+        for level, choices in enumerate(path):
+            seen, gates, gated, errors, sums = self._choose(layers, hidden, level, choices)
+            errors *= (1 / sums)[:, None]
+            errors[np.arange(len(errors)), choices.branches] -= 1
+            of_levels[level] = gated.T @ errors
+            gated_errors = errors @ layers[4][level].T
+            if level:
+                _summed_rows(of_gates, choices.nodes % self.gates, gated_errors * seen)
+            hidden_errors[choices.rows] += gated_errors * gates
+        hidden_errors *= hidden > 0
+        of_to_hidden[:], of_bias[:] = inputs.T @ hidden_errors, np.ones(len(hidden), weights.dtype) @ hidden_errors
+        _summed_rows(of_embeddings, contexts, hidden_errors @ layers[1].T)
+        return slopes / len(contexts)
+
+    def _shapes(self) -> list[tuple[int, ...]]:
         return [
             (self.symbols, self.embedding),
-            (self.hidden, 2 * self.radius * self.embedding),
-            (self.hidden, 1),
-            (self.classes, self.hidden),
-            (self.classes, 1),
+            (2 * self.radius * SYMBOLS_PER_TOKEN * self.embedding, self.hidden),
+            (self.hidden,),
+            (self.gates, self.hidden),
+            (self.levels, self.hidden, self.branches),
         ]
 
-    def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
-        shapes = self._shapes()
-        return [part.reshape(shape) for part, shape in zip(np.split(weights, np.cumsum([*map(prod, shapes)])), shapes)]
-
-    def _forward(self, weights: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
-        embeddings, to_hidden, hidden_bias, to_classes, class_bias = self._layers(weights)
+    @staticmethod
+    def _encode(layers: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        embeddings, to_hidden, bias, *_ = layers
         inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.maximum(to_hidden @ inputs.T + hidden_bias, 0)
-        logits = to_classes @ hidden
-        logits += class_bias
-        logits -= logits.max(axis=0)
-        return inputs, hidden, logits
+        return inputs, np.maximum(inputs @ to_hidden + bias, 0)
+
+    def _choose(self, layers: list[np.ndarray], hidden: np.ndarray, level: int, choices: Choices) -> tuple:
+        """The root is alone on its level and needs no gate."""
+        *_, all_gates, to_branches = layers
+        seen = hidden.take(choices.rows, axis=0)
+        gates = all_gates.take(choices.nodes % self.gates, axis=0) if level else 1
+        gated = seen * gates
+        odds = gated @ to_branches[level]
+        np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
+        odds *= choices.priors
+        return seen, gates, gated, odds, odds @ np.ones(self.branches, odds.dtype)

@@ -5,9 +5,10 @@ from dataclasses import replace
 from math import exp, isfinite
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from salesfolio.llm.masked_scoring import score_documents, train_masked_model
+from salesfolio.llm.masked_scoring import WordTree, score_documents, tokens_of, train_masked_model
 from salesfolio.llm.window_network import WindowNetwork
 from tests.comparing import values
 from tests.llm.corpora import ODD_TEXTS, corpus, numbered, prose
@@ -34,15 +35,55 @@ def scores(spark, model, texts: list[str]) -> list[float]:
 
 
 def test_the_gradient_matches_finite_differences():
-    network, chance = WindowNetwork(symbols=5, embedding=2, hidden=6, classes=4), np.random.default_rng(19)
-    weights = network.initial_weights(np.ones(4)).astype(float) * 5
-    contexts, targets = chance.integers(0, 5, (30, 4)), chance.integers(0, 4, 30)
+    network = WindowNetwork(symbols=5, embedding=2, hidden=6, levels=3, branches=4, gates=7)
+    weights, chance = network.initial_weights().astype(float) * 3, np.random.default_rng(19)
+    tree = WordTree.build(chance.random(30), np.arange(30), levels=3)
+    contexts, path = chance.integers(0, 5, (30, 8)), tree.path(chance.integers(0, 30, 30))
 
     def loss(at: np.ndarray) -> float:
-        return -network.log_probabilities(at, contexts)[targets, np.arange(30)].mean()
+        return -network.log_probabilities(at, contexts, path).mean()
 
     slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
-    assert network.gradient(weights, contexts, targets) == pytest.approx(slopes, abs=1e-6)
+    assert network.gradient(weights, contexts, path) == pytest.approx(slopes, abs=1e-6)
+
+
+def test_scores_equal_predicting_token_by_token(spark):
+    chance = random.Random(28)
+    texts = [prose(chance, chance.randrange(1, 60), "abc") for _ in range(200)]
+    model = train_masked_model(corpus(spark, numbered(texts)), averagings=1)
+    lexicon, (embeddings, to_hidden, bias, gates, levels) = model.lexicon.value, model.network.layers(model.weights)
+
+    def by_hand(text: str) -> float:
+        entries, total = lexicon.entries(tokens_of(pa.array([text]))[0]), 0.0
+        assert len(set(lexicon.tree.leaves[entries])) == len(set(text.split()))
+        for place, entry in enumerate(entries):
+            around = [place - 2, place - 1, place + 1, place + 2]
+            symbols = [lexicon.symbols[entries[other]] if 0 <= other < len(entries) else [0, 0] for other in around]
+            hidden, node = np.maximum(embeddings[np.ravel(symbols)].ravel() @ to_hidden + bias, 0), 0
+            path = np.unravel_index(lexicon.tree.leaves[entry], [lexicon.tree.branches] * len(levels))
+            for level, (branch, priors) in enumerate(zip(path, lexicon.tree.priors)):
+                gate = gates[(node + len(priors)) % len(gates)] if level else 1
+                odds = priors[node] * np.exp(hidden * gate @ levels[level])
+                total, node = total + np.log(odds[branch] / odds.sum()), node * len(odds) + branch
+        return total
+
+    assert scores(spark, model, texts[:20]) == pytest.approx([*map(by_hand, texts[:20])], rel=1e-4)
+
+
+def test_swapping_two_words_with_the_same_ending_lowers_the_score(spark):
+    chance = random.Random(29)
+    phrases = [f"on{number}a word{number}ing off{number}b" for number in range(600)]
+    documents = corpus(spark, numbered([" ".join(chance.choices(phrases, k=200)) for _ in range(300)]))
+    model = train_masked_model(documents, averagings=2)
+    swapped = [f"on{number}a word{number ^ 1}ing off{number}b" for number in range(600)]
+    pairs = [" ".join(each[first : first + 2]) for each in (phrases, swapped) for first in range(0, 600, 2)]
+    right, wrong = np.reshape(scores(spark, model, pairs), (2, -1))
+    assert (right > wrong).mean() > 0.95
+
+
+def test_a_repeated_row_counts_twice_in_training(spark):
+    model = train_masked_model(corpus(spark, [(1, "fox hen"), (1, "fox hen")]), averagings=1, common_words=1)
+    assert values(model.rare_counts, "n", "documents") == [(2, 2), (2, 2)]
 
 
 def test_held_out_text_beats_its_shuffle_and_junk(spark, model):
@@ -60,8 +101,11 @@ def test_the_probabilities_of_all_words_add_up_to_one(spark, model):
 
 
 def test_both_sides_shape_the_prediction(model):
-    contexts = np.array([[1, 2, 3, 4], [5, 6, 3, 4], [1, 2, 5, 6]])
-    same, other_left, other_right = model.network.log_probabilities(model.weights, contexts).T
+    symbols, path = model.lexicon.value.symbols, model.lexicon.value.tree.path(np.arange(6))
+    same, other_left, other_right = (
+        model.network.log_probabilities(model.weights, np.tile(symbols[around].ravel(), (6, 1)), path)
+        for around in ([0, 1, 2, 3], [4, 5, 2, 3], [0, 1, 4, 5])
+    )
     assert not np.allclose(same, other_left, atol=0.1) and not np.allclose(same, other_right, atol=0.1)
 
 
