@@ -2,16 +2,19 @@
 
 A benchmark item is searched as windows of consecutive words. The posting list of a window's rarest word says
 where the window could start; the list of its second rarest word, shifted by the distance between the two, is
-intersected with it; the few places left are compared with the document. Lists of common words are read only for
-windows that have no rarer ones.
+intersected with it; the few places left are compared with the document. The index knows the length of every list,
+and the lists that are needed are fetched in one scan that leaps over the longest stretches between them.
 """
 
+from heapq import nlargest
+from itertools import groupby
+from operator import itemgetter
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesfolio.functions.text import literal
-from salesfolio.llm.frames import identified, look_up, materialise, texts_of, without
+from salesfolio.llm.frames import identified, look_up, materialise, shuffle_files_freed, shuffled, texts_of, without
 from salesfolio.operators.grouping import summarise
 from salesfolio.operators.joins import broadcast_if_small
 from salesfolio.sources.files import TemporaryFolder
@@ -30,7 +33,10 @@ _INDEX_OPTIONS = {
     "parquet.writer.version": "v2",
     "parquet.enable.dictionary": False,
     "parquet.block.size": 16 << 20,
+    "parquet.page.row.count.limit": 4096,
 }
+# The terms are cut into equal slots by their leading bits. A scan skips this many stretches of slots.
+_SLOT_SHIFT, _SKIPPED_STRETCHES = 48, 40
 
 
 class PositionalIndex:
@@ -38,7 +44,7 @@ class PositionalIndex:
 
     Each file indexes one partition of the documents and is sorted by term, so building needs no shuffle and the
     list of a common word is spread over all files. A term is the hash of a word. The null term marks the end of
-    a document.
+    a document. The length of every list is stored beside the postings.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -50,9 +56,26 @@ class PositionalIndex:
             "doc_id", f"posexplode(array_append({_WORDS}, NULL)) AS (position, word)"
         )
         postings = words.selectExpr("if(word IS NULL, NULL, xxhash64(word)) AS term", "doc_id", "position")
-        postings.sortWithinPartitions("term").write.options(**_INDEX_OPTIONS).parquet(self.path)
+        postings.sortWithinPartitions("term").write.options(**_INDEX_OPTIONS).parquet(f"{self.path}/postings")
+        with shuffle_files_freed(self.spark):
+            summarise(self.postings(), ["term"], postings="count(*)").write.parquet(f"{self.path}/terms")
         return self
 
+    def terms(self) -> DataFrame:
+        """Every ``term`` with the number of its ``postings``."""
+        return self.spark.read.schema("term long, postings long").parquet(f"{self.path}/terms")
+
+    def around(self, terms: DataFrame) -> DataFrame:
+        """The postings in a few ranges that hold all ``terms``. The page index of Parquet skips the others unread."""
+        slot = f"shiftright(term, {_SLOT_SHIFT}) AS slot"
+        sizes = self.terms().selectExpr(slot, "postings", "false AS wanted").union(terms.selectExpr(slot, "0", "true"))
+        slots = summarise(sizes, ["slot"], postings="sum(postings)", wanted="max(wanted)").toArrow().sort_by("slot")
+        runs = (list(run) for wanted, run in groupby(slots.to_pylist(), itemgetter("wanted")) if not wanted)
+        skipped = nlargest(_SKIPPED_STRETCHES, runs, key=lambda run: sum(each["postings"] for each in run))
+        ranges = ((run[0]["slot"] << _SLOT_SHIFT, (run[-1]["slot"] + 1 << _SLOT_SHIFT) - 1) for run in skipped)
+        outside = [f"(term < {first}L OR term > {last}L)" for first, last in ranges]
+        return self.postings().where(" AND ".join(outside) or "true")
+
     def postings(self) -> DataFrame:
         return self._entries().where("term IS NOT NULL")
 
@@ -61,7 +84,7 @@ class PositionalIndex:
         return self._entries().where("term IS NULL").selectExpr("doc_id", "bigint(position) AS n_words")
 
     def _entries(self) -> DataFrame:
-        return self.spark.read.schema("term long, doc_id long, position int").parquet(self.path)
+        return self.spark.read.schema("term long, doc_id long, position int").parquet(f"{self.path}/postings")
 
 
 def _windows(benchmark: DataFrame, size: int) -> DataFrame:
@@ -77,8 +100,7 @@ def _rarest_terms(index: PositionalIndex, windows: DataFrame) -> DataFrame:
     """For each phrase whose words all occur in the corpus, its two rarest terms and their places in it."""
     phrases = windows.select("phrase_id", "phrase").distinct()
     words = phrases.selectExpr("*", "posexplode(phrase) AS (place, word)").selectExpr("*", "xxhash64(word) AS term")
-    wanted = materialise(words.select("term").distinct(), "terms")
-    counts = summarise(look_up(index.postings(), wanted, "term", "left_semi"), ["term"], postings="count(*)")
+    counts = look_up(index.terms(), materialise(words.select("term").distinct(), "terms"), "term", "left_semi")
     counted = look_up(words, materialise(counts, "term-counts"), "term")
     ranked = summarise(counted, ["phrase_id", "phrase"], terms="sort_array(collect_list((postings, term, place)))")
     return ranked.where("size(terms) = size(phrase)").selectExpr(
@@ -89,14 +111,16 @@ def _rarest_terms(index: PositionalIndex, windows: DataFrame) -> DataFrame:
 def _intersect(index: PositionalIndex, rarest: DataFrame, slop: int) -> DataFrame:
     """The ``start``s at which both rarest terms of a phrase stand at their distance, give or take ``slop``."""
     expected = "position + second.place - place"
-    anchored = look_up(index.postings(), rarest, "term").selectExpr(
+    wanted = materialise(rarest.selectExpr("explode(array(term, second.term)) AS term").distinct(), "terms")
+    lists = materialise(look_up(index.around(wanted), wanted, "term", "left_semi"), "lists")
+    anchored = look_up(lists, rarest, "term").selectExpr(
         "doc_id",
         "phrase_id",
         "position - place AS latest_start",
         "second.term AS term",
         f"explode(sequence({expected} - {slop}, {expected} + {slop})) AS expected",
     )
-    seconds = look_up(index.postings(), rarest.selectExpr("second.term AS term"), "term", "left_semi")
+    seconds = look_up(lists, rarest.selectExpr("second.term AS term"), "term", "left_semi")
     both = anchored.join(seconds.withColumnRenamed("position", "expected"), ["doc_id", "expected", "term"], "left_semi")
     starts = f"explode(sequence(latest_start - {slop}, latest_start)) AS start"
     return both.selectExpr("doc_id", "phrase_id", starts).where("start >= 0")
@@ -122,14 +146,15 @@ def find_matches(
 
     An occurrence runs from word ``start`` up to word ``end`` of ``doc_id``. With ``slop`` it may hold that many
     foreign words between the window's own, and ``exact`` tells the two kinds apart. Items without words, and
-    documents without an id, match nothing. Repeated rows of either table add no occurrences.
+    documents without an id, match nothing. Repeated rows of either table add no occurrences. Very long texts are
+    searched whole, and an id with several texts has the occurrences of all of them.
     """
     if window < 1 or slop < 0:
         raise ValueError("a window needs at least one word, and slop cannot be negative")
     windows = materialise(_windows(benchmark, window), "windows")
     places = _intersect(index, materialise(_rarest_terms(index, windows), "rarest-terms"), slop)
     suspects = materialise(summarise(places, ["doc_id"], places="collect_set((phrase_id, start))"), "suspects")
-    texts = identified(documents).join(broadcast_if_small(suspects), "doc_id")
+    texts = identified(documents).join(shuffled(suspects), "doc_id")
     words = texts.selectExpr("doc_id", "places", f"{_WORDS} AS words").selectExpr("doc_id", "words", "inline(places)")
     passages = words.selectExpr("doc_id", "phrase_id", "start", f"slice(words, start + 1, {window + slop}) AS passage")
     compared = look_up(materialise(passages, "passages"), windows, "phrase_id")
@@ -157,7 +182,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     spark = documents.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark), "salesfolio-index")
     try:
-        index = PositionalIndex(spark, f"{folder.path}/postings").build(documents)
+        index = PositionalIndex(spark, folder.path).build(documents)
         return without(documents, find_matches(index, documents, benchmark, window, slop).select("doc_id").distinct())
     finally:
         folder.remove()

@@ -74,3 +74,20 @@ def test_only_contaminated_documents_go(spark):
 
 def test_an_empty_benchmark_matches_nothing(spark):
     assert drop_contaminated(corpus(spark, [(1, "a b")]), table(spark, [], BENCHMARK)).count() == 1
+
+
+def test_a_few_terms_read_a_small_part_of_the_postings(spark, output):
+    chance = random.Random(34)
+    texts = [" the ".join(prose(chance, 1500).split()) for _ in range(100)]
+    index = PositionalIndex(spark, output).build(corpus(spark, numbered([*texts, "two needles1 needles2"])))
+    wanted = spark.sql("SELECT xxhash64(word) AS term FROM VALUES ('needles1'), ('needles2') AS words (word)")
+    fetched = index.around(wanted)
+    assert {row.term for row in fetched.collect()} >= {term for (term,) in values(wanted)}
+    scan = fetched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < index.postings().count() / 5
+
+
+def test_an_id_with_two_texts_has_the_matches_of_both(spark, output):
+    documents, benchmark = corpus(spark, [(1, "a b x"), (1, "y y y a b")]), table(spark, [(5, "a b")], BENCHMARK)
+    matches = find_matches(PositionalIndex(spark, output).build(documents), documents, benchmark)
+    assert values(matches, "start") == [(0,), (3,)]
