@@ -2,6 +2,9 @@
 
 Each step is a vote of one-versus-one linear support vector machines over hashed character n-grams. A machine
 for two related languages sees only those two, so it can spend its weights on the few n-grams that separate them.
+
+A vote always has a winner, even for a language that was not taught. Each language therefore also has a profile of its
+usual n-grams, against which such a text stands out.
 """
 
 from collections.abc import Iterator, Mapping
@@ -44,6 +47,11 @@ _SPREAD = np.uint32(2654435761)
 _PENALTY, _EPOCHS = 4.0, 12
 _CONFIDENCE_SLOPE = 4.0
 _ALL_FAMILIES = ""
+# A language's usual n-grams are the commonest that make up this share of its texts.
+_USUAL_SHARE = 0.98
+# A text is familiar if it has this part of the share of them that 19 in 20 held-out texts of the language reach.
+_LENIENCE = 0.78
+_FEATURES_PER_WORD = 8
 
 
 def _features(texts: pa.Array) -> np.ndarray:
@@ -107,16 +115,40 @@ class Vote:
         return winners, confidence[np.arange(len(features)), winners]
 
 
+@dataclass(frozen=True)
+class Profile:
+    """Which features are ``usual`` in a language, and the ``least`` share of them in a text of it."""
+
+    usual: bytes
+    least: float
+
+    @classmethod
+    def fit(cls, features: np.ndarray) -> "Profile":
+        """Half of the examples name the usual features, and the others calibrate the share."""
+        shares, held_out = np.square(features[::2]).mean(axis=0), features[1::2]
+        order, usual = np.argsort(-shares, kind="stable"), np.zeros(len(shares), bool)
+        usual[order[: shares[order].cumsum().searchsorted(_USUAL_SHARE * shares.sum()) + 1]] = True
+        reached = np.quantile(np.square(held_out) @ usual, 0.05) if len(held_out) else 0
+        return cls(usual.tobytes(), _LENIENCE * float(reached))
+
+    def admits(self, features: np.ndarray) -> np.ndarray:
+        """A text of few different words may fall short by a standard error."""
+        words = np.count_nonzero(features, axis=1) / _FEATURES_PER_WORD
+        error = np.sqrt(self.least * (1 - self.least) / np.maximum(words, 1))
+        return np.square(features) @ np.frombuffer(self.usual, bool) >= self.least - error
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """A vote on the family, and for each family in its order a vote on the language."""
+    """A vote on the family, for each family in its order a vote on the language, and each language's profile."""
 
     family: Vote
     within: tuple[Vote, ...]
+    profiles: Mapping[str, Profile]
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        """``lang_pred`` and ``score`` for each of ``texts``."""
-        languages, scores = [np.empty(0, object)], [np.empty(0)]
+        """``lang_pred`` and ``score`` for each of ``texts``, and whether it ``is_familiar`` as that language."""
+        languages, scores, familiar = [np.empty(0, object)], [np.empty(0)], [np.empty(0, bool)]
         for rows, features in _featured([pa.record_batch([texts.fill_null("")], ["text"])]):
             language, score = np.full(len(features), UNDETERMINED, object), np.zeros(len(features))
             if self.within:
@@ -129,8 +161,11 @@ class LanguageModel:
                     score[chosen] = family_confidence[chosen] * confidence
             languages.append(language)
             scores.append(score)
-        columns = [pa.array(np.concatenate(languages), pa.string()), pa.array(np.concatenate(scores))]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+            familiar.append(np.zeros(len(features), bool))
+            for name in self.profiles.keys() & set(language):
+                familiar[-1][language == name] = self.profiles[name].admits(features[language == name])
+        columns = [pa.array(np.concatenate(languages), pa.string()), *map(np.concatenate, (scores, familiar))]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "is_familiar"])
 
 
 def _example_features(batches: Batches) -> Batches:
@@ -139,10 +174,18 @@ def _example_features(batches: Batches) -> Batches:
         yield rows.drop_columns(["text"]).append_column("features", packed)
 
 
+def _stacked(examples: pa.Table) -> np.ndarray:
+    return np.stack([np.frombuffer(row.as_buffer(), np.float16) for row in examples["features"]], dtype=np.float32)
+
+
+def _fit_profile(examples: pa.Table) -> pa.Table:
+    profile = Profile.fit(_stacked(examples.sort_by("lot")))
+    return pa.table({"lang": examples["lang"][:1], "usual": [profile.usual], "least": [profile.least]})
+
+
 def _fit_contest(examples: pa.Table) -> pa.Table:
     examples = examples.sort_by("lot")
-    features = np.stack([np.frombuffer(row.as_buffer(), np.float16) for row in examples["features"]], dtype=np.float32)
-    machine = fit_machine(features, examples["is_first"].to_numpy())
+    machine = fit_machine(_stacked(examples), examples["is_first"].to_numpy())
     return pa.table({"contest": examples["contest"][:1], "machine": [machine.tobytes()]})
 
 
@@ -164,13 +207,15 @@ def train_language_model(
     """Learn from the whole texts of ``documents`` that have a letter and a value in the column ``lang``.
 
     Every machine is fitted in a task of its own, on at most ``examples_per_class`` documents of either side.
-    Without any such document the model knows no language.
+    Without any such document the model knows no language. A repeated row counts twice.
     """
     labelled = documents.selectExpr("doc_id", "string(lang) AS lang", "string(text) AS text")
     labelled = labelled.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
     counts = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    if not counts:
+        return LanguageModel(Vote((), np.empty((0, _FEATURES + 1))), (), {})
     family_of = {language: family for family, languages in families.items() for language in languages}
     members: dict[str, list[str]] = {}
     for language in sorted(counts):
@@ -179,15 +224,17 @@ def train_language_model(
     votes = {_ALL_FAMILIES: members}
     votes |= {family: {language: [language] for language in languages} for family, languages in members.items()}
     contests = [(vote, *sides) for vote, classes in votes.items() for sides in combinations(classes.values(), 2)]
-    machines = _fit_machines(labelled, counts, [sides for _, *sides in contests], examples_per_class)
+    examples = materialise(_draw_examples(labelled, counts, examples_per_class), "examples")
+    profiles = examples.groupBy("lang").applyInArrow(_fit_profile, "lang string, usual binary, least double").collect()
+    machines = _fit_machines(examples, [sides for _, *sides in contests], examples_per_class)
     family, *within = (
         Vote(tuple(classes), machines[np.array([contest[0] == vote for contest in contests], bool)])
         for vote, classes in votes.items()
     )
-    return LanguageModel(family, tuple(within))
+    return LanguageModel(family, tuple(within), {language: Profile(*fields) for language, *fields in profiles})
 
 
-def _fit_machines(labelled: DataFrame, counts: dict[str, int], contests: list, limit: int) -> np.ndarray:
+def _fit_machines(examples: DataFrame, contests: list, limit: int) -> np.ndarray:
     """A machine for each of ``contests``, a pair of lists of languages. Those of one side share its ``limit``."""
     machines = np.zeros((len(contests), _FEATURES + 1), np.float32)
     if contests:
@@ -197,8 +244,7 @@ def _fit_machines(labelled: DataFrame, counts: dict[str, int], contests: list, l
             for side in sides
             for language in side
         ]
-        entered = labelled.sparkSession.createDataFrame(pa.Table.from_pylist(entries))
-        examples = materialise(_draw_examples(labelled, counts, limit), "examples")
+        entered = examples.sparkSession.createDataFrame(pa.Table.from_pylist(entries))
         contested = examples.join(F.broadcast(entered), "lang").where("rank <= quota")
         fitted = contested.groupBy("contest").applyInArrow(_fit_contest, "contest long, machine binary")
         for number, machine in fitted.collect():
@@ -207,7 +253,7 @@ def _fit_machines(labelled: DataFrame, counts: dict[str, int], contests: list, l
 
 
 def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, is_familiar boolean")
     def predict(texts: pa.Array) -> pa.Array:
         return model.predict(texts)
 
@@ -218,19 +264,22 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """For every row its ``doc_id``, the ``lang_pred`` of its whole text and a ``score`` from 0 to 1.
 
     The score multiplies the confidences of the two steps; a step that is a toss-up counts as one half. A text
-    without a letter is ``und`` with score 0, as is every text if the model knows no language.
+    without a letter is ``und`` with score 0, as is every text if the model knows no language. Very long texts are read
+    whole, and of classes that tie in wins and margin the first in sorted order is taken.
     """
     texts = texts_of(documents)
-    return texts.select("doc_id", _prediction(texts, model).alias("prediction")).select("doc_id", "prediction.*")
+    predicted = texts.select("doc_id", _prediction(texts, model).alias("prediction"))
+    return predicted.select("doc_id", "prediction.lang_pred", "prediction.score")
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
     """The rows of ``documents``, with all their columns, that have a language with at least ``min_score``.
 
-    The default rejects texts without letters and those on which both steps are toss-ups. A model that knows
-    no language has no grounds to reject a text with letters.
+    The default rejects texts without letters and those on which both steps are toss-ups. A text also goes if too few
+    of its n-grams are usual in its language, as with one that was not taught; a close relative of a taught one may
+    stay. A model that knows no language has no grounds to reject a text with letters.
     """
     if not model.within:
         return documents.where(documents["text"].cast("string").rlike(r"\p{L}"))
     prediction = _prediction(documents, model)
-    return documents.where((prediction["score"] > 0) & (prediction["score"] >= min_score))
+    return documents.where((prediction["score"] > 0) & (prediction["score"] >= min_score) & prediction["is_familiar"])

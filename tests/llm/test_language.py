@@ -1,11 +1,16 @@
 """Language identification, by accuracy on held-out texts in made-up languages."""
 
 import random
+import re
+from collections import Counter
+from itertools import combinations
+from math import exp, sqrt
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from salesfolio.llm.language import identify_languages, keep_identified, train_language_model
+from salesfolio.llm.language import Vote, fit_machine, identify_languages, keep_identified, train_language_model
 from tests.comparing import values
 from tests.llm.corpora import DOCUMENTS, corpus, prose
 
@@ -36,6 +41,54 @@ def test_related_languages_are_told_apart_within_their_family(spark, model):
     assert all(0.5 < score <= 1 for *_, score in predicted)
 
 
+def test_predictions_equal_plain_counting_and_voting(spark, model):
+    def features(text: str) -> dict[int, float]:
+        data = re.sub(rb"[^a-z\x80-\xff]", b" ", f" {text.lower()}  ".encode())
+        starts = [at for at in range(len(data) - 2) if data[at : at + 2] != b"  "]
+        grams = [int.from_bytes(data[at : at + size], "big") for at in starts for size in (2, 3)]
+        counts = Counter(gram * 2654435761 % 2**32 >> 20 for gram in grams)
+        return {place: sqrt(count / len(grams)) for place, count in counts.items()}
+
+    def winner(vote: Vote, own: dict[int, float]) -> tuple[int, float]:
+        margins = [[np.inf] for _ in vote.classes]
+        for (first, second), machine in zip(combinations(range(len(margins)), 2), vote.machines.tolist()):
+            margins[first].append(sum(machine[place] * value for place, value in own.items()) + machine[-1])
+            margins[second].append(-margins[first][-1])
+        best = max(margins, key=lambda each: (sum(margin > 0 for margin in each), min(each)))
+        return margins.index(best), 1 / (1 + exp(-4 * min(best)))
+
+    chance = random.Random(30)
+    texts = [prose(chance, 6, "".join(chance.sample([*LETTERS.values(), "A1,"], 2))) for _ in range(60)]
+    for text, (_, language, score) in zip(texts, values(identify_languages(corpus(spark, [*enumerate(texts)]), model))):
+        family, of_family = winner(model.family, features(text))
+        member, of_member = winner(model.within[family], features(text))
+        assert language == model.within[family].classes[member]
+        assert score == pytest.approx(of_family * of_member, abs=1e-4)
+
+
+def test_a_machine_comes_close_to_plain_gradient_descent():
+    points = np.random.default_rng(31).normal(size=(80, 5))
+    points, is_first = points / np.linalg.norm(points, axis=1, keepdims=True), points[:, 0] > np.median(points[:, 0])
+    signed, weights = np.column_stack((points, np.ones(80))) * np.where(is_first, 1, -1)[:, None], np.zeros(6)
+    for _ in range(20_000):
+        weights -= 1e-3 * (weights - 8 * np.maximum(1 - signed @ weights, 0) @ signed)
+    assert fit_machine(points.astype(np.float32), is_first) == pytest.approx(weights, abs=0.1 * abs(weights).max())
+
+
+def test_a_tied_vote_goes_to_the_best_worst_margin_and_then_to_the_first_class():
+    circle = Vote(("a", "b", "c"), np.array([[1, 0], [-3, 0], [2, 0]], np.float32))
+    winners, confidence = circle.decide(np.array([[1], [0]], np.float32))
+    assert winners.tolist() == [1, 0] and confidence[1] == 0.5
+
+
+def test_untaught_languages_go_and_taught_ones_stay(spark, model):
+    chance, taught = random.Random(32), labelled(33, 30)
+    strangers = [(-1, prose(chance, 40, letters), None) for letters in ("aekupy", "αβγδεζ", "aoirsbm") * 10]
+    assert values(keep_identified(corpus(spark, taught + strangers, LABELLED), model), "doc_id") == [
+        (doc_id,) for doc_id, *_ in taught
+    ]
+
+
 def test_odd_rows(spark, model):
     chance = random.Random(23)
     mostly_spanish = f"{prose(chance, 5000, LETTERS['en'])} {prose(chance, 200_000, LETTERS['es'])}"
