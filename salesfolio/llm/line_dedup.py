@@ -141,3 +141,12 @@ def drop_repeated_lines(documents: DataFrame, similarity: EditSimilarity = EditS
     changes = {"text": "text", "n_chars": "if(n_removed = 0, others.n_chars, length(text))"}
     columns = [F.expr(changes[name]) if name in changes else F.col("others")[name] for name in documents.columns]
     return shortened.selectExpr("others", f"inline({kept})").select(columns).toDF(*documents.columns)
+
+
+def uncut_texts(shortened: DataFrame, originals: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of those ``originals`` that stand in ``shortened`` with lines taken out."""
+    hashes = f"transform({_LINES}, line -> xxhash64(line))"
+    left = identified(shortened).selectExpr("doc_id", f"{hashes} AS lines_left")
+    both = identified(originals).join(shuffled(left), "doc_id")
+    was_cut = f"size(lines_left) < size({_LINES}) AND size(array_except(lines_left, {hashes})) = 0"
+    return materialise(both.where(was_cut).drop("lines_left"), "uncut")

@@ -126,6 +126,7 @@ def near_duplicate_groups(
 
     Documents with equal sets are joined first and go through the search once. Texts without words link with
     nothing. A row without an id does not either, and is kept. A repeated row gets the same result each time.
+    Very long texts are compared whole, and an id with several texts is linked through any of them.
     """
     sketches = texts_of(documents).mapInArrow(resemblance.sketch, _SKETCHES)
     sketches = materialise(sketches, "signatures")
@@ -145,6 +146,12 @@ def near_duplicate_groups(
 
 
 @frees_intermediates
-def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """The ``documents``, with all their columns, that have the smallest id of their group."""
-    return without(documents, near_duplicate_groups(documents, resemblance).where("NOT kept"))
+def drop_near_duplicates(
+    documents: DataFrame, resemblance: Resemblance = Resemblance(), other_texts: DataFrame | None = None
+) -> DataFrame:
+    """The ``documents``, with all their columns, that have the smallest id of their group.
+
+    ``other_texts`` are further versions under the same ids, such as those before a cleaning step, and link them too.
+    """
+    texts = texts_of(documents) if other_texts is None else texts_of(documents).union(texts_of(other_texts))
+    return without(documents, near_duplicate_groups(texts, resemblance).where("NOT kept"))
