@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the source tables.
 All but the last return their input's columns. A row without an id cannot be compared with others and passes the
-three middle stages as it is; repeated rows share one fate; an empty table stays empty.
+three middle stages as it is; rows with one id share one fate; very long texts are processed whole; an empty table
+stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesfolio.llm.decontamination import drop_contaminated
 from salesfolio.llm.frames import materialise
 from salesfolio.llm.language import keep_identified, train_language_model
-from salesfolio.llm.line_dedup import drop_repeated_lines
+from salesfolio.llm.line_dedup import drop_repeated_lines, uncut_texts
 from salesfolio.llm.minhash import drop_near_duplicates
 from salesfolio.llm.packing import pack_documents
 from salesfolio.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_LENGTH, read_table
@@ -19,9 +20,9 @@ from salesfolio.sources.scratch import frees_intermediates
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, null ones included, and those whose family and language are both toss-ups.
+    """Drop texts without a letter, null ones included, and those in none of the languages that ``lang`` teaches.
 
-    A text in a language that the ``lang`` column does not teach usually stays, taken for the nearest one it does.
+    What is too unlike a language is calibrated on held-out texts of it. A repeated row counts twice in training.
     """
     return keep_identified(docs, train_language_model(docs))
 
@@ -31,9 +32,13 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_repeated_lines(docs)
 
 
+@frees_intermediates
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
-    return drop_near_duplicates(docs)
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Documents that have lost lines are also compared as they were, or what is left of a near copy would stay.
+    """
+    return drop_near_duplicates(docs, other_texts=uncut_texts(docs, read_table(spark, sf_dir, "documents")))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
