@@ -24,8 +24,14 @@ def test_every_stage_removes_its_case_and_keeps_the_rest(spark, tmp_path):
     letters = {"en": "aerstwhn", "es": "aoilnñcd"}
     clean = [(number, prose(chance, 300, letters[lang]), lang) for number, lang in enumerate([*letters] * 10)]
     item = prose(chance, 20, letters["en"])
+    lines = [prose(chance, 20, letters["en"]) for _ in range(41)]
     rows = [
         *clean,
+        (50, prose(chance, 100_000, letters["es"]), None),
+        (60, "\n".join(lines[:-1]), "en"),
+        (104, prose(chance, 200, "bkuypzmj"), None),
+        (301, "\n".join(lines[1:]), "en"),
+        (302, "\n".join([lines[0], prose(chance, 200, letters["en"])]), "en"),
         clean[4],
         (None, prose(chance, 50, letters["en"]), None),
         *((100 + number, text, None) for number, text in enumerate(ODD_TEXTS[:4])),
@@ -41,9 +47,9 @@ def test_every_stage_removes_its_case_and_keeps_the_rest(spark, tmp_path):
         assert name == "packing" or docs.dtypes == before.dtypes
         gone[name] = sorted(doc_id for (doc_id,) in set(values(before, "doc_id")) - set(values(docs, "doc_id")))
     assert gone == {
-        "language_id": [100, 101, 102, 103],
+        "language_id": [100, 101, 102, 103, 104],
         "line_dedup": [200],
-        "near_dedup": [300],
+        "near_dedup": [300, 301],
         "decontamination": [400],
         "packing": [],
     }
