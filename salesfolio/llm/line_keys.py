@@ -46,7 +46,7 @@ _WIDEST_SEGMENT = 4
 _OFFERED, _CROWDED, _SIZE_CLASS = 0x80, 0x40, 0x3F
 _SIZE_STEP = 1.1
 _LONG_LIST = 64
-_POSTINGS_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 3 << 20
 
 
 class Postings(NamedTuple):
@@ -96,7 +96,10 @@ def block_keys(words: np.ndarray, bounds: np.ndarray, blocks: int) -> Postings:
 
 
 def segment_keys(words: np.ndarray, bounds: np.ndarray, percent: int) -> Postings:
-    """Every segment of every line. Of those that lie end to end, a line offers the ones with the rarest words.
+    """Every segment of every line. Of those that lie end to end, a line offers the ones that look rarest.
+
+    Any choice finds all pairs. A segment that recurs among these lines, such as one of a stock phrase, comes last,
+    since offering it would bring together all lines that hold the phrase.
 
     The start and the end of a line count as words. A line that has too few segments even so gets further ends, and so
     do all shorter ones.
@@ -121,27 +124,36 @@ def segment_keys(words: np.ndarray, bounds: np.ndarray, percent: int) -> Posting
     grades = np.log2(np.bincount(words & 0xFFFF, minlength=1 << 16) + 1).astype(np.int64)
     grades[0] = grades.max()
     grade = sum(grades[padded[starts + step] & 0xFFFF] for step in range(width))
-    rarest_first = starts[np.argsort(tiled_line << 8 | grade, kind="stable")]
+    keys = scramble(keys)
+    slots = (keys >> 62 - int(size).bit_length()).view(np.int64)
+    recurs = np.log2(np.bincount(slots)[slots[starts]]).astype(np.int64)
+    rarest_first = starts[np.argsort(tiled_line << 16 | recurs << 8 | grade, kind="stable")]
     offered = np.zeros(size, bool)
     offered[rarest_first[place <= (sizes * (100 - percent) // 100)[tiled_line]]] = True
-    return Postings(scramble(keys[is_inside]), line[is_inside], offered[is_inside])
+    return Postings(keys[is_inside], line[is_inside], offered[is_inside])
+
+
+def _lots(batches: Batches) -> Batches:
+    """The same rows in batches of a few megabytes, enough to show which segments recur."""
+    held, size = [], 0
+    for batch in slices(batches):
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _BYTES_AT_ONCE:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _tagged(post: Callable, batches: Batches) -> Iterator[tuple]:
     """Keys, the low 16 bits of their lines' ids, and tags, in bounded lots whose ids agree in all other bits."""
-    held, count, base = [], 0, None
-    for batch in slices(batches):
+    for batch in _lots(batches):
         for first, end in pairwise([*np.flatnonzero(run_starts(batch["id"].to_numpy() >> 16)), batch.num_rows]):
             ids, (words, bounds) = batch["id"][first:end].to_numpy(), words_of(batch["text"][first:end])
-            if held and (ids[0] >> 16 != base or count >= _POSTINGS_AT_ONCE):
-                yield base, *map(np.concatenate, zip(*held))
-                held, count = [], 0
             classes = np.minimum(np.log(np.diff(bounds)) / log(_SIZE_STEP), _SIZE_CLASS).astype(np.uint8)
-            for keys, lines, offered in post(words, bounds):
-                held.append((keys, ids.astype(np.uint16)[lines], classes[lines] | offered.view(np.uint8) * _OFFERED))
-                base, count = ids[0] >> 16, count + len(keys)
-    if held:
-        yield base, *map(np.concatenate, zip(*held))
+            keys, lines, offered = map(np.concatenate, zip(*post(words, bounds)))
+            yield ids[0] >> 16, keys, ids.astype(np.uint16)[lines], classes[lines] | offered.view(np.uint8) * _OFFERED
 
 
 def _order_by(keys: np.ndarray) -> np.ndarray:
@@ -173,10 +185,15 @@ def _parcels(post: Callable, buckets: int, batches: Batches) -> Batches:
 
 
 def _long_lists(keys: np.ndarray, ids: np.ndarray, tags: np.ndarray) -> pa.Table:
-    rows = pa.table({"hub": pa.nulls(len(ids), pa.int64()), "id": ids, "key": keys, "offered": tags & _OFFERED > 0})
+    rows = pa.table({"hub": pa.nulls(len(ids), pa.int64()), "id": ids, "key": keys, "tag": tags.astype(np.int16)})
     return rows.group_by(rows.column_names, use_threads=False).aggregate([])
 
 
+def _partner_classes(percent: int) -> int:
+    """A bit for a line's own class of size, and for each above it that a similar line can have."""
+    return (2 << ceil(log(100 / percent, _SIZE_STEP))) - 1
+
+
 def _meetings(percent: int, parcels: pa.Table) -> pa.Table:
     """The members of one bucket's lists that may have a partner there, with the list's ``hub`` or else its ``key``."""
     if parcels["bucket"][0].as_py() < 0:
@@ -194,10 +211,9 @@ def _meetings(percent: int, parcels: pa.Table) -> pa.Table:
     def per_list(reduction: np.ufunc, values: np.ndarray) -> np.ndarray:
         return np.repeat(reduction.reduceat(values, firsts), np.diff(firsts, append=len(keys)))
 
-    offered, crowded = tags & _OFFERED > 0, per_list(np.maximum, tags & _CROWDED) > 0
-    classes, reach = (tags & _SIZE_CLASS).astype(np.int16), ceil(log(100 / percent, _SIZE_STEP))
-    fits = classes <= per_list(np.maximum, np.where(offered, classes, -1))
-    fits &= classes + reach >= per_list(np.minimum, np.where(offered, classes, _SIZE_CLASS))
+    classes, crowded = (tags & _SIZE_CLASS).astype(np.uint64), per_list(np.maximum, tags & _CROWDED) > 0
+    offers = per_list(np.bitwise_or, (tags & _OFFERED > 0) << classes)
+    fits = offers >> classes & _partner_classes(percent) > 0
     hubs = per_list(np.minimum, np.where(fits, ids, np.iinfo(np.int64).max))
     meets = fits & ~crowded & (hubs < per_list(np.maximum, np.where(fits, ids, -1)))
     short = pa.table({"hub": hubs[meets], "id": ids[meets]}).group_by(["hub", "id"], use_threads=False).aggregate([])
@@ -214,9 +230,10 @@ def line_neighbourhoods(lines: DataFrame, post: Callable, percent: int, buckets:
     """
     columns = "bucket long, base long, keys binary, lines binary, tags binary"
     parcels = lines.select("id", "text").mapInArrow(partial(_parcels, post, buckets), columns).groupBy("bucket")
-    met = parcels.applyInArrow(lambda own: _meetings(percent, own), "hub long, id long, key long, offered boolean")
+    met = parcels.applyInArrow(lambda own: _meetings(percent, own), "hub long, id long, key long, tag short")
     met = materialise(met, "meetings")
-    crowded = met.where("key IS NOT NULL").drop("hub")
-    hubs = summarise(crowded, ["key"], hub="min(id)", is_offered="max(offered)").where("is_offered")
-    members = met.where("key IS NULL").select("hub", "id").union(join_spread(crowded, hubs, "key").select("hub", "id"))
+    crowded = met.where("key IS NOT NULL").selectExpr("* EXCEPT (hub)", f"tag & {_SIZE_CLASS} AS class")
+    hubs = summarise(crowded, ["key"], hub="min(id)", offers=f"bit_or(shiftleft(tag DIV {_OFFERED}, class))")
+    fitting = join_spread(crowded, hubs, "key").where(f"(offers >>> class) & {_partner_classes(percent)} > 0")
+    members = met.where("key IS NULL").select("hub", "id").union(fitting.select("hub", "id"))
     return materialise(members.distinct(), "neighbourhoods")
