@@ -8,7 +8,7 @@ from salesfolio.operators.joins import join_lookup
 from salesfolio.report.accounts import accounts_of, narrowed_to
 from salesfolio.report.sales import BASE_KEY, listed_customers, summarise_base, window_lines
 from salesfolio.sources.changes import ChangedKeys, fingerprints
-from salesfolio.sources.loads import Loads, loaded_on
+from salesfolio.sources.loads import Loads
 from salesfolio.sources.merging import CommitMarker, split_by_match, touched_partitions
 from salesfolio.sources.scratch import output_folder, stage, staging_scope
 from salesfolio.sources.tables import PlainTable
@@ -60,20 +60,20 @@ class StoredSalesBase:
     def read(self) -> DataFrame:
         return self.table.read().drop("fiscal_month")
 
-    def start(self, lines: DataFrame) -> None:
-        """Replace the table with the base of the invoice ``lines``."""
-        with self._marker.commit(loads=Loads(lines).counts) as write:
-            write(self.table, _base_of(self._warehouse, lines).hint("rebalance", "fiscal_month"))
+    def start(self, loads: Loads) -> None:
+        """Replace the table with the base of some ``loads`` of invoice lines."""
+        with self._marker.commit(loads=loads.counts) as write:
+            write(self.table, _base_of(self._warehouse, loads.rows(loads.counts)).hint("rebalance", "fiscal_month"))
             write(self._labels, _labels(self._warehouse))
 
     @staging_scope()
-    def merge(self, lines: DataFrame) -> None:
-        """Add the sums of those loads among ``lines`` that the table does not hold. They must be whole loads."""
+    def merge(self, loads: Loads) -> None:
+        """Add the sums of those ``loads`` that the table does not hold."""
         held = self.loads()
-        unseen = {day: rows for day, rows in Loads(lines).counts.items() if day not in held}
+        unseen = {day: rows for day, rows in loads.counts.items() if day not in held}
         if not unseen:
             return
-        batch = stage(_base_of(self._warehouse, lines.where(loaded_on(unseen))), "batch")
+        batch = stage(_base_of(self._warehouse, loads.rows(unseen)), "batch")
         months, stored = touched_partitions(self.table, batch)
         matched, kept = split_by_match(stored, batch, BASE_KEY)
         merged = _add_up(matched.unionByName(batch)).hint("rebalance", "fiscal_month")
@@ -132,9 +132,9 @@ def sales_base_merge(spark: SparkSession, source: str, output: str | None = None
     warehouse, output = Warehouse(spark, source), output_folder(spark, output)
     loads, base = Loads.of(warehouse, "fact_sales", output), StoredSalesBase(warehouse, output)
     if not base.resume(loads):
-        base.start(loads.rows([day for day in loads.counts if day < str(warehouse.calendar.last_business_day)]))
+        base.start(loads.only([day for day in loads.counts if day < str(warehouse.calendar.last_business_day)]))
     unseen = list(loads.grown(base.loads()))
-    lines = stage(loads.rows(unseen), "loads")
+    waiting = Loads(stage(loads.rows(unseen), "loads"))
     for day in unseen + unseen[-1:]:
-        base.merge(lines.where(loaded_on([day])))
+        base.merge(waiting.only([day]))
     return base.read()

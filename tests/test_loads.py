@@ -18,6 +18,7 @@ from salesfolio.plans.rolling import RollingReport
 from salesfolio.plans.snapshots import month_end_backfill
 from salesfolio.quality.validation import source_validation
 from salesfolio.sources.files import Files
+from salesfolio.sources.loads import Loads
 from salesfolio.sources.tables import PlainTable
 from tests.comparing import assert_matches, data_files, expected, values
 from tests.warehouses import YEAR, arrow_table, customer, noon, quote, sale
@@ -49,9 +50,9 @@ def test_a_second_base_load_replaces_both_tables(spark, source_with, output):
 def test_an_interrupted_or_repeated_load_is_merged_exactly_once(spark, source_with, output, stopping, step):
     warehouse = Warehouse(spark, source_with())
     base = StoredSalesBase(warehouse, output)
-    base.start(invoice_lines(spark, sale(None, order_no=None), sale(1, YEAR)))
+    base.start(Loads(invoice_lines(spark, sale(None, order_no=None), sale(1, YEAR))))
     prior_year = min(data_files(base.table.path))
-    load = invoice_lines(spark, sale(2, order_no=None, loaded_at=noon(0)), sale(None, 40, loaded_at=noon(0)))
+    load = Loads(invoice_lines(spark, sale(2, order_no=None, loaded_at=noon(0)), sale(None, 40, loaded_at=noon(0))))
     with stopping(*step):
         base.merge(load)
     for _ in range(2):
