@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from salesfolio.llm.arrays import Batches, binary_array, combine, hashed_words, owners, slices
 from salesfolio.llm.frames import identified, materialise, shuffled, with_findings
 from salesfolio.llm.line_keys import Postings, block_keys, blocks_for, line_neighbourhoods, segment_keys
-from salesfolio.llm.line_links import link_lines
+from salesfolio.llm.line_links import link_lines, promising_members
 from salesfolio.llm.neighbourhoods import BlockSize, linked_groups
 from salesfolio.operators.grouping import summarise
 from salesfolio.operators.sizing import shuffle_partitions
@@ -96,7 +96,7 @@ def repeated_lines(
     lines, wordings = rows.where("id IS NULL").select("doc_id", "line"), rows.where("id IS NOT NULL")
     editable = wordings.where(f"size * {100 - percent} >= {percent}")
     buckets = max(partitions, (editable.selectExpr("sum(size)").first()[0] or 0) // _WORDS_PER_BUCKET)
-    candidates = line_neighbourhoods(editable, similarity.post, percent, buckets)
+    candidates = promising_members(line_neighbourhoods(editable, similarity.post, percent, buckets), editable, percent)
     members = editable.select("id", "text").join(shuffled(candidates), "id")
     groups = linked_groups(members, partial(link_lines, percent), block, partitions)
     grouped = with_findings(wordings.select("id", "doc_id", "line"), groups, "id")
@@ -125,7 +125,7 @@ def deduplicate_lines(documents: DataFrame, similarity: EditSimilarity = EditSim
 
     Lines end at line feeds. Those without words, such as blank ones, always stay, and a null text stays null. A
     row without an id is returned as it is, and a repeated row does not count as a repetition of its own lines.
-    Very long texts and lines are compared whole. Different texts under one id lose the same line numbers.
+    Very long texts and lines are compared whole. Texts under one id keep a line number if any of them does.
     """
     return _without_lines(documents.select("doc_id", "text"), repeated_lines(documents, similarity)).drop("others")
 

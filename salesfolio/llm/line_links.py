@@ -4,20 +4,29 @@ The lines of a tile are sorted by size, and every line meets its next neighbour,
 long as their sizes allow a link. Pairs that are in one group by then are skipped, so a mass of near copies costs about
 one comparison a line. A bit mask of each line's words rules out most others before their edit distance is computed.
 Counts of words do so for repetitive lines, and whole vocabularies for long ones, which fill their masks.
+
+Most lines that share a key do so by chance. Small sketches of masks and counts weed those out before any text is moved.
 """
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from salesfolio.llm.arrays import Batches, owners, run_starts, sorted_distinct, utf8
+from salesfolio.llm.arrays import Batches, binary_array, owners, run_starts, slices, sorted_distinct, utf8
 from salesfolio.llm.edit_distance import within_edits
+from salesfolio.llm.frames import look_up, materialise, shuffled
 from salesfolio.llm.graph import smallest_members
-
-_SKETCH_BITS = 512
-_COUNT_SLOTS = 64
+from salesfolio.operators.grouping import summarise
+from salesfolio.operators.sizing import shuffle_partitions
+from salesfolio.sources.scratch import frees_intermediates
+
+_MASK_BITS, _COUNT_SLOTS = 512, 64
+# A sketch has this many bytes of a mask and as many of counts.
+_HALF_SKETCH = 32
+_SKETCHES_PER_TASK = 4096
 _BYTES_AT_ONCE = 4 << 20
 _PAIRS_AT_ONCE = 1 << 17
 
@@ -28,18 +37,17 @@ def words_of(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(np.uint32), bounds // 4
 
 
-def _sketches(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _masks(words: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     """For each line a bit mask in which each of its words sets one bit."""
-    flags = np.zeros((len(bounds) - 1) * _SKETCH_BITS, bool)
-    flags[owners(bounds) * _SKETCH_BITS + (words & _SKETCH_BITS - 1)] = True
+    flags = np.zeros((len(bounds) - 1) * size, bool)
+    flags[owners(bounds) * size + (words & size - 1)] = True
     return np.packbits(flags).view(np.uint64).reshape(len(bounds) - 1, -1)
 
 
-def _counts(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each line how many of its words fall into each slot, as far as 16 bits can count."""
-    slots = owners(bounds) * _COUNT_SLOTS + (words >> 16 & _COUNT_SLOTS - 1)
-    counts = np.bincount(slots, minlength=(len(bounds) - 1) * _COUNT_SLOTS)
-    return np.minimum(counts, 0xFFFF).astype(np.uint16).reshape(-1, _COUNT_SLOTS)
+def _counts(words: np.ndarray, bounds: np.ndarray, slots: int, kind: type) -> np.ndarray:
+    """For each line how many of its words fall into each of the ``slots``, as far as numbers of that ``kind`` go."""
+    counts = np.bincount(owners(bounds) * slots + (words >> 16 & slots - 1), minlength=(len(bounds) - 1) * slots)
+    return np.minimum(counts, np.iinfo(kind).max).astype(kind).reshape(-1, slots)
 
 
 def _bits(masks: np.ndarray) -> np.ndarray:
@@ -67,10 +75,10 @@ def _link(percent: int, tiles: pa.Table) -> pa.RecordBatch:
     words, bounds = words_of(tiles["text"].chunk(0))
     places = _tile_starts(tiles).cumsum() << 40 | np.diff(bounds)
     order = places.argsort()
-    places, sizes, sketches = places[order], np.diff(bounds)[order], _sketches(words, bounds)[order]
+    places, sizes, masks = places[order], np.diff(bounds)[order], _masks(words, bounds, _MASK_BITS)[order]
     partners = places.searchsorted(places + sizes * (100 - percent) // percent, "right") - np.arange(len(order)) - 1
-    limits, bits = sizes * (100 - percent) // 100, _bits(sketches)
-    counts = _counts(words, bounds)
+    limits, bits = sizes * (100 - percent) // 100, _bits(masks)
+    counts = _counts(words, bounds, _COUNT_SLOTS, np.uint16)
     counted = counts.sum(axis=1)
     names, members = np.unique(tiles["component"].to_numpy()[order], return_inverse=True)
     vocabulary = cache(lambda line: sorted_distinct(words[bounds[line] : bounds[line + 1]]))
@@ -83,12 +91,12 @@ def _link(percent: int, tiles: pa.Table) -> pa.RecordBatch:
         apart = np.flatnonzero((own_groups[one] != own_groups[other]) & (limits[other] > 0))
         one, other = one[apart], other[apart]
         # An edit takes at most one word from either line, and those that close the gap in size none from the shorter.
-        shared = _bits(sketches.take(one, axis=0) & sketches.take(other, axis=0))
+        shared = _bits(masks.take(one, axis=0) & masks.take(other, axis=0))
         edits = np.maximum(bits[other], bits[one] + sizes[other] - sizes[one]) - shared
         pairs = np.stack((one, other))[:, edits <= limits[other]]
         common = np.minimum(*counts[order[pairs]]).sum(axis=1)
         pairs = pairs[:, counted[order[pairs[1]]] - common <= limits[pairs[1]]]
-        for pair in np.flatnonzero(2 * bits[pairs[1]] > _SKETCH_BITS):
+        for pair in np.flatnonzero(2 * bits[pairs[1]] > _MASK_BITS):
             shorter, longer = map(vocabulary, order[pairs[:, pair]].tolist())
             if len(longer) - len(np.intersect1d(shorter, longer, assume_unique=True)) > limits[pairs[1, pair]]:
                 pairs[:, pair] = -1
@@ -102,3 +110,48 @@ def _link(percent: int, tiles: pa.Table) -> pa.RecordBatch:
 def link_lines(percent: int, batches: Batches) -> Batches:
     """Just enough links ``a``-``b`` between the ``component``s of sorted tiles to join all their similar lines."""
     return (_link(percent, tiles) for tiles in _whole_tiles(batches))
+
+
+def _sketch(batches: Batches) -> Batches:
+    for batch in slices(batches):
+        words, bounds = words_of(batch["text"])
+        halves = _masks(words, bounds, 8 * _HALF_SKETCH).view(np.uint8), _counts(words, bounds, _HALF_SKETCH, np.uint8)
+        sketches = binary_array(np.hstack(halves).ravel(), np.arange(len(bounds)) * 2 * _HALF_SKETCH)
+        yield pa.record_batch({"id": batch["id"], "size": np.diff(bounds), "text": sketches})
+
+
+def _with_partner(percent: int, batches: Batches) -> Batches:
+    """Members ascend by size. Each looks both ways until it may have a partner or the sizes are too far apart."""
+    for members in _whole_tiles(batches):
+        hubs, sizes = np.append(members["hub"].to_numpy(), -1), np.append(members["size"].to_numpy(), 0)
+        halves = utf8(members["text"].chunk(0))[0].reshape(len(members), 2, -1)
+        masks, counts = halves[:, 0].copy().view(np.uint64), halves[:, 1].astype(np.int16)
+        limits, found = sizes * (100 - percent) // 100, np.zeros(len(members), bool)
+        for step in (1, -1):
+            one = other = np.flatnonzero(~found)
+            while len(one):
+                other = other + step
+                limit, gap = limits[other if step > 0 else one], step * (sizes[other] - sizes[one])
+                near = np.flatnonzero((hubs[one] == hubs[other]) & (gap <= limit))
+                # A replacement changes two bits or counts at most. The edits that close the gap in size change one.
+                one, other, changes = one[near], other[near], (2 * limit - gap)[near]
+                close = _bits(masks.take(one, axis=0) ^ masks.take(other, axis=0)) <= changes
+                close[close] = abs(counts[one[close]] - counts[other[close]]).sum(axis=1) <= changes[close]
+                found[one[close]] = found[other[close]] = True
+                one, other = one[~close], other[~close]
+        yield from members.select(["hub", "id"]).filter(found).to_batches()
+
+
+@frees_intermediates
+def promising_members(members: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """``members`` (``hub``, ``id``) less those whose sketch proves that no other of their hub's ``lines`` is similar.
+
+    Neighbourhoods that would overload a task pass as they are.
+    """
+    sizes = summarise(members, ["hub"], members="count(*)")
+    large = materialise(sizes.where(f"members > {_SKETCHES_PER_TASK}"), "large-neighbourhoods")
+    sketches = lines.select("id", "text").mapInArrow(_sketch, "id long, size long, text binary")
+    sketched = look_up(members, large, "hub", "left_anti").join(shuffled(sketches), "id").selectExpr("*", "0 AS tile")
+    in_order = sketched.repartition(shuffle_partitions(members), "hub").sortWithinPartitions("hub", "size")
+    promising = in_order.mapInArrow(partial(_with_partner, percent), "hub long, id long")
+    return materialise(promising.unionByName(look_up(members, large, "hub", "left_semi")), "promising")
