@@ -55,10 +55,14 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class WordTree:
-    """Each entry's leaf, whose digits in base ``branches`` are its path, and for every level its nodes' ``priors``."""
+    """Each entry's leaf, whose digits in base ``branches`` are its path, and for every level its nodes' ``priors``.
+
+    ``depths`` says after how many levels each entry is alone.
+    """
 
     branches: int
     leaves: np.ndarray
+    depths: np.ndarray
     priors: list[np.ndarray]
 
     @classmethod
@@ -67,20 +71,24 @@ class WordTree:
         branches, before = ceil((2 * len(masses)) ** (1 / levels)), np.cumsum(masses[order]) - masses[order]
         leaves = np.empty(len(masses), np.int32)
         leaves[order] = before / masses.sum() * (branches**levels - len(masses)) + np.arange(len(masses))
-        below, priors = np.bincount(leaves, masses, branches**levels), []
-        for _ in range(levels):
+        below, priors, depths = np.bincount(leaves, masses, branches**levels), [], np.zeros(len(leaves), np.int8)
+        for height in range(levels):
             children = below.reshape(-1, branches)
             below = children.sum(axis=1)
             priors.insert(0, (children / np.where(below, below, 1)[:, None]).astype(np.float32))
-        return cls(branches, leaves, priors)
+            depths[(depths == 0) & (priors[0].ravel()[leaves // branches**height] < 1)] = levels - height
+        return cls(branches, leaves, depths, priors)
+
+    def deepest_first(self, entries: np.ndarray) -> np.ndarray:
+        return np.argsort(-self.depths[entries], kind="stable")
 
     def path(self, entries: np.ndarray) -> list[Choices]:
-        leaves, path = self.leaves[entries].astype(np.intp), []
+        """The choices on the way to ``entries``, which must come ``deepest_first``."""
+        leaves, depths, path = self.leaves[entries], self.depths[entries], []
         for level, priors in enumerate(self.priors, 1):
-            reached = leaves // self.branches ** (len(self.priors) - level)
-            rows = np.flatnonzero(priors.ravel()[reached] < 1)
-            nodes, branches = np.divmod(reached[rows], self.branches)
-            path.append(Choices(rows, nodes + len(priors), branches, priors.take(nodes, axis=0)))
+            reached = leaves[: np.count_nonzero(depths >= level)] // self.branches ** (len(self.priors) - level)
+            nodes = reached // self.branches
+            path.append(Choices(nodes + len(priors), reached - nodes * self.branches, priors.take(nodes, axis=0)))
         return path
 
 
@@ -123,19 +131,23 @@ class Lexicon:
     def entries(self, tokens: np.ndarray) -> np.ndarray:
         if not len(self.words):
             return tokens & _ENDING
-        places = self.words.searchsorted(tokens)
-        return np.where(self.words.take(places, mode="clip") == tokens, places, len(self.words) + (tokens & _ENDING))
+        coded = pa.array(tokens).dictionary_encode()
+        distinct, ranks = np.unique(coded.dictionary, return_inverse=True)
+        places = self.words.searchsorted(distinct)
+        is_common = self.words.take(places, mode="clip") == distinct
+        return np.where(is_common, places, len(self.words) + (distinct & _ENDING))[ranks][coded.indices.to_numpy()]
 
     def windows(self, entries: np.ndarray, bounds: np.ndarray, radius: int, order: np.ndarray) -> Iterator[tuple]:
-        """Contexts and paths of the tokens, a step at a time in ``order``. Symbol 0 stands outside a document."""
+        """The tokens with their contexts and paths, a step of ``order`` at a time. Symbol 0 is outside a document."""
         places = np.arange(len(entries)) + radius * (owners(bounds) + 1)
         padded = np.zeros((len(entries) + radius * len(bounds), SYMBOLS_PER_TOKEN), np.intp)
         padded[places] = self.symbols.take(entries, axis=0)
         neighbours = np.delete(np.arange(-radius, radius + 1), radius)
         for first in range(0, len(order), _TOKENS_PER_STEP):
             chosen = order[first : first + _TOKENS_PER_STEP]
+            chosen = chosen[self.tree.deepest_first(entries[chosen])]
             contexts = padded.take(places[chosen, None] + neighbours, axis=0).reshape(len(chosen), -1)
-            yield contexts, self.tree.path(entries[chosen])
+            yield chosen, contexts, self.tree.path(entries[chosen])
 
 
 @dataclass(frozen=True)
@@ -169,7 +181,7 @@ def _train_locally(network: WindowNetwork, weights: np.ndarray, shared: Broadcas
     for batch in slices(batches):
         tokens, bounds = tokens_of(batch["text"])
         order = shuffling.permutation(len(tokens))
-        for contexts, path in lexicon.windows(lexicon.entries(tokens), bounds, network.radius, order):
+        for _, contexts, path in lexicon.windows(lexicon.entries(tokens), bounds, network.radius, order):
             gradient = network.gradient(weights, contexts, path)
             squares += gradient * gradient
             weights -= rate * gradient / np.sqrt(squares)
@@ -217,10 +229,10 @@ def _score(network: WindowNetwork, weights: np.ndarray, shared: Broadcast, batch
     lexicon = shared.value
     for batch in slices(batches):
         tokens, bounds = tokens_of(batch["text"])
-        entries, of_entries = lexicon.entries(tokens), [np.empty(0)]
-        for contexts, path in lexicon.windows(entries, bounds, network.radius, np.arange(len(tokens))):
-            of_entries.append(network.log_probabilities(weights, contexts, path))
-        of_words, is_rare = np.concatenate(of_entries) + lexicon.log_shares[entries], entries >= len(lexicon.words)
+        entries = lexicon.entries(tokens)
+        of_words, is_rare = lexicon.log_shares[entries].astype(float), entries >= len(lexicon.words)
+        for chosen, contexts, path in lexicon.windows(entries, bounds, network.radius, np.arange(len(tokens))):
+            of_words[chosen] += network.log_probabilities(weights, contexts, path)
         columns = {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(bounds),

@@ -13,12 +13,11 @@ _MAX_LOGIT = 30
 
 
 class Choices(NamedTuple):
-    """One level of the tree of words: the tokens, by their ``rows``, that have a choice there.
+    """One level of the tree of words: the tokens that get so far, which are the first few of a step.
 
     Each stands at one of the ``nodes`` and takes one of its ``branches``, whose shares of the corpus are ``priors``.
     """
 
-    rows: np.ndarray
     nodes: np.ndarray
     branches: np.ndarray
     priors: np.ndarray
@@ -26,9 +25,9 @@ class Choices(NamedTuple):
 
 def _summed_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add ``values`` to the ``rows`` of ``table``. Pairs of numbers move as complex ones, which halves the steps."""
-    pair = np.result_type(table, np.complex64)
-    width = table.shape[1] // 2
-    np.add.at(table.view(pair).ravel(), (rows[..., None] * width + np.arange(width)).ravel(), values.view(pair).ravel())
+    pair, rows = np.result_type(table, np.complex64), rows.astype(np.intp, copy=False).ravel()
+    for column, added in zip(table.view(pair).T, values.view(pair).reshape(-1, table.shape[1] // 2).T):
+        np.add.at(column, rows, added)
 
 
 @dataclass(frozen=True)
@@ -50,8 +49,8 @@ class WindowNetwork:
     gates: int = 1024
 
     def __post_init__(self):
-        if self.embedding % 2 or self.hidden % 2:
-            raise ValueError("embeddings and the hidden layer need even sizes")
+        if self.embedding % 2 or self.hidden % 2 or self.gates.bit_count() != 1:
+            raise ValueError("embeddings and the hidden layer need even sizes, and gates come in powers of two")
 
     def initial_weights(self) -> np.ndarray:
         """Small random weights and open gates, with which every word is predicted about as often as it occurs."""
@@ -70,7 +69,7 @@ class WindowNetwork:
         _, hidden = self._encode(layers, contexts)
         for level, choices in enumerate(path):
             *_, odds, sums = self._choose(layers, hidden, level, choices)
-            total[choices.rows] += np.log(odds[np.arange(len(odds)), choices.branches].astype(float) / sums)
+            total[: len(odds)] += np.log(odds[np.arange(len(odds)), choices.branches].astype(float) / sums)
         return total
 
     def gradient(self, weights: np.ndarray, contexts: np.ndarray, path: list[Choices]) -> np.ndarray:
@@ -86,12 +85,14 @@ class WindowNetwork:
             of_levels[level] = gated.T @ errors
             gated_errors = errors @ layers[4][level].T
             if level:
-                _summed_rows(of_gates, choices.nodes % self.gates, gated_errors * seen)
-            hidden_errors[choices.rows] += gated_errors * gates
+                _summed_rows(of_gates, choices.nodes & self.gates - 1, gated_errors * seen)
+                gated_errors *= gates
+            hidden_errors[: len(seen)] += gated_errors
         hidden_errors *= hidden > 0
         of_to_hidden[:], of_bias[:] = inputs.T @ hidden_errors, np.ones(len(hidden), weights.dtype) @ hidden_errors
         _summed_rows(of_embeddings, contexts, hidden_errors @ layers[1].T)
-        return slopes / len(contexts)
+        slopes *= 1 / len(contexts)
+        return slopes
 
     def _shapes(self) -> list[tuple[int, ...]]:
         return [
@@ -106,14 +107,16 @@ class WindowNetwork:
     def _encode(layers: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         embeddings, to_hidden, bias, *_ = layers
         inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        return inputs, np.maximum(inputs @ to_hidden + bias, 0)
+        hidden = inputs @ to_hidden
+        hidden += bias
+        return inputs, hidden.clip(0, np.inf, out=hidden)
 
     def _choose(self, layers: list[np.ndarray], hidden: np.ndarray, level: int, choices: Choices) -> tuple:
         """The root is alone on its level and needs no gate."""
         *_, all_gates, to_branches = layers
-        seen = hidden.take(choices.rows, axis=0)
-        gates = all_gates.take(choices.nodes % self.gates, axis=0) if level else 1
-        gated = seen * gates
+        seen = hidden[: len(choices.nodes)]
+        gates = all_gates.take(choices.nodes & self.gates - 1, axis=0) if level else None
+        gated = seen * gates if level else seen
         odds = gated @ to_branches[level]
         np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
         odds *= choices.priors

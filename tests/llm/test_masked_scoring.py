@@ -35,10 +35,10 @@ def scores(spark, model, texts: list[str]) -> list[float]:
 
 
 def test_the_gradient_matches_finite_differences():
-    network = WindowNetwork(symbols=5, embedding=2, hidden=6, levels=3, branches=4, gates=7)
+    network = WindowNetwork(symbols=5, embedding=2, hidden=6, levels=3, branches=4, gates=8)
     weights, chance = network.initial_weights().astype(float) * 3, np.random.default_rng(19)
     tree = WordTree.build(chance.random(30), np.arange(30), levels=3)
-    contexts, path = chance.integers(0, 5, (30, 8)), tree.path(chance.integers(0, 30, 30))
+    contexts, path = chance.integers(0, 5, (30, 8)), tree.path(tree.deepest_first(np.arange(30)))
 
     def loss(at: np.ndarray) -> float:
         return -network.log_probabilities(at, contexts, path).mean()
@@ -101,7 +101,8 @@ def test_the_probabilities_of_all_words_add_up_to_one(spark, model):
 
 
 def test_both_sides_shape_the_prediction(model):
-    symbols, path = model.lexicon.value.symbols, model.lexicon.value.tree.path(np.arange(6))
+    symbols, tree = model.lexicon.value.symbols, model.lexicon.value.tree
+    path = tree.path(tree.deepest_first(np.arange(6)))
     same, other_left, other_right = (
         model.network.log_probabilities(model.weights, np.tile(symbols[around].ravel(), (6, 1)), path)
         for around in ([0, 1, 2, 3], [4, 5, 2, 3], [0, 1, 4, 5])
