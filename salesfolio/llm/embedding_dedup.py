@@ -142,8 +142,8 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.93, **tuning) -
 
     Vectors of the same label and size are linked from a cosine of ``threshold``, in double precision, and
     ``component_id`` is the smallest id that links lead to. A row links with nothing, and is kept, if its id or label
-    is null or its vector is null, zero or has a null or non-finite component. A repeated row counts once.
-    ``tuning`` sets further fields of ``CollisionSearch``.
+    is null or its vector is null, zero or has a null or non-finite component. A repeated row counts once, and a
+    cosine exactly at the threshold links. ``tuning`` sets further fields of ``CollisionSearch``.
     """
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", "cast(embedding AS array<double>) AS vector")
     digest = "concat_ws(':', xxhash64(label, vector), xxhash64(vector, label))"

@@ -107,7 +107,8 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = 102
     """Every row's tokens as numbered pieces with ``start``, ``length`` and ``ids`` (little-endian, 32 bits each).
 
     Only documents longer than ``capacity`` are cut, into full pieces after a first one that may be shorter. An
-    empty text is a piece with just the end id. Rows with a null or repeated ``doc_id`` are cut like any other.
+    empty text is a piece with just the end id. Rows with a null or repeated ``doc_id`` are cut like any other,
+    and a very long text is encoded whole before it is cut.
     """
     if capacity < 1:
         raise ValueError(f"a sequence needs room for at least 1 token, not {capacity}")

@@ -147,7 +147,8 @@ def remove_repeats(
     A byte goes if a string of ``index.length`` bytes covers it that also starts earlier, in a document with a
     smaller id or in its own. Cuts may part a UTF-8 character, so ``kept`` is binary. If the index is not new,
     ``indexed`` holds its documents as they were added. A row without an id is kept whole, and a repeated row
-    does not count as a repeat of itself.
+    does not count as a repeat of itself. Very long texts are indexed whole, and different texts under one id lose
+    the same stretches of bytes.
     """
     if index.levels and indexed is None:
         raise ValueError("an index that holds documents needs their texts as `indexed`")

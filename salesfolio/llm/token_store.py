@@ -61,7 +61,7 @@ class TokenStore:
 
     Documents ascend by ``doc_id`` within the files and from file to file, so together they form one stream of
     tokens. Every input row is stored: null ids come first, rows with the same id are ordered by text, and an
-    empty text has just the end id.
+    empty text has just the end id. A very long text is one row with all its ids.
     """
 
     def __init__(self, spark: SparkSession, path: str):
