@@ -144,9 +144,8 @@ def drop_repeated_lines(documents: DataFrame, similarity: EditSimilarity = EditS
 
 
 def uncut_texts(shortened: DataFrame, originals: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of those ``originals`` that stand in ``shortened`` with lines taken out."""
+    """``doc_id`` and ``text`` of those ``originals`` that have every line of their row in ``shortened``."""
     hashes = f"transform({_LINES}, line -> xxhash64(line))"
     left = identified(shortened).selectExpr("doc_id", f"{hashes} AS lines_left")
     both = identified(originals).join(shuffled(left), "doc_id")
-    was_cut = f"size(lines_left) < size({_LINES}) AND size(array_except(lines_left, {hashes})) = 0"
-    return materialise(both.where(was_cut).drop("lines_left"), "uncut")
+    return materialise(both.where(f"size(array_except(lines_left, {hashes})) = 0").drop("lines_left"), "uncut")

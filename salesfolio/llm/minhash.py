@@ -19,7 +19,7 @@ from salesfolio.llm.arrays import Batches, bounds_of, combine, hashed_words, row
 from salesfolio.llm.calibration import safe_count
 from salesfolio.llm.frames import identified, join_spread, materialise, shuffled, texts_of, with_findings, without
 from salesfolio.llm.neighbourhoods import BlockSize, neighbourhoods, similar_groups
-from salesfolio.operators.grouping import summarise
+from salesfolio.operators.grouping import stack_rows, summarise
 from salesfolio.sources.scratch import frees_intermediates
 
 _SKETCHES = "doc_id long, n_shingles long, digest string, signature array<long>"
@@ -151,7 +151,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The ``documents``, with all their columns, that have the smallest id of their group.
 
-    ``other_texts`` are further versions under the same ids, such as those before a cleaning step, and link them too.
+    ``other_texts`` are the same documents in another version, such as before a cleaning step. A document also goes if
+    it is a near duplicate among those. The versions are searched one after the other, which halves the disk in use.
     """
-    texts = texts_of(documents) if other_texts is None else texts_of(documents).union(texts_of(other_texts))
-    return without(documents, near_duplicate_groups(texts, resemblance).where("NOT kept"))
+    versions = [documents] if other_texts is None else [documents, other_texts]
+    groups = stack_rows(near_duplicate_groups(version, resemblance) for version in versions)
+    return without(documents, groups.where("NOT kept"))
