@@ -35,7 +35,7 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output).rstrip("/")
 
 
-def stage(rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
+def stage(rows: DataFrame, purpose: str, compression: str = "snappy", **options: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
     Unlike a cache the table survives the loss of executors, cuts the lineage and has a known size. It lasts
@@ -44,7 +44,8 @@ def stage(rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFra
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark), f"salesfolio-{purpose}")
     # Without dictionaries the files are quicker to write, and their size is a truer guide for broadcasts.
-    rows.write.option("parquet.enable.dictionary", False).parquet(f"{folder.path}/rows", compression=compression)
+    writer = rows.write.option("parquet.enable.dictionary", False).options(**options)
+    writer.parquet(f"{folder.path}/rows", compression=compression)
     staged = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _staged_in_scope.get({})[folder] = staged
     return staged
@@ -60,23 +61,35 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def write_in_buckets(rows: DataFrame, path: str, key: str, buckets: int, partition_by: str, **options: str) -> None:
+    """Write ``rows`` to the new folder with the absolute ``path``, each partition in hash buckets of ``key``.
+
+    Only the catalog can tell Spark of buckets, so a table has a name there while it is written or opened.
+    """
+    with _passing_name(rows.sparkSession) as name:
+        writer = rows.write.option("parquet.enable.dictionary", False).bucketBy(buckets, key)
+        writer.saveAsTable(name, "parquet", partitionBy=partition_by, path=path, **options)
+
+
+def read_in_buckets(spark: SparkSession, path: str, columns: str, key: str, buckets: int) -> DataFrame:
+    """One partition's folder of such a table. Grouping it by ``key`` needs no shuffle."""
+    with _passing_name(spark) as name:
+        layout = f"CLUSTERED BY ({key}) INTO {buckets:d} BUCKETS LOCATION {literal(path)}"
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout}")
+        return spark.table(name)
+
+
 def stage_in_buckets(rows: DataFrame, purpose: str, key: str, buckets: int, apart: Sequence = ()) -> list[DataFrame]:
     """``stage`` rows that are partitioned by ``key`` in hash buckets, so that grouping by it needs no shuffle.
 
-    The rows of the keys ``apart``, if any are named, form a second table that is read in splits as usual. Only the
-    catalog can tell Spark of buckets, so the table has a name there while it is written and opened.
+    The rows of the keys ``apart``, if any are named, form a second table that is read in splits as usual.
     """
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark), f"salesfolio-{purpose}")
-    path, columns = folder.absolute(f"{folder.path}/rows"), rows.schema.toDDL()
+    path = folder.absolute(f"{folder.path}/rows")
     marked = rows.selectExpr("*", f"if({is_one_of(key, apart)}, 1, 0) AS apart")
-    with _passing_name(spark) as name:
-        writer = marked.write.option("parquet.enable.dictionary", False).bucketBy(buckets, key)
-        writer.saveAsTable(name, "parquet", partitionBy="apart", path=path)
-    with _passing_name(spark) as name:
-        layout = f"CLUSTERED BY ({key}) INTO {buckets:d} BUCKETS LOCATION {literal(f'{path}/apart=0')}"
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout}")
-        staged = [spark.table(name)]
+    write_in_buckets(marked, path, key, buckets, "apart")
+    staged = [read_in_buckets(spark, f"{path}/apart=0", rows.schema.toDDL(), key, buckets)]
     _staged_in_scope.get({})[folder] = staged[0]
     if apart:
         staged.append(spark.read.schema(marked.schema).parquet(path).where("apart = 1").drop("apart"))
