@@ -37,10 +37,10 @@ def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def materialise(rows: DataFrame, purpose: str) -> DataFrame:
+def materialise(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """``rows`` as a compressed scratch table in the shared folder, which is all that their computation leaves."""
     with shuffle_files_freed(rows.sparkSession):
-        return stage(rows, purpose, compression="zstd")
+        return stage(rows, purpose, compression="zstd", **options)
 
 
 def shuffled(rows: DataFrame) -> DataFrame:

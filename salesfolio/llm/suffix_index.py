@@ -4,33 +4,35 @@ Every string of ``length`` bytes, a window, has an anchor: the place in it where
 smallest hash. Equal windows have equal anchors, so it is enough to sort the suffixes that start at anchors, about
 one in forty. An entry stands for the run of windows with one anchor, and carries a hash of their bytes, its context.
 
-The arrays are kept in levels of 1, 2, 4, ... batches (Bentley and Saxe's logarithmic method). A new batch's array
-is scanned in merged order with all levels, and in the same pass takes in the levels of its own size, so an entry
-is rewritten only a logarithmic number of times. Arrays are partitioned by range over whole entries, which spreads
-even a passage that most documents share.
+The arrays are kept in levels of 1, 2, 4, ... batches (Bentley and Saxe's logarithmic method). All levels are cut into
+the same ranges of suffixes and stored in buckets by range. A new batch is sorted and sent to those buckets, where each
+range is merged and scanned with the levels' as they lie on disk: only the batch is shuffled. The same pass takes in
+the levels of the batch's own size, so an entry is rewritten only a logarithmic number of times.
+
+When a range has grown tenfold, by the corpus growing or by a passage that very many documents share, the ranges are
+drawn anew and all levels become one.
 """
 
 import json
 from dataclasses import asdict, dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 
-from salesfolio.llm.arrays import Batches, binary_array, eight_bytes_from, hash_spans, run_starts, scramble, utf8
 from salesfolio.llm.frames import identified, materialise, shuffle_files_freed
-from salesfolio.operators.grouping import stack_rows
+from salesfolio.llm.suffix_arrays import ARRAY, BLOCKS, ENTRIES, MARKED_BLOCKS, REPEAT, TIED, SuffixRanges
+from salesfolio.operators.grouping import stack_rows, summarise
+from salesfolio.operators.sizing import shuffle_partitions
 from salesfolio.sources.files import Files, TemporaryFolder
-from salesfolio.sources.scratch import staging_scope
+from salesfolio.sources.scratch import frees_intermediates, read_in_buckets, write_in_buckets
 
-# The first eight bytes of a head are kept as a number of the same order, which Spark compares much faster.
-_ENTRIES = "head long, head_rest binary, context long, doc_id long, start int, lead int, windows int"
-_SCANNED = f"{_ENTRIES}, repeat boolean, tied boolean"
-_ORDER = ("head", "head_rest", "context", "doc_id", "start")
-_WINDOWS_AT_ONCE = 1 << 16
+# The bounds of this many ranges take 8 MiB in every task, and the sample that they are drawn from 128 MiB.
+_MAX_RANGES = 1 << 18
+_SAMPLED_KEYS_PER_RANGE = 16
+_MAX_GROWTH = 10
+_MAX_BUCKETS = 100_000
+# Spark reads a row group's rows together, and a block may take more than a megabyte.
+_BLOCK_OPTIONS = {"parquet.block.row.count.limit": "32", "parquet.page.size.row.check.min": "1"}
 
 
 @dataclass(frozen=True)
@@ -43,83 +45,35 @@ class Level:
     last_id: int
 
 
-def _head_size(length: int) -> int:
-    return 8 * min(max(length // 32, 1), 3)
-
-
-def _anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """The anchor of every window of ``data``: a sliding minimum over hashes that have their place as low bits."""
-    numbers, head = eight_bytes_from(data).copy(), _head_size(length)
-    places = np.arange(len(data) - head + 1, dtype=np.uint64)
-    factors = scramble(np.arange(1, head // 8 + 1, dtype=np.uint64)) | 1
-    smallest = sum(numbers[8 * part :][: len(places)] * factor for part, factor in enumerate(factors))
-    smallest = smallest >> 32 << 32 | places
-    covered, choices = 1, length - head + 1
-    while step := min(covered, choices - covered):
-        smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
-    return smallest.astype(np.int32)
-
-
-def _sample_suffixes(length: int, batches: Batches) -> Batches:
-    head = _head_size(length)
-    for batch in batches:
-        texts, text_bounds = utf8(batch["text"])
-        for first in range(0, len(texts) - length + 1, _WINDOWS_AT_ONCE):
-            data, bounds = texts[first : first + _WINDOWS_AT_ONCE + length - 1], text_bounds - first
-            anchors = _anchors(data, length)
-            breaks, edges = run_starts(anchors), np.concatenate((bounds, bounds - length + 1))
-            breaks[edges[(edges >= 0) & (edges < len(anchors))]] = True
-            starts = np.flatnonzero(breaks)
-            windows, row = np.diff(starts, append=len(anchors)), bounds.searchsorted(starts, "right") - 1
-            inside = starts + length <= bounds[row + 1]
-            starts, windows, row = starts[inside], windows[inside], row[inside]
-            heads = sliding_window_view(data, head)[anchors[starts]]
-            columns = {
-                "head": (heads[:, :8].ravel().view(">u8") ^ np.uint64(1 << 63)).astype(np.int64),
-                "head_rest": binary_array(heads[:, 8:].ravel(), np.arange(len(starts) + 1) * (head - 8)),
-                "context": hash_spans(data, starts, windows + length - 1).view(np.int64),
-                "doc_id": batch["doc_id"].take(row),
-                "start": (starts - bounds[row]).astype(np.int32),
-                "lead": (anchors[starts] - starts).astype(np.int32),
-                "windows": windows.astype(np.int32),
-            }
-            yield pa.record_batch(columns)
-
-
-def _merge_scan(first_new_id: int, first_level_id: int, batches: Batches) -> Batches:
-    """Compares neighbours in merged order, and passes on the matches and the entries of the new level.
-
-    An entry is a ``repeat`` if an earlier one has its whole context. Entries are ``tied`` if they share only the
-    head. The first and last heads of a slice may go on in another slice, so their entries count as tied too.
-    """
-    for batch in filter(len, batches):
-        head, head_rest, context, doc_id, start = (
-            np.append(False, pc.equal(batch[name][1:], batch[name][:-1])).astype(bool) for name in _ORDER
-        )
-        head &= head_rest
-        is_copy, run, ids = head & context, np.cumsum(~head) - 1, batch["doc_id"].to_numpy()
-        is_new = ids >= first_new_id
-        undecided = (np.bincount(run, ~is_copy) > 1) & (np.bincount(run, ~is_copy & is_new) > 0)
-        undecided[[0, -1]] = True
-        repeat, tied = is_copy & is_new & ~(doc_id & start), ~is_copy & undecided[run]
-        marked = batch.append_column("repeat", pa.array(repeat)).append_column("tied", pa.array(tied))
-        yield marked.filter(repeat | tied | ~is_copy & (ids >= first_level_id))
+def _as_rows(blocks: DataFrame, ranges: SuffixRanges, *beside: str) -> DataFrame:
+    columns = f"{blocks.selectExpr(*beside).schema.toDDL()}, {ENTRIES}"
+    return blocks.selectExpr(*beside, "entries").mapInArrow(ranges.as_rows, columns)
+
+
+def _matches(blocks: DataFrame, ranges: SuffixRanges) -> DataFrame:
+    found = blocks.where(f"kind <> '{ARRAY}'")
+    return materialise(_as_rows(found, ranges, f"kind = '{REPEAT}' AS repeat", f"kind = '{TIED}' AS tied"), "matches")
 
 
 class SuffixIndex:
     """The index in the folder ``path``, for repeats of at least ``length`` bytes. It holds positions, not texts.
 
+    Ranges are drawn with about ``range_entries`` entries each, and a task holds one range at a time.
+
     A small numbered file, written last, names the levels after each batch, so a stopped run leaves the index as
     it was. A level that is merged away is removed if this object wrote it; those of earlier runs stay on disk.
     """
 
-    def __init__(self, spark: SparkSession, path: str, length: int = 100):
+    def __init__(self, spark: SparkSession, path: str, length: int = 100, range_entries: int = 1 << 16):
         if length < 8:
             raise ValueError(f"repeats must be at least 8 bytes long, not {length}")
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.length = length
         self.levels: list[Level] = []
+        self.ranges = SuffixRanges(length)
+        self._buckets = 1
+        self._range_entries = range_entries
         self._files = Files(spark, self.path)
         self._written: dict[str, TemporaryFolder] = {}
         states = [name for name in self._files.names_in(self.path) if name.endswith(".json")]
@@ -127,28 +81,44 @@ class SuffixIndex:
             state = json.loads(self._files.read_text(f"{self.path}/{states[-1]}"))
             if state["length"] != length:
                 raise ValueError(f"the index at {self.path} was built for repeats of {state['length']} bytes")
-            self.levels = [Level(**level) for level in state["levels"]]
+            self._adopt(state)
 
+    @frees_intermediates
     def add(self, batch: DataFrame) -> DataFrame:
-        """Index documents whose ids are greater than all so far, and return the entries that are repeats or tied."""
+        """Index documents whose ids are greater than all so far, and return the entries that are repeats or tied.
+
+        An entry is a ``repeat`` if an earlier one has its whole context. Entries are ``tied`` if they share only the
+        head, so that the texts must decide.
+        """
         texts = identified(batch)
         first_id, last_id = texts.selectExpr("min(doc_id)", "max(doc_id)").first()
         if first_id is None:
-            return self.spark.createDataFrame([], _SCANNED).drop("context")
+            return self.spark.createDataFrame([], f"repeat boolean, tied boolean, {ENTRIES}")
         if self.levels and first_id <= self.levels[-1].last_id:
             raise ValueError(f"a batch needs ids greater than {self.levels[-1].last_id}, not {first_id}")
 
+        runs = materialise(texts.mapInArrow(self.ranges.sort_suffixes, MARKED_BLOCKS), "suffixes", **_BLOCK_OPTIONS)
+        moving, resting = runs.where(f"kind = '{ARRAY}'").drop("kind"), list(map(self._blocks, self.levels))
         staying, merging, size = list(self.levels), [], 1
-        while staying and staying[-1].batches == size:
+        ranges, buckets = self._ranges_for(stack_rows([moving, *resting])), self._buckets
+        is_redrawn = ranges is not self.ranges
+        if is_redrawn:
+            moving, resting = stack_rows([moving, *resting]).mapInArrow(ranges.recut, MARKED_BLOCKS).drop("kind"), []
+            buckets = min(len(ranges), shuffle_partitions(texts), _MAX_BUCKETS)
+        while staying and (is_redrawn or staying[-1].batches <= size):
             merging.append(staying.pop())
-            size *= 2
+            size += merging[-1].batches
+
         folder = TemporaryFolder(self.spark, self.path, f"level-of-{size}")
         level = Level(folder.path.rpartition("/")[2], size, merging[-1].first_id if merging else first_id, last_id)
-        self._scan_into(level, texts, first_id)
-        matches = materialise(self._scanned(level).where("repeat OR tied").drop("context"), "matches")
+        meeting = stack_rows([moving.repartition(buckets, "part"), *resting]).groupBy("part")
+        scanned = meeting.applyInArrow(lambda own: ranges.merge_scan(first_id, level.first_id, own), MARKED_BLOCKS)
+        with shuffle_files_freed(self.spark):
+            write_in_buckets(scanned, self._table(level), "part", buckets, "kind", compression="zstd", **_BLOCK_OPTIONS)
+        matches = _matches(runs.unionByName(self.spark.read.schema(MARKED_BLOCKS).parquet(self._table(level))), ranges)
 
         folder.keep()
-        self._commit([*staying, level])
+        self._commit([*staying, level], ranges, buckets)
         self._written[level.folder] = folder
         for merged in merging:
             if merged.folder in self._written:
@@ -156,23 +126,31 @@ class SuffixIndex:
         return matches
 
     def entries(self, level: Level) -> DataFrame:
-        """The suffix array of ``level``, ascending within its files and from file to file."""
-        return self._scanned(level).where(f"NOT repeat AND doc_id >= {level.first_id}").drop("repeat", "tied")
-
-    def _scanned(self, level: Level) -> DataFrame:
-        return self.spark.read.schema(_SCANNED).parquet(f"{self.path}/{level.folder}/entries")
-
-    def _scan_into(self, level: Level, texts: DataFrame, first_id: int) -> None:
-        with staging_scope(), shuffle_files_freed(self.spark):
-            fresh = materialise(texts.mapInArrow(partial(_sample_suffixes, self.length), _ENTRIES), "suffixes")
-            merged = stack_rows([fresh, *map(self.entries, self.levels)])
-            ordered = merged.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-            writer = ordered.mapInArrow(partial(_merge_scan, first_id, level.first_id), _SCANNED).write
-            # Sorted heads share their first bytes, which this version of the format stores only once.
-            writer = writer.option("parquet.writer.version", "v2").option("parquet.enable.dictionary", False)
-            writer.parquet(f"{self.path}/{level.folder}/entries", compression="zstd")
-
-    def _commit(self, levels: list[Level]) -> None:
-        state = {"length": self.length, "levels": [asdict(level) for level in levels]}
+        """The suffix array of ``level``, ascending within each range as stored, and from one ``part`` to the next."""
+        return _as_rows(self._blocks(level), self.ranges, "part")
+
+    def _table(self, level: Level) -> str:
+        return self._files.absolute(f"{self.path}/{level.folder}/blocks")
+
+    def _blocks(self, level: Level) -> DataFrame:
+        return read_in_buckets(self.spark, f"{self._table(level)}/kind={ARRAY}", BLOCKS, "part", self._buckets)
+
+    def _ranges_for(self, blocks: DataFrame) -> SuffixRanges:
+        """The present ranges, or new ones if one has outgrown its share of ``blocks``. Results are the same for all."""
+        sizes = summarise(blocks, ["part"], size="sum(size)")
+        total, largest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
+        share = max(self._range_entries, total // _MAX_RANGES, _SAMPLED_KEYS_PER_RANGE)
+        if largest <= (_MAX_GROWTH if self.levels else 1) * share:
+            return self.ranges
+        sample = blocks.mapInArrow(partial(self.ranges.sample_keys, share // _SAMPLED_KEYS_PER_RANGE), "key binary")
+        return self.ranges.redrawn(sample.distinct().toArrow()["key"].to_pylist(), _SAMPLED_KEYS_PER_RANGE)
+
+    def _commit(self, levels: list[Level], ranges: SuffixRanges, buckets: int) -> None:
+        layout = {"bounds": ranges.bounds.tobytes().hex(), "buckets": buckets}
+        state = {"length": self.length, "levels": [asdict(level) for level in levels], **layout}
         self._files.create_text(f"{self.path}/{sum(level.batches for level in levels):010d}.json", json.dumps(state))
-        self.levels = levels
+        self._adopt(state)
+
+    def _adopt(self, state: dict) -> None:
+        self.levels = [Level(**level) for level in state["levels"]]
+        self.ranges, self._buckets = SuffixRanges(self.length, bytes.fromhex(state["bounds"])), state["buckets"]

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from salesfolio.llm import suffix_index
 from salesfolio.llm.suffix_dedup import cut_spans, remove_repeats, repeated_spans
 from salesfolio.llm.suffix_index import SuffixIndex
 from tests.comparing import values
@@ -36,13 +37,19 @@ def patchwork(chance: random.Random, count: int, length: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("length", [9, 100])
-def test_exactly_the_repeated_bytes_go(spark, with_settings, output, length):
+def is_sorted(index: SuffixIndex, rows: list[tuple]) -> bool:
+    stored = values(index.entries(index.levels[0]), "part", "monotonically_increasing_id()", "doc_id", "start + lead")
+    suffixes = [dict(rows)[doc_id].encode()[anchor:][:24] for *_, doc_id, anchor in stored]
+    return len(suffixes) > 1 and suffixes == sorted(suffixes)
+
+
+@pytest.mark.parametrize("length, range_entries", [(9, 1 << 16), (100, 1 << 16), (9, 200), (100, 16)])
+def test_exactly_the_repeated_bytes_go(spark, with_settings, output, length, range_entries):
     with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     chance = random.Random(length)
     long_text = prose(chance, 400 * length // 2)
     rows = numbered([*ODD_TEXTS, *patchwork(chance, 150, length), long_text, long_text[333:] + long_text[:999]])
-    result = remove_repeats(corpus(spark, rows), SuffixIndex(spark, output, length))
+    result = remove_repeats(corpus(spark, rows), SuffixIndex(spark, output, length, range_entries))
     assert values(result) == brute_force(rows, length)
 
 
@@ -66,14 +73,54 @@ def test_a_reopened_index_goes_on_and_merges_levels_of_equal_size(spark, output)
     assert values(remove_repeats(later, index, batches=1, indexed=earlier)) == brute_force(rows, 100)[60:]
     (level,) = index.levels
     assert level.batches == 4
-    in_file_order = "input_file_name()", "monotonically_increasing_id()"
-    stored = values(index.entries(level), *in_file_order, "doc_id", "start + lead")
-    suffixes = [dict(rows)[doc_id].encode()[anchor:][:24] for *_, doc_id, anchor in stored]
-    assert suffixes == sorted(suffixes)
+    assert is_sorted(index, rows)
     with pytest.raises(ValueError, match="ids greater than"):
         index.add(earlier)
 
 
+def test_a_small_batch_shuffles_only_its_own_entries(spark, output, monkeypatch, capsys):
+    chance = random.Random(8)
+    rows = [(doc_id, prose(chance, 80)) for doc_id in range(-100, 100)]
+    earlier, new_rows = corpus(spark, rows), [(100, rows[0][1][:250] + rows[-1][1][50:])]
+    remove_repeats(earlier, SuffixIndex(spark, output, range_entries=100), batches=2)
+    index, write = SuffixIndex(spark, output, range_entries=100), suffix_index.write_in_buckets
+    (stored,) = index.levels
+
+    def explain_and_write(scanned, *arguments, **options):
+        scanned.explain()
+        write(scanned, *arguments, **options)
+
+    monkeypatch.setattr(suffix_index, "write_in_buckets", explain_and_write)
+    matches = index.add(corpus(spark, new_rows))
+    plan = re.findall("FlatMapGroupsInArrow|Union|Exchange|SelectedBucketsCount", capsys.readouterr().out)
+    assert plan == ["FlatMapGroupsInArrow", "Union", "Exchange", "SelectedBucketsCount"]
+    assert index.levels[0] == stored and len(index.ranges) > 8 and is_sorted(index, rows)
+    assert set(values(matches, "doc_id")) <= {(-100,), (99,), (100,)}
+    spans = repeated_spans(matches, corpus(spark, rows + new_rows), 100)
+    assert values(cut_spans(corpus(spark, new_rows), spans)) == brute_force(rows + new_rows, 100)[-1:]
+
+
+def test_ranges_are_redrawn_when_a_later_batch_crowds_one_head(spark, output):
+    chance = random.Random(9)
+    passage = prose(chance, 40)
+    texts = [prose(chance, 60) for _ in range(19)] + [passage]
+    rows = list(enumerate(texts + [prose(chance, 3, "ab") + passage + prose(chance, 9, "ab") for _ in range(900)]))
+    index, earlier = SuffixIndex(spark, output, range_entries=16), corpus(spark, rows[:20])
+    remove_repeats(earlier, index, batches=2)
+    result = remove_repeats(corpus(spark, rows[20:]), index, batches=1, indexed=earlier)
+    assert values(result) == brute_force(rows, 100)[20:]
+    (level,) = index.levels
+    in_range, of_head = (max(values(index.entries(level).groupBy(key).count(), "count"))[0] for key in ("part", "head"))
+    assert level.batches == 3 and in_range <= 2 * 16 and of_head > 10 * 16
+
+
+def test_zero_bytes_are_compared_like_any_others(spark, output):
+    chance = random.Random(10)
+    rows = [(doc_id, "".join(chance.choices("\0\0 a", k=300))) for doc_id in range(20)]
+    result = remove_repeats(corpus(spark, rows), SuffixIndex(spark, output, 10, range_entries=100), batches=2)
+    assert values(result) == brute_force(rows, 10)
+
+
 def test_repeated_rows_and_rows_without_id(spark, output):
     text = prose(random.Random(7), 60)
     rows = [(1, text), (1, text), (2, text), (None, text)]
