@@ -15,6 +15,7 @@ from salesfolio.operators.joins import broadcast_if_small
 from salesfolio.operators.sizing import shuffle_partitions, source_bytes
 
 _ENCODED = "doc_id long, shard_start long, n_tokens long, ids array<int>"
+_UNKNOWN_SIZE = (1 << 63) - 1
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,13 @@ class Layout:
     page_bytes: int = 256 << 10
     page_documents: int = 64
 
+    def files_for(self, texts: DataFrame) -> int:
+        """At least one file per core. Texts whose size Spark does not know get one per shuffle partition."""
+        size = source_bytes(texts)
+        if size >= _UNKNOWN_SIZE:
+            return shuffle_partitions(texts)
+        return max(texts.sparkSession.sparkContext.defaultParallelism, size // self.source_bytes_per_file)
+
     def parquet_options(self) -> dict[str, str | int | bool]:
         if self.encoding not in ("dictionary", "delta"):
             raise ValueError(f"ids are encoded by 'dictionary' or 'delta', not {self.encoding!r}")
@@ -71,8 +79,7 @@ class TokenStore:
     def write(self, documents: DataFrame, vocabulary: Vocabulary, layout: Layout = Layout()) -> "TokenStore":
         """Encode ``documents`` into a store that does not exist yet. Texts are shuffled once, ids never."""
         texts = texts_of(documents)
-        files = max(self.spark.sparkContext.defaultParallelism, source_bytes(texts) // layout.source_bytes_per_file)
-        ranges = texts.repartitionByRange(min(files, shuffle_partitions(texts)), "doc_id")
+        ranges = texts.repartitionByRange(layout.files_for(texts), "doc_id")
         shards = ranges.sortWithinPartitions("doc_id", "text").mapInArrow(partial(_encode_shard, vocabulary), _ENCODED)
         with shuffle_files_freed(self.spark):
             writer = shards.selectExpr("spark_partition_id() AS shard", "*").write

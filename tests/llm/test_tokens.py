@@ -68,6 +68,16 @@ def test_the_store_gives_back_every_row_and_any_range(spark, output, encoding, s
     assert stored_as in files[0].metadata.row_group(0).column(4).encodings
 
 
+def test_files_follow_the_size_of_the_source_beyond_the_shuffle_partitions(spark, output):
+    chance = random.Random(3)
+    corpus(spark, numbered([prose(chance, 20) for _ in range(200)])).write.parquet(f"{output}/documents")
+    size = sum(file.stat().st_size for file in Path(output, "documents").glob("*.parquet"))
+    documents, layout = spark.read.parquet(f"{output}/documents"), Layout(source_bytes_per_file=size // 20)
+    store = TokenStore(spark, f"{output}/store").write(documents, Vocabulary.load(STORE_TOKENIZER, 2), layout)
+    assert len(list(Path(store.path, "tokens").glob("*.parquet"))) >= 20 and store.metadata().count() == 200
+    assert layout.files_for(spark.createDataFrame([(1, "of unknown size")])) == 8
+
+
 def test_metadata_is_read_without_the_ids(spark, output):
     store = TokenStore(spark, output).write(corpus(spark, []), Vocabulary.load(STORE_TOKENIZER, 2))
     assert values(store.metadata()) == []
