@@ -1,12 +1,12 @@
 """Names in the session's catalog for folders of Parquet files."""
 
-import hashlib
-
 from pyspark.sql import SparkSession
 
 from salesfolio.functions.text import identifier, literal
 from salesfolio.sources.files import Files
 
+_OWN_ENTRY = "Parquet files registered by salesfolio"
+
 
 def _details(spark: SparkSession, table: str) -> dict[str, str]:
     return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
@@ -25,14 +25,19 @@ def register_table(spark: SparkSession, schema: str, name: str, location: str) -
     """Make ``schema.name`` an external table over the files now at ``location``, in place of any table of that name.
 
     An entry made here before is switched to the new location in one step, so readers never find the name missing.
-    Only a foreign table, or one whose columns change, has to be dropped first.
+    Columns that the files have gained at the end appear a moment later. Only a foreign table, or one whose columns
+    change in another way, has to be dropped first.
     """
     location = Files(spark, location).absolute(location)
-    table, columns = identifier(schema, name), spark.read.parquet(location).schema.toDDL()
-    comment = f"Parquet files with the columns {hashlib.sha256(columns.encode()).hexdigest()[:16]}"
+    table, files = identifier(schema, name), spark.read.parquet(location)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)}")
-    if spark.catalog.tableExists(table) and _details(spark, table).get("Comment") == comment:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
-        return
+    if spark.catalog.tableExists(table) and _details(spark, table).get("Comment") == _OWN_ENTRY:
+        listed = spark.table(table).dtypes
+        if files.dtypes[: len(listed)] == listed:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
+            if gained := files.schema[len(listed) :]:
+                spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({gained.toDDL()})")
+            return
+    definition = f"({files.schema.toDDL()}) USING parquet COMMENT {literal(_OWN_ENTRY)} LOCATION {literal(location)}"
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet COMMENT {literal(comment)} LOCATION {literal(location)}")
+    spark.sql(f"CREATE TABLE {table} {definition}")

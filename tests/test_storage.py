@@ -66,6 +66,24 @@ def test_a_name_gives_one_whole_edition_at_every_instant(spark, output):
     assert {each.result() for each in reads} == {(40, 0)}
 
 
+def test_a_name_gains_columns_without_ever_being_missing(spark, output, monkeypatch):
+    table = NamedTable(spark, "editions", "widened", output).replace(pairs(spark, ("old", 1)))
+    wider = table.prepare(pairs(spark, ("new", 2)).selectExpr("*", "array(3) AS `one more`"))
+    reader, sql, seen = spark.newSession(), spark.sql, []
+
+    def run_and_read(statement: str):
+        result = sql(statement)
+        reader.catalog.refreshTable("editions.widened")
+        seen.extend(row for row in values(reader.table("editions.widened")) if row not in seen)
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", run_and_read)
+        table.switch_to(wider)
+    assert seen == [("old", 1), ("new", 2), ("new", 2, [3])]
+    assert values(table.replace(pairs(spark, ("retyped", "4"))).read()) == [("retyped", "4")]
+
+
 def test_only_the_named_partitions_are_replaced_even_by_nothing(spark, output):
     table = PlainTable(spark, output, partition_by=["key"]).replace(pairs(spark, ("01", 1), ("02", 2), ("03", 3)))
     untouched = min(data_files(output))
