@@ -62,7 +62,7 @@ class StoredSalesBase:
 
     def start(self, loads: Loads) -> None:
         """Replace the table with the base of some ``loads`` of invoice lines."""
-        with self._marker.commit(loads=loads.counts) as write:
+        with self._marker.commit(loads=loads.counts, digests=loads.digests(loads.counts)) as write:
             write(self.table, _base_of(self._warehouse, loads.rows(loads.counts)).hint("rebalance", "fiscal_month"))
             write(self._labels, _labels(self._warehouse))
 
@@ -77,7 +77,7 @@ class StoredSalesBase:
         months, stored = touched_partitions(self.table, batch)
         matched, kept = split_by_match(stored, batch, BASE_KEY)
         merged = _add_up(matched.unionByName(batch)).hint("rebalance", "fiscal_month")
-        with self._marker.commit(loads=held | unseen) as write:
+        with self._marker.commit(**self._state_with(loads, unseen)) as write:
             if months:
                 write(self.table, merged.unionByName(kept), months)
 
@@ -86,23 +86,32 @@ class StoredSalesBase:
         """Redo the days and accounts that have changed since the last run, or say that the table must be started anew.
 
         A day changes if it enters or leaves the window or its period, or if a load that the table holds has gained a
-        line of it. An account changes with its listed rows or with a key that its lines use. Only if the warehouse
-        has lost lines is there no telling what they added.
+        line of it. A restated load may also have had lines on any day whose rows were last loaded with it or later.
+        An account changes with its listed rows or with a key that its lines use. A warehouse that has fewer lines
+        than before calls for a new start.
         """
         warehouse, held = self._warehouse, self.loads()
         if not self.table.exists() or any(source.counts.get(day, 0) < rows for day, rows in held.items()):
             return False
         labels = stage(_labels(warehouse), "labels")
         changed = ChangedKeys(self._labels.read(), labels)
-        grown = {day: rows for day, rows in source.grown(held).items() if day in held}
-        if changed.kinds or grown:
-            late_days = window_lines(warehouse.replacing(fact_sales=source.rows(grown))).select("date_id").distinct()
-            days = {*changed.listed("date_id", "int"), *(row.date_id for row in late_days.collect())}
-            with self._marker.commit(loads=held | grown) as write:
+        restated = source.restated(held, self._marker.state().get("digests", {}))
+        revised = {day: rows for day, rows in source.grown(held).items() if day in held} | restated
+        if changed.kinds or revised:
+            late_days = window_lines(warehouse.replacing(fact_sales=source.rows(revised))).select("date_id")
+            if restated:
+                since = self.table.read().where(f"last_loaded >= TIMESTAMP_NTZ '{min(restated)}'")
+                late_days = late_days.union(since.select("date_id"))
+            days = {*changed.listed("date_id", "int"), *(row.date_id for row in late_days.distinct().collect())}
+            with self._marker.commit(**self._state_with(source, revised)) as write:
                 write(self.table, *self._redone(source.rows(held), days, changed))
                 write(self._labels, labels)
         return True
 
+    def _state_with(self, source: Loads, counts: dict[str, int]) -> dict:
+        digests = self._marker.state().get("digests", {})
+        return {"loads": self.loads() | counts, "digests": digests | source.digests(counts)}
+
     def _redone(self, lines: DataFrame, days: set[int], changed: ChangedKeys) -> tuple[DataFrame, list[str]]:
         warehouse = self._warehouse.replacing(fact_sales=lines)
         keys = (day.date_key for day in warehouse.calendar.window_days if day.date_id in days)
@@ -134,7 +143,7 @@ def sales_base_merge(spark: SparkSession, source: str, output: str | None = None
     if not base.resume(loads):
         base.start(loads.only([day for day in loads.counts if day < str(warehouse.calendar.last_business_day)]))
     unseen = list(loads.grown(base.loads()))
-    waiting = Loads(stage(loads.rows(unseen), "loads"))
+    waiting = loads.staged(unseen)
     for day in unseen + unseen[-1:]:
         base.merge(waiting.only([day]))
     return base.read()

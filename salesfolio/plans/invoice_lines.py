@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesfolio.functions.amounts import exact_total
 from salesfolio.functions.text import is_one_of
 from salesfolio.operators.grouping import summarise
-from salesfolio.sources.loads import Loads
+from salesfolio.sources.loads import Digests, Loads
 from salesfolio.sources.merging import CommitMarker, split_by_match, touched_partitions
 from salesfolio.sources.schemas import SCHEMAS
 from salesfolio.sources.scratch import output_folder, stage, staging_scope
@@ -56,12 +56,18 @@ class CurrentInvoiceLines:
         """The number of rows that the table has taken in, by load date."""
         return self._marker.state().get("loads", {})
 
+    def outdated(self, source: Loads) -> list[str]:
+        """The dates of the loads in ``source`` that the table lacks or holds in another state, oldest first."""
+        held = self.loads()
+        restated = source.restated(held, self._marker.state().get("digests", {}))
+        return [day for day, rows in source.counts.items() if rows != held.get(day) or day in restated]
+
     @staging_scope()
-    def upsert(self, lines: DataFrame, batch_name: str | None = None) -> None:
+    def upsert(self, lines: DataFrame, batch_name: str | None = None, digests: Digests | None = None) -> None:
         """Take in a batch of invoice lines. Neither the order of batches nor a repeated one makes a difference.
 
         A named batch is any rows, and counts the first time its name comes. One without a name consists of whole
-        loads, which take the place of what the table holds of their dates.
+        loads, which take the place of what the table holds of their dates; their ``digests`` are remembered.
         """
         state = self._marker.state()
         held, names = state.get("loads", {}), state.get("batches", [])
@@ -76,7 +82,8 @@ class CurrentInvoiceLines:
             replaced, state = held.keys() & counts.keys(), {"loads": held | counts}
         else:
             replaced, state = (), {"loads": Counter(held) + Counter(counts), "batches": [*names, batch_name]}
-        with self._marker.commit(ids_per_block=ids_per_block, **state) as write:
+        digests = self._marker.state().get("digests", {}) | dict.fromkeys(counts) | dict(digests or {})
+        with self._marker.commit(ids_per_block=ids_per_block, digests=digests, **state) as write:
             if self.table.exists():
                 write(self.table, *self._merged(sent, is_one_of(_LOAD_DATE, replaced)))
             else:
@@ -94,18 +101,17 @@ class CurrentInvoiceLines:
 def invoice_line_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Upsert the invoice lines year by year, and return each line with the amount its resends overstate.
 
-    A later run takes only the loads whose number of rows differs. Loads that the warehouse has archived stay.
+    A later run takes only the loads that are new, resized or restated. Loads that the warehouse has archived stay.
     """
     warehouse, output = Warehouse(spark, source), output_folder(spark, output)
     loads, current = Loads.of(warehouse, "fact_sales", output), CurrentInvoiceLines(spark, output)
-    held = current.loads()
-    if not held and loads.counts:
+    if not current.loads() and loads.counts:
         ids = warehouse.table("fact_sales").selectExpr("min(invoice_line_id)", "max(invoice_line_id)")
         lowest, highest = ids.first()
         current = CurrentInvoiceLines(spark, output, (highest - lowest) // INITIAL_ID_BLOCKS + 1)
-    unseen = [day for day, rows in loads.counts.items() if rows != held.get(day)]
-    for _, dates in groupby(unseen, key=lambda day: day[:4]):
-        current.upsert(loads.rows(list(dates)))
+    for _, of_year in groupby(current.outdated(loads), key=lambda day: day[:4]):
+        dates = list(of_year)
+        current.upsert(loads.rows(dates), digests=loads.digests(dates))
     if not current.table.exists():
         current.upsert(loads.rows([]))
     overstated = "CAST(sent_total - coalesce(extended_price, 0) AS DECIMAL(22, 4)) AS overstated"
