@@ -9,6 +9,7 @@ into cells by the signs of further projections, so that the number of tiles grow
 A tile returns counts and one link per vector, never its pairs.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import acos, ceil, erf, log, log1p, pi, sqrt
 
@@ -21,12 +22,14 @@ from salesfolio.llm.arrays import Batches, list_array
 from salesfolio.llm.calibration import safe_count
 from salesfolio.llm.frames import join_spread, look_up, materialise, with_findings
 from salesfolio.llm.graph import smallest_members, smallest_reachable
+from salesfolio.llm.windows import in_enough_windows, members
 from salesfolio.operators.grouping import summarise
 from salesfolio.sources.scratch import frees_intermediates
 
 # Half a window, in standard deviations of the projected distance between vectors that are just linked.
 _WINDOW = 1.8
 _PAIRS_AT_ONCE = 4096
+_QUERIES_AT_ONCE = 256
 _COMPARABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x <> 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
@@ -48,7 +51,7 @@ class CollisionSearch:
     threshold: float
     projections: int = 64
     miss: float = 1e-6
-    block: int = 1024
+    block: int = 2048
 
     def __post_init__(self):
         if not 0 < self.threshold < 1:
@@ -78,18 +81,14 @@ class CollisionSearch:
                 cells = sides.reshape(len(alike), cuts, signs) @ (1 << np.arange(signs))
                 yield alike.append_column("cells", list_array(cells.ravel(), np.arange(len(alike) + 1) * cuts))
 
-    def colliding(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """Whether each of the unit vectors ``points`` lies in enough of the windows around each of ``queries``."""
+    def colliding(self, queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of the unit vectors ``queries`` and ``points`` with enough collisions, some queries at a time."""
         directions = _directions(points.shape[1], self.projections, purpose=0)
-        reach, place_type = _WINDOW * sqrt(2 - 2 * self.threshold), np.min_scalar_type(len(points))
-        collisions = np.zeros((len(queries), len(points)), np.min_scalar_type(self.projections))
-        for centres, line in zip((queries @ directions).T, (points @ directions).T):
-            order = np.argsort(line)
-            first = line[order].searchsorted(centres - reach).astype(place_type)[:, None]
-            end = line[order].searchsorted(centres + reach, "right").astype(place_type)[:, None]
-            # Unsigned places before a window wrap around, so one comparison tests both of its ends.
-            collisions += np.argsort(order).astype(place_type) - first < end - first
-        return collisions >= self.required_collisions
+        reach = _WINDOW * sqrt(2 - 2 * self.threshold)
+        sets = in_enough_windows(queries @ directions, points @ directions, reach, self.required_collisions)
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            query, point = members(sets[first : first + _QUERIES_AT_ONCE])
+            yield first + query, point
 
     def link_tile(self, key: tuple, tile: pa.Table) -> pa.Table:
         """Each linked ``id`` of a tile, with its number of ``links`` there and the smallest id that they lead to."""
@@ -99,19 +98,25 @@ class CollisionSearch:
         norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         units, (_, low, high) = vectors / norms[:, None], (part.as_py() for part in key)
         queries, points = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        colliding = self.colliding(units[queries], units[points])
-        query, point = np.nonzero(np.triu(colliding, 1) if low == high else colliding)
-        one, other, linked = queries[query], points[point], np.zeros(len(query), bool)
         earlier_cells = pc.list_flatten(tile["earlier_cells"]).to_numpy().reshape(len(tile), -1)
-        for first in range(0, len(linked), _PAIRS_AT_ONCE):
-            a, b = one[first : first + _PAIRS_AT_ONCE], other[first : first + _PAIRS_AT_ONCE]
-            cosines = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b])
-            met_before = (earlier_cells[a] == earlier_cells[b]).any(axis=1)
-            linked[first : first + _PAIRS_AT_ONCE] = (cosines >= self.threshold) & ~met_before
-        one, other = one[linked], other[linked]
-        links = np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))
-        smallest = ids[smallest_members(one, other, len(ids))]
-        return pa.table({"id": ids, "links": links.astype(np.int64), "smallest": smallest}).filter(links > 0)
+
+        def verified(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            if low == high:
+                one, other = one[one < other], other[one < other]
+            linked = np.zeros(len(one), bool)
+            for first in range(0, len(linked), _PAIRS_AT_ONCE):
+                a, b = one[first : first + _PAIRS_AT_ONCE], other[first : first + _PAIRS_AT_ONCE]
+                cosines = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b])
+                met_before = (earlier_cells[a] == earlier_cells[b]).any(axis=1)
+                linked[first : first + _PAIRS_AT_ONCE] = (cosines >= self.threshold) & ~met_before
+            return one[linked], other[linked]
+
+        links, smallest = np.zeros(len(ids)), np.arange(len(ids))
+        for query, point in self.colliding(units[queries], units[points]):
+            one, other = verified(queries[query], points[point])
+            links += np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))
+            smallest = smallest_members(smallest[one], smallest[other], len(ids))[smallest]
+        return pa.table({"id": ids, "links": links.astype(np.int64), "smallest": ids[smallest]}).filter(links > 0)
 
 
 def _counted(rows: DataFrame, key: str, name: str) -> DataFrame:

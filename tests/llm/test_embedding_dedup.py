@@ -5,13 +5,14 @@ import pyarrow as pa
 import pytest
 
 from salesfolio.llm.embedding_dedup import CollisionSearch, embedding_groups
+from salesfolio.llm.windows import in_enough_windows, members
 from tests.comparing import values
 from tests.llm.corpora import corpus, smallest_linked
 
 EMBEDDINGS = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float64())), ("label", pa.int32())])
 
 
-@pytest.mark.parametrize("block, is_cut", [(200, False), (24, True)])
+@pytest.mark.parametrize("block, is_cut", [(2048, False), (200, False), (24, True)])
 def test_links_and_groups_equal_brute_force(spark, block, is_cut):
     chance = np.random.default_rng(10)
     centres = chance.standard_normal((200, 24))[np.maximum(chance.integers(-60, 200, 1300), 0)]
@@ -31,11 +32,22 @@ def test_links_and_groups_equal_brute_force(spark, block, is_cut):
 def test_the_count_lets_linked_pairs_pass_and_stops_unrelated_ones():
     chance = np.random.default_rng(11)
     queries, across = np.linalg.qr(chance.standard_normal((1000, 64, 2)))[0].transpose(2, 0, 1)
-    colliding = CollisionSearch(0.93).colliding(queries, 0.93 * queries + np.sqrt(1 - 0.93**2) * across)
+    colliding = np.zeros((1000, 1000), bool)
+    for pairs in CollisionSearch(0.93).colliding(queries, 0.93 * queries + np.sqrt(1 - 0.93**2) * across):
+        colliding[pairs] = True
     assert colliding.diagonal().all()
     assert colliding.mean() < 0.002
 
 
+@pytest.mark.parametrize("required", [1, 2, 7, 8, 9, 12])
+@pytest.mark.parametrize("size", [0, 1, 64, 130])
+def test_sets_of_points_give_the_counts_of_a_comparison_of_all_pairs(size, required):
+    chance = np.random.default_rng(size)
+    queries, points = (chance.integers(0, 6, (count, 12)).astype(float) for count in (50, size))
+    counts = (np.abs(queries[:, None] - points) <= 2).sum(axis=2)
+    assert np.array_equal(members(in_enough_windows(queries, points, 2, required)), np.nonzero(counts >= required))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
