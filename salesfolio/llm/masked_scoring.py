@@ -177,14 +177,15 @@ def _train_locally(network: WindowNetwork, weights: np.ndarray, shared: Broadcas
     """One pass of AdaGrad over a partition."""
     lexicon = shared.value
     weights, squares, seen = weights.copy(), np.full_like(weights, 1e-4), 0
-    shuffling = np.random.default_rng(0)
+    shuffling, spare = np.random.default_rng(0), np.empty_like(weights)
     for batch in slices(batches):
         tokens, bounds = tokens_of(batch["text"])
         order = shuffling.permutation(len(tokens))
         for _, contexts, path in lexicon.windows(lexicon.entries(tokens), bounds, network.radius, order):
             gradient = network.gradient(weights, contexts, path)
-            squares += gradient * gradient
-            weights -= rate * gradient / np.sqrt(squares)
+            squares += np.square(gradient, out=spare)
+            gradient *= rate
+            weights -= np.divide(gradient, np.sqrt(squares, out=spare), out=gradient)
         seen += len(tokens)
     if seen:
         yield pa.record_batch({"tokens": [seen], "weights": [weights]})

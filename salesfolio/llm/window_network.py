@@ -1,7 +1,9 @@
 """A small network that predicts a hidden token from the tokens on both sides of it, by a hierarchical softmax."""
 
 from dataclasses import dataclass
-from math import prod
+from functools import cache
+from itertools import accumulate
+from math import e, log2, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +11,9 @@ import numpy as np
 # Every neighbour enters as this many symbols, whose embeddings stand side by side.
 SYMBOLS_PER_TOKEN = 2
 
-_MAX_LOGIT = 30
+_MAX_BITS = 30 * log2(e)
+# Up to this many multiplications, OpenBLAS multiplies matrices without copying them first.
+_SMALL_PRODUCT = 1_000_000
 
 
 class Choices(NamedTuple):
@@ -22,12 +26,37 @@ class Choices(NamedTuple):
     branches: np.ndarray
     priors: np.ndarray
 
+    def taken(self) -> np.ndarray:
+        """The places of those branches in a flat table with a row per token."""
+        return np.arange(0, self.priors.size, self.priors.shape[1]) + self.branches
+
+
+def _portions(rows: int, work_per_row: int) -> list[slice]:
+    count = rows * work_per_row // _SMALL_PRODUCT + 1
+    return [slice(rows * part // count, rows * (part + 1) // count) for part in range(count)]
+
+
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    product, matrix = np.empty((len(rows), matrix.shape[1]), matrix.dtype), np.ascontiguousarray(matrix)
+    for some in _portions(len(rows), matrix.size):
+        np.matmul(rows[some], matrix, out=product[some])
+    return product
+
+
+def _add_outer_products(total: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    for some in _portions(len(left), total.size):
+        total += left[some].T @ right[some]
+
+
+@cache
+def _cells(rows: int, columns: int) -> np.ndarray:
+    return np.arange(rows * columns).reshape(rows, columns)
+
 
 def _summed_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add ``values`` to the ``rows`` of ``table``. Pairs of numbers move as complex ones, which halves the steps."""
-    pair, rows = np.result_type(table, np.complex64), rows.astype(np.intp, copy=False).ravel()
-    for column, added in zip(table.view(pair).T, values.view(pair).reshape(-1, table.shape[1] // 2).T):
-        np.add.at(column, rows, added)
+    pairs = table.view(np.result_type(table, np.complex64))
+    np.add.at(pairs.ravel(), _cells(*pairs.shape).take(rows, axis=0).ravel(), values.view(pairs.dtype).ravel())
 
 
 @dataclass(frozen=True)
@@ -61,7 +90,8 @@ class WindowNetwork:
     def layers(self, weights: np.ndarray) -> list[np.ndarray]:
         """Views of the embeddings, the hidden layer's weights and bias, the gates and the weights of the levels."""
         shapes = self._shapes()
-        return [part.reshape(shape) for part, shape in zip(np.split(weights, np.cumsum([*map(prod, shapes)])), shapes)]
+        ends = accumulate(map(prod, shapes))
+        return [weights[end - prod(shape) : end].reshape(shape) for end, shape in zip(ends, shapes)]
 
     def log_probabilities(self, weights: np.ndarray, contexts: np.ndarray, path: list[Choices]) -> np.ndarray:
         """For each row of ``contexts``, that of the token which its ``path`` leads to."""
@@ -69,28 +99,29 @@ class WindowNetwork:
         _, hidden = self._encode(layers, contexts)
         for level, choices in enumerate(path):
             *_, odds, sums = self._choose(layers, hidden, level, choices)
-            total[: len(odds)] += np.log(odds[np.arange(len(odds)), choices.branches].astype(float) / sums)
+            total[: len(odds)] += np.log(odds.take(choices.taken()).astype(float) / sums)
         return total
 
     def gradient(self, weights: np.ndarray, contexts: np.ndarray, path: list[Choices]) -> np.ndarray:
         """Of the mean negative log-probability of those tokens."""
-        layers, slopes = self.layers(weights), np.zeros_like(weights)
+        layers, slopes = self.layers(weights), np.zeros(len(weights), weights.dtype)
         of_embeddings, of_to_hidden, of_bias, of_gates, of_levels = self.layers(slopes)
         inputs, hidden = self._encode(layers, contexts)
-        hidden_errors = np.zeros_like(hidden)
         for level, choices in enumerate(path):
             seen, gates, gated, errors, sums = self._choose(layers, hidden, level, choices)
             errors *= (1 / sums)[:, None]
-            errors[np.arange(len(errors)), choices.branches] -= 1
-            of_levels[level] = gated.T @ errors
-            gated_errors = errors @ layers[4][level].T
-            if level:
-                _summed_rows(of_gates, choices.nodes & self.gates - 1, gated_errors * seen)
-                gated_errors *= gates
-            hidden_errors[: len(seen)] += gated_errors
+            errors.ravel()[choices.taken()] -= 1
+            _add_outer_products(of_levels[level], gated, errors)
+            gated_errors = _times(errors, layers[4][level].T)
+            if level == 0:
+                hidden_errors = gated_errors
+            else:
+                _summed_rows(of_gates, choices.nodes & self.gates - 1, np.multiply(gated_errors, seen, out=gated))
+                hidden_errors[: len(seen)] += np.multiply(gated_errors, gates, out=gated)
         hidden_errors *= hidden > 0
-        of_to_hidden[:], of_bias[:] = inputs.T @ hidden_errors, np.ones(len(hidden), weights.dtype) @ hidden_errors
-        _summed_rows(of_embeddings, contexts, hidden_errors @ layers[1].T)
+        _add_outer_products(of_to_hidden, inputs, hidden_errors)
+        of_bias[:] = np.ones(len(hidden), weights.dtype) @ hidden_errors
+        _summed_rows(of_embeddings, contexts, _times(hidden_errors, layers[1].T))
         slopes *= 1 / len(contexts)
         return slopes
 
@@ -107,17 +138,17 @@ class WindowNetwork:
     def _encode(layers: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         embeddings, to_hidden, bias, *_ = layers
         inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = inputs @ to_hidden
+        hidden = _times(inputs, to_hidden)
         hidden += bias
         return inputs, hidden.clip(0, np.inf, out=hidden)
 
     def _choose(self, layers: list[np.ndarray], hidden: np.ndarray, level: int, choices: Choices) -> tuple:
-        """The root is alone on its level and needs no gate."""
+        """The root is alone on its level and needs no gate. Powers of two are quicker than those of e."""
         *_, all_gates, to_branches = layers
         seen = hidden[: len(choices.nodes)]
         gates = all_gates.take(choices.nodes & self.gates - 1, axis=0) if level else None
         gated = seen * gates if level else seen
-        odds = gated @ to_branches[level]
-        np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
+        odds = _times(gated, to_branches[level] * log2(e))
+        np.exp2(odds.clip(-_MAX_BITS, _MAX_BITS, out=odds), out=odds)
         odds *= choices.priors
         return seen, gates, gated, odds, odds @ np.ones(self.branches, odds.dtype)
