@@ -1,10 +1,12 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesfolio.operators.grouping import stack_rows
 from salesfolio.operators.joins import HotKeys, broadcast_if_small, join_lookup, salted_join
 from salesfolio.operators.sizing import shuffle_partitions
 from salesfolio.sources.scratch import stage
@@ -43,6 +45,12 @@ def materialise(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
         return stage(rows, purpose, compression="zstd", **options)
 
 
+def in_turns(share: Callable[[int, int], DataFrame], turns: float, purpose: str) -> DataFrame:
+    """The rows of every ``share(turn, turns)``, materialised one by one, so that one share's shuffle is on disk."""
+    turns = max(ceil(turns), 1)
+    return stack_rows([materialise(share(turn, turns), purpose) for turn in range(turns)])
+
+
 def shuffled(rows: DataFrame) -> DataFrame:
     """Marks a table that grows with the corpus, which Spark would broadcast while its compressed files look small."""
     return rows.hint("merge")

@@ -5,6 +5,7 @@ share a block of their SimHash, or a segment that stands in for what blocks cann
 compared by edit distance over 32-bit hashes of their words. Of each connected group the first line stays.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from string import punctuation, whitespace
@@ -15,7 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesfolio.llm.arrays import Batches, binary_array, combine, hashed_words, owners, slices
+from salesfolio.llm.arrays import (
+    Batches,
+    binary_array,
+    bounds_of,
+    combine,
+    hashed_words,
+    list_array,
+    owners,
+    run_starts,
+    slices,
+)
 from salesfolio.llm.frames import identified, materialise, shuffled, with_findings
 from salesfolio.llm.line_keys import Postings, block_keys, blocks_for, line_neighbourhoods, segment_keys
 from salesfolio.llm.line_links import link_lines, promising_members
@@ -28,6 +39,8 @@ from salesfolio.sources.scratch import frees_intermediates
 _WIDE_PUNCTUATION = r"[\x{a0}-\x{a9}\x{ab}\x{b7}\x{bb}\x{bf}\x{2000}-\x{206f}\x{3000}-\x{3003}\x{ff01}-\x{ff0f}]"
 _LINES = r"split(text, '\n')"
 _WORDS_PER_BUCKET = 1_000_000
+# A shuffle that would outgrow the wordings themselves is made in turns.
+_WORD_BYTES, _LEAST_BYTES_AT_ONCE = 4, 32 << 20
 
 
 @dataclass(frozen=True)
@@ -46,12 +59,20 @@ class EditSimilarity:
         if not 0 < self.percent <= 100:
             raise ValueError("percent must be from 1 to 100")
 
-    def post(self, words: np.ndarray, bounds: np.ndarray) -> list[Postings]:
-        by_block = block_keys(words, bounds, blocks_for(self.percent, self.recall))
-        return [by_block, segment_keys(words, bounds, self.percent)] if self.exhaustive else [by_block]
+    def _by_block(self, words: np.ndarray, bounds: np.ndarray) -> list[Postings]:
+        return [block_keys(words, bounds, blocks_for(self.percent, self.recall))]
+
+    def _by_segment(self, words: np.ndarray, bounds: np.ndarray) -> list[Postings]:
+        return [segment_keys(words, bounds, self.percent)]
+
+    @property
+    def posts(self) -> list[Callable[..., list[Postings]]]:
+        """One function for each kind of key under which lines meet."""
+        return [self._by_segment, self._by_block] if self.exhaustive else [self._by_block]
 
 
 def _normalise_lines(batches: Batches) -> Batches:
+    """A row per line with words. The first of a text also has the numbers of them all, as ``worded``."""
     for batch in slices(batches):
         lines = pc.split_pattern(batch["text"], "\n")
         line_bounds = lines.offsets.to_numpy()
@@ -61,27 +82,36 @@ def _normalise_lines(batches: Batches) -> Batches:
         if len(worded):
             bounds, row = np.append(bounds[worded], len(words)), owners(line_bounds)[worded]
             places = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+            numbers = (worded - line_bounds[row]).astype(np.int32)
+            listed = bounds_of(np.where(run_starts(row), np.bincount(row)[row], 0))
             columns = {
                 "doc_id": batch["doc_id"].take(row),
-                "line": (worded - line_bounds[row]).astype(np.int32),
+                "line": numbers,
                 "digest": np.add.reduceat(combine(places.view(np.uint64), words).view(np.int64), bounds[:-1]),
                 "text": binary_array(words.astype(np.uint32), bounds),
+                "worded": list_array(numbers, listed),
             }
             yield pa.record_batch(columns)
 
 
-@frees_intermediates
-def _lines_and_wordings(documents: DataFrame) -> DataFrame:
-    """The place of every ``line`` with words, counted from 0, and further rows for the distinct wordings.
+def _lines_and_wordings(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The place of every ``line`` with words, counted from 0, and the distinct wordings.
 
     Those have an ``id``, the place of their first line, their ``size`` in words and the words' hashes as ``text``.
+    Each text's places pass through the same shuffle as a row of their own, so the lines need not be stored beside it.
     """
-    lines = identified(documents).mapInArrow(_normalise_lines, "doc_id long, line int, digest long, text binary")
-    lines = materialise(lines, "lines")
-    wordings = summarise(lines, ["digest"], first="min((doc_id, line))", text="any_value(text)")
-    columns = "first.*", "monotonically_increasing_id() AS id", "length(text) DIV 4 AS size", "text"
-    places = materialise(lines.select("doc_id", "line"), "places")
-    return materialise(wordings.selectExpr(*columns), "wordings").unionByName(places, allowMissingColumns=True)
+    columns = "doc_id long, line int, digest long, text binary, worded array<int>"
+    lines = identified(documents).mapInArrow(_normalise_lines, columns)
+    rows = lines.selectExpr("*", "explode(if(size(worded) > 0, array(false, true), array(false))) AS lists").selectExpr(
+        "if(lists, doc_id, digest) AS key",
+        "if(lists, worded, NULL) AS worded",
+        "if(lists, NULL, text) AS text",
+        "(doc_id, line) AS place",
+    )
+    rows = summarise(rows, ["key", "worded"], first="min(place)", text="any_value(text)")
+    columns = "first.*", "monotonically_increasing_id() AS id", "length(text) DIV 4 AS size", "text", "worded"
+    rows = materialise(rows.selectExpr(*columns), "wordings")
+    return rows.selectExpr("doc_id", "explode(worded) AS line"), rows.where("size IS NOT NULL").drop("worded")
 
 
 @frees_intermediates
@@ -92,13 +122,15 @@ def repeated_lines(
 
     Of every connected group of equal and similar lines, the one with the smallest ``doc_id`` and number stays.
     """
-    rows, percent, partitions = _lines_and_wordings(documents), similarity.percent, shuffle_partitions(documents)
-    lines, wordings = rows.where("id IS NULL").select("doc_id", "line"), rows.where("id IS NOT NULL")
+    lines, wordings = _lines_and_wordings(documents)
+    percent, partitions = similarity.percent, shuffle_partitions(documents)
     editable = wordings.where(f"size * {100 - percent} >= {percent}")
-    buckets = max(partitions, (editable.selectExpr("sum(size)").first()[0] or 0) // _WORDS_PER_BUCKET)
-    candidates = promising_members(line_neighbourhoods(editable, similarity.post, percent, buckets), editable, percent)
+    words = editable.selectExpr("sum(size)").first()[0] or 0
+    buckets, at_once = max(partitions, words // _WORDS_PER_BUCKET), max(words * _WORD_BYTES, _LEAST_BYTES_AT_ONCE)
+    neighbours = line_neighbourhoods(editable, similarity.posts, percent, buckets, with_offers=True)
+    candidates = promising_members(neighbours, editable, percent, at_once)
     members = editable.select("id", "text").join(shuffled(candidates), "id")
-    groups = linked_groups(members, partial(link_lines, percent), block, partitions)
+    groups = linked_groups(members, partial(link_lines, percent), block, partitions, at_once)
     grouped = with_findings(wordings.select("id", "doc_id", "line"), groups, "id")
     grouped = grouped.selectExpr("doc_id", "line", "coalesce(component, id) AS component")
     staying = summarise(grouped, ["component"], first="min((doc_id, line))").select("first.*")

@@ -8,7 +8,7 @@ No number of blocks can promise that for every similar pair. Segments can, by th
 k edits offers k + 1 runs of words that do not overlap, and a shorter line that is similar has one of those whole.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from math import ceil, log
@@ -31,7 +31,7 @@ from salesfolio.llm.arrays import (
     unpacked,
     utf8,
 )
-from salesfolio.llm.frames import join_spread, materialise
+from salesfolio.llm.frames import in_turns, join_spread, materialise
 from salesfolio.llm.line_links import words_of
 from salesfolio.operators.grouping import summarise
 from salesfolio.sources.scratch import frees_intermediates
@@ -216,24 +216,34 @@ def _meetings(percent: int, parcels: pa.Table) -> pa.Table:
     fits = offers >> classes & _partner_classes(percent) > 0
     hubs = per_list(np.minimum, np.where(fits, ids, np.iinfo(np.int64).max))
     meets = fits & ~crowded & (hubs < per_list(np.maximum, np.where(fits, ids, -1)))
-    short = pa.table({"hub": hubs[meets], "id": ids[meets]}).group_by(["hub", "id"], use_threads=False).aggregate([])
+    short = pa.table({"hub": hubs[meets], "id": ids[meets], "tag": (tags[meets] & _OFFERED).astype(np.int16)})
+    short = short.group_by(short.column_names, use_threads=False).aggregate([])
     long_keys = keys[crowded].astype(np.int64) | parcels["bucket"][0].as_py() << 32
     return pa.concat_tables([short, _long_lists(long_keys, ids[crowded], tags[crowded])], promote_options="default")
 
 
 @frees_intermediates
-def line_neighbourhoods(lines: DataFrame, post: Callable, percent: int, buckets: int) -> DataFrame:
+def line_neighbourhoods(
+    lines: DataFrame, post: Callable | Sequence[Callable], percent: int, buckets: int, with_offers: bool = False
+) -> DataFrame:
     """Each ``id`` of ``lines`` that shares a key from ``post`` with another, and the list's smallest id, ``hub``.
 
     Most keys are not shared, so they travel packed, in seven bytes each, and never become rows. Keys are shortened,
     which can only merge lists. A list that is long within one task stays spread, and gets its hub by a salted join.
+    Several ``post`` functions are shuffled in turn. ``with_offers`` adds whether the line ``offers`` a key of the hub.
     """
-    columns = "bucket long, base long, keys binary, lines binary, tags binary"
-    parcels = lines.select("id", "text").mapInArrow(partial(_parcels, post, buckets), columns).groupBy("bucket")
-    met = parcels.applyInArrow(lambda own: _meetings(percent, own), "hub long, id long, key long, tag short")
-    met = materialise(met, "meetings")
+    posts = [post] if callable(post) else post
+
+    def meetings(turn: int, _: int) -> DataFrame:
+        pack = partial(_parcels, posts[turn], buckets)
+        columns = "bucket long, base long, keys binary, lines binary, tags binary"
+        parcels = lines.select("id", "text").mapInArrow(pack, columns).groupBy("bucket")
+        return parcels.applyInArrow(lambda own: _meetings(percent, own), "hub long, id long, key long, tag short")
+
+    met = in_turns(meetings, len(posts), "meetings")
     crowded = met.where("key IS NOT NULL").selectExpr("* EXCEPT (hub)", f"tag & {_SIZE_CLASS} AS class")
     hubs = summarise(crowded, ["key"], hub="min(id)", offers=f"bit_or(shiftleft(tag DIV {_OFFERED}, class))")
     fitting = join_spread(crowded, hubs, "key").where(f"(offers >>> class) & {_partner_classes(percent)} > 0")
-    members = met.where("key IS NULL").select("hub", "id").union(fitting.select("hub", "id"))
-    return materialise(members.distinct(), "neighbourhoods")
+    members = met.where("key IS NULL").select("hub", "id", "tag").union(fitting.select("hub", "id", "tag"))
+    members = summarise(members, ["hub", "id"], offers=f"max(tag) >= {_OFFERED}")
+    return materialise(members if with_offers else members.drop("offers"), "neighbourhoods")

@@ -6,6 +6,7 @@ one comparison a line. A bit mask of each line's words rules out most others bef
 Counts of words do so for repetitive lines, and whole vocabularies for long ones, which fill their masks.
 
 Most lines that share a key do so by chance. Small sketches of masks and counts weed those out before any text is moved.
+The lines that hold a common phrase grow with the corpus, but few of them offer it, and only those need a partner.
 """
 
 from collections.abc import Iterator
@@ -15,17 +16,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from salesfolio.llm.arrays import Batches, binary_array, owners, run_starts, slices, sorted_distinct, utf8
+from salesfolio.llm.arrays import Batches, binary_array, bounds_of, owners, run_starts, slices, sorted_distinct, utf8
 from salesfolio.llm.edit_distance import within_edits
-from salesfolio.llm.frames import look_up, materialise, shuffled
+from salesfolio.llm.frames import in_turns, look_up, materialise, shuffled
 from salesfolio.llm.graph import smallest_members
 from salesfolio.operators.grouping import summarise
 from salesfolio.operators.sizing import shuffle_partitions
 from salesfolio.sources.scratch import frees_intermediates
 
 _MASK_BITS, _COUNT_SLOTS = 512, 64
-# A sketch has this many bytes of a mask and as many of counts.
-_HALF_SKETCH = 32
+# A sketch has one row of so many bytes for its counts, and for its mask as many more as its line needs, a power of two.
+_SKETCH_ROW, _WORDS_PER_ROW = 32, 100
+_SHUFFLED_SKETCH_BYTES = 100
 _SKETCHES_PER_TASK = 4096
 _BYTES_AT_ONCE = 4 << 20
 _PAIRS_AT_ONCE = 1 << 17
@@ -115,43 +117,96 @@ def link_lines(percent: int, batches: Batches) -> Batches:
 def _sketch(batches: Batches) -> Batches:
     for batch in slices(batches):
         words, bounds = words_of(batch["text"])
-        halves = _masks(words, bounds, 8 * _HALF_SKETCH).view(np.uint8), _counts(words, bounds, _HALF_SKETCH, np.uint8)
-        sketches = binary_array(np.hstack(halves).ravel(), np.arange(len(bounds)) * 2 * _HALF_SKETCH)
-        yield pa.record_batch({"id": batch["id"], "size": np.diff(bounds), "text": sketches})
+        sizes, row_bits = np.diff(bounds), 8 * _SKETCH_ROW
+        mask_rows = 1 << np.ceil(np.log2(np.maximum(sizes / _WORDS_PER_ROW, 1))).astype(np.int64)
+        firsts = bounds_of(1 + mask_rows)
+        flags = np.zeros(firsts[-1] * row_bits, bool)
+        starts, lasts = np.uint32((firsts[:-1] + 1) * row_bits), np.uint32(mask_rows * row_bits - 1)
+        flags[starts.repeat(sizes) + (words & lasts.repeat(sizes))] = True
+        rows = np.packbits(flags).reshape(-1, _SKETCH_ROW)
+        rows[firsts[:-1]] = _counts(words, bounds, _SKETCH_ROW, np.uint8)
+        sketches = binary_array(rows.ravel(), firsts * _SKETCH_ROW)
+        yield pa.record_batch({"id": batch["id"], "size": sizes, "text": sketches})
+
+
+class _Sketches:
+    """The sketches of some lines, which tell without their texts that most pairs are not similar."""
+
+    def __init__(self, packed: pa.Array):
+        data, bounds = utf8(packed)
+        self._rows, firsts = data.view(np.uint64).reshape(-1, _SKETCH_ROW // 8).copy(), bounds // _SKETCH_ROW
+        self._counts = self._rows[firsts[:-1]].view(np.uint8).astype(np.int16)
+        self._rows[firsts[:-1]] = 0
+        self._folded = np.bitwise_or.reduceat(self._rows, firsts[:-1])
+        self._starts, self._widths = firsts[:-1] + 1, np.diff(firsts) - 1
+
+    def close(self, shorter: np.ndarray, longer: np.ndarray, limits: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        """Whether each pair, whose sizes are ``gaps`` apart, may be within its limit of edits."""
+        # A replacement changes two bits or counts at most. The edits that close the gap in size change one.
+        changes = 2 * limits - gaps
+        close = _bits(self._folded.take(shorter, axis=0) ^ self._folded.take(longer, axis=0)) <= changes
+        close &= shorter != longer
+        if close.any():
+            close[close] = abs(self._counts[shorter[close]] - self._counts[longer[close]]).sum(axis=1) <= changes[close]
+            close[close] = self._lacking(shorter[close], longer[close]) <= limits[close]
+        return close
+
+    def _lacking(self, shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
+        """How many words of the longer line, at least, are not in the shorter, whose mask is repeated to fit."""
+        bounds = bounds_of(self._widths[longer])
+        pair = owners(bounds)
+        row = np.arange(len(pair)) - bounds[pair]
+        held = self._rows[self._starts[shorter][pair] + row % self._widths[shorter][pair]]
+        return np.bincount(pair, _bits(self._rows[self._starts[longer][pair] + row] & ~held), len(longer))
 
 
 def _with_partner(percent: int, batches: Batches) -> Batches:
-    """Members ascend by size. Each looks both ways until it may have a partner or the sizes are too far apart."""
+    """Members ascend by size. Each looks up among those that offer, and those look down among all.
+
+    A member stops when it may have a partner or the sizes are too far apart.
+    """
     for members in _whole_tiles(batches):
-        hubs, sizes = np.append(members["hub"].to_numpy(), -1), np.append(members["size"].to_numpy(), 0)
-        halves = utf8(members["text"].chunk(0))[0].reshape(len(members), 2, -1)
-        masks, counts = halves[:, 0].copy().view(np.uint64), halves[:, 1].astype(np.int16)
+        tiles, sizes = np.append(_tile_starts(members).cumsum(), 0), np.append(members["size"].to_numpy(), 0)
+        places, offers = (tiles << 40 | sizes)[:-1], members["offers"].to_numpy()
         limits, found = sizes * (100 - percent) // 100, np.zeros(len(members), bool)
-        for step in (1, -1):
-            one = other = np.flatnonzero(~found)
+        sketches = _Sketches(members["text"].chunk(0))
+        for step, partners in ((1, np.flatnonzero(offers)), (-1, np.arange(len(members)))):
+            one = np.flatnonzero(~found & (offers | (step > 0)))
+            at = places[partners].searchsorted(places[one] + (step < 0)) - (step < 0)
+            partners = np.append(partners, -1)
             while len(one):
-                other = other + step
-                limit, gap = limits[other if step > 0 else one], step * (sizes[other] - sizes[one])
-                near = np.flatnonzero((hubs[one] == hubs[other]) & (gap <= limit))
-                # A replacement changes two bits or counts at most. The edits that close the gap in size change one.
-                one, other, changes = one[near], other[near], (2 * limit - gap)[near]
-                close = _bits(masks.take(one, axis=0) ^ masks.take(other, axis=0)) <= changes
-                close[close] = abs(counts[one[close]] - counts[other[close]]).sum(axis=1) <= changes[close]
-                found[one[close]] = found[other[close]] = True
-                one, other = one[~close], other[~close]
+                shorter, longer = (one, partners[at])[::step]
+                limit, gap = limits[longer], sizes[longer] - sizes[shorter]
+                near = np.flatnonzero((tiles[shorter] == tiles[longer]) & (gap <= limit))
+                close = sketches.close(shorter[near], longer[near], limit[near], gap[near])
+                found[shorter[near[close]]] = found[longer[near[close]]] = True
+                one, at = one[near[~close]], at[near[~close]] + step
         yield from members.select(["hub", "id"]).filter(found).to_batches()
 
 
 @frees_intermediates
-def promising_members(members: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """``members`` (``hub``, ``id``) less those whose sketch proves that no other of their hub's ``lines`` is similar.
+def promising_members(members: DataFrame, lines: DataFrame, percent: int, bytes_at_once: int) -> DataFrame:
+    """``hub`` and ``id`` of ``members``, less those whose sketch proves that they have no partner in their hub.
 
-    Neighbourhoods that would overload a task pass as they are.
+    Of two partners among ``lines``, the longer ``offers``. A neighbourhood that would overload a task is cut into
+    tiles, in which every block of offering members meets every block of the others. Where the offering ones exceed a
+    block they are as a rule near copies, so they pass as they are, and so do the others unless they are more.
     """
-    sizes = summarise(members, ["hub"], members="count(*)")
-    large = materialise(sizes.where(f"members > {_SKETCHES_PER_TASK}"), "large-neighbourhoods")
+    sizes = summarise(members, ["hub"], offering="count_if(offers)", holding="count_if(NOT offers)")
+    large = materialise(sizes.where(f"offering + holding > {_SKETCHES_PER_TASK}"), "large-neighbourhoods")
+    down, across = (f"greatest(ceil({name} / {_SKETCHES_PER_TASK}), 1)" for name in ("offering", "holding"))
+    sized = look_up(members, large, "hub", "left").selectExpr("*", f"{down} AS down", f"{across} AS across")
+    passes = "down > 1 AND (offers OR holding <= offering)"
+    copies = sized.where(f"NOT ({passes})").selectExpr("*", "explode(sequence(0, if(offers, across, down) - 1)) AS met")
+    tile = "if(offers, pmod(xxhash64(id), down) * across + met, met * across + pmod(xxhash64(id), across)) AS tile"
+    tiled = copies.selectExpr("hub", "id", "offers", tile)
     sketches = lines.select("id", "text").mapInArrow(_sketch, "id long, size long, text binary")
-    sketched = look_up(members, large, "hub", "left_anti").join(shuffled(sketches), "id").selectExpr("*", "0 AS tile")
-    in_order = sketched.repartition(shuffle_partitions(members), "hub").sortWithinPartitions("hub", "size")
-    promising = in_order.mapInArrow(partial(_with_partner, percent), "hub long, id long")
-    return materialise(promising.unionByName(look_up(members, large, "hub", "left_semi")), "promising")
+
+    def with_partner(turn: int, turns: int) -> DataFrame:
+        sketched = tiled.where(f"pmod(xxhash64(hub, tile), {turns}) = {turn}").join(shuffled(sketches), "id")
+        dealt = sketched.repartition(shuffle_partitions(members), "hub", "tile")
+        in_order = dealt.sortWithinPartitions("hub", "tile", "size")
+        return in_order.mapInArrow(partial(_with_partner, percent), "hub long, id long")
+
+    promising = in_turns(with_partner, tiled.count() * _SHUFFLED_SKETCH_BYTES / bytes_at_once, "partnered")
+    return materialise(promising.distinct().union(sized.where(passes).select("hub", "id")), "promising")

@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from salesfolio.llm.arrays import Batches, slices
-from salesfolio.llm.frames import join_spread, look_up, materialise, with_findings
+from salesfolio.llm.frames import in_turns, join_spread, look_up, materialise, with_findings
 from salesfolio.llm.graph import smallest_reachable
 from salesfolio.operators.grouping import summarise
 from salesfolio.sources.scratch import frees_intermediates
 
 _LINKS_PER_BATCH = 10_000
+# What a member takes in a shuffle beside its text.
+_ROW_BYTES = 32
 # Overlapping tiles join near copies however small they are, as long as each has a handful of members.
 _TILES_PER_BLOCK, _MAX_TILES_PER_MEMBER = 8, 0.25
 
@@ -104,10 +106,18 @@ def _link_sorted_tiles(comparison: Comparison, batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(some)
 
 
-def _link_tiles(members: DataFrame, link: Callable[[Batches], Batches], partitions: int | None) -> DataFrame:
+def _link_tiles(
+    members: DataFrame, link: Callable[[Batches], Batches], partitions: int | None, bytes_at_once: int | None
+) -> DataFrame:
     tiles = members.select("hub", "tile", "component", *({"keys"} & set(members.columns)), "text")
-    tiles = tiles.repartition(partitions, "hub", "tile") if partitions else tiles.repartition("hub", "tile")
-    return materialise(tiles.sortWithinPartitions("hub", "tile").mapInArrow(link, "a long, b long"), "links")
+
+    def links(turn: int, turns: int) -> DataFrame:
+        due = tiles.where(f"pmod(xxhash64(hub, tile), {turns}) = {turn}") if turns > 1 else tiles
+        dealt = due.repartition(partitions, "hub", "tile") if partitions else due.repartition("hub", "tile")
+        return dealt.sortWithinPartitions("hub", "tile").mapInArrow(link, "a long, b long")
+
+    turns = bytes_at_once and tiles.selectExpr(f"sum(octet_length(text) + {_ROW_BYTES}) / {bytes_at_once}").first()[0]
+    return in_turns(links, turns or 1, "links")
 
 
 def _outsiders_with_everyone(crowd: DataFrame, size: BlockSize) -> DataFrame:
@@ -134,10 +144,18 @@ def similar_groups(members: DataFrame, comparison: Comparison, size: BlockSize =
 
 @frees_intermediates
 def linked_groups(
-    members: DataFrame, link: Callable[[Batches], Batches], size: BlockSize, partitions: int | None = None
+    members: DataFrame,
+    link: Callable[[Batches], Batches],
+    size: BlockSize,
+    partitions: int | None = None,
+    bytes_at_once: int | None = None,
 ) -> DataFrame:
-    """The same for a ``link`` function over sorted tiles, in so many ``partitions`` or as their bytes need."""
-    members, link_tiles = materialise(members, "members"), partial(_link_tiles, link=link, partitions=partitions)
+    """The same for a ``link`` function over sorted tiles, in so many ``partitions`` or as their bytes need.
+
+    Tiles that together exceed ``bytes_at_once`` are shuffled in turns.
+    """
+    members = materialise(members, "members")
+    link_tiles = partial(_link_tiles, link=link, partitions=partitions, bytes_at_once=bytes_at_once)
     tiles = f"ceil(sum(least({_TILES_PER_BLOCK} * {size.share}, {_MAX_TILES_PER_MEMBER})))"
     crowded = materialise(summarise(members, ["hub"], tiles=tiles).where("tiles > 2"), "crowded")
     alone = members.selectExpr("*", "id AS component")

@@ -8,10 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from salesfolio.llm import frames, line_dedup
 from salesfolio.llm.arrays import bounds_of, scramble
 from salesfolio.llm.edit_distance import within_edits
 from salesfolio.llm.line_dedup import EditSimilarity, deduplicate_lines, drop_repeated_lines, repeated_lines
 from salesfolio.llm.line_keys import Postings, blocks_for, line_neighbourhoods, segment_keys, simhash
+from salesfolio.llm.line_links import promising_members
 from salesfolio.llm.neighbourhoods import BlockSize
 from tests.comparing import values
 from tests.llm.corpora import corpus, edited, numbered, prose, smallest_linked
@@ -156,3 +158,25 @@ def test_odd_rows(spark):
     assert kept.dtypes == documents.dtypes
     assert values(kept, "doc_id", "text") == [row[:2] for row in wanted if row[0] != 7]
     assert kept.where("n_chars IS DISTINCT FROM length(text)").isEmpty()
+
+
+@pytest.mark.parametrize(("count", "size"), [(9000, 20), (40, 1500)])
+def test_lines_that_merely_hold_a_phrase_are_weeded_out_however_many_or_long(spark, count, size):
+    words = np.random.default_rng(31).integers(0, 2**32, (count, size), np.uint32)
+    words[:, :4], words[-1, :-1] = words[0, :4], words[0, :-1]
+    lines = spark.createDataFrame([(n, line.tobytes()) for n, line in enumerate(words)], "id long, text binary")
+    members = lines.selectExpr("0L AS hub", "id", "id < 3 AS offers")
+    assert values(promising_members(members, lines, 80, bytes_at_once=500_000)) == [(0, 0), (0, count - 1)]
+
+
+def test_shuffles_in_turns_and_tiles_of_sketches_lose_no_link(spark, monkeypatch):
+    chance, written, materialise = random.Random(32), [], frames.materialise
+    originals = [f"as we said before in this place {prose(chance, 12)}" for _ in range(40)]
+    copies = [edited(chance, line, 1) for line in originals + originals[:1] * 20]
+    monkeypatch.setattr(line_dedup, "_LEAST_BYTES_AT_ONCE", 1)
+    monkeypatch.setattr(line_dedup, "_WORD_BYTES", 20)
+    monkeypatch.setattr("salesfolio.llm.line_links._SKETCHES_PER_TASK", 4)
+    monkeypatch.setattr(frames, "materialise", lambda rows, name: written.append(name) or materialise(rows, name))
+    found = repeated_lines(corpus(spark, [(1, "\n".join(originals)), (2, "\n".join(copies))]))
+    assert values(found, "doc_id", "explode(removed)") == [(2, line) for line in range(len(copies))]
+    assert written.count("meetings") == 2
