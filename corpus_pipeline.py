@@ -62,10 +62,14 @@ STAGES = [
 ]
 
 
-@frees_intermediates
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = materialise(apply(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the table ``documents``. Each result is written as Parquet and kept until the next one is."""
+
+    @frees_intermediates
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (name, apply) = stages
+        return materialise(apply(spark, after(earlier), sf_dir), name)
+
+    return after(STAGES)

@@ -58,3 +58,16 @@ def test_every_stage_removes_its_case_and_keeps_the_rest(spark, tmp_path):
 
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert values(corpus_pipeline.run(spark, write_source(spark, tmp_path, [], "a b c"))) == []
+
+
+def test_a_stage_result_is_freed_once_the_next_one_is_written(spark, tmp_path, monkeypatch):
+    shared, on_disk = tmp_path / "shared", []
+
+    def unchanged(_, docs, __):
+        on_disk.append([folder.name.split("-")[1] for folder in shared.glob("salesfolio-*")])
+        return docs
+
+    monkeypatch.setattr("salesfolio.sources.scratch.shared_folder", lambda _: str(shared))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, unchanged) for name in "abcd"])
+    result = corpus_pipeline.run(spark, write_source(spark, tmp_path, [(1, "one", "en")], "a b c"))
+    assert values(result, "doc_id", "text", "lang") == [(1, "one", "en")] and on_disk == [[], ["a"], ["b"], ["c"]]
