@@ -66,7 +66,9 @@ def recommend(purchases: DataFrame, length: int = RECOMMENDATIONS) -> DataFrame:
     places = spread_by(stretches, "ship_to_id", "first").selectExpr(
         "ship_to_id", f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, last))) AS number"
     )
-    unbought = join_lookup(places, rankings, "number").join(owned, ["ship_to_id", "item_id"], "left_anti")
+    # Spark takes the places to be as few as the accounts that they were exploded from, and would broadcast them.
+    ranked = join_lookup(places.hint("merge"), rankings, "number")
+    unbought = ranked.join(owned, ["ship_to_id", "item_id"], "left_anti")
     return top_within(unbought, ["ship_to_id"], "number", length).select("ship_to_id", "r", "item_id", "score")
 
 
