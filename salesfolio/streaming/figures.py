@@ -17,7 +17,7 @@ from salesfolio.sources.files import Files
 from salesfolio.sources.scratch import stage
 from salesfolio.sources.warehouse import Warehouse
 from salesfolio.streaming.job import StreamJob
-from salesfolio.streaming.state import running_sums, without_local_copies
+from salesfolio.streaming.state import RUNNING_SUMS_SETTINGS, running_sums, without_local_copies
 
 DAYS_UNTIL_DORMANT = 90
 
@@ -106,6 +106,7 @@ class TopItemsStream(StreamJob):
     """
 
     output_mode = "update"
+    settings = RUNNING_SUMS_SETTINGS
 
     def __init__(self, warehouse: Warehouse, output: str, length: int = ITEMS_BY_SALES.length):
         super().__init__(warehouse, output)

@@ -40,6 +40,7 @@ class StreamJob(ABC):
 
     feeds: tuple[str, ...] = ("fact_sales",)
     output_mode = "append"
+    settings: Mapping[str, str | int] = {}
 
     def __init__(self, warehouse: Warehouse, output: str):
         self.warehouse = warehouse
@@ -64,8 +65,8 @@ class StreamJob(ABC):
 
     @cached_property
     def session(self) -> SparkSession:
-        """A copy of the warehouse's session with this job's number of partitions, in which its feeds are read."""
-        return session_with(self.spark, {PARTITIONS_SETTING: self.partitions()})
+        """A copy of the warehouse's session with this job's settings and partitions, in which its feeds are read."""
+        return session_with(self.spark, {**self.settings, PARTITIONS_SETTING: self.partitions()})
 
     def by_account(self, name: str, *key: str) -> KeyedTable:
         """A table of results in ``output`` whose rows go by ``key``, in buckets of its first column."""

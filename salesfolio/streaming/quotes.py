@@ -8,7 +8,7 @@ from salesfolio.sources.merging import KeyedTable
 from salesfolio.sources.scratch import stage
 from salesfolio.sources.warehouse import Warehouse
 from salesfolio.streaming.job import StreamJob
-from salesfolio.streaming.state import running_sums
+from salesfolio.streaming.state import RUNNING_SUMS_SETTINGS, running_sums
 
 # Orders whose numbers differ only in the last two characters tend to arrive together, and share a row of state.
 _NEIGHBOURS = "left(order_no, length(order_no) - 2)"
@@ -25,6 +25,7 @@ class WonQuotesStream(StreamJob):
 
     feeds = ("fact_orders", "fact_sales")
     output_mode = "update"
+    settings = RUNNING_SUMS_SETTINGS
 
     def __init__(self, warehouse: Warehouse, output: str):
         super().__init__(warehouse, output)

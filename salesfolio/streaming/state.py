@@ -5,7 +5,7 @@ writes the state of its own keys and of no others. They travel and rest as Arrow
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +21,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
+# Spark hands states to Python and back by number, whatever their size, and here each holds all sums of a key.
+RUNNING_SUMS_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 250}
+_BYTES_AT_ONCE = 2 << 20
+
+
+def _lots(parts: Iterable, size: Callable[..., int]) -> Iterator[list]:
+    """The ``parts`` in lists of a few megabytes."""
+    held, held_bytes = [], 0
+    for part in parts:
+        held.append(part)
+        held_bytes += size(part)
+        if held_bytes >= _BYTES_AT_ONCE:
+            yield held
+            held, held_bytes = [], 0
+    if held:
+        yield held
+
 
 def _summed(rows: pa.Table, measures: Sequence[str]) -> pa.Table:
     """One row per distinct value of the other columns. As in SQL, a sum of nothing but nulls is null."""
@@ -52,13 +69,14 @@ def running_sums(stream: DataFrame, key: str, measures: Sequence[str]) -> DataFr
     """After every batch all sums so far of each ``key`` that it touches, by the columns other than ``measures``.
 
     ``key`` is one or more SQL expressions, and must leave few enough sums for a row. Its lines may be any number, since
-    every task sums its own before the shuffle. A measure's type must have room for its sums. Use output mode update.
+    every task sums its own before the shuffle. A measure's type must have room for its sums. Use output mode update,
+    and read the stream in a session with ``RUNNING_SUMS_SETTINGS``.
     """
     schema = to_arrow_schema(stream.schema)
 
     def pack(batches: Batches) -> Batches:
-        for batch in batches:
-            sums = _summed(pa.table(batch), measures).sort_by("state_key")
+        for lot in _lots(batches, lambda batch: batch.nbytes):
+            sums = _summed(pa.Table.from_batches(lot).combine_chunks(), measures).sort_by("state_key")
             keys, firsts = np.unique(sums["state_key"], return_index=True)
             sums = sums.drop_columns("state_key").cast(schema)
             parcels = [_packed(sums[first:end]) for first, end in pairwise([*firsts, len(sums)])]
@@ -72,8 +90,8 @@ def running_sums(stream: DataFrame, key: str, measures: Sequence[str]) -> DataFr
         yield pd.DataFrame({"sums": sums})
 
     def unpack(batches: Batches) -> Batches:
-        for batch in batches:
-            yield from _unpacked(batch["sums"].to_pylist(), schema).combine_chunks().to_batches()
+        for lot in _lots((parcel.as_py() for batch in batches for parcel in batch["sums"]), len):
+            yield from _unpacked(lot, schema).combine_chunks().to_batches()
 
     parcels = stream.selectExpr("*", f"xxhash64({key}) AS state_key").mapInArrow(pack, "state_key long, sums binary")
     by_key = parcels.groupBy("state_key")

@@ -171,3 +171,13 @@ def test_a_history_of_many_files_is_streamed_in_place_in_bounded_batches(spark,
     assert values(stream_spend_kpi(spark, source, output).where(OVERALL), "cy") == [(7,)]
     assert len(list(Path(output, "checkpoint", "commits").glob("[0-9]"))) == 3
     assert {file.partition("/")[0] for file in data_files(output)} == {"spend"}
+
+
+@pytest.mark.parametrize("job_class", [TopItemsStream, WonQuotesStream])
+def test_python_holds_the_sums_of_only_a_few_keys_at_once(spark, source_with, output, job_class):
+    def sizes(batches):
+        return (batch[:1].set_column(0, "keys", [batch.num_rows]) for batch in batches)
+
+    session = job_class(Warehouse(spark, source_with()), output).session
+    assert max(values(session.range(0, 5000, 1, 1).mapInArrow(sizes, "keys long"))) <= (250,)
+    assert values(spark.range(0, 5000, 1, 1).mapInArrow(sizes, "keys long")) == [(5000,)]
