@@ -24,13 +24,19 @@ _VERSION = ", ".join(name for name in dict.fromkeys([*_PRECEDENCE, *SCHEMAS["fac
 _SENT = f"struct({_VERSION}) AS winner, versions, sent_total"
 _BEST = {"winner": "max(winner)", "versions": "sum(versions)", "sent_total": exact_total("sent_total")}
 _LOAD_DATE = "string(to_date(winner.loaded_at))"
+# Changes are tracked by runs of consecutive ids, which are few enough to broadcast even for a year of lines.
+_ID_RUN = "invoice_line_id >> 8 AS id_run"
+_ROWS_PER_TASK = 250_000
 
 
 def _by_load(stored: DataFrame) -> DataFrame:
     return stored.selectExpr(*_LINE, f"inline(coalesce(loads, array(struct({_SENT}))))")
 
 
-def _keep_latest(sent: DataFrame) -> DataFrame:
+def _keep_latest(sent: DataFrame, rows: int) -> DataFrame:
+    """About so many ``rows`` are shuffled once, into ranges of ids that a task can sort in memory and write as is."""
+    tasks = max(sent.sparkSession.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
+    sent = sent.repartitionByRange(tasks, *_LINE)
     by_load = summarise(sent.selectExpr("*", f"{_LOAD_DATE} AS load_date"), [*_LINE, "load_date"], **_BEST)
     loads = "if(count(*) > 1, sort_array(collect_list((winner, versions, sent_total))), NULL)"
     lines = summarise(by_load, _LINE, **_BEST, loads=loads)
@@ -85,17 +91,18 @@ class CurrentInvoiceLines:
         digests = self._marker.state().get("digests", {}) | dict.fromkeys(counts) | dict(digests or {})
         with self._marker.commit(ids_per_block=ids_per_block, digests=digests, **state) as write:
             if self.table.exists():
-                write(self.table, *self._merged(sent, is_one_of(_LOAD_DATE, replaced)))
+                write(self.table, *self._merged(sent, sum(counts.values()), is_one_of(_LOAD_DATE, replaced)))
             else:
-                write(self.table, _keep_latest(sent).hint("rebalance", "id_block"))
+                write(self.table, _keep_latest(sent, sum(counts.values())))
 
-    def _merged(self, sent: DataFrame, is_replaced: str) -> tuple[DataFrame, list[int]]:
+    def _merged(self, sent: DataFrame, rows: int, is_replaced: str) -> tuple[DataFrame, list[int]]:
         outdated = _by_load(self.table.read()).where(is_replaced)
-        changing = stage(sent.select(*_LINE).union(outdated.select(*_LINE)), "changing-lines")
+        changing = sent.select(*_LINE).union(outdated.select(*_LINE)).selectExpr("id_block", _ID_RUN)
+        changing = stage(changing.distinct(), "changing-lines")
         blocks, stored = touched_partitions(self.table, changing)
-        matched, kept = split_by_match(stored, changing, ["invoice_line_id"])
-        merged = _keep_latest(_by_load(matched).where(f"NOT ({is_replaced})").unionByName(sent))
-        return merged.hint("rebalance", "id_block").unionByName(kept), blocks
+        matched, kept = split_by_match(stored.selectExpr("*", _ID_RUN), changing, ["id_run"])
+        merged = _keep_latest(_by_load(matched).where(f"NOT ({is_replaced})").unionByName(sent), rows + matched.count())
+        return merged.unionByName(kept.drop("id_run")), blocks
 
 
 def invoice_line_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
