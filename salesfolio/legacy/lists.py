@@ -48,10 +48,10 @@ def _month_before_year(group: Sequence[str], where: str = "true") -> str:
 
 
 def rank_with_old_prior(
-    sales: DataFrame, top: TopList, add_overall: Callable[..., DataFrame] = with_overall
+    sales: DataFrame, top: TopList, add_overall: Callable[..., DataFrame] = with_overall, laid_out: bool = False
 ) -> DataFrame:
     """``rank_list`` with the old report's figures beside the right ones, as ``old_slspy`` and ``old_qtypy``."""
-    key, sums = top.subject.key, category_sums(sales, top)
+    key, sums = top.subject.key, category_sums(sales, top, laid_out=laid_out)
     if top.subject is SUBCATEGORY:
         best_category = f"max(slspy) OVER (PARTITION BY cust, tf, {key})"
         sums = sums.selectExpr("*", f"if({key} IS NULL, NULL, {best_category}) AS old_slspy")

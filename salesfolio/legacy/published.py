@@ -24,18 +24,18 @@ from salesfolio.legacy.lists import rank_with_old_prior, show_old_prior
 from salesfolio.legacy.projects import twice_read_projects
 from salesfolio.operators.grouping import summarise
 from salesfolio.operators.joins import broadcast_if_small
-from salesfolio.plans.publishing import report_table, sections_as_json
+from salesfolio.plans.publishing import sections_as_json
 from salesfolio.report import assembly, toplists
 from salesfolio.report.accounts import headers, reported_customers
 from salesfolio.report.documents import quote_lines
 from salesfolio.report.kpis import category_choices, compare_spend, count_orders, first_invoices, period_sums
 from salesfolio.report.periods import TOTAL, with_total
-from salesfolio.report.sales import ALL_ATTRIBUTES, account_sales
-from salesfolio.report.staging import SALES_COLUMNS, sum_items
+from salesfolio.report.staging import ReportSales
 from salesfolio.report.toplists import LIST_LENGTH, Subject, TopList
 from salesfolio.report.trend import TrendGrid
 from salesfolio.sources.schemas import SECTION_COLUMNS
 from salesfolio.sources.scratch import output_folder, stage, staging_scope
+from salesfolio.sources.tables import DOCUMENT_OPTIONS, PlainTable
 from salesfolio.sources.warehouse import Warehouse
 
 _ITEM_FIELDS = (*assembly.ITEM_FIELDS, "repeats")
@@ -81,9 +81,9 @@ def _with_unsummed_overall(sums: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _rank(sales: DataFrame, top: TopList) -> DataFrame:
+def _rank(sales: ReportSales, top: TopList) -> DataFrame:
     add_overall = toplists.with_overall if top.subject is toplists.VENDOR else _with_unsummed_overall
-    return show_old_prior(rank_with_old_prior(sales, top, add_overall))
+    return show_old_prior(sales.from_items(lambda sums: rank_with_old_prior(sums, top, add_overall, laid_out=True)))
 
 
 def _label(warehouse: Warehouse, leaders: DataFrame, subject: Subject, scope: Sequence[str] = ()) -> DataFrame:
@@ -103,27 +103,27 @@ def _repeated_json(section: str) -> str:
     return f"'[' || array_join({texts}, ',') || ']'"
 
 
-def _trend_sums(grid: TrendGrid, sales: DataFrame, aliases: DataFrame) -> DataFrame:
-    sums = grid.sums(sales).fillna({"cat": TOTAL}).join(aliases, "cust")
+def _trend_sums(grid: TrendGrid, sales: ReportSales, aliases: DataFrame) -> DataFrame:
+    sums = sales.from_days(grid.sums).fillna({"cat": TOTAL}).join(aliases, "cust")
     multiplied = {period: cents(f"sum({period}) * max(aliases)") for period in ("cy", "py")}
     return summarise(sums, ["cust", "tf", "cat", "dt"], **multiplied)
 
 
 def build_old_report(warehouse: Warehouse, length: int = LIST_LENGTH) -> DataFrame:
     """The old report with JSON sections: one row per customer row of a reported account, and its ``copies``."""
-    sales = stage(account_sales(warehouse, *ALL_ATTRIBUTES).select(*SALES_COLUMNS, "order_no"), "sales")
-    sums = stage(sum_items(sales), "item-sums")
+    sales = ReportSales(warehouse)
     categories = warehouse.table("dim_lookup").select("cat", "cat_desc")
     customers = reported_customers(warehouse).selectExpr("ship_to_id AS cust", "customer_id", "legacy_customer")
     customers = stage(customers, "customers")
     aliases = summarise(customers.distinct(), ["cust"], aliases="count(*)")
+    label = partial(_label, warehouse.knowing("fact_sales", sales.hot_items))
     sections = {
-        assembly.HEADER: headers(warehouse),
-        assembly.SPEND: compare_spend(sums.fillna({"cat": TOTAL})),
-        assembly.ORDERS: _orders(warehouse, sales),
-        assembly.CHART: _chart(sums, categories),
-        assembly.CHOICES: category_choices(sums, categories.distinct()),
-        **assembly.list_sections(partial(_rank, sums), partial(_label, warehouse), length, _ITEM_FIELDS),
+        assembly.HEADER: headers(warehouse, sales.purchases),
+        assembly.SPEND: sales.from_items(lambda sums: compare_spend(sums.fillna({"cat": TOTAL}))),
+        assembly.ORDERS: sales.from_orders(partial(_orders, warehouse)),
+        assembly.CHART: sales.from_items(partial(_chart, categories=categories)),
+        assembly.CHOICES: sales.from_items(partial(category_choices, names=categories.distinct())),
+        **assembly.list_sections(partial(_rank, sales), label, length, _ITEM_FIELDS),
     }
     documents = {assembly.QUOTES: quote_lines(warehouse), assembly.PROJECTS: twice_read_projects(warehouse)}
     accounts = customers.join(aliases.selectExpr("*", _COPIES), "cust")
@@ -145,4 +145,5 @@ def account_report_as_written(
     warehouse = Warehouse(spark, source)
     delivered = warehouse.table("harmonized_dataset").selectExpr("*", "1L AS aliases", "1D AS copies")
     rows = build_old_report(warehouse, length).unionByName(delivered)
-    return report_table(spark, output_folder(spark, output), "published_report_as_written").replace(rows).read()
+    path = f"{output_folder(spark, output)}/published_report_as_written"
+    return PlainTable(spark, path, compression="zstd", **DOCUMENT_OPTIONS).replace(rows).read()
