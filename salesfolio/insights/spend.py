@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesfolio.functions.amounts import cents, exact_total, magnitude_band, sum_of, total_in_cents
 from salesfolio.operators.grouping import summarise, top_within
 from salesfolio.operators.joins import join_lookup
-from salesfolio.report.kpis import SALES_BY_PERIOD
+from salesfolio.report.kpis import sales_by_period
 from salesfolio.report.periods import by_timeframe, with_total
 from salesfolio.report.sales import IS_RETURN, IS_SALE, account_sales, coarse_sales, summarise_base
 from salesfolio.sources.scratch import stage
@@ -56,7 +56,7 @@ def item_movers(spark: SparkSession, source: str, length: int = MOVERS_LIST_LENG
         by_timeframe(sales),
         ["cust", "tf", "item_id"],
         status="CASE WHEN min(is_current) THEN 'new' WHEN max(is_current) THEN 'kept' ELSE 'lost' END",
-        **SALES_BY_PERIOD,
+        **sales_by_period(),
     )
     moves = items.where("cy <> py").selectExpr(
         "cust",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesfolio.functions.text import literal
 from salesfolio.operators.grouping import summarise
 from salesfolio.operators.sizing import spread_by
-from salesfolio.report.kpis import SALES_BY_PERIOD
+from salesfolio.report.kpis import sales_by_period
 from salesfolio.report.periods import with_total
 from salesfolio.report.sales import coarse_sales
 from salesfolio.sources.merging import CommitMarker
@@ -24,7 +24,7 @@ def spend_as_of(warehouse: Warehouse, months: list[str]) -> DataFrame:
         .where("mm <= right(as_of, 2)")
         .selectExpr("*", "explode(if(mm = right(as_of, 2), array('fy', 'fm'), array('fy'))) AS tf")
     )
-    return summarise(with_total(counted), ["as_of", "cust", "tf", "cat"], **SALES_BY_PERIOD)
+    return summarise(with_total(counted), ["as_of", "cust", "tf", "cat"], **sales_by_period())
 
 
 def month_end_backfill(
