@@ -1,5 +1,6 @@
 """Storing, publishing and exporting the report, and the daily run."""
 
+import gzip
 import json
 from datetime import date
 from decimal import Decimal
@@ -52,11 +53,19 @@ def test_published_rows_parse_back_to_the_report_and_replace_earlier_ones(spark,
 def test_exported_lines_parse_back_to_the_report_and_replace_earlier_ones(spark, messy_source, output):
     PlainTable(spark, f"{output}/{EXPORT_TABLE}", "json").replace(spark.sql("SELECT 'delisted' AS ship_to_id"))
     report_site_export(spark, messy_source, output)
-    lines = [line for path in Path(output, EXPORT_TABLE).rglob("*.json") for line in path.read_bytes().splitlines()]
+    files = Path(output, EXPORT_TABLE).rglob("*.json.gz")
+    lines = [line for path in files for line in gzip.decompress(path.read_bytes()).splitlines()]
+    assert not list(Path(output, EXPORT_TABLE).rglob("*.json"))
     documents = [json.loads(line.decode("utf-8"), parse_float=Decimal) for line in lines]
     assert_same_rows(documents, as_in_json(expected(messy_source, "account_report_build").to_pylist()))
 
 
+def test_the_export_takes_a_fraction_of_the_size_of_its_documents(spark, source_with, output):
+    report_site_export(spark, source_with(fact_sales=[sale(n, item_id=f"item{n}") for n in range(50)]), output)
+    stored = sum(path.stat().st_size for path in Path(output, EXPORT_TABLE).glob("part-*"))
+    assert 0 < stored < sum(len(row.value) for row in spark.read.text(f"{output}/{EXPORT_TABLE}").collect()) / 4
+
+
 def test_list_length_is_a_parameter_and_sections_without_rows_are_empty(spark, source_with):
     source = source_with(fact_sales=[sale(price, 40, item_id=f"item{price}") for price in (1, 2, 3)])
     report = account_report_build(spark, source, length=1)
