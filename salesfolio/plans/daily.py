@@ -22,7 +22,7 @@ from salesfolio.report.toplists import LIST_LENGTH
 from salesfolio.report.trend import TrendGrid
 from salesfolio.sources.changes import source_state
 from salesfolio.sources.schemas import SECTION_COLUMNS
-from salesfolio.sources.scratch import output_folder, staging_scope
+from salesfolio.sources.scratch import output_folder, stage, staging_scope
 from salesfolio.sources.tables import NamedTable, PlainTable
 from salesfolio.sources.warehouse import Warehouse
 
@@ -58,10 +58,11 @@ class DailyRun:
         """
         sales = cache(lambda: ReportSales(self._warehouse))
         grid = cache(lambda: TrendGrid(self._warehouse))
+        trend_sums = cache(lambda: stage(sales().from_days(grid().sums), "trend-sums"))
         steps = {
             MONTH_TABLE: lambda: grid().month_starts(),
-            TREND_TABLE: lambda: grid().as_rows(sales().from_days(grid().sums)),
-            REPORT_TABLE: lambda: build_report(self._warehouse, self._length, sales()),
+            TREND_TABLE: lambda: grid().as_rows(trend_sums()),
+            REPORT_TABLE: lambda: build_report(self._warehouse, self._length, sales(), trend_sums()),
         }
         if publish:
             steps[PUBLISHED_TABLE] = lambda: published_rows(self.table(REPORT_TABLE).read(), self._delivered)

@@ -121,10 +121,16 @@ def assemble(
     )
 
 
-def build_report(warehouse: Warehouse, length: int = LIST_LENGTH, sales: ReportSales | None = None) -> DataFrame:
+def build_report(
+    warehouse: Warehouse,
+    length: int = LIST_LENGTH,
+    sales: ReportSales | None = None,
+    trend_sums: DataFrame | None = None,
+) -> DataFrame:
     """The report rows of all listed accounts with sales.
 
     ``length`` cuts the vendor, item and return lists. With ``sales``, the warehouse's invoice lines are not read.
+    ``trend_sums`` takes their ``TrendGrid.sums`` that are already staged.
     """
     sales = sales or ReportSales(warehouse)
 
@@ -141,4 +147,5 @@ def build_report(warehouse: Warehouse, length: int = LIST_LENGTH, sales: ReportS
     }
     documents = {QUOTES: quote_lines(warehouse), PROJECTS: project_lines(warehouse)}
     grid = TrendGrid(warehouse)
-    return assemble(account_identities(warehouse), sections, documents, grid, sales.from_days(grid.sums))
+    trend_sums = sales.from_days(grid.sums) if trend_sums is None else trend_sums
+    return assemble(account_identities(warehouse), sections, documents, grid, trend_sums)
