@@ -22,7 +22,7 @@ from salesfolio.report.kpis import (
 from salesfolio.report.labels import category_names
 from salesfolio.report.periods import TIMEFRAME_CAPTIONS, TOTAL
 from salesfolio.report.staging import ReportSales
-from salesfolio.report.toplists import LIST_LENGTH, TopList, label_list, rank_list
+from salesfolio.report.toplists import LIST_LENGTH, TopList, label_list, rank_list, rank_lists
 from salesfolio.report.trend import TrendGrid
 from salesfolio.sources.schemas import SECTION_COLUMNS
 from salesfolio.sources.warehouse import Warehouse
@@ -75,16 +75,21 @@ def list_sections(
     label: Callable[..., DataFrame],
     length: int,
     item_fields: tuple[str, ...] = ITEM_FIELDS,
+    rank_together: Callable[[Mapping[str, TopList]], DataFrame] | None = None,
 ) -> SectionRows:
-    """The five top lists, made by ``rank`` and ``label``. The item lists share one join with the catalogue."""
-    item_lists = {Section(name, item_fields): top for name, top in ITEM_LISTS.items()}
-    items = stack_rows(
-        rank(top.cut_at(length)).selectExpr("*", f"'{section.name}' AS section") for section, top in item_lists.items()
-    )
+    """The five top lists, made by ``rank`` and ``label``. The item lists share one join with the catalogue.
+
+    ``rank_together`` makes all item lists at once, in place of ``rank``.
+    """
+    item_lists = {name: top.cut_at(length) for name, top in ITEM_LISTS.items()}
+    if rank_together:
+        items = rank_together(item_lists)
+    else:
+        items = stack_rows(rank(top).selectExpr("*", f"'{name}' AS section") for name, top in item_lists.items())
     return {
         SUBCATEGORIES: label(rank(toplists.SUBCATEGORIES), toplists.SUBCATEGORY),
         VENDORS: label(rank(toplists.VENDORS.cut_at(length)), toplists.VENDOR),
-        tuple(item_lists): label(items, toplists.ITEM, scope=["section"]),
+        tuple(Section(name, item_fields) for name in item_lists): label(items, toplists.ITEM, scope=["section"]),
     }
 
 
@@ -137,13 +142,17 @@ def build_report(
     def rank(top: TopList) -> DataFrame:
         return sales.from_items(partial(rank_list, top=top, laid_out=True))
 
+    def rank_together(lists: Mapping[str, TopList]) -> DataFrame:
+        return sales.from_items(partial(rank_lists, lists=lists, laid_out=True))
+
+    label = partial(label_list, warehouse.knowing("fact_sales", sales.hot_items))
     sections = {
         HEADER: headers(warehouse, sales.purchases),
         SPEND: sales.from_items(compare_spend),
         ORDERS: sales.from_orders(lambda orders: count_orders(warehouse, first_invoices(orders))),
         CHART: sales.from_items(partial(compare_categories, warehouse)),
         CHOICES: sales.from_items(partial(category_choices, names=category_names(warehouse))),
-        **list_sections(rank, partial(label_list, warehouse.knowing("fact_sales", sales.hot_items)), length),
+        **list_sections(rank, label, length, rank_together=rank_together),
     }
     documents = {QUOTES: quote_lines(warehouse), PROJECTS: project_lines(warehouse)}
     grid = TrendGrid(warehouse)

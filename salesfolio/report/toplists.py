@@ -3,13 +3,15 @@
 Both periods are summed in one aggregation, so the prior year's figures need no join.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesfolio.functions.amounts import DECIMALS, Money, cents, money_of
-from salesfolio.operators.grouping import summarise, top_within
+from salesfolio.functions.text import literal
+from salesfolio.operators.grouping import stack_rows, summarise, top_within
 from salesfolio.operators.joins import broadcast_if_small, join_lookup
 from salesfolio.operators.sizing import spread_by
 from salesfolio.report.kpis import period_sums, with_amounts
@@ -108,6 +110,21 @@ def rank_list(sales: DataFrame, top: TopList, scope: Sequence[str] = (), laid_ou
     return with_amounts(keep_leaders(sums, top, scope), money)
 
 
+def rank_lists(sales: DataFrame, lists: Mapping[str, TopList], laid_out: bool = False) -> DataFrame:
+    """``rank_list`` for several lists, named in ``section``. Those that differ only in their order share their sums."""
+    money, alike = money_of(sales), defaultdict(dict)
+    for section, top in lists.items():
+        alike[replace(top, name="", order="")][literal(section)] = top.order.partition(" ")
+
+    def ranked(top: TopList, orders: Mapping[str, tuple[str, str, str]]) -> DataFrame:
+        sums = with_overall(category_sums(sales, top, (), laid_out, money), top.subject.key, money=money)
+        candidates = sums.selectExpr("*", f"explode(array({', '.join(orders)})) AS section")
+        order = ", ".join(f"if(section = {name}, {figure}, NULL) {way}" for name, (figure, _, way) in orders.items())
+        return keep_leaders(candidates, replace(top, order=order), ["section"])
+
+    return with_amounts(stack_rows(ranked(top, orders) for top, orders in alike.items()), money)
+
+
 def label_list(
     warehouse: Warehouse,
     leaders: DataFrame,
