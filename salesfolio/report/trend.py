@@ -113,18 +113,28 @@ class TrendGrid:
         return summarise(placed, ["cust", "tf", "cat", "dt"], **sales_by_period(money_of(sales)))
 
     def filled_slots(self, sums: DataFrame) -> DataFrame:
-        """One row per account of ``sums`` with the map ``filled`` from slot numbers to trend elements."""
+        """One row per account of ``sums`` with the map ``filled`` from ascending slot numbers to trend elements."""
         numbered = spread_by(sums, "cust").join(F.broadcast(self.slots), ["tf", "cat", "dt"], "left")
         entries = "collect_list(struct(slot, struct(tf, cat, dt, cy, py))) FILTER (WHERE slot IS NOT NULL)"
-        return summarise(numbered, ["cust"], filled=f"map_from_entries({entries})")
+        return summarise(numbered, ["cust"], filled=f"map_from_entries(sort_array({entries}))")
 
     def _zeros(self) -> str:
         zeros = json.dumps([{"tf": tf, "cat": cat, "dt": dt, "cy": 0, "py": 0} for tf, cat, dt in self._slots])
         return f"from_json({literal(zeros)}, 'array<{_ELEMENT}>')"
 
     def as_array(self) -> str:
-        """The expression that turns ``filled`` into the elements of all slots, in chart order."""
-        return f"transform({self._zeros()}, (zero, number) -> coalesce(filled[number], zero))"
+        """The expression that turns ``filled`` into the elements of all slots, in chart order.
+
+        Spark searches a map from its start for every lookup. So the filled slots are walked once instead, and the
+        gap before each is cut from the zeros.
+        """
+
+        def gap(place: str, end: str | int) -> str:
+            start = f"coalesce(get(map_keys(filled), {place} - 1) + 1, 0)"
+            return f"slice({self._zeros()}, {start} + 1, {end} - {start})"
+
+        run = f"(slot, place) -> concat({gap('place', 'slot')}, array(map_values(filled)[place]))"
+        return f"concat(flatten(transform(map_keys(filled), {run})), {gap('size(filled)', len(self._slots))})"
 
     def moved_from(self, earlier: Sequence[Row]) -> str | None:
         """The expression that moves a ``trend`` with the ``earlier`` slots onto this grid, unless it is the same."""
