@@ -4,7 +4,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesfolio.functions.json_text import element_texts
+from salesfolio.functions.json_text import element_count
 from salesfolio.operators.grouping import summarise
 from salesfolio.plans.publishing import (
     MONTH_TABLE,
@@ -74,7 +74,7 @@ class DailyRun:
 
 def describe_published(published: DataFrame) -> DataFrame:
     """Per origin and section: how many rows there are, how many are unreadable or empty, and their elements."""
-    sizes = ", ".join(f"'{name}', array_size({element_texts(name)})" for name in SECTION_COLUMNS)
+    sizes = ", ".join(f"'{name}', {element_count(name)}" for name in SECTION_COLUMNS)
     return summarise(
         published.selectExpr("origin", f"explode(map({sizes})) AS (section, size)"),
         ["origin", "section"],

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesfolio.functions.amounts import total_in_cents
-from salesfolio.functions.json_text import element_texts, parse_array
+from salesfolio.functions.json_text import element_count, parse_array
 from salesfolio.functions.text import identifier
 from salesfolio.operators.grouping import stack_rows, summarise
 from salesfolio.plans.daily import DailyRun
@@ -76,7 +76,7 @@ def catalog_report_deploy(
 
 def describe_edition(published: DataFrame) -> DataFrame:
     """Rows, elements of readable sections and year-to-date spend per origin and account of a published table."""
-    elements = " + ".join(f"coalesce(array_size({element_texts(name)}), 0L)" for name in SECTION_COLUMNS)
+    elements = " + ".join(f"coalesce({element_count(name)}, 0L)" for name in SECTION_COLUMNS)
     rows = published.selectExpr("origin", "ship_to_id", f"{elements} AS elements", _spend_in(_PUBLISHED_SPEND))
     measures = {"report_rows": "count(*)", "elements": "sum(elements)", "ytd_spend": total_in_cents("spend")}
     return summarise(rows, ["origin", "ship_to_id"], **measures)
